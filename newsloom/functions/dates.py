@@ -1,0 +1,71 @@
+"""Publication times from the free-text dates that feeds send."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from newsloom.functions.evaluation import let
+from newsloom.functions.times import DAY, HOUR, MINUTE
+
+ARABIC_INDIC_DIGITS = "٠١٢٣٤٥٦٧٨٩"
+WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+FORMS_WITH_TIME = ("iso", "rfc", "epoch")
+
+_HOURS, _SIXTIETHS = r"([01]\d|2[0-3])", r"([0-5]\d)"
+_CLOCK = f"{_HOURS}:{_SIXTIETHS}:{_SIXTIETHS}"
+_EPOCH = r"\A\d{10}\z"
+
+# Each calendar form's pattern, and how its groups map to
+# year, month, day, hour, minute, second, zone sign, zone hours and zone minutes.
+_CALENDAR_FORMS = {
+    "dmy": (r"\A(\d\d?)/(\d\d?)/(\d{4})\z", "$3,$2,$1"),
+    "ymd": (r"\A(\d{4})-(\d\d)-(\d\d)\z", "$1,$2,$3"),
+    "iso": (
+        rf"\A(\d{{4}})-(\d\d)-(\d\d)T{_CLOCK}(?:Z|([+-]){_HOURS}:{_SIXTIETHS})\z",
+        "$1,$2,$3,$4,$5,$6,$7,0$8,0$9",
+    ),
+    "rfc": (
+        rf"\A(?:{'|'.join(WEEKDAYS)}), (\d\d) ({'|'.join(MONTHS)}) (\d{{4}}) {_CLOCK}"
+        rf" (?:GMT|([+-]){_HOURS}{_SIXTIETHS})\z",
+        "$3,$2,$1,$4,$5,$6,$7,0$8,0$9",
+    ),
+}
+
+
+def parse_date(date: Column) -> Column:
+    """A struct of ``date_form`` and ``published_at``.
+
+    The forms are ``dmy`` (5/2/2025), ``ymd`` (2025-02-05), ``iso``, ``rfc`` (as in mail headers) and ``epoch``
+    (ten digits); a form without a time means midnight UTC. The whole text must match. Anything else, an
+    impossible date included, is ``unparsed`` or ``empty`` and has no instant.
+    """
+    return let(
+        let(F.translate(date, ARABIC_INDIC_DIGITS, "0123456789"), _match_form),
+        lambda found: F.when(found["published_at"].isNotNull(), found).otherwise(
+            _result(F.when(date == "", "empty").otherwise("unparsed"), F.lit(None).cast("long"))
+        ),
+    )
+
+
+def _result(form: Column, epoch_seconds: Column) -> Column:
+    return F.struct(form.alias("date_form"), F.timestamp_seconds(epoch_seconds).alias("published_at"))
+
+
+def _match_form(text: Column) -> Column:
+    found = F.when(text.rlike(_EPOCH), _result(F.lit("epoch"), text.cast("long")))
+    for form, (pattern, layout) in _CALENDAR_FORMS.items():
+        parts = F.split(F.regexp_replace(text, pattern, layout), ",")
+        found = found.when(text.rlike(pattern), _result(F.lit(form), let(parts, _epoch_seconds)))
+    return found
+
+
+def _epoch_seconds(parts: Column) -> Column:
+    def number(index: int) -> Column:
+        return F.coalesce(F.get(parts, index).cast("long"), F.lit(0))
+
+    named_month = F.find_in_set(parts[1], F.lit(",".join(MONTHS)))
+    month = F.when(named_month > 0, named_month.cast("string")).otherwise(parts[1])
+    day = F.concat_ws("-", parts[0], month, parts[2]).try_cast("date")
+    clock = number(3) * HOUR + number(4) * MINUTE + number(5)
+    zone = (number(7) * HOUR + number(8) * MINUTE) * F.when(F.get(parts, 6) == "-", -1).otherwise(1)
+    return F.when(number(0) > 0, F.unix_date(day).cast("long") * DAY + clock - zone)
