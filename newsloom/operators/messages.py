@@ -15,10 +15,10 @@ from newsloom.functions.avro_encode import to_avro
 from newsloom.functions.avro_schema import AvroType, RecordSchema, SchemaError
 from newsloom.functions.evaluation import once
 from newsloom.operators.validation import INVALID_RECORD, reject_where, rejected
-from newsloom.sources.message_log import MESSAGE_KEY
+from newsloom.sources.message_log import MESSAGE_COLUMNS
 from newsloom.sources.registry import SchemaRegistry, SchemaVersion
 
-DEAD_LETTER_COLUMNS = (*MESSAGE_KEY, "msg_ts", "msg_key", "msg_value", "schema_id", "reason")
+DEAD_LETTER_COLUMNS = (*MESSAGE_COLUMNS, "schema_id", "reason")
 
 
 def of_topic(messages: DataFrame, topic: str) -> DataFrame:

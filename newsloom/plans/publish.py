@@ -10,7 +10,7 @@ from newsloom.operators.validation import accepted, rejected, validate
 from newsloom.records import ANALYZED_FIELDS, RAW_FIELDS
 from newsloom.session import cached
 from newsloom.settings import DEFAULTS, Settings
-from newsloom.sources.message_log import MESSAGE_KEY, POSITION
+from newsloom.sources.message_log import MESSAGE_COLUMNS, MESSAGE_KEY, POSITION
 from newsloom.sources.registry import SchemaRegistry, SchemaVersion
 from newsloom.sources.store import Store
 
@@ -63,6 +63,6 @@ def migrate_topics(messages: DataFrame, registry: SchemaRegistry, store: Store)
     table, quarantine = store.table(MIGRATED_TABLE), store.quarantine(MIGRATE_JOB)
     migrated = migrate(quarantine.unseen(table.unseen(messages, MESSAGE_KEY), MESSAGE_KEY), registry)
     with cached(migrated.withColumn("msg_value", F.coalesce("new_value", "msg_value")).drop("new_value")) as outgoing:
-        table.append(accepted(outgoing).withColumnRenamed("schema_id", "old_schema_id").drop("reason"))
+        table.append(accepted(outgoing).selectExpr(*MESSAGE_COLUMNS, "schema_id AS old_schema_id", "new_schema_id"))
         quarantine.append(dead_letters(outgoing))
     return table.read()

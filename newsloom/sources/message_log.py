@@ -10,6 +10,7 @@ from newsloom.sources.tables import AppendTable
 POSITION = ("partition_no", "msg_offset")
 PARTITION = ("topic_name", "partition_no")
 MESSAGE_KEY = ("topic_name", *POSITION)
+MESSAGE_COLUMNS = (*MESSAGE_KEY, "msg_ts", "msg_key", "msg_value")
 
 # monotonically_increasing_id keeps a row's number within its task in this many low bits.
 _ROW_BITS = 33

@@ -46,15 +46,14 @@ class RecordedModel:
 class LiveModel:
     """Calls ``complete(request_json) -> reply text`` from executor tasks.
 
-    ``seconds_per_call`` is the pace of the whole job: the calls run in ``lanes`` tasks that start one step
-    apart, and each leaves ``lanes`` steps between its own calls. A call that raises becomes an ``error`` row.
+    ``seconds_per_call`` is the pace of the whole job. The calls run in ``lanes`` tasks, which take turns at the
+    ticks of the wall clock and so need no other coordination. A call that raises becomes an ``error`` row.
     """
 
     complete: Callable[[str], str]
     seconds_per_call: float = DEFAULTS.seconds_per_call
     lanes: int = DEFAULTS.model_lanes
     calls_per_lane_and_portion: int = 200
-    sleep: Callable[[float], None] = time.sleep
 
     def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
         # Sorted by hash, each portion is a range of the stored requests and skips the row groups of the others.
@@ -66,18 +65,20 @@ class LiveModel:
             yield replies.withColumn("call_id", F.lit(None).cast("long")).select(*REPLY_COLUMNS)
 
     def _run_lane(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        next_call = time.monotonic() + (TaskContext.get().partitionId() + 1) * self.seconds_per_call
         for batch in batches:
             replies = []
             for prompt_sha256, request_json in batch.itertuples(index=False):
-                self.sleep(max(0.0, next_call - time.monotonic()))
-                next_call = time.monotonic() + self.lanes * self.seconds_per_call
+                self._wait_for_turn(TaskContext.get().partitionId())
                 try:
                     replies.append((prompt_sha256, self.complete(request_json), None))
                 except Exception as failure:
                     replies.append((prompt_sha256, None, describe(failure)))
             yield pd.DataFrame(replies, columns=["prompt_sha256", "response", "error"])
 
+    def _wait_for_turn(self, lane: int) -> None:
+        if self.seconds_per_call:
+            time.sleep((lane * self.seconds_per_call - time.time()) % (self.lanes * self.seconds_per_call))
+
 
 def _in_hash_range(index: int, ranges: int) -> Column:
     """Whether the prompt's hash lies in the given one of ``ranges`` equal parts of all hashes."""
