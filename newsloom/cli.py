@@ -93,7 +93,7 @@ class Commands:
     def run(self) -> None:
         """Take saved responses through all four stages into the warehouse."""
         if self.args.stream:
-            self._flow().run_stream(self.inputs.stream("feed_responses"))
+            self._flow().run_stream(self._stream("feed_responses"))
         else:
             self._flow().run(self._responses())
 
@@ -150,7 +150,7 @@ class Commands:
         """Bring one of the live tables up to date with the input files that have arrived."""
         job = next(each for each in WATCHERS if each.NAME == self.args.table)
         static = [self.inputs.read("topic_labels")] if job is TopicWindows else []
-        job(*static, self.store, self.settings).run(*map(self.inputs.stream, WATCHERS[job]))
+        job(*static, self.store, self.settings).run(*map(self._stream, WATCHERS[job]))
 
     def query(self) -> None:
         """Run a named query with the default settings, save its result and show the first rows."""
@@ -179,8 +179,12 @@ class Commands:
         if self.args.kafka:
             return read_kafka(self.inputs.spark, self.args.kafka, topic, streaming)
         if self.args.from_table:
-            return self.inputs.stream("topic_messages") if streaming else self.inputs.read("topic_messages")
-        return self.store.log(topic).stream() if streaming else self.store.log(topic).read()
+            return self._stream("topic_messages") if streaming else self.inputs.read("topic_messages")
+        log = self.store.log(topic)
+        return log.stream(self.settings.max_batch_bytes) if streaming else log.read()
+
+    def _stream(self, name: str) -> DataFrame:
+        return self.inputs.stream(name, self.settings.max_batch_bytes)
 
     def _forward(self, topic: str) -> None:
         if self.args.kafka:

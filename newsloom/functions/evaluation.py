@@ -1,20 +1,20 @@
 """Control over how often a costly expression runs."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def once(value: Column) -> Column:
-    """``value`` as a one-row generator, for use in ``withColumn`` or ``select``.
+def once(value: Column | str) -> Column:
+    """A column or SQL expression as a one-row generator, for use in ``withColumn`` or ``select``.
 
     Spark copies a column's definition into every filter that mentions it, which would repeat a JSON parse
     or a tokenisation many times per row. It never copies across a generator.
     """
-    return F.explode(F.array(value))
+    return F.expr(f"explode(array({value}))") if isinstance(value, str) else F.explode(F.array(value))
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+def with_steps(rows: DataFrame, **steps: str) -> DataFrame:
+    """Add or replace one column per SQL expression. Each may use those before it, which are not recomputed."""
+    for name, expression in steps.items():
+        rows = rows.withColumn(name, F.expr(expression))
+    return rows

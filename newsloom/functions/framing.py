@@ -3,30 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAGIC = b"\x00"
 HEADER_BYTES = 5
 
 
 def frame(schema_id: int, body: Column) -> Column:
     """Put the header in front of an encoded record."""
-    return F.concat(F.lit(MAGIC + schema_id.to_bytes(4, "big", signed=True)), body)
+    return F.concat(F.lit(b"\x00" + schema_id.to_bytes(4, "big", signed=True)), body)
 
 
-def body(value: Column) -> Column:
-    """What follows the header, whatever the header holds."""
-    return F.substr(value, F.lit(HEADER_BYTES + 1))
+def body(value: str = "msg_value") -> Column:
+    """What follows the header in the named column, whatever the header holds."""
+    return F.expr(f"substr({value}, {HEADER_BYTES + 1})")
 
 
-def header_fault(value: Column) -> Column:
-    """Why the value has no usable header, or null if it has one."""
-    return (
-        F.when(value.isNull(), "null_value")
-        .when(F.length(value) < HEADER_BYTES, "too_short")
-        .when(F.substring(value, 1, 1) != F.lit(MAGIC), "bad_magic")
-    )
+def header_fault(value: str = "msg_value") -> Column:
+    """Why the named column has no usable header, or null if it has one."""
+    return F.expr(f"""
+        CASE WHEN {value} IS NULL THEN 'null_value'
+             WHEN length({value}) < {HEADER_BYTES} THEN 'too_short'
+             WHEN substr({value}, 1, 1) != X'00' THEN 'bad_magic' END""")
 
 
-def schema_id(value: Column) -> Column:
-    """The header's signed schema id, or null without a usable header."""
-    unsigned = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long")
-    return F.when(header_fault(value).isNull(), F.shiftright(F.shiftleft(unsigned, 32), 32).cast("int"))
+def schema_id(value: str = "msg_value") -> Column:
+    """The header's schema id, or null without a usable header. The shifts restore its sign."""
+    unsigned = f"bigint(conv(hex(substr({value}, 2, 4)), 16, 10))"
+    return F.when(F.isnull(header_fault(value)), F.expr(f"int({unsigned} << 32 >> 32)"))

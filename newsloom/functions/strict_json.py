@@ -10,106 +10,104 @@ variant type refuses repeated keys altogether. Three small measures close these
 * The document is parsed as the first element of an array whose second element is an end marker. If anything
   trails the document, the marker is not found in second place.
 * An object is kept as its entries in reverse order, so that a search finds the last of a repeated key.
-"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The functions take and return SQL text. These expressions are rebuilt for every micro-batch, and as text they
+reach the JVM in one call instead of several thousand.
+"""
 
-from newsloom.functions.evaluation import let
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_QUOTE, _MARKED_QUOTE = "'\"'", "'\" '"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_UNICODE_ESCAPED_QUOTE = r"(?<!\\)((?:\\\\)*+)\\u0022"
+# A quote may also be written as a Unicode escape, which would miss its mark and is therefore respelled first.
+_ESCAPED_QUOTE, _RESPELLED_QUOTE = r"(?<!\\)((?:\\\\)*+)\\u0022", r'$1\\"'
 
 # No string of a marked document can equal this, because it does not begin with a space.
 _END = "end"
 
 
-def _marked(document: Column) -> Column:
-    respelled = F.regexp_replace(document, _UNICODE_ESCAPED_QUOTE, r'$1\\"')
-    plain_quotes = F.when(document.contains("u0022"), respelled).otherwise(document)
-    return F.replace(plain_quotes, F.lit('"'), F.lit('" '))
-
-
-def _unmarked(marked: Column) -> Column:
-    return F.replace(marked, F.lit('" '), F.lit('"'))
-
-
-def _followed_by(document: Column, marker: str, element_type: str) -> Column:
-    wrapped = F.concat(F.lit("["), _marked(document), F.lit(f",{marker}]"))
-    return F.from_json(wrapped, f"array<{element_type}>", _STRICT)
-
-
-def _opens_with(document: Column, bracket: str) -> Column:
-    return F.ltrim(document, F.lit(" \t\r\n")).startswith(bracket)
-
-
-def is_valid(document: Column) -> Column:
+def is_valid(document: str) -> str:
     """Whether the text is exactly one JSON value; false for null."""
-    rest = F.slice(_followed_by(document, f'"{_END}"', "string"), 2, 2)
-    return rest.eqNullSafe(F.array(F.lit(_END)))
+    pair = _followed_by(document, f'"{_END}"', "string")
+    return f"(slice({pair}, 2, 2) <=> array('{_END}'))"
 
 
-def parse_array(document: Column) -> Column:
+def parse_array(document: str) -> str:
     """The nodes of a document that is exactly one JSON array; null for any other text."""
-    parsed = let(
-        _followed_by(document, f'["{_END}"]', "array<string>"),
-        lambda pair: F.when(F.array_contains(F.get(pair, 1), _END), F.get(pair, 0)),
-    )
-    return F.when(_opens_with(document, "["), parsed)
+    pair = _followed_by(document, f'["{_END}"]', "array<string>")
+    nodes = _first_if(pair, f"array_contains(get(pair, 1), '{_END}')")
+    return f"if({_opens_with(document, '[')}, {nodes}, NULL)"
 
 
-def parse_object(document: Column) -> Column:
+def parse_object(document: str) -> str:
     """The entries of a document that is exactly one JSON object; null for any other text."""
-    parsed = let(
-        _followed_by(document, f'{{"{_END}":null}}', "map<string,string>"),
-        lambda pair: F.when(F.map_contains_key(F.get(pair, 1), _END), F.get(pair, 0)),
-    )
-    return F.when(_opens_with(document, "{"), F.reverse(F.map_entries(parsed)))
+    pair = _followed_by(document, f'{{"{_END}":null}}', "map<string,string>")
+    members = _first_if(pair, f"map_contains_key(get(pair, 1), '{_END}')")
+    return f"if({_opens_with(document, '{')}, reverse(map_entries({members})), NULL)"
 
 
-def elements(node: Column) -> Column:
+def elements(node: str) -> str:
     """The nodes inside an array node; null for any other node."""
-    return F.when(node.startswith("["), F.from_json(node, "array<string>"))
+    return f"if(startswith({node}, '['), from_json({node}, 'array<string>'), NULL)"
 
 
-def entries(node: Column) -> Column:
+def entries(node: str) -> str:
     """The ``(key, value)`` nodes of an object node, last first; null for any other node."""
-    return F.when(node.startswith("{"), F.reverse(F.map_entries(F.from_json(node, "map<string,string>"))))
+    return f"if(startswith({node}, '{{'), reverse(map_entries(from_json({node}, 'map<string,string>'))), NULL)"
 
 
-def entry(object_entries: Column, key: str) -> Column:
-    """The last entry with this key. Null if the key is absent, unlike an entry whose value is null."""
-    return F.get(object_entries, (F.array_position(object_entries["key"], f" {key}") - 1).cast("int"))
+def entry(object_entries: str, *keys: str) -> str:
+    """The last entry with the first of these keys that is present. Null if none is, unlike a null value."""
+    found = (f"get({object_entries}, int(array_position({object_entries}.key, ' {key}')) - 1)" for key in keys)
+    return f"coalesce({', '.join(found)})"
 
 
-def member(object_entries: Column, key: str) -> Column:
+def member(object_entries: str, key: str) -> str:
     """The node under this key; null if the key is absent or holds null."""
-    return entry(object_entries, key)["value"]
+    return f"{entry(object_entries, key)}.value"
 
 
-def is_string(node: Column) -> Column:
+def is_string(node: str) -> str:
     """Whether the node is a JSON string; false for null."""
-    return F.coalesce(node.startswith(" "), F.lit(False))
+    return f"(startswith({node}, ' ') IS TRUE)"
+
+
+def all_strings(nodes: str) -> str:
+    """Whether every one of the nodes is a JSON string; false for a null list."""
+    return f"(forall({nodes}, node -> {is_string('node')}) IS TRUE)"
 
 
-def kind(node: Column) -> Column:
-    """The node's JSON type: null, string, array, object, boolean or number."""
-    return (
-        F.when(node.isNull(), "null")
-        .when(node.startswith(" "), "string")
-        .when(node.startswith("["), "array")
-        .when(node.startswith("{"), "object")
-        .when(node.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+def kind(node: str) -> str:
+    """The node's JSON type."""
+    return f"""
+        CASE WHEN {node} IS NULL THEN 'null'
+             WHEN startswith({node}, ' ') THEN 'string'
+             WHEN startswith({node}, '[') THEN 'array'
+             WHEN startswith({node}, '{{') THEN 'object'
+             WHEN {node} IN ('true', 'false') THEN 'boolean'
+             ELSE 'number' END"""
 
 
-def text(node: Column) -> Column:
+def text(node: str) -> str:
     """A string node's own text, and compact JSON for any other node but null."""
-    return _unmarked(F.substr(node, node.startswith(" ").cast("int") + 1))
+    return f"replace(substr({node}, if(startswith({node}, ' '), 2, 1)), {_MARKED_QUOTE}, {_QUOTE})"
 
 
-def to_json(node: Column) -> Column:
+def to_json(node: str) -> str:
     """The node as compact JSON, with strings quoted and null spelled out."""
-    quoted = F.regexp_replace(F.to_json(F.array(text(node))), r"\A\[|\]\z", "")
-    return F.when(node.isNull(), "null").when(is_string(node), quoted).otherwise(text(node))
+    quoted = f"btrim(to_json(array({text(node)})), '[]')"
+    return f"if({is_string(node)}, {quoted}, coalesce({text(node)}, 'null'))"
+
+
+def _followed_by(document: str, marker: str, element_type: str) -> str:
+    respelled = f"regexp_replace({document}, r'{_ESCAPED_QUOTE}', r'{_RESPELLED_QUOTE}')"
+    marked = f"replace(if(contains({document}, 'u0022'), {respelled}, {document}), {_QUOTE}, {_MARKED_QUOTE})"
+    return f"from_json(concat('[', {marked}, ',{marker}]'), 'array<{element_type}>', {_STRICT})"
+
+
+def _first_if(pair: str, condition: str) -> str:
+    """The lambda names the parsed ``pair``, so that it is parsed once although it is used twice."""
+    return f"transform(array({pair}), pair -> if({condition}, get(pair, 0), NULL))[0]"
+
+
+def _opens_with(document: str, bracket: str) -> str:
+    return f"startswith(trim(LEADING ' \t\r\n' FROM {document}), '{bracket}')"

@@ -9,8 +9,8 @@ from newsloom.operators.joins import skew_join
 from newsloom.operators.names import entity_mentions, joint_mentions
 from newsloom.session import checkpoint, spool
 
-# Iterations that share one query plan. Within a plan Spark reuses the shuffle of the links.
-_ITERATIONS_PER_PLAN = 5
+# Iterations that share one query plan, and with it one shuffle of the links.
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 @dataclass(frozen=True)
@@ -19,9 +19,10 @@ class MentionGraph:
 
     That turns a long list of otherwise unknown names from a square number of links into a single node.
 
-    ``members`` has each ``entity``, its ``node`` (the smallest member's name) and the node's ``size``.
-    ``links`` has ``(node, size, neighbour, weight)`` in both directions, where the weight is that between any
-    one member of each. Every node is also its own neighbour, with the weight between two of its members.
+    ``members`` has each ``entity`` and its ``node``. Nodes are numbered in the order of their smallest names.
+    ``links`` has ``(node, size, neighbour, weight)`` in both directions: the node's number of members, and the
+    weight between any one member of each. Every node is also its own neighbour, with the weight between two
+    of its members.
     """
 
     members: DataFrame
@@ -30,50 +31,50 @@ class MentionGraph:
     @classmethod
     def build(cls, articles: DataFrame) -> "MentionGraph":
         mentions = entity_mentions(articles, "article_id")
-        article_set = F.struct(*(F.bit_xor(F.xxhash64("article_id", F.lit(seed))) for seed in (1, 2)))
-        profiles = checkpoint(mentions.groupBy("entity").agg(F.count("*").alias("weight"), article_set.alias("listed_by")))
-        twins = profiles.groupBy("listed_by").agg(F.min("entity").alias("node"), F.count("*").alias("size"))
-        members = spool(skew_join(profiles, twins, ["listed_by"]).drop("listed_by"))
-
-        nodes = members.where(F.col("entity") == F.col("node"))
-        between = joint_mentions(skew_join(mentions, nodes, ["entity"], "left_semi")).selectExpr(
+        # 128 bits that stand for the set of articles, in whatever order they come.
+        listed_by = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "article_id")) for seed in (1, 2))).alias("listed_by")
+        profiles = checkpoint(mentions.groupBy("entity").agg(F.count("*").alias("weight"), listed_by))
+        nodes = spool(
+            profiles.groupBy("listed_by", "weight")
+            .agg(F.min("entity").alias("entity"), F.count("*").alias("size"))
+            .orderBy("entity")
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        node_mentions = skew_join(mentions, nodes, ["entity"]).selectExpr("article_id", "node AS entity")
+        between = joint_mentions(node_mentions).selectExpr(
             "stack(2, entity_a, entity_b, entity_b, entity_a) AS (node, neighbour)", "together AS weight"
         )
-        within = nodes.select("node", "size", F.col("node").alias("neighbour"), "weight")
-        links = skew_join(between, nodes.select("node", "size"), ["node"]).unionByName(within)
-        return cls(members.select("entity", "node", "size"), spool(links))
-
-    def per_entity(self, node_values: DataFrame) -> DataFrame:
-        """Give every member its node's values."""
-        return skew_join(self.members.drop("size"), node_values, ["node"]).drop("node")
+        within = nodes.selectExpr("node", "size", "node AS neighbour", "weight")
+        links = spool(skew_join(between, nodes.select("node", "size"), ["node"]).unionByName(within))
+        members = skew_join(profiles, nodes.select("listed_by", "node"), ["listed_by"]).select("entity", "node")
+        return cls(members, links)
 
 
 def page_rank(graph: MentionGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each entity's number of ``neighbours`` and its weighted PageRank ``score``. The scores add up to 1."""
-    senders = F.col("size") - (F.col("node") == F.col("neighbour")).cast("long")
-    degrees = spool(
-        graph.links.groupBy(F.col("neighbour").alias("node")).agg(
-            F.sum(senders).alias("neighbours"), F.sum(senders * F.col("weight")).alias("strength")
+    # How many members of the node link to one member of the neighbour.
+    links = graph.links.withColumn("senders", F.expr("if(node = neighbour, size - 1, size)"))
+    degrees = checkpoint(
+        links.groupBy(F.col("neighbour").alias("node")).agg(
+            F.expr("max(size) FILTER (WHERE node = neighbour) AS entities"),
+            F.expr("sum(senders) AS neighbours"),
+            F.expr("sum(senders * weight) AS strength"),
         )
     )
-    share = F.zeroifnull(F.try_divide(senders * F.col("weight"), "strength"))
-    transitions = spool(skew_join(graph.links, degrees, ["node"]).select("node", "neighbour", share.alias("share")))
-    total, unlinked = graph.per_entity(degrees).agg(F.count("*"), F.count_if(F.col("neighbours") == 0)).first()
+    total, unlinked = degrees.agg(F.sum("entities"), F.count_if(F.col("neighbours") == 0)).first()
+    share = F.expr("zeroifnull(try_divide(senders * weight, strength)) AS share")
+    transitions = spool(_with_node_values(links, degrees).select("node", "neighbour", share))
 
     # An entity without links receives nothing but the even share, so what such entities hand back to everybody
     # follows from the previous even share, without a pass over the scores.
-    uniform = even_share = 1 / max(total, 1)
+    uniform = even_share = 1 / (total or 1)
     scores = degrees.select("node", F.lit(uniform).alias("score"))
+    receiver, received = F.col("neighbour").alias("node"), damping * F.sum(F.col("share") * F.col("score"))
     for iteration in range(1, iterations + 1):
         even_share = uniform * (1 - damping + damping * unlinked * even_share)
-        scores = (
-            skew_join(transitions, scores, ["node"])
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg((even_share + damping * F.sum(F.col("share") * F.col("score"))).alias("score"))
-        )
-        if iteration % _ITERATIONS_PER_PLAN == 0:
-            scores = checkpoint(scores)
-    return graph.per_entity(degrees.drop("strength").join(scores, "node"))
+        sent = _with_node_values(transitions, scores)
+        scores = _cut_lineage(sent.groupBy(receiver).agg((received + even_share).alias("score")), iteration)
+    return _with_node_values(graph.members, degrees.join(scores, "node")).select("entity", "neighbours", "score")
 
 
 def communities(graph: MentionGraph, iterations: int = 10) -> DataFrame:
@@ -82,25 +83,34 @@ def communities(graph: MentionGraph, iterations: int = 10) -> DataFrame:
     Neighbours vote for their label with the link's weight. An entity votes for its own with its heaviest link,
     which stops two entities from swapping labels for ever. A tie goes to the smallest label.
     """
-    is_own = F.col("node") == F.col("neighbour")
     own_votes = graph.links.groupBy("neighbour").agg(
-        F.col("neighbour").alias("node"),
-        F.max(F.when(is_own, F.col("size"))).alias("size"),
-        F.max(F.when(~is_own | (F.col("size") > 1), F.col("weight")).otherwise(0)).alias("weight"),
+        F.expr("neighbour AS node"),
+        F.expr("max(size) FILTER (WHERE node = neighbour) AS size"),
+        F.expr("max(if(node != neighbour OR size > 1, weight, 0)) AS weight"),
     )
-    voters = spool(graph.links.where(~is_own).unionByName(own_votes))
+    voters = spool(graph.links.where("node != neighbour").unionByName(own_votes))
+    votes = F.expr("sum(size * weight) AS votes")
+    winner = F.expr("min_by(label, struct(-votes, label)) AS label")
 
-    def elect(votes: DataFrame) -> DataFrame:
-        winner = F.min_by("community", F.struct(-F.col("votes"), "community"))
-        return votes.groupBy(F.col("neighbour").alias("node")).agg(winner.alias("community"))
+    def elect(tally: DataFrame) -> DataFrame:
+        return tally.groupBy("neighbour").agg(winner).withColumnRenamed("neighbour", "node")
 
     # At first a node's members carry different labels, of which only the smallest can win, with a single vote.
-    labels = elect(voters.selectExpr("neighbour", "node AS community", "weight AS votes"))
+    labels = elect(voters.selectExpr("neighbour", "node AS label", "weight AS votes"))
     for iteration in range(2, iterations + 1):
-        ballots = skew_join(voters, labels, ["node"]).groupBy("neighbour", "community")
-        labels = elect(ballots.agg(F.sum(F.col("size") * F.col("weight")).alias("votes")))
-        if iteration % _ITERATIONS_PER_PLAN == 0:
-            labels = checkpoint(labels)
-    labelled = checkpoint(graph.per_entity(labels))
-    sizes = labelled.groupBy("community").agg(F.count("*").alias("members"))
-    return skew_join(labelled, sizes, ["community"]).select("entity", "community", "members")
+        ballots = _with_node_values(voters, labels)
+        labels = _cut_lineage(elect(ballots.groupBy("neighbour", "label").agg(votes)), iteration)
+
+    labelled = checkpoint(_with_node_values(graph.members, labels))
+    sizes = labelled.groupBy("label").agg(F.count("*").alias("members"))
+    names = labelled.groupBy(F.col("node").alias("label")).agg(F.min("entity").alias("community"))
+    return skew_join(labelled, sizes.join(names, "label"), ["label"]).select("entity", "community", "members")
+
+
+def _with_node_values(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Join a few numbers per ``node``. Hashing them spares a sort of all links in every iteration."""
+    return skew_join(rows, values.hint("shuffle_hash"), ["node"])
+
+
+def _cut_lineage(values: DataFrame, iteration: int) -> DataFrame:
+    return checkpoint(values) if iteration % _ITERATIONS_PER_CHECKPOINT == 0 else values

@@ -47,6 +47,6 @@ def forecast_week(articles: DataFrame, topic_labels: DataFrame, first_day: int)
             F.date_from_unix_date(F.col("offset") + first_day).alias("day"),
             "topic",
             F.zeroifnull("actual").alias("actual"),
-            F.zeroifnull(volume * share).alias("forecast"),
+            F.round(F.zeroifnull(volume * share), 6).alias("forecast"),
         )
     )

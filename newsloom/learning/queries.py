@@ -9,7 +9,7 @@ from newsloom.learning import classifier, dictionaries
 from newsloom.learning.forecast import forecast_week
 from newsloom.learning.holdout import first_test_day, split_at
 from newsloom.learning.tagger import NameTagger, with_is_new
-from newsloom.learning.themes import discover_themes
+from newsloom.learning.themes import discover_themes, with_main_theme
 from newsloom.operators.taxonomy import MAX_TOPICS
 from newsloom.session import collect_bounded
 from newsloom.sources.inputs import Inputs
@@ -67,4 +67,5 @@ def learn_name_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loaded article's mix of 24 discovered themes, with the typical words of its main one."""
-    return discover_themes(Inputs(spark, data_dir).read("warehouse_articles", spread=True))
+    themes, mixes = discover_themes(Inputs(spark, data_dir).read("warehouse_articles", spread=True))
+    return with_main_theme(mixes, Store.scratch(spark).save_result("themes", themes))

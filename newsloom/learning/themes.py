@@ -22,34 +22,37 @@ _THEME_SCHEMA = "theme_id int, theme_words array<string>"
 
 
 def discover_themes(
-    articles: DataFrame, themes: int = 24, updates: int = 20, max_share_per_word: float = MAX_SHARE_PER_WORD
-) -> DataFrame:
-    """Each article's ``mix`` of themes, with the ``theme_id`` and ``theme_words`` of its main one.
+    articles: DataFrame, count: int = 24, updates: int = 20, max_share_per_word: float = MAX_SHARE_PER_WORD
+) -> tuple[DataFrame, DataFrame]:
+    """The themes as ``(theme_id, theme_words)``, and each article's share of every theme as ``(article_id, mix)``.
 
-    An article without any telling word has no main theme and a mix of zeros. Training is online: each update
-    sees a tenth of the articles, so the default number of updates makes two passes over them.
+    An article without any telling word has a mix of zeros. Training is online: each update sees a tenth of the
+    articles, so the default number of updates makes two passes over them.
     """
+    spark = articles.sparkSession
     texts = checkpoint(articles.select("article_id", tokens("content").alias("tokens")))
     counter = CountVectorizer(
         inputCol="tokens",
         outputCol="features",
         vocabSize=VOCABULARY_SIZE,
         minDF=MIN_ARTICLES_PER_WORD,
-        maxDF=max(MIN_ARTICLES_PER_WORD, max_share_per_word * texts.count()),
+        maxDF=max(MIN_ARTICLES_PER_WORD, max_share_per_word * articles.count()),
         binary=True,
     ).fit(texts)
     vocabulary = counter.vocabulary
-    if vocabulary:
-        vectors = counter.transform(texts)
-        model = LDA(k=themes, maxIter=updates, subsamplingRate=0.1, learningOffset=1.0, seed=1).fit(vectors)
-        mixes = model.transform(vectors).select("article_id", once(vector_to_array("topicDistribution")).alias("mix"))
-        described = collect_bounded(model.describeTopics(TYPICAL_WORDS), themes, "themes")
-    else:
-        mixes, described = texts.select("article_id", F.lit([0.0] * themes).alias("mix")), []
-
-    typical = [(theme.topic, [vocabulary[index] for index in theme.termIndices]) for theme in described]
+    if not vocabulary:
+        return spark.createDataFrame([], _THEME_SCHEMA), texts.select("article_id", F.lit([0.0] * count).alias("mix"))
+
+    vectors = counter.transform(texts)
+    model = LDA(k=count, maxIter=updates, subsamplingRate=0.1, learningOffset=1.0, seed=1).fit(vectors)
+    described = collect_bounded(model.describeTopics(TYPICAL_WORDS), count, "themes")
+    themes = [(theme.topic, [vocabulary[index] for index in theme.termIndices]) for theme in described]
+    mixes = model.transform(vectors).select("article_id", once(vector_to_array("topicDistribution")).alias("mix"))
+    return spark.createDataFrame(themes, _THEME_SCHEMA), mixes
+
+
+def with_main_theme(mixes: DataFrame, themes: DataFrame) -> DataFrame:
+    """Add the ``theme_id`` and ``theme_words`` of each mix's largest share; null for a mix of zeros."""
     main = F.when(F.array_max("mix") > 0, F.array_position("mix", F.array_max("mix")) - 1).cast("int")
-    theme_words = articles.sparkSession.createDataFrame(typical, _THEME_SCHEMA)
-    return skew_join(mixes.withColumn("theme_id", main), F.broadcast(theme_words), ["theme_id"], "left").select(
-        "article_id", "theme_id", "theme_words", "mix"
-    )
+    joined = skew_join(mixes.withColumn("theme_id", main), themes, ["theme_id"], "left")
+    return joined.select("article_id", "theme_id", "theme_words", "mix")

@@ -4,9 +4,6 @@ A response is a JSON array of items, or an object that holds one under ``results
 differently, and the first key that is *present* wins even if it holds null or empty text.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,19 +33,20 @@ def unwrap_items(responses: DataFrame, item_limit: int | None = None) -> DataFra
     Adds ``item_pos``, the ``item`` as a JSON node, its ``entries`` (null unless it is an object) and a bad
     response's ``reason``, which is ``not_json`` or ``bad_shape``. Only bad responses keep their ``payload``.
     """
-    payload, envelope, items = F.col("payload"), F.col("_envelope"), F.col("_items")
-    found = F.coalesce(strict_json.parse_array(payload), strict_json.elements(strict_json.member(envelope, ENVELOPE_KEY)))
-    is_feed = items.isNotNull() | F.array_size(envelope).eqNullSafe(0)
-    reason = F.when(~is_feed, F.when(strict_json.is_valid(payload), "bad_shape").otherwise("not_json"))
-    wanted = items if item_limit is None else F.slice(items, 1, item_limit)
+    enclosed = strict_json.elements(strict_json.member("_envelope", ENVELOPE_KEY))
+    reason = f"""
+        CASE WHEN _items IS NOT NULL OR array_size(_envelope) = 0 THEN NULL
+             WHEN {strict_json.is_valid("payload")} THEN 'bad_shape'
+             ELSE 'not_json' END"""
+    wanted = "_items" if item_limit is None else F.slice("_items", 1, item_limit)
     return (
-        responses.withColumn("_envelope", once(strict_json.parse_object(payload)))
-        .withColumn("_items", once(found))
-        .withColumns({"reason": reason, "payload": F.when(~is_feed, payload)})
+        responses.withColumn("_envelope", once(strict_json.parse_object("payload")))
+        .withColumn("_items", once(f"coalesce({strict_json.parse_array('payload')}, {enclosed})"))
+        .withColumns({"reason": F.expr(reason), "payload": F.expr("if(_items IS NULL, payload, NULL)")})
         .select("*", F.posexplode_outer(wanted).alias("item_pos", "item"))
-        .where(F.col("item_pos").isNotNull() | F.col("reason").isNotNull())
+        .where("item_pos IS NOT NULL OR reason IS NOT NULL")
         .fillna({"item_pos": WHOLE_RESPONSE})
-        .withColumn("entries", once(strict_json.entries(F.col("item"))))
+        .withColumn("entries", once(strict_json.entries("item")))
         .drop("_envelope", "_items")
     )
 
@@ -60,26 +58,22 @@ def screen_items(responses: DataFrame, item_limit: int | None = None) -> DataFra
     Absent fields other than the title are empty, and values other than strings become their JSON text. The
     ``source`` is the response's, whatever the item claims. Only rejects keep their ``original`` text.
     """
-    entries = F.col("entries")
-    chosen = {
-        field: F.coalesce(*(strict_json.entry(entries, key) for key in keys)) for field, keys in FIELD_KEYS.items()
-    }
-    holds_null = reduce(or_, (F.col(field).isNotNull() & F.col(field)["value"].isNull() for field in FIELD_KEYS))
-    item_fault = (
-        F.when(entries.isNull(), "not_object").when(F.col("title").isNull(), "no_title").when(holds_null, NULL_FIELD)
-    )
-    values = {
-        field: F.when(F.col(field).isNull(), "").otherwise(strict_json.text(F.col(field)["value"]))
-        for field in FIELD_KEYS
-    }
-    original = F.when(F.col("item_pos") == WHOLE_RESPONSE, F.col("payload")).when(
-        F.col("reason").isNotNull(), strict_json.to_json(F.col("item"))
-    )
+    chosen = {field: F.expr(strict_json.entry("entries", *keys)) for field, keys in FIELD_KEYS.items()}
+    holds_null = " OR ".join(f"({field} IS NOT NULL AND {field}.value IS NULL)" for field in FIELD_KEYS)
+    reason = f"""
+        CASE WHEN reason IS NOT NULL THEN reason
+             WHEN entries IS NULL THEN 'not_object'
+             WHEN title IS NULL THEN 'no_title'
+             WHEN {holds_null} THEN '{NULL_FIELD}' END"""
+    values = {field: F.expr(f"if({field} IS NULL, '', {strict_json.text(f'{field}.value')})") for field in FIELD_KEYS}
+    original = f"""
+        CASE WHEN item_pos = {WHOLE_RESPONSE} THEN payload
+             WHEN reason IS NOT NULL THEN {strict_json.to_json("item")} END"""
     return (
         unwrap_items(responses, item_limit)
         .withColumns(chosen)
-        .withColumn("reason", once(F.coalesce("reason", item_fault)))
-        .withColumns(values | {"original": original})
+        .withColumn("reason", once(reason))
+        .withColumns(values | {"original": F.expr(original)})
         .drop("payload", "item", "entries")
     )
 

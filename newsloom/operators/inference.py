@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from newsloom.operators.joins import skew_join
 from newsloom.operators.prompts import model_input, prompt_sha256, request_json
 from newsloom.operators.ranking import first_per_group
-from newsloom.operators.replies import parse_replies
-from newsloom.records import STANDARD_TOPICS
+from newsloom.operators.replies import OK, parse_replies
+from newsloom.records import LABEL_FIELDS, STANDARD_TOPICS
+from newsloom.session import spool, spread_out
 from newsloom.settings import DEFAULTS, Settings
-from newsloom.sources.model_service import ModelClient
+from newsloom.sources.model_service import REPLY_SCHEMA, ModelClient
 from newsloom.sources.store import Store
 
 REPLIES_TABLE = "model_replies"
 FIRST_PASS = "first"
-_STORED_SCHEMA = "prompt_sha256 string, call_id bigint, response string, error string, asked_in string"
 
 
 @dataclass(frozen=True)
@@ -44,28 +44,37 @@ class ModelLabeller:
         return self._attach(articles, self._replies(articles, pass_name))
 
     def with_labels(self, articles: DataFrame, pass_name: str = FIRST_PASS) -> DataFrame:
-        """Like :meth:`with_replies`, plus each reply's ``outcome`` and labels. A reply is parsed only once."""
-        return self._attach(articles, parse_replies(self._replies(articles, pass_name)))
+        """Add the ``outcome`` and labels of each article's reply, and the invalid reply or error as ``failure``."""
+        failure = F.when(F.col("outcome") != OK, F.coalesce("response", "error")).alias("failure")
+        labels = parse_replies(spread_out(self._replies(articles, pass_name)))
+        return self._attach(articles, spool(labels.select("prompt_sha256", "outcome", *LABEL_FIELDS, failure)))
 
     def _attach(self, articles: DataFrame, replies: DataFrame) -> DataFrame:
         keyed = articles.withColumn("prompt_sha256", prompt_sha256("content", self.settings))
         return skew_join(keyed, replies, ["prompt_sha256"], "left").drop("prompt_sha256")
 
     def _replies(self, articles: DataFrame, pass_name: str) -> DataFrame:
+        """One stored reply for each distinct prompt of the articles, asking for those that are missing."""
         table = self.store.table(REPLIES_TABLE)
         prompts = articles.select(
             prompt_sha256("content", self.settings).alias("prompt_sha256"),
             model_input("content", self.settings).alias("user_text"),
         ).dropDuplicates(["prompt_sha256"])
-        if table.exists():
-            prompts = prompts.join(self._settled(pass_name), "prompt_sha256", "left_anti")
-        request = request_json(F.col("user_text"), self.topics, self.settings)
-        for portion in self.client.answer(prompts.select("prompt_sha256", request.alias("request_json"))):
+        earlier = table.batches()
+        known = self.store.spark.createDataFrame([], REPLY_SCHEMA).limit(0)
+        if earlier:
+            known = spool(_settled(table.read(earlier).join(prompts, "prompt_sha256", "left_semi"), pass_name))
+
+        request = request_json(F.col("user_text"), self.topics, self.settings).alias("request_json")
+        missing = prompts.join(known, "prompt_sha256", "left_anti").select("prompt_sha256", request)
+        for portion in self.client.answer(missing):
             table.append(portion.withColumn("asked_in", F.lit(pass_name)))
-        own_first = [F.desc(F.col("asked_in") == pass_name)]
-        return first_per_group(self._settled(pass_name), ["prompt_sha256"], own_first).drop("asked_in")
+        added = table.batches()[len(earlier) :]
+        return known.unionByName(table.read(added).drop("asked_in")) if added else known
 
-    def _settled(self, pass_name: str) -> DataFrame:
-        table = self.store.table(REPLIES_TABLE)
-        stored = table.read() if table.exists() else self.store.spark.createDataFrame([], _STORED_SCHEMA)
-        return stored.where(F.col("response").isNotNull() | (F.col("asked_in") == pass_name))
+
+def _settled(stored: DataFrame, pass_name: str) -> DataFrame:
+    """Per prompt, what this pass got for it, or else any real reply."""
+    is_own = F.col("asked_in") == pass_name
+    usable = stored.where(is_own | F.col("response").isNotNull())
+    return first_per_group(usable, ["prompt_sha256"], [is_own.desc()]).drop("asked_in")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsloom.functions import framing
 from newsloom.functions.avro_decode import from_avro
 from newsloom.functions.avro_encode import to_avro
-from newsloom.functions.avro_schema import AvroType, RecordSchema, SchemaError
+from newsloom.functions.avro_schema import AvroField, AvroType, RecordSchema, SchemaError
 from newsloom.functions.evaluation import once
 from newsloom.operators.validation import INVALID_RECORD, reject_where, rejected
 from newsloom.sources.message_log import MESSAGE_COLUMNS
@@ -45,13 +45,9 @@ def decode_as_written(messages: DataFrame, registry: SchemaRegistry, topic: str)
             if not types.setdefault(name, field.type).accepts(field.type.spark_type):
                 raise SchemaError(f"the versions of topic {topic} disagree on the type of {name}")
 
-    def widened(writer: SchemaVersion) -> Column:
-        record = F.col(_record_column(writer))
-        values = {name: record[name] if name in writer.record.fields else F.lit(None) for name in types}
-        return F.struct(*(value.cast(types[name].spark_type).alias(name) for name, value in values.items()))
-
-    decoded = _decode(of_topic(messages, topic), writers)
-    return decoded.withColumn("record", _per_writer(writers, widened)).drop(*map(_record_column, writers))
+    every_field = RecordSchema({name: AvroField(name, each, has_default=True) for name, each in types.items()})
+    record = _per_writer(writers, lambda writer: _fitted(writer, every_field))
+    return _decode(of_topic(messages, topic), writers).withColumn("record", record).drop(*map(_record_column, writers))
 
 
 def decode_as_latest(messages: DataFrame, registry: SchemaRegistry, topic: str) -> DataFrame:
@@ -72,7 +68,7 @@ def decode_as_latest(messages: DataFrame, registry: SchemaRegistry, topic: str)
 
 def decode_permissively(messages: DataFrame, registry: SchemaRegistry, topic: str) -> DataFrame:
     """Skip the header unchecked and read with the latest schema; ``record`` is null where that fails."""
-    record = from_avro(framing.body(F.col("msg_value")), registry.latest(topic).record, allow_trailing=True)
+    record = from_avro(framing.body(), registry.latest(topic).record, allow_trailing=True)
     return of_topic(messages, topic).withColumn("record", record)
 
 
@@ -93,7 +89,7 @@ def migrate(messages: DataFrame, registry: SchemaRegistry) -> DataFrame:
         _decode(messages, writers)
         .withColumns(fitted)
         .withColumn("new_value", once(_per_writer(migratable, new_value).cast("binary")))
-        .withColumn("new_schema_id", framing.schema_id(F.col("new_value")))
+        .withColumn("new_schema_id", framing.schema_id("new_value"))
         .drop(*map(_record_column, writers))
     )
     return reject_where(rewritten, F.col("new_value").isNull(), INVALID_RECORD)
@@ -119,23 +115,15 @@ def without_sound_bytes(decoded: DataFrame) -> DataFrame:
 
 def _decode(messages: DataFrame, writers: Sequence[SchemaVersion]) -> DataFrame:
     """Add one column per writer schema, which is set in the sound messages of that schema and topic."""
-    value = F.col("msg_value")
-
-    def names(writer: SchemaVersion) -> Column:
-        return (F.col("topic_name") == writer.topic) & (F.col("schema_id") == writer.schema_id)
-
-    records = {
-        _record_column(writer): from_avro(F.when(names(writer), framing.body(value)), writer.record)
-        for writer in writers
-    }
-    reason = F.when(F.col("schema_id").isNull(), framing.header_fault(value))
+    body, records = framing.body(), {}
+    reason = F.when(F.isnull("schema_id"), framing.header_fault())
     for writer in writers:
-        reason = reason.when(names(writer), F.when(F.col(_record_column(writer)).isNull(), "bad_body"))
-    return (
-        messages.withColumn("schema_id", framing.schema_id(value))
-        .withColumns(records)
-        .withColumn("reason", reason.otherwise("unknown_schema"))
-    )
+        column = _record_column(writer)
+        is_its_own = (F.col("topic_name") == writer.topic) & F.expr(f"schema_id = {writer.schema_id}")
+        records[column] = from_avro(F.when(is_its_own, body), writer.record)
+        reason = reason.when(is_its_own, F.expr(f"if({column} IS NULL, 'bad_body', NULL)"))
+    with_ids = messages.withColumn("schema_id", framing.schema_id())
+    return with_ids.withColumns(records).withColumn("reason", reason.otherwise("unknown_schema"))
 
 
 def _record_column(writer: SchemaVersion) -> str:
@@ -144,19 +132,21 @@ def _record_column(writer: SchemaVersion) -> str:
 
 def _per_writer(writers: Iterable[SchemaVersion], value: Callable[[SchemaVersion], Column]) -> Column:
     """``value`` of the schema by which the message was decoded; null for an unsound message."""
-    cases = (F.when(F.col(_record_column(writer)).isNotNull(), value(writer)) for writer in writers)
+    cases = (F.when(F.isnotnull(_record_column(writer)), value(writer)) for writer in writers)
     return F.coalesce(*cases, F.lit(None))
 
 
 def _fitted(writer: SchemaVersion, reader: RecordSchema) -> Column:
     """The writer's record with the reader's fields, or null if the reader cannot be given one of them."""
-    record, values = F.col(_record_column(writer)), []
+    record, values = _record_column(writer), []
+    if writer.record.spark_type == reader.spark_type:
+        return F.col(record)
     for name, field in reader.fields.items():
         written = writer.record.fields.get(name)
         if written and field.type.accepts(written.type.spark_type):
-            values.append(record[name].cast(field.type.spark_type).alias(name))
+            values.append(f"{record}.`{name}`")
         elif not written and field.has_default:
-            values.append(field.default_value().alias(name))
+            values.append(field.default_value())
         else:
             return F.lit(None).cast(reader.spark_type)
-    return F.when(record.isNotNull(), F.struct(*values))
+    return F.when(F.isnotnull(record), F.struct(*values).cast(reader.spark_type))

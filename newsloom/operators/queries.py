@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.dates import parse_date
 from newsloom.operators import dictionary, feeds, labelling, messages, polls, versions
 from newsloom.operators.cleaning import clean
+from newsloom.operators.dates import with_published_at
 from newsloom.operators.inference import ModelLabeller
 from newsloom.operators.prompts import with_request
 from newsloom.operators.replies import parse_replies
@@ -69,9 +69,8 @@ def enrich_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_parse_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each logged call, and the labels of those whose reply is valid."""
     inputs = Inputs(spark, data_dir)
-    calls = inputs.read("model_responses").select("call_id", "response").distinct()
-    parsed = parse_replies(calls).select("call_id", "outcome", *LABEL_FIELDS)
-    return with_in_taxonomy(parsed, inputs.read("topic_labels"))
+    parsed = parse_replies(inputs.read("model_responses", spread=True)).select("call_id", "outcome", *LABEL_FIELDS)
+    return with_in_taxonomy(parsed.distinct(), inputs.read("topic_labels"))
 
 
 def enrich_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +118,7 @@ def enrich_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def publication_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form of each loaded article's free-text date, and the instant that it names."""
     articles = Inputs(spark, data_dir).read("warehouse_articles")
-    return articles.select("article_id", F.inline(F.array(parse_date(F.col("date")))))
+    return with_published_at(articles).select("article_id", "date_form", "published_at")
 
 
 def canonical_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,13 @@ A reply is ``{"tool_calls": [{"tool_name": ..., "tool_parameters": ...}]}``, and
 JSON document inside a string. Labels are kept as the model gave them: unsorted, repeated, with any topic.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from newsloom.functions import strict_json
-from newsloom.functions.evaluation import let, once
+from newsloom.functions.evaluation import once, with_steps
+from newsloom.functions.strict_json import all_strings, elements, entries, is_string, member, parse_object, text
 from newsloom.operators.prompts import TOOL_NAME
 
 OK = "ok"
-NO_RESPONSE = "no_response"
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -22,53 +20,29 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     of calls with two strings each); ``no_call`` (none is the analysis tool); ``bad_parameters`` (the first
     such call holds no JSON object); ``bad_fields`` (a label is missing or has the wrong type).
     """
-    calls, call, labels = F.col("_calls"), F.col("_call"), F.col("_labels")
-    outcome = (
-        F.when(F.col("response").isNull(), NO_RESPONSE)
-        .when(~_all_strings(calls["name"]) | ~_all_strings(calls["parameters"]), "bad_response")
-        .when(call.isNull(), "no_call")
-        .when(labels.isNull(), "bad_parameters")
-        .when(~_well_typed(labels), "bad_fields")
-        .otherwise(OK)
-    )
-    values = {
-        "topic": strict_json.text(labels["topic"]),
-        "geolocations": F.transform(labels["geolocations"], strict_json.text),
-        "entities": F.transform(labels["entities"], strict_json.text),
+    steps = {
+        "_reply": parse_object("response"),
+        "_calls": f"transform({elements(member('_reply', 'tool_calls'))}, node -> {entries('node')})",
+        "_tools": f"transform(_calls, one -> {member('one', 'tool_name')})",
+        "_arguments": f"transform(_calls, one -> {member('one', 'tool_parameters')})",
+        "_chosen": f"int(array_position(transform(_tools, tool -> {text('tool')}), '{TOOL_NAME}')) - 1",
+        "_parameters": text("get(_arguments, _chosen)"),
+        "_labels": parse_object("_parameters"),
+        "_topic": member("_labels", "topic"),
+        "_places": elements(member("_labels", "geolocations")),
+        "_entities": elements(member("_labels", "entities")),
     }
-    return (
-        replies.withColumn("_calls", _tool_calls(F.col("response")))
-        .withColumn("_call", F.get(F.filter(calls, lambda each: strict_json.text(each["name"]) == TOOL_NAME), 0))
-        .withColumn("_labels", let(strict_json.parse_object(strict_json.text(call["parameters"])), _label_nodes))
-        .withColumn("outcome", once(outcome))
-        .withColumns({name: F.when(F.col("outcome") == OK, value) for name, value in values.items()})
-        .drop("_calls", "_call", "_labels")
-    )
-
-
-def _tool_calls(response: Column) -> Column:
-    nodes = let(strict_json.parse_object(response), lambda reply: strict_json.member(reply, "tool_calls"))
-    return F.transform(
-        F.transform(let(nodes, strict_json.elements), strict_json.entries),
-        lambda call: F.struct(
-            strict_json.member(call, "tool_name").alias("name"),
-            strict_json.member(call, "tool_parameters").alias("parameters"),
-        ),
-    )
-
-
-def _label_nodes(parameters: Column) -> Column:
-    nodes = F.struct(
-        strict_json.member(parameters, "topic").alias("topic"),
-        strict_json.elements(strict_json.member(parameters, "geolocations")).alias("geolocations"),
-        strict_json.elements(strict_json.member(parameters, "entities")).alias("entities"),
-    )
-    return F.when(parameters.isNotNull(), nodes)
-
-
-def _well_typed(labels: Column) -> Column:
-    return strict_json.is_string(labels["topic"]) & _all_strings(labels["geolocations"]) & _all_strings(labels["entities"])
-
-
-def _all_strings(nodes: Column) -> Column:
-    return F.coalesce(F.forall(nodes, strict_json.is_string), F.lit(False))
+    outcome = f"""
+        CASE WHEN response IS NULL THEN 'no_response'
+             WHEN NOT ({all_strings("_tools")} AND {all_strings("_arguments")}) THEN 'bad_response'
+             WHEN _chosen < 0 THEN 'no_call'
+             WHEN _labels IS NULL THEN 'bad_parameters'
+             WHEN {is_string("_topic")} AND {all_strings("_places")} AND {all_strings("_entities")} THEN '{OK}'
+             ELSE 'bad_fields' END"""
+    judged = with_steps(replies, **steps).withColumn("outcome", once(outcome))
+    return with_steps(
+        judged,
+        topic=f"if(outcome = '{OK}', {text('_topic')}, NULL)",
+        geolocations=f"if(outcome = '{OK}', transform(_places, name -> {text('name')}), NULL)",
+        entities=f"if(outcome = '{OK}', transform(_entities, name -> {text('name')}), NULL)",
+    ).drop(*steps)

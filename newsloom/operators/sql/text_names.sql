@@ -1,13 +1,17 @@
--- The gazetteer's names in each text, found by trying every term length at every position.
+-- The gazetteer's names in each text. A term matches where each of its tokens stands at its distance from the start.
 -- uses: text_tokens
-WITH terms AS (
-    SELECT phrase, len(tokens) AS size, kind, full_name FROM name_terms JOIN text_tokens ON text = term
-), spans AS (
-    SELECT text, size, unnest(range(len(tokens))) AS start,
-           unnest([array_to_string(tokens[i + 1:i + size], ' ') FOR i IN range(len(tokens))]) AS phrase
-    FROM text_tokens JOIN (SELECT DISTINCT size FROM terms) ON size <= len(tokens)
+WITH placed AS NOT MATERIALIZED (
+    SELECT text, hash(text) AS text_id, len(tokens) AS size, unnest(tokens) AS token,
+           generate_subscripts(tokens, 1) AS place
+    FROM text_tokens
+), matches AS (
+    SELECT found.text_id, wanted.text AS term, wanted.size, found.place - wanted.place AS start
+    FROM (SELECT text_id, token, place FROM placed) AS found
+    JOIN (FROM placed WHERE text IN (SELECT term FROM name_terms)) AS wanted USING (token)
+    GROUP BY ALL
+    HAVING count(*) = wanted.size
 )
 SELECT text, kind, full_name, min(start)::INTEGER AS first_token,
        count(DISTINCT start + size)::INTEGER AS mentions
-FROM spans JOIN terms USING (phrase, size)
+FROM matches JOIN name_terms USING (term) JOIN text_tokens ON hash(text) = text_id
 GROUP BY text, kind, full_name

@@ -7,6 +7,7 @@ SELECT text,
        array_to_string(tokens, ' ') AS phrase
 FROM (
     SELECT left(content, 6000) AS text FROM raw_articles
+    UNION SELECT trim(content, ' ') FROM raw_articles
     UNION SELECT left(trim(coalesce(content, 'No Content'), ' '), 6000) FROM raw_articles
     UNION SELECT unnest([content, left(content, 6000), topic]) FROM warehouse_articles
     UNION SELECT unnest(list_concat(geolocations, entities)) FROM warehouse_articles

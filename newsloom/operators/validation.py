@@ -1,8 +1,6 @@
 """Checks of records against a schema. Parquet columns are always nullable, so "required" is a data check."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +23,8 @@ def validate(rows: DataFrame, schema: RecordSchema, fields: Sequence[str]) -> Da
     """
     schema.require_fit(rows.schema, fields)
     defaults = {name: field.default_value() for name, field in schema.fields.items() if name not in fields}
-    return reject_where(rows.withColumns(defaults), violates(schema, fields), INVALID_RECORD)
+    forbidden = " OR ".join(_has_forbidden_null(name, schema.fields[name].type) for name in fields)
+    return reject_where(rows.withColumns(defaults), F.expr(forbidden), INVALID_RECORD)
 
 
 def reject_where(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
@@ -35,20 +34,15 @@ def reject_where(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
 
 
 def accepted(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("reason").isNull())
+    return rows.where("reason IS NULL")
 
 
 def rejected(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("reason").isNotNull())
+    return rows.where("reason IS NOT NULL")
 
 
-def violates(schema: RecordSchema, fields: Sequence[str]) -> Column:
-    """Whether any of the fields, or an element of one, is a null that the schema forbids."""
-    return reduce(or_, (_has_forbidden_null(F.col(name), schema.fields[name].type) for name in fields))
-
-
-def any_null(fields: Sequence[str]) -> Column:
-    return reduce(or_, (F.col(name).isNull() for name in fields))
+def any_null(fields: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in fields))
 
 
 def check_required_fields(articles: DataFrame) -> DataFrame:
@@ -59,18 +53,14 @@ def check_required_fields(articles: DataFrame) -> DataFrame:
     """
     outcome = (
         F.when(F.col("url").isNull(), "dropped")
-        .when(any_null([name for name in RAW_FIELDS if name not in PLACEHOLDERS]), "rejected")
-        .when(any_null(list(PLACEHOLDERS)), "repaired")
+        .when(any_null(name for name in RAW_FIELDS if name not in PLACEHOLDERS), "rejected")
+        .when(any_null(PLACEHOLDERS), "repaired")
         .otherwise("valid")
     )
-    violations = _names_where({name: F.col(name).isNull() for name in RAW_FIELDS})
+    violations = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in RAW_FIELDS)))
     return articles.withColumns({"raw_violations": violations, "outcome": outcome})
 
 
-def _names_where(conditions: Mapping[str, Column]) -> Column:
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
-
-
-def _has_forbidden_null(value: Column, avro_type: AvroType) -> Column:
-    inside = F.exists(value, lambda item: _has_forbidden_null(item, avro_type.items)) if avro_type.items else False
-    return F.when(value.isNull(), not avro_type.nullable).otherwise(inside)
+def _has_forbidden_null(value: str, avro_type: AvroType) -> str:
+    inside = f"exists({value}, item -> {_has_forbidden_null('item', avro_type.items)})" if avro_type.items else "false"
+    return f"({inside} IS TRUE)" if avro_type.nullable else f"({value} IS NULL OR {inside})"

@@ -96,7 +96,7 @@ class NewsFlow:
         processed = self._checked(with_cleaned_fields(raw), "process", settings.processed_topic, PROCESSED_FIELDS)
         with cached(processed):
             labelled = self.labeller.with_labels(accepted(processed), pass_name).withColumns(
-                {"reason": F.nullif("outcome", F.lit(OK)), "original": F.coalesce("response", "error")}
+                {"reason": F.nullif("outcome", F.lit(OK)), "original": F.col("failure")}
             )
             analyzed = self._checked(labelled, "analyze", settings.analyzed_topic, ANALYZED_FIELDS)
             articles = accepted(analyzed).select(F.col("fetched_at").alias("ingest_ts"), *ITEM_KEY, *ANALYZED_FIELDS)

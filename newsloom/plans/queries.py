@@ -17,7 +17,7 @@ from newsloom.plans.consume import Consumer
 from newsloom.plans.end_to_end import NewsFlow
 from newsloom.plans.scheduled import ScheduledRuns
 from newsloom.records import ANALYZED_FIELDS, PROCESSED_FIELDS, RAW_FIELDS
-from newsloom.reports.quality import control_totals
+from newsloom.reports.quality import control_totals, stage_outcomes
 from newsloom.settings import DEFAULTS
 from newsloom.sources.feed_service import RecordedFeeds
 from newsloom.sources.inputs import Inputs
@@ -88,6 +88,14 @@ def news_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.warehouse.read().select(*ITEM_KEY, *ANALYZED_FIELDS, "in_taxonomy")
 
 
+def audit_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each source's items end when the whole flow runs: loaded, or refused by which stage and why."""
+    inputs = Inputs(spark, data_dir)
+    flow = NewsFlow.recorded(inputs, Store.scratch(spark))
+    flow.run(inputs.read("feed_responses", spread=True))
+    return stage_outcomes(flow.warehouse.read(), flow.quarantine.read())
+
+
 def news_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after a backfill of all runs and a redo of the latest, which may have been incomplete."""
     inputs = Inputs(spark, data_dir)
@@ -121,7 +129,7 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_encode_analyzed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analyzed-topic message of each loaded article, as a replay of the warehouse writes it."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    publish.replay_warehouse(inputs.read("warehouse_articles"), inputs.registry(), store)
+    publish.replay_warehouse(inputs.read("warehouse_articles", spread=True), inputs.registry(), store)
     return _message_bytes(store.log(DEFAULTS.analyzed_topic))
 
 
@@ -196,5 +204,4 @@ def _published(log: MessageLog, registry: SchemaRegistry) -> DataFrame:
 
 
 def _message_bytes(log: MessageLog) -> DataFrame:
-    value = F.col("msg_value")
-    return log.read().select("origin.*", framing.schema_id(value).alias("schema_id"), F.hex(value).alias("value_hex"))
+    return log.read().select("origin.*", framing.schema_id().alias("schema_id"), F.hex("msg_value").alias("value_hex"))

@@ -88,18 +88,17 @@ def poll_novelty(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def key_drift(responses: DataFrame) -> DataFrame:
     """Which item keys each source sends with which JSON type, when, and whether normalisation reads them."""
-    entries = F.col("entries")
-    last_of_each_key = F.filter(entries, lambda entry, index: F.array_position(entries["key"], entry["key"]) > index)
+    last_of_each_key = "filter(entries, (entry, index) -> array_position(entries.key, entry.key) > index)"
     return (
         unwrap_items(responses)
-        .select("source", "fetched_at", F.inline(last_of_each_key))
-        .groupBy("source", "key", strict_json.kind(F.col("value")).alias("value_type"))
+        .select("source", "fetched_at", F.inline(F.expr(last_of_each_key)))
+        .groupBy("source", "key", F.expr(strict_json.kind("value")).alias("value_type"))
         .agg(
             F.count("*").alias("item_count"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
-        .withColumn("key", strict_json.text(F.col("key")))
+        .withColumn("key", F.expr(strict_json.text("key")))
         .withColumnRenamed("key", "item_key")
         .withColumn("mapped", F.col("item_key").isin(*chain(*FIELD_KEYS.values())))
     )

@@ -1,10 +1,12 @@
 """What the language model costs, how steady its answers are, and whether the dictionary can replace it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import MINUTE, period_start, utc_day
-from newsloom.operators.dictionary import with_dictionary_topic
+from newsloom.operators.dictionary import name_mentions, with_dictionary_topic
 from newsloom.operators.joins import skew_join
 from newsloom.operators.names import entity_mentions
 from newsloom.operators.polls import THROTTLED_STATUS
@@ -44,19 +46,11 @@ def label_consistency(calls: DataFrame) -> DataFrame:
 
     A tie between topics goes to the one that was given last.
     """
-    replies = (
-        calls.where(F.col("response").isNotNull())
-        .groupBy("prompt_sha256", "response")
-        .agg(F.count_distinct("call_id").alias("votes"), F.max("call_id").alias("last_call"))
-    )
-    answers = checkpoint(
-        parse_replies(replies)
-        .where(F.col("outcome") == OK)
-        .select("prompt_sha256", "votes", "last_call", "topic", "entities")
-    )
+    valid = parse_replies(calls).where(F.col("outcome") == OK)
+    answers = checkpoint(valid.select("call_id", "prompt_sha256", "topic", "entities").distinct())
     prompts = checkpoint(
         answers.groupBy("prompt_sha256", "topic")
-        .agg(F.sum("votes").alias("votes"), F.max("last_call").alias("last_call"))
+        .agg(F.count("*").alias("votes"), F.max("call_id").alias("last_call"))
         .groupBy("prompt_sha256")
         .agg(
             F.sum("votes").alias("answers"),
@@ -66,11 +60,11 @@ def label_consistency(calls: DataFrame) -> DataFrame:
         )
         .where(F.col("answers") > 1)
     )
-    mentions = entity_mentions(answers, "prompt_sha256", "votes")
+    mentions = entity_mentions(answers, "prompt_sha256")
     stable = (
         skew_join(mentions, prompts.select("prompt_sha256", "answers"), ["prompt_sha256"])
         .groupBy("prompt_sha256", "answers", "entity")
-        .agg(F.sum("votes").alias("votes"))
+        .agg(F.count("*").alias("votes"))
         .where(2 * F.col("votes") > F.col("answers"))
         .groupBy("prompt_sha256")
         .agg(F.sort_array(F.collect_list("entity")).alias("stable_entities"))
@@ -95,3 +89,27 @@ def topic_agreement(
         .agg(F.count("*").alias("articles"))
         .withColumns(shares)
     )
+
+
+def truncation_losses(articles: DataFrame, names: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """What the input budget hides from the model in each cleaned article that exceeds it.
+
+    ``names`` counts the gazetteer's names in the whole text, and ``missed_names`` lists those among them that
+    do not occur in the part that is sent.
+    """
+    long = checkpoint(articles.select("article_id", "source", "content").where(F.length("content") > settings.prompt_chars))
+    sent = name_mentions(long, names, settings).selectExpr("article_id", "kind", "name", "true AS is_sent")
+    missed = F.array_distinct(F.sort_array(F.collect_list(F.when(F.isnull("is_sent"), F.col("name")))))
+    per_article = (
+        name_mentions(long, names, replace(settings, prompt_chars=2**31 - 1))
+        .join(sent, ["article_id", "kind", "name"], "left")
+        .groupBy("article_id")
+        .agg(F.size(F.collect_set("name")).alias("names"), missed.alias("missed_names"))
+    )
+    return long.join(per_article, "article_id", "left").select(
+        "article_id",
+        "source",
+        (F.length("content") - settings.prompt_chars).alias("cut_chars"),
+        F.zeroifnull("names").alias("names"),
+        F.coalesce("missed_names", F.array()).alias("missed_names"),
+    )

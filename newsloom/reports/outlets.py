@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.dates import FORMS_WITH_TIME, parse_date
-from newsloom.functions.evaluation import once
 from newsloom.functions.text import digest
 from newsloom.functions.times import MICROS_PER_SECOND, micros_between, seconds_between
+from newsloom.operators.dates import FORMS_WITH_TIME, with_published_at
 from newsloom.operators.joins import skew_join
 from newsloom.operators.names import entity_mentions
 from newsloom.operators.ranking import first_per_group
@@ -67,9 +66,9 @@ def ingestion_lag(articles: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     """
     first_sightings = first_per_group(articles.where(F.col("url") != ""), ["url", "source"], ARRIVAL_ORDER)
     histogram = (
-        first_sightings.withColumn("parsed", once(parse_date(F.col("date"))))
-        .where(F.col("parsed.date_form").isin(*FORMS_WITH_TIME))
-        .groupBy("source", seconds_between("parsed.published_at", "ingest_ts").alias("lag"))
+        with_published_at(first_sightings)
+        .where(F.col("date_form").isin(*FORMS_WITH_TIME))
+        .groupBy("source", seconds_between("published_at", "ingest_ts").alias("lag"))
         .count()
     )
     sliced = slice_in_order(histogram, ["source"], ["lag"])

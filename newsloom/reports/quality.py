@@ -1,6 +1,6 @@
 """Data quality of the landed and the loaded articles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.evaluation import once
@@ -70,6 +70,15 @@ def control_totals(articles: DataFrame) -> DataFrame:
     )
 
 
+def stage_outcomes(loaded: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per source, how many of the flow's ``records`` were loaded, and how many each stage refused for each reason."""
+    outcomes = loaded.selectExpr("source", "'load' AS stage", "'loaded' AS outcome").unionByName(
+        rejects.selectExpr("source", "stage", "reason AS outcome")
+    )
+    counted = outcomes.groupBy("source", "stage", "outcome").agg(F.count("*").alias("records"))
+    return counted.withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("source")))
+
+
 def ungrounded_names(articles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The names that the model listed although the text it saw does not contain them in any spelling.
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.operators.dictionary import topic_vocabulary
+from newsloom.operators.cleaning import clean
+from newsloom.operators.dictionary import gazetteer, topic_vocabulary
 from newsloom.reports import coverage, feeds, model, outlets, quality, topics
 from newsloom.reports.search import search
 from newsloom.sources.inputs import Inputs
@@ -74,7 +75,13 @@ def model_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the model agrees with itself on the texts that it labelled more than once."""
-    return model.label_consistency(Inputs(spark, data_dir).read("model_responses"))
+    return model.label_consistency(Inputs(spark, data_dir).read("model_responses", spread=True))
+
+
+def model_truncation_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text and the known names that the model never sees in each landed article over its input budget."""
+    inputs = Inputs(spark, data_dir)
+    return model.truncation_losses(clean(inputs.read("raw_articles")), gazetteer(inputs.read("name_terms")))
 
 
 def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

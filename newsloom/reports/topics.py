@@ -11,19 +11,20 @@ from newsloom.operators.offsets import committed_positions, is_unread
 from newsloom.sources.message_log import PARTITION
 from newsloom.sources.registry import VALUE_SUFFIX
 
+_BACKLOG_BLOCK = 1 << 14
+
 
 def schema_usage(messages: DataFrame, schema_versions: DataFrame) -> DataFrame:
     """Messages and bytes per topic, day and header schema id, to see when an old version can be retired."""
-    value = F.col("msg_value")
     versions = (
         schema_versions.groupBy("subject", "schema_id")
         .agg(F.max("version_no").alias("version_no"))
         .withColumn("is_latest", F.col("version_no") == F.max("version_no").over(Window.partitionBy("subject")))
     )
     return (
-        messages.where(framing.header_fault(value).isNull())
-        .groupBy("topic_name", utc_day("msg_ts").alias("day"), framing.schema_id(value).alias("schema_id"))
-        .agg(F.count("*").alias("messages"), F.sum(F.length(value) - framing.HEADER_BYTES).alias("body_bytes"))
+        messages.where(framing.header_fault().isNull())
+        .groupBy("topic_name", utc_day("msg_ts").alias("day"), framing.schema_id().alias("schema_id"))
+        .agg(F.count("*").alias("messages"), F.sum(F.length("msg_value") - framing.HEADER_BYTES).alias("body_bytes"))
         .withColumn("subject", F.concat("topic_name", F.lit(VALUE_SUFFIX)))
         .join(versions, ["subject", "schema_id"], "left")
         .fillna({"is_latest": False})
@@ -34,18 +35,27 @@ def schema_usage(messages: DataFrame, schema_versions: DataFrame) -> DataFrame:
 def backlog(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """How many messages await each group in each partition of the topics that it reads, and since when.
 
-    Offsets have gaps, so the messages are counted rather than the offsets subtracted.
+    Offsets have gaps, so the messages are counted rather than the offsets subtracted. A block of offsets in which
+    no group stands is read or unread as a whole, and is summed up once before it is handed to the groups.
     """
     key = ["group_name", *PARTITION]
     positions = committed_positions(commits).select(*key, "next_offset")
+    occupied = positions.selectExpr(*PARTITION, f"next_offset & -{_BACKLOG_BLOCK} AS block", "true AS occupied").distinct()
+    blocked = messages.selectExpr(*PARTITION, "msg_offset", "msg_ts", f"msg_offset & -{_BACKLOG_BLOCK} AS block")
+    stretches = (
+        skew_join(blocked, occupied, [*PARTITION, "block"], "left")
+        .groupBy(*PARTITION, F.expr("if(occupied, msg_offset, block) AS msg_offset"))
+        .agg(F.count("*").alias("messages"), F.min("msg_ts").alias("oldest"))
+    )
     readers = positions.select("group_name", "topic_name").distinct()
-    per_reader = skew_join(messages.select(*PARTITION, "msg_offset", "msg_ts"), readers, ["topic_name"])
     return (
-        skew_join(per_reader, positions, key, "left")
-        .select(*key, "next_offset", F.when(is_unread(), F.col("msg_ts")).alias("waiting_since"))
+        skew_join(skew_join(stretches, readers, ["topic_name"]), positions, key, "left")
         .unionByName(positions, allowMissingColumns=True)
         .groupBy(*key, "next_offset")
-        .agg(F.count("waiting_since").alias("waiting"), F.min("waiting_since").alias("oldest_waiting"))
+        .agg(
+            F.sum(F.when(is_unread(), F.col("messages")).otherwise(0)).alias("waiting"),
+            F.min(F.when(is_unread(), F.col("oldest"))).alias("oldest_waiting"),
+        )
     )
 
 

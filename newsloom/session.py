@@ -23,6 +23,11 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Below the first size per core, Parquet data has too few row groups to occupy the cluster.
+# Below the second, starting a task costs more than the parsing that it would take over.
+_SMALL_BYTES_PER_CORE = 4 << 20
+_MIN_BYTES_PER_TASK = 192 << 10
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -68,6 +73,14 @@ def spool(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def spread_out(stored: DataFrame) -> DataFrame:
+    """Deal a small stored table out over the cores, ahead of costly work on each row. A large one is left as is."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return stored.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several outputs are written from them. Lost blocks are recomputed."""

@@ -19,6 +19,8 @@ class Settings:
 
     # How often a stream looks for new input. With 0 it handles what is there and stops.
     trigger_seconds: int = 0
+    # The most input that a stream takes into one batch, so that a backlog is committed in steps. 0: no limit.
+    max_batch_bytes: int = 0
 
     feed_key_header: str = "x-api-key"
     fetch_attempts: int = 3

@@ -22,10 +22,6 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.getFileStatus(self._hadoop_path(self.path)).isFile()
 
-    def size(self) -> int:
-        """The bytes stored at or below the path."""
-        return self._system.getContentSummary(self._hadoop_path(self.path)).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._hadoop_path(self.child(name)))
         try:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsloom.session import spread_out
 from newsloom.sources.files import Folder
 from newsloom.sources.registry import SchemaRegistry
 
@@ -37,11 +38,6 @@ SCHEMAS = {
     "name_terms": "term string, kind string, full_name string",
 }
 
-# Below the first size per core a table has too few row groups to occupy the cluster.
-# Below the second, starting a task costs more than the parsing that it would take over.
-_SMALL_BYTES_PER_CORE = 4 << 20
-_MIN_BYTES_PER_TASK = 192 << 10
-
 
 class Inputs:
     """Batch and streaming access to a folder of input tables."""
@@ -52,17 +48,17 @@ class Inputs:
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
         """The table. ``spread`` deals a small one out over the cores, ahead of costly work on each row."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        return self._declared(rows, name, spread)
+        rows = _declared(self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)), name)
+        return spread_out(rows) if spread else rows
 
-    def stream(self, name: str, spread: bool = False, max_batch_bytes: int | None = None) -> DataFrame:
+    def stream(self, name: str, max_batch_bytes: int = 0) -> DataFrame:
         """The table's files as a stream, which also picks up files that are added later."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # Braces make the path a glob, the only way in which a file stream accepts a single file.
         is_file = Folder(self.spark, self._path(name)).is_file()
-        return self._declared(reader.parquet(self._path(f"{{{name}}}" if is_file else name)), name, spread)
+        return _declared(reader.parquet(self._path(f"{{{name}}}" if is_file else name)), name)
 
     def registry(self) -> SchemaRegistry:
         return SchemaRegistry.load(self.read("schema_versions"))
@@ -70,11 +66,8 @@ class Inputs:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _declared(self, rows: DataFrame, name: str, spread: bool) -> DataFrame:
-        rows = rows.selectExpr(*(column.split()[0] for column in SCHEMAS[name].split(", ")))
-        if not spread:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        size = Folder(self.spark, self._path(name)).size()
-        tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    """Without the extra columns that Spark derives from the names of subfolders."""
+    declared = [column.split()[0] for column in SCHEMAS[name].split(", ")]
+    return rows if rows.columns == declared else rows.select(declared)

@@ -1,36 +1,38 @@
 """Exchange of articles as files that each hold one JSON array, in a folder per day."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from newsloom.functions.times import utc_day
-from newsloom.operators.joins import skew_join
 from newsloom.records import ANALYZED_FIELDS, ANALYZED_SCHEMA
-from newsloom.session import spool
 
 EXCHANGE_SCHEMA = StructType(
     [StructField("article_id", LongType()), *ANALYZED_SCHEMA, StructField("day", DateType())]
 )
 
 
-def write_json_arrays(articles: DataFrame, path: str, file_bytes: int = 8 << 20) -> None:
+def write_json_arrays(articles: DataFrame, path: str) -> None:
     """Write ``<path>/day=<UTC day of ingest_ts>/*``. The path must not exist yet.
 
-    An array cannot be split when it is read, so each day is dealt out over as many files as it takes to keep
-    them near ``file_bytes``. That also bounds what one task gathers, however large the day.
+    An array cannot be split when it is read, so a file holds at most one Arrow batch of articles, however large
+    the day is. Each task packs its own rows, and nothing is shuffled.
     """
     document = F.to_json(F.struct("article_id", *ANALYZED_FIELDS), {"ignoreNullFields": "false"})
-    objects = articles.select(utc_day("ingest_ts").alias("day"), "article_id", document.alias("object"))
-    files_per_day = objects.groupBy("day").agg(F.ceil(F.sum(F.octet_length("object")) / file_bytes).alias("files"))
-    arrays = (
-        skew_join(objects, spool(files_per_day), ["day"])
-        .withColumn("file_no", F.pmod(F.xxhash64("article_id"), "files"))
-        .repartition("day", "file_no")
-        .groupBy("day", "file_no")
-        .agg(F.concat(F.lit("["), F.array_join(F.collect_list("object"), ",\n"), F.lit("]")).alias("value"))
-    )
-    arrays.drop("file_no").write.partitionBy("day").option("maxRecordsPerFile", 1).text(path)
+    objects = articles.select(utc_day("ingest_ts").alias("day"), document.alias("object"))
+    arrays = objects.sortWithinPartitions("day").mapInArrow(_pack, "day date, value string")
+    arrays.write.partitionBy("day").option("maxRecordsPerFile", 1).text(path)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        days = pa.Table.from_batches([batch]).group_by("day", use_threads=False).aggregate([("object", "list")])
+        arrays = pc.binary_join_element_wise("[", pc.binary_join(days["object_list"], ",\n"), "]", "")
+        yield from pa.table({"day": days["day"], "value": arrays}).to_batches()
 
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:

@@ -44,7 +44,7 @@ class MessageLog:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+    def stream(self, max_batch_bytes: int = 0) -> DataFrame:
         return self.table.stream(max_batch_bytes)
 
     def unseen(self, rows: DataFrame, origin: Sequence[str]) -> DataFrame:

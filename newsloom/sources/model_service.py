@@ -18,6 +18,7 @@ from newsloom.settings import DEFAULTS
 from newsloom.sources.http import Transport, describe, http_request
 
 REPLY_COLUMNS = ("prompt_sha256", "call_id", "response", "error")
+REPLY_SCHEMA = "prompt_sha256 string, call_id bigint, response string, error string"
 
 
 class ModelClient(Protocol):

@@ -67,7 +67,7 @@ class AppendTable:
         """The rows that were appended under this label."""
         return self.read(self._labelled(label))
 
-    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+    def stream(self, max_batch_bytes: int = 0) -> DataFrame:
         """The stored rows and those appended later, as a stream."""
         reader = self.spark.readStream.schema(self._schema_of(self._required(None)[-1]))
         if max_batch_bytes:

@@ -2,11 +2,11 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from newsloom.functions.dates import parse_date
 from newsloom.functions.text import tokens
 from newsloom.functions.times import seconds_between, utc_day
 from newsloom.functions.urls import canonical_url
 from newsloom.operators.cleaning import clean
+from newsloom.operators.dates import with_published_at
 from tests.support.frames import dicts, rows_of, table
 
 CLEANED = {
@@ -83,9 +83,9 @@ def test_tokens_ignore_case_and_arabic_spelling(spark):
 
 def test_dates(spark, unhelpful):
     cases = DATES | dict.fromkeys(UNPARSED, ("unparsed", None))
-    assert applied(spark, parse_date, cases) == [
-        {"date_form": form, "published_at": instant and datetime.fromisoformat(instant)} for form, instant in cases.values()
-    ]
+    parsed = with_published_at(table(spark, "warehouse_articles", [{"date": date} for date in cases]))
+    expected = [(date, form, instant and datetime.fromisoformat(instant)) for date, (form, instant) in cases.items()]
+    assert rows_of(parsed, "date", "date_form", "published_at") == sorted(expected)
 
 
 def test_canonical_urls(spark):

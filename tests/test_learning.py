@@ -12,7 +12,7 @@ from newsloom.learning import classifier, queries
 from newsloom.learning.forecast import forecast_week
 from newsloom.learning.holdout import first_test_day, split_at
 from newsloom.learning.tagger import NameTagger, with_is_new
-from newsloom.learning.themes import discover_themes
+from newsloom.learning.themes import discover_themes, with_main_theme
 from newsloom.operators.names import listed_names
 from newsloom.sources.inputs import Inputs
 from tests.support.frames import at, dicts, read_rows, rows_of, table
@@ -122,7 +122,8 @@ def test_planted_themes_are_recovered(spark):
     chance = random.Random(4)
     texts = [" ".join(f"{'abc'[n % 3]}{word}" for word in chance.sample(range(30), 12)) + " the" for n in range(600)]
     articles = table(spark, "warehouse_articles", [{"content": text} for text in [*texts, "", "the unheard-of"]])
-    found = rows_of(discover_themes(articles, themes=6, max_share_per_word=0.5))
+    themes, mixes = discover_themes(articles, count=6, max_share_per_word=0.5)
+    found = rows_of(with_main_theme(mixes, themes))
     for text, (_, _, theme_words, mix) in zip(texts, found, strict=False):
         assert {word[0] for word in theme_words} == {text[0]}
         assert sum(mix) == pytest.approx(1)
@@ -130,8 +131,8 @@ def test_planted_themes_are_recovered(spark):
 
 
 def test_texts_without_shared_words_have_no_theme(spark):
-    found = discover_themes(table(spark, "warehouse_articles", [{"content": "one"}, {"content": ""}]), themes=2)
-    assert rows_of(found) == [(1, None, None, [0.0, 0.0]), (2, None, None, [0.0, 0.0])]
+    themes, mixes = discover_themes(table(spark, "warehouse_articles", [{"content": "one"}, {"content": ""}]), count=2)
+    assert rows_of(with_main_theme(mixes, themes)) == [(1, None, None, [0.0, 0.0]), (2, None, None, [0.0, 0.0])]
 
 
 def test_themes_agree_with_the_topics_that_they_never_saw(spark, data_root):

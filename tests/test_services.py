@@ -82,10 +82,10 @@ def test_each_prompt_is_sent_once_and_a_failure_only_again_by_a_later_pass(spark
     articles = articles_of(spark, ["a", "", "a", "refused"])
     expected = [("", "", None), ("a", "a", None), ("a", "a", None), ("refused", None, "TimeoutError: no answer")]
     for _ in range(2):
-        assert rows_of(labeller.with_labels(articles), "content", "topic", "error") == expected
+        assert rows_of(labeller.with_labels(articles), "content", "topic", "failure") == expected
     assert sorted(text for text, _ in journal.entries()) == ["", "a", "refused"]
 
-    assert rows_of(labeller.with_labels(articles, "later"), "content", "topic", "error") == expected
+    assert rows_of(labeller.with_labels(articles, "later"), "content", "topic", "failure") == expected
     assert [text for text, _ in journal.entries()[3:]] == ["refused"]
 
 

@@ -8,7 +8,7 @@ from newsloom.sources.json_arrays import read_json_arrays, write_json_arrays
 from newsloom.sources.kafka import from_kafka_rows, to_kafka_rows
 from newsloom.sources.tables import FoldedTable, KeyedTable
 from newsloom.sources.warehouse import load_articles
-from tests.support.frames import at, rows_of, table
+from tests.support.frames import at, configured, rows_of, table
 from tests.support.fuzzing import strict_loads
 from tests.support.stops import stopped_at
 
@@ -75,11 +75,12 @@ def test_json_exchange_gives_back_every_value_from_bounded_files(spark, tmp_path
     lists = [None, [], [None, ""]]
     rows = [{"content": text, "date": text, "entities": names, "ingest_ts": at(days=len(text) % 2)} for text in texts for names in lists]
     articles = table(spark, "warehouse_articles", rows)
-    write_json_arrays(articles, str(tmp_path / "out"), file_bytes=2000)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        write_json_arrays(articles.coalesce(1), str(tmp_path / "out"))
 
     assert rows_of(read_json_arrays(spark, str(tmp_path / "out")).drop("day")) == rows_of(articles.drop("ingest_ts"))
     arrays = [strict_loads(path.read_text()) for path in tmp_path.glob("out/day=2025-02-0[34]/part-*")]
-    assert len(arrays) > 4
+    assert max(map(len, arrays)) == 4
     assert sum(map(len, arrays)) == len(rows)
 
 
