@@ -76,12 +76,14 @@ class Commands:
     def process(self) -> None:
         """Clean the raw topic into the processed topic."""
         job = process.process_stream if self.args.stream else process.process
-        job(self._messages(self.settings.raw_topic, self.args.stream), self.inputs.registry(), self.store, self.settings)
+        messages = self._messages(self.settings.raw_topic, self.args.stream)
+        job(messages, self.inputs.registry(), self.store, self.settings)
         self._forward(self.settings.processed_topic)
 
     def analyze(self) -> None:
         """Label the new messages of the processed topic into the analyzed topic."""
-        labeller = ModelLabeller(self._client(), self.store, topic_names(self.inputs.read("topic_labels")), self.settings)
+        topics = topic_names(self.inputs.read("topic_labels"))
+        labeller = ModelLabeller(self._client(), self.store, topics, self.settings)
         analyze.analyze(self._messages(self.settings.processed_topic, streaming=True), self.inputs.registry(), labeller)
         self._forward(self.settings.analyzed_topic)
 
@@ -99,7 +101,8 @@ class Commands:
 
     def backfill(self) -> None:
         """Do or redo a range of scheduled runs and update their ledger."""
-        ScheduledRuns(self._flow()).run(self._responses(), self.args.first, self.args.last, self.args.retry_failed_calls)
+        runs = ScheduledRuns(self._flow())
+        runs.run(self._responses(), self.args.first, self.args.last, self.args.retry_failed_calls)
 
     def check(self) -> None:
         """Split landed articles into cleaned ones and rejects."""

@@ -20,7 +20,8 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def all_queries() -> dict[str, Query]:
-    modules = [import_module(f"{__package__}.{path.parent.name}.queries") for path in sorted(_ROOT.glob("*/queries.py"))]
+    packages = sorted(path.parent.name for path in _ROOT.glob("*/queries.py"))
+    modules = [import_module(f"{__package__}.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules

@@ -27,11 +27,17 @@ def hops_from_most_covered(articles: DataFrame) -> DataFrame:
     levels = Store.scratch(articles.sparkSession).table("levels")
     levels.append(start.select("entity", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")))
     for hops in count(1):
-        done = levels.batches()
-        frontier = levels.read(done[-1:])
+        recent = levels.batches(last=2)
+        frontier = levels.read(recent[-1:])
         if frontier.isEmpty():
             return levels.read()
-        entered = skew_join(listings, frontier, ["entity"], "left_semi").groupBy("list_id").agg(F.min("entity").alias("via"))
         # Links go both ways, so a neighbour that was reached before is in one of the last two levels.
-        unvisited = skew_join(skew_join(listings, entered, ["list_id"]), levels.read(done[-2:]), ["entity"], "left_anti")
-        levels.append(unvisited.groupBy("entity").agg(F.lit(hops).alias("hops"), F.min("via").alias("via")))
+        unvisited = _neighbours(frontier, listings).join(levels.read(recent), "entity", "left_anti")
+        levels.append(unvisited.withColumn("hops", F.lit(hops)))
+
+
+def _neighbours(frontier: DataFrame, listings: DataFrame) -> DataFrame:
+    """The entities that share a list with the frontier, each ``via`` the smallest name that it shares one with."""
+    entries = skew_join(listings, frontier, ["entity"], "left_semi")
+    entered = entries.groupBy("list_id").agg(F.min("entity").alias("via"))
+    return skew_join(listings, entered, ["list_id"]).groupBy("entity").agg(F.min("via").alias("via"))

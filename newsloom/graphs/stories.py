@@ -17,6 +17,7 @@ from newsloom.functions.text import distinct_names
 from newsloom.functions.times import DAY, MICROS_PER_SECOND, micros_between, period_number
 from newsloom.graphs.components import connected_components, with_component
 from newsloom.operators.joins import skew_join
+from newsloom.operators.names import rarest_first
 from newsloom.session import checkpoint, spool
 
 SHARED_NAMES = 3
@@ -35,7 +36,11 @@ def stories(articles: DataFrame) -> DataFrame:
     nodes = spool(
         named.where(F.size("names") >= SHARED_NAMES)
         .groupBy("day", "names")
-        .agg(F.min("article_id").alias("node"), F.min("ingest_ts").alias("first_ts"), F.max("ingest_ts").alias("last_ts"))
+        .agg(
+            F.min("article_id").alias("node"),
+            F.min("ingest_ts").alias("first_ts"),
+            F.max("ingest_ts").alias("last_ts"),
+        )
     )
     placed = skew_join(named, nodes, ["day", "names"], "left").select(
         "article_id", "source", "ingest_ts", F.coalesce("node", "article_id").alias("node")
@@ -50,23 +55,11 @@ def stories(articles: DataFrame) -> DataFrame:
 
 
 def _links(nodes: DataFrame) -> DataFrame:
-    ranked = spool(_rarest_first(nodes))
+    ranked = spool(rarest_first(nodes, min_lists=2).where(F.size("names") >= SHARED_NAMES))
     compared = spool(_anchors_to_compare(ranked))
     return _links_by_triple(ranked, compared).union(_links_by_comparison(ranked, compared))
 
 
-def _rarest_first(nodes: DataFrame) -> DataFrame:
-    """Reorder each node's names by how many nodes have them, dropping those that no other node has."""
-    mentions = nodes.select(*_NODE, F.explode("names").alias("name"))
-    shared = mentions.groupBy("name").count().where(F.col("count") > 1)
-    return (
-        skew_join(mentions, shared, ["name"])
-        .groupBy(*_NODE)
-        .agg(F.sort_array(F.collect_list(F.struct("count", "name")))["name"].alias("names"))
-        .where(F.size("names") >= SHARED_NAMES)
-    )
-
-
 def _anchor_positions() -> Column:
     return F.sequence(F.lit(0), F.size("names") - SHARED_NAMES)
 

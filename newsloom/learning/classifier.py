@@ -29,7 +29,8 @@ def train(articles: DataFrame, topic_labels: DataFrame, settings: Settings = DEF
     evidence = counts.where(F.col("token") != _PRIOR)
     sizes = evidence.groupBy("topic").agg(F.sum("count").alias("size"))
     scaled = F.col("count") / F.col("size") * evidence.agg(F.sum("count")).scalar()
-    weights = skew_join(evidence, sizes, ["topic"]).select("token", "topic", F.log1p(scaled / SMOOTHING).alias("weight"))
+    weight = F.log1p(scaled / SMOOTHING).alias("weight")
+    weights = skew_join(evidence, sizes, ["topic"]).select("token", "topic", weight)
     priors = topic_labels.join(counts.where(F.col("token") == _PRIOR), "topic", "left").select(
         F.lit(_PRIOR).alias("token"), "topic", F.log1p(F.zeroifnull("count")).alias("weight")
     )
@@ -40,12 +41,13 @@ def predict(articles: DataFrame, model: DataFrame, settings: Settings = DEFAULTS
     """Add ``predicted_topic`` and its ``confidence``, the share of the probability that the model gives it."""
     scores = skew_join(_features(articles, "article_id", settings), model, ["token"]).groupBy("article_id", "topic")
     best = F.array_max("scores")
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, each: total + F.exp((each["score"] - best["score"]) / _SCALE))
+    odds = F.transform("scores", lambda each: F.exp((each["score"] - best["score"]) / _SCALE))
+    confidence = 1 / F.aggregate(odds, F.lit(0.0), lambda total, each: total + each)
     predictions = (
         scores.agg(F.sum("weight").alias("score"))
         .groupBy("article_id")
         .agg(F.sort_array(F.collect_list(F.struct("score", "topic"))).alias("scores"))
-        .select("article_id", best["topic"].alias("predicted_topic"), (1 / odds).alias("confidence"))
+        .select("article_id", best["topic"].alias("predicted_topic"), confidence.alias("confidence"))
     )
     return articles.join(predictions, "article_id", "left")
 

@@ -24,9 +24,10 @@ def forecast_week(articles: DataFrame, topic_labels: DataFrame, first_day: int)
         .groupBy((period_number("ingest_ts", DAY) - first_day).cast("int").alias("offset"), "topic")
         .agg(F.count("*").alias("actual"))
     )
-    weeks_back = F.ceil(-F.col("offset") / WEEK_DAYS)
-    history = daily.where(F.col("offset") < 0).withColumn("weighted", F.col("actual") * F.pow(WEEKLY_DECAY, weeks_back - 1))
-    per_weekday = history.groupBy(F.pmod("offset", F.lit(WEEK_DAYS)).alias("offset")).agg(F.sum("weighted").alias("on_weekday"))
+    recency = F.pow(WEEKLY_DECAY, F.ceil(-F.col("offset") / WEEK_DAYS) - 1)
+    history = daily.where(F.col("offset") < 0).withColumn("weighted", F.col("actual") * recency)
+    same_weekday = F.pmod("offset", F.lit(WEEK_DAYS)).alias("offset")
+    per_weekday = history.groupBy(same_weekday).agg(F.sum("weighted").alias("on_weekday"))
     per_topic = history.groupBy("topic").agg(F.sum("weighted").alias("of_topic"))
 
     # Days without articles have no row, so a weekday's total weight follows from how far the history reaches.

@@ -1,9 +1,8 @@
 """A tagger for places and entities that also finds names it has never seen.
 
-It is a hidden Markov model in the manner of Brants, "TnT: A Statistical Part-of-Speech Tagger" (2000). The
-training tags come from looking up each article's stored names in its own text. An unknown word is judged by
-its length, beginning and ending, and by the tags that its neighbours allow. The model is two tables of
-counts, so training is a few aggregations and the vocabulary may be of any size.
+It is a hidden Markov model in the manner of Brants, "TnT: A Statistical Part-of-Speech Tagger" (2000). An
+unknown word is judged by its length, beginning and ending, and by the tags that its neighbours allow. The
+model is two tables of counts, so training is a few aggregations and the vocabulary may be of any size.
 """
 
 from dataclasses import dataclass
@@ -13,24 +12,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.evaluation import once
-from newsloom.functions.text import fold, phrase, tokens, words
+from newsloom.functions.text import fold, phrase, words
+from newsloom.learning.name_tags import OUTSIDE, TAGS, best_tags, tagged_names, tagged_words
 from newsloom.operators.joins import skew_join
 from newsloom.operators.names import listed_names
-from newsloom.operators.prompts import model_input
-from newsloom.records import NAME_COLUMNS
 from newsloom.session import checkpoint, collect_bounded, spool
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.store import Store
 
-# Tag 0 is outside any name. Each kind then has a tag for a name's only, first, inner and last word.
-OUTSIDE = 0
-ONLY, FIRST, INNER, LAST = ROLES = range(4)
-KINDS = tuple(NAME_COLUMNS)
-TAGS = range(1 + len(KINDS) * len(ROLES))
+# A word's shapes, from vague to precise: its length with this many letters from its start and from its end.
+SHAPES = ((0, 0), (0, 1), (2, 1), (2, 3))
 
 # A word that is at least this surely outside any name is not looked at in its context.
-_SURELY_OUTSIDE = 0.97
+SURELY_OUTSIDE = 0.97
 
 
 @dataclass(frozen=True)
@@ -43,16 +37,16 @@ class NameTagger:
     @classmethod
     def train(cls, articles: DataFrame, settings: Settings = DEFAULTS) -> "NameTagger":
         """Learn from the part of each text that the labelling model saw, since names beyond it are unlisted."""
-        counts = checkpoint(_tagged_words(articles, settings).groupBy("word", "previous", "tag").count())
-        per_tag = F.array(*(F.sum(F.when(F.col("tag") == tag, F.col("count")).otherwise(0.0)) for tag in TAGS))
-        # For a shape each word counts once, because unknown words resemble rare ones, not frequent ones.
-        weight = F.when(F.col("level") == len(_clues(F.col("word"))) - 1, 1.0).otherwise(1 / F.col("total"))
+        counts = checkpoint(tagged_words(articles, settings).groupBy("word", "previous", "tag").count())
+        per_tag = F.array(*(F.expr(f"sum(if(tag = {tag}, count, 0))") for tag in TAGS))
+        # In a shape each word counts once, because unknown words resemble rare ones, not frequent ones.
+        weight = f"if(level > {len(SHAPES)}, 1, 1 / total)"
         emissions = (
             counts.groupBy("word")
             .agg(per_tag.alias("counts"), F.sum("count").alias("total"))
-            .select("counts", "total", F.posexplode(F.array(*_clues(F.col("word")))).alias("level", "clue"))
+            .select("counts", "total", _clues(F.col("word")))
             .groupBy("level", "clue")
-            .agg(F.array(*(F.sum(F.col("counts")[tag] * weight) for tag in TAGS)).alias("counts"))
+            .agg(F.array(*(F.expr(f"sum(counts[{tag}] * {weight})") for tag in TAGS)).alias("counts"))
         )
         return cls(emissions, counts.groupBy("previous", "tag").agg(F.sum("count").alias("count")))
 
@@ -66,23 +60,22 @@ class NameTagger:
 
     def tag(self, articles: DataFrame) -> DataFrame:
         """``(article_id, kind, name, first_token, mentions)`` for the names in each whole ``content``."""
-        pairs = np.zeros((len(TAGS), len(TAGS)))
-        for previous, tag, count in collect_bounded(self.transitions, pairs.size, "pairs of tags"):
-            pairs[previous, tag] = count
+        pair_counts = np.zeros((len(TAGS), len(TAGS)))
+        for previous, tag, count in collect_bounded(self.transitions, pair_counts.size, "pairs of tags"):
+            pair_counts[previous, tag] = count
 
         def decode(candidates: pa.Array) -> pa.Array:
-            return best_tags(candidates, pairs)
+            return best_tags(candidates, pair_counts)
 
         text_words = articles.select("article_id", F.posexplode(words("content")).alias("position", "word"))
-        doubtful = spool(self._beliefs(text_words.select("word").distinct()).where(F.col("belief")[OUTSIDE] < _SURELY_OUTSIDE))
-        tagged = (
+        beliefs = self._beliefs(text_words.select("word").distinct())
+        doubtful = spool(beliefs.where(F.col("belief")[OUTSIDE] < SURELY_OUTSIDE))
+        return (
             skew_join(text_words, doubtful, ["word"])
             .groupBy("article_id")
             .agg(F.sort_array(F.collect_list(F.struct("position", "word", "belief"))).alias("candidates"))
             .withColumn("tags", F.arrow_udf(decode, "array<int>").asNondeterministic()("candidates"))
-        )
-        return (
-            _names(tagged)
+            .transform(tagged_names)
             .groupBy("article_id", "kind", "name")
             .agg(F.min("position").alias("first_token"), F.count("*").alias("mentions"))
         )
@@ -94,103 +87,25 @@ class NameTagger:
             total = F.aggregate(clue["counts"], F.lit(1.0), lambda left, right: left + right)
             return F.zip_with(belief, clue["counts"], lambda prior, count: (prior + count) / total)
 
-        uniform = F.lit([1 / len(TAGS)] * len(TAGS))
+        known_clues = F.sort_array(F.collect_list(F.struct("level", "counts")))
         return (
-            vocabulary.select("word", F.posexplode(F.array(*_clues(fold("word")))).alias("level", "clue"))
-            .transform(skew_join, self.emissions, ["level", "clue"])
+            skew_join(vocabulary.select("word", _clues(fold("word"))), self.emissions, ["level", "clue"])
             .groupBy("word")
-            .agg(F.aggregate(F.sort_array(F.collect_list(F.struct("level", "counts"))), uniform, refine).alias("belief"))
+            .agg(F.aggregate(known_clues, F.lit([1 / len(TAGS)] * len(TAGS)), refine).alias("belief"))
         )
 
 
 def with_is_new(names: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Add ``is_new``: whether no loaded article lists the ``name`` in any spelling."""
-    known = listed_names(warehouse).select("name").distinct().select(phrase("name").alias("folded")).distinct()
-    found = skew_join(names.withColumn("folded", phrase("name")), known.withColumn("is_new", F.lit(False)), ["folded"], "left")
+    spellings = listed_names(warehouse).select("name").distinct()
+    known = spellings.select(phrase("name").alias("folded"), F.lit(False).alias("is_new")).distinct()
+    found = skew_join(names.withColumn("folded", phrase("name")), known, ["folded"], "left")
     return found.fillna({"is_new": True}).drop("folded")
 
 
-def best_tags(candidates: pa.Array, pairs: np.ndarray) -> pa.Array:
-    """The likeliest tags (Viterbi) for each article's candidate words; the words in between are outside.
-
-    All runs of neighbouring candidates in the batch advance together, one word per step.
-    """
-    flat, bounds = candidates.flatten(), candidates.offsets.to_numpy() - candidates.offsets[0].as_py()
-    position = flat.field("position").to_numpy()
-    opens = np.append(np.diff(position, prepend=-2) != 1, True)
-    opens[bounds] = True
-    smoothed = pairs + 1e-6
-    moves = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    belief = flat.field("belief").flatten().to_numpy().reshape(-1, len(TAGS))
-    score = np.log(belief / smoothed.sum(axis=0))
-
-    steps = [np.flatnonzero(opens[:-1])]
-    score[steps[0]] += moves[OUTSIDE]
-    while len(following := steps[-1][~opens[steps[-1] + 1]] + 1):
-        score[following] += (score[following - 1, :, None] + moves).max(axis=1)
-        steps.append(following)
-    tags = np.zeros(len(opens), np.int32)
-    for step in reversed(steps):
-        next_tag = np.where(opens[step + 1], OUTSIDE, tags[step + 1])
-        tags[step] = (score[step] + moves.T[next_tag]).argmax(axis=1)
-    return pa.ListArray.from_arrays(bounds, tags[:-1])
-
-
-def _clues(word: Column) -> list[Column]:
-    """What a folded word is known by, from the vaguest shape to the word itself."""
-    length = F.length(word).cast("string")
-
-    def shape(head: int, tail: int) -> Column:
-        return F.concat_ws(" ", length, F.left(word, F.lit(head)), F.right(word, F.lit(tail)))
-
-    return [F.lit(""), length, shape(0, 1), shape(2, 1), shape(2, 3), word]
-
-
-def _tagged_words(articles: DataFrame, settings: Settings) -> DataFrame:
-    """``(word, previous, tag)`` for every token. Where stored names overlap, the longest wins."""
-
-    def spelled(kind_no: int) -> Column:
-        return F.transform(
-            F.transform(F.coalesce(NAME_COLUMNS[KINDS[kind_no]], F.array()), lambda name: tokens(name)),
-            lambda name: F.struct(F.array_size(name).alias("size"), name.alias("tokens"), F.lit(kind_no).alias("kind_no")),
-        )
-
-    def spaced(pieces: Column) -> Column:
-        return F.concat(F.lit(" "), F.array_join(pieces, "  "), F.lit(" "))
-
-    def mark(text: Column, name: Column) -> Column:
-        def with_tag(token: Column, index: Column) -> Column:
-            role = F.when(name["size"] == 1, ONLY).when(index == 0, FIRST).when(index == name["size"] - 1, LAST)
-            return F.concat_ws("/", token, 1 + name["kind_no"] * len(ROLES) + role.otherwise(INNER))
-
-        return F.replace(text, spaced(name["tokens"]), spaced(F.transform(name["tokens"], with_tag)))
-
-    def tag_of(marked: Column) -> Column:
-        return F.when(marked.contains("/"), F.substring_index(marked, "/", -1).cast("int")).otherwise(OUTSIDE)
-
-    names = F.filter(F.concat(*map(spelled, range(len(KINDS)))), lambda name: name["size"] > 0)
-    text = F.aggregate(F.sort_array(names, asc=False), spaced(tokens(model_input("content", settings))), mark)
-    return (
-        articles.select(once(F.split(F.trim(text), "  ")).alias("marked"))
-        .select("marked", F.posexplode("marked").alias("position", "token"))
-        .select(
-            F.substring_index("token", "/", 1).alias("word"),
-            tag_of(F.get("marked", F.col("position") - 1)).alias("previous"),
-            tag_of(F.col("token")).alias("tag"),
-        )
-    )
-
-
-def _names(tagged: DataFrame) -> DataFrame:
-    """One row per name: from a word tagged as only or first, up to the next one tagged as last."""
-    role, kind_no = (F.col("tag") - 1) % len(ROLES), ((F.col("tag") - 1) / len(ROLES)).cast("int")
-    rest = F.slice("tags", F.col("index") + 1, F.size("tags"))
-    size = F.when(role == ONLY, 1).otherwise(F.array_position(rest, F.col("tag") + LAST - FIRST).cast("int"))
-    span = F.slice("candidates", F.col("index") + 1, size)
-    return (
-        tagged.select("*", F.posexplode("tags").alias("index", "tag"))
-        .where((F.col("tag") != OUTSIDE) & role.isin(ONLY, FIRST))
-        .select("article_id", F.lit(list(KINDS))[kind_no].alias("kind"), once(span).alias("span"))
-        .where(F.size("span") > 0)
-        .select("article_id", "kind", F.array_join("span.word", " ").alias("name"), F.col("span")[0]["position"].alias("position"))
+def _clues(word: Column) -> Column:
+    """Rows of what a folded word is known by: nothing at ``level`` 0, then its shapes, and last the word itself."""
+    shapes = (
+        F.concat_ws(" ", F.length(word), F.left(word, F.lit(head)), F.right(word, F.lit(tail))) for head, tail in SHAPES
     )
+    return F.posexplode(F.array(F.lit(""), *shapes, word)).alias("level", "clue")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import distinct_names
+from newsloom.operators.joins import skew_join
 from newsloom.records import NAME_COLUMNS
 
 TILE_NAMES = 128
@@ -28,6 +29,15 @@ def listed_names(articles: DataFrame, *columns: Column | str) -> DataFrame:
     return by_kind.withColumn("name", F.explode(distinct_names("names"))).drop("names")
 
 
+def rarest_first(lists: DataFrame, min_lists: int = 1) -> DataFrame:
+    """Reorder each distinct row's ``names`` by how many rows have them, without those that too few have."""
+    others = [column for column in lists.columns if column != "names"]
+    mentions = lists.select(*others, F.explode("names").alias("name"))
+    frequencies = mentions.groupBy("name").count().where(F.col("count") >= min_lists)
+    ordered = F.sort_array(F.collect_list(F.struct("count", "name")))["name"]
+    return skew_join(mentions, frequencies, ["name"]).groupBy(*others).agg(ordered.alias("names"))
+
+
 def joint_mentions(mentions: DataFrame, tile_names: int = TILE_NAMES) -> DataFrame:
     """``together``: how many articles list both ``entity_a`` and the later ``entity_b``.
 

@@ -32,13 +32,13 @@ class Consumer:
         unread = skew_join(of_topic(messages, self._topic), positions, PARTITION, "left").where(is_unread())
         self.output.append(unread.drop("next_offset"))
         self._commit_last_batch()
-        return self.output.read(self.output.batches()[-1:])
+        return self.output.read(self.output.batches(last=1))
 
     def _commits(self) -> DataFrame:
         return self._history.unionByName(self.offsets.read()) if self.offsets.exists() else self._history
 
     def _commit_last_batch(self) -> None:
-        for batch in self.output.batches()[-1:]:
+        for batch in self.output.batches(last=1):
             # Never dated before an earlier commit, which would otherwise win if the clocks disagree.
             now = F.greatest(F.current_timestamp(), self._commits().agg(F.max("committed_at")).scalar())
             reached = self.output.read([batch]).groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))

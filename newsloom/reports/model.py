@@ -78,7 +78,7 @@ def topic_agreement(
     articles: DataFrame, topic_labels: DataFrame, vocabulary: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A cross-table of the model's stored topic against the dictionary's, with each cell's share of both."""
-    stored = with_topic_or_other(articles, topic_labels).select("article_id", "content", F.col("topic").alias("model_topic"))
+    stored = with_topic_or_other(articles, topic_labels).selectExpr("article_id", "content", "topic AS model_topic")
     shares = {
         f"share_of_{side}": F.col("articles") / F.sum("articles").over(Window.partitionBy(f"{side}_topic"))
         for side in ("model", "dictionary")
@@ -97,7 +97,8 @@ def truncation_losses(articles: DataFrame, names: DataFrame, settings: Settings
     ``names`` counts the gazetteer's names in the whole text, and ``missed_names`` lists those among them that
     do not occur in the part that is sent.
     """
-    long = checkpoint(articles.select("article_id", "source", "content").where(F.length("content") > settings.prompt_chars))
+    cut_chars = F.length("content") - settings.prompt_chars
+    long = checkpoint(articles.select("article_id", "source", "content").where(cut_chars > 0))
     sent = name_mentions(long, names, settings).selectExpr("article_id", "kind", "name", "true AS is_sent")
     missed = F.array_distinct(F.sort_array(F.collect_list(F.when(F.isnull("is_sent"), F.col("name")))))
     per_article = (
@@ -109,7 +110,7 @@ def truncation_losses(articles: DataFrame, names: DataFrame, settings: Settings
     return long.join(per_article, "article_id", "left").select(
         "article_id",
         "source",
-        (F.length("content") - settings.prompt_chars).alias("cut_chars"),
+        cut_chars.alias("cut_chars"),
         F.zeroifnull("names").alias("names"),
         F.coalesce("missed_names", F.array()).alias("missed_names"),
     )

@@ -18,16 +18,9 @@ _EVERY_ARTICLE = ""
 
 def search(articles: DataFrame, searches: DataFrame, search_key: str, count: int = 20) -> DataFrame:
     """The best articles for each search, given as distinct ``(search_key, token)`` rows. Whole contents count."""
-    marker = articles.sparkSession.range(1).select(F.lit(_EVERY_ARTICLE).alias("token"))
-    occurrences = articles.withColumn("tokens", once(tokens("content"))).select(
-        "article_id", F.size("tokens").alias("length"), F.explode(F.array_append("tokens", _EVERY_ARTICLE)).alias("token")
-    )
-    postings = checkpoint(
-        skew_join(occurrences, searches.select("token").unionByName(marker), ["token"], "left_semi")
-        .groupBy("article_id", "length", "token")
-        .agg(F.count("*").alias("frequency"))
-    )
-    statistics = spool(postings.groupBy("token").agg(F.count("*").alias("holders"), F.avg("length").alias("mean_length")))
+    postings = checkpoint(_postings(articles, searches))
+    per_token = postings.groupBy("token").agg(F.count("*").alias("holders"), F.avg("length").alias("mean_length"))
+    statistics = spool(per_token)
     corpus = statistics.where(F.col("token") == _EVERY_ARTICLE)
     corpus_size, mean_length = (corpus.select(name).scalar() for name in ("holders", "mean_length"))
 
@@ -37,7 +30,20 @@ def search(articles: DataFrame, searches: DataFrame, search_key: str, count: int
     )
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.col("mean_length"))
     term_score = F.col("rarity") * (SATURATION + 1) * F.col("frequency") / (F.col("frequency") + damping)
-    scores = skew_join(postings, weights, ["token"]).groupBy(search_key, "article_id").agg(F.sum(term_score).alias("score"))
+    matches = skew_join(postings, weights, ["token"])
+    scores = matches.groupBy(search_key, "article_id").agg(F.sum(term_score).alias("score"))
     # Sums of doubles depend on their order in the last digits, which must not decide between equal articles.
     best = top_per_group(scores, [search_key], [F.round("score", 9).desc(), "article_id"], count)
     return best.select(search_key, "rank_no", "article_id", "score")
+
+
+def _postings(articles: DataFrame, searches: DataFrame) -> DataFrame:
+    """The ``frequency`` of each searched token in each article, with the article's ``length`` in tokens."""
+    marker = articles.sparkSession.range(1).select(F.lit(_EVERY_ARTICLE).alias("token"))
+    occurrences = articles.withColumn("tokens", once(tokens("content"))).select(
+        "article_id",
+        F.size("tokens").alias("length"),
+        F.explode(F.array_append("tokens", _EVERY_ARTICLE)).alias("token"),
+    )
+    wanted = skew_join(occurrences, searches.select("token").unionByName(marker), ["token"], "left_semi")
+    return wanted.groupBy("article_id", "length", "token").agg(F.count("*").alias("frequency"))

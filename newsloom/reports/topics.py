@@ -40,10 +40,10 @@ def backlog(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """
     key = ["group_name", *PARTITION]
     positions = committed_positions(commits).select(*key, "next_offset")
-    occupied = positions.selectExpr(*PARTITION, f"next_offset & -{_BACKLOG_BLOCK} AS block", "true AS occupied").distinct()
+    occupied = positions.selectExpr(*PARTITION, f"next_offset & -{_BACKLOG_BLOCK} AS block", "true AS occupied")
     blocked = messages.selectExpr(*PARTITION, "msg_offset", "msg_ts", f"msg_offset & -{_BACKLOG_BLOCK} AS block")
     stretches = (
-        skew_join(blocked, occupied, [*PARTITION, "block"], "left")
+        skew_join(blocked, occupied.distinct(), [*PARTITION, "block"], "left")
         .groupBy(*PARTITION, F.expr("if(occupied, msg_offset, block) AS msg_offset"))
         .agg(F.count("*").alias("messages"), F.min("msg_ts").alias("oldest"))
     )

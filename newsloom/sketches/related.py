@@ -2,7 +2,7 @@
 
 Candidates come from prefix signatures (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). With the
 names ordered rarest first, the first two names that similar sets share stand early in both, so only the sets
-that agree on such a pair are compared. A much-mentioned name alone therefore brings no candidates, as it would
+that agree on such a pair are compared. Much-mentioned names alone therefore bring no candidates, as they would
 with MinHash on sets this small, and no true pair is missed. Copies of a set are compared once.
 """
 
@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import digest, distinct_names
-from newsloom.functions.times import floor_div
 from newsloom.operators.joins import skew_join
+from newsloom.operators.names import rarest_first
 from newsloom.session import spool
 
 MIN_NAMES = 3
 MIN_SIMILARITY = Fraction(7, 10)
 
-# Longer sets would have too many pairs of early names, and meet under single names instead.
+# A longer set would have too many pairs of early names, and is found under single names instead.
 _MAX_NAMES_FOR_PAIRS = 40
 _TILE_ARTICLES = 512
 
@@ -32,47 +32,55 @@ def related_articles(articles: DataFrame, min_similarity: Fraction = MIN_SIMILAR
         .where(F.size("names") >= MIN_NAMES)
         .withColumn("set_id", digest(F.to_json("names")))
     )
-    sets = spool(_rarest_first(named.select("set_id", "names").distinct()))
-    identical = sets.selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity")
+    only_source = F.when(F.min("source") == F.max("source"), F.min("source")).alias("only_source")
+    sets = spool(rarest_first(named.groupBy("set_id", "names").agg(only_source)))
+    identical = sets.where(F.isnull("only_source")).selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity")
     return _article_pairs(_similar_sets(sets, min_similarity).unionByName(identical), named.drop("names"))
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    mentions = sets.select("set_id", F.explode("names").alias("name"))
-    return (
-        skew_join(mentions, mentions.groupBy("name").count(), ["name"])
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "name")))["name"].alias("names"))
-    )
-
-
 def _similar_sets(sets: DataFrame, minimum: Fraction) -> DataFrame:
-    signatures = _signatures(sets, minimum)
-    pairs = (
-        skew_join(signatures.toDF("set_a", "size_a", "signature"), signatures.toDF("set_b", "size_b", "signature"), ["signature"])
-        .where(F.col("set_a") < F.col("set_b"))
-        .where(F.least("size_a", "size_b") * minimum.denominator >= F.greatest("size_a", "size_b") * minimum.numerator)
-        .select("set_a", "set_b")
-        .distinct()
-    )
+    pairs = _candidates(sets, minimum)
     for side in "ab":
-        pairs = skew_join(pairs, sets.toDF(f"set_{side}", f"names_{side}"), [f"set_{side}"])
+        pairs = skew_join(pairs, sets.select("set_id", "names").toDF(f"set_{side}", f"names_{side}"), [f"set_{side}"])
     shared = F.size(F.array_intersect("names_a", "names_b"))
     either = F.size("names_a") + F.size("names_b") - shared
-    return pairs.where(shared * minimum.denominator >= either * minimum.numerator).select(
-        "set_a", "set_b", (shared / either).alias("similarity")
+    similar = pairs.where(shared * minimum.denominator >= either * minimum.numerator)
+    return similar.select("set_a", "set_b", (shared / either).alias("similarity"))
+
+
+def _candidates(sets: DataFrame, minimum: Fraction) -> DataFrame:
+    """The pairs of sets with a common signature, each once, with the smaller set as ``set_a``.
+
+    The smaller of two similar sets shares more of its names than the larger, and so needs fewer signatures.
+    Sources are matched before sets are, so that a flood of near copies within one source is never paired up.
+    """
+    smaller = _signatures(sets, "a", 2 * minimum / (1 + minimum), pairs_up_to=_MAX_NAMES_FOR_PAIRS)
+    larger = _signatures(sets, "b", minimum, pairs_up_to=int(_MAX_NAMES_FOR_PAIRS / minimum))
+    return (
+        skew_join(larger, smaller.select("signature", "source_a").distinct(), ["signature"])
+        .where("source_a != source_b OR size(source_a) = 0")
+        .transform(skew_join, smaller, ["signature", "source_a"])
+        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
+        .where(f"size_a * {minimum.denominator} >= size_b * {minimum.numerator}")
+        .select("set_a", "set_b")
+        .distinct()
     )
 
 
-def _signatures(sets: DataFrame, minimum: Fraction) -> DataFrame:
-    size = F.size("names")
-    # A similar set lacks at most this many of the names.
-    spare = floor_div(size * (minimum.denominator - minimum.numerator), minimum.denominator).cast("int")
-    firsts = sets.select("*", F.posexplode(F.slice("names", 1, spare + 1)).alias("position", "first"))
-    seconds = F.slice("names", F.col("position") + 2, spare + 1 - F.col("position"))
-    by_pair = firsts.where(size <= _MAX_NAMES_FOR_PAIRS).withColumn("second", F.explode(seconds))
-    by_single = firsts.where(size > int(_MAX_NAMES_FOR_PAIRS * minimum))
-    return by_pair.unionByName(by_single, allowMissingColumns=True).select("set_id", size, F.xxhash64("first", "second"))
+def _signatures(sets: DataFrame, side: str, shared_part: Fraction, pairs_up_to: int) -> DataFrame:
+    """The signatures under which a set meets every set that has at least ``shared_part`` of its names."""
+    spare_part = 1 - shared_part
+    prefix = F.expr(f"int(size(names) * {spare_part.numerator} div {spare_part.denominator}) + 1")
+    firsts = sets.select("*", F.posexplode(F.slice("names", 1, prefix)).alias("position", "first"))
+    seconds = F.slice("names", F.col("position") + 2, prefix - F.col("position"))
+    by_pair = firsts.where(F.size("names") <= pairs_up_to).withColumn("second", F.explode(seconds))
+    by_single = firsts.where(F.size("names") > _MAX_NAMES_FOR_PAIRS)
+    return by_pair.unionByName(by_single, allowMissingColumns=True).selectExpr(
+        "xxhash64(first, second) AS signature",
+        f"set_id AS set_{side}",
+        f"size(names) AS size_{side}",
+        f"if(only_source IS NULL, array(), array(only_source)) AS source_{side}",
+    )
 
 
 def _article_pairs(set_pairs: DataFrame, articles: DataFrame) -> DataFrame:
@@ -96,5 +104,5 @@ def _article_pairs(set_pairs: DataFrame, articles: DataFrame) -> DataFrame:
         .repartition(articles.sparkSession.sparkContext.defaultParallelism, F.col("ids_a")[0], F.col("ids_b")[0])
         .withColumn("one", F.explode("ids_a"))
         .withColumn("other", F.explode("ids_b"))
-        .select(F.least("one", "other").alias("article_a"), F.greatest("one", "other").alias("article_b"), "similarity")
+        .selectExpr("least(one, other) AS article_a", "greatest(one, other) AS article_b", "similarity")
     )

@@ -14,10 +14,10 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob; none if the folder does not exist."""
-        found = self._system.globStatus(self._hadoop_path(self.child(pattern)))
-        return sorted(status.getPath().getName() for status in found or ())
+    def names(self, pattern: str, last: int | None = None) -> list[str]:
+        """The sorted names that match a glob, or only the ``last`` few; none if the folder does not exist."""
+        found = self._system.globStatus(self._hadoop_path(self.child(pattern))) or ()
+        return [found[index].getPath().getName() for index in range(len(found))[-last if last else 0 :]]
 
     def is_file(self) -> bool:
         return self._system.getFileStatus(self._hadoop_path(self.path)).isFile()

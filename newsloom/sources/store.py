@@ -54,7 +54,7 @@ class Store:
     def result(self, name: str) -> DataFrame:
         """The newest edition of a saved result."""
         editions = self._editions(name)
-        return editions.read(editions.batches()[-1:])
+        return editions.read(editions.batches(last=1))
 
     def _editions(self, name: str) -> AppendTable:
         return AppendTable(self.spark, self.path(f"results/{name}"))

@@ -29,25 +29,25 @@ class AppendTable:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def batches(self) -> list[str]:
-        """The names of the batches, oldest first."""
-        return self.folder.names("batch=*")
+    def batches(self, last: int | None = None) -> list[str]:
+        """The names of all batches, or of the ``last`` few, oldest first."""
+        return self.folder.names("batch=*", last)
 
     def exists(self) -> bool:
-        return bool(self.batches())
+        return bool(self.batches(last=1))
 
     def holds(self, label: str) -> bool:
         """Whether a batch with this label has been appended."""
         return bool(self._labelled(label))
 
     def next_batch_number(self) -> int:
-        return _number_after(self.batches())
+        return _number_after(self.batches(last=1))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add the rows as one batch. If the table already holds a batch with this label, do nothing."""
         if label and self.holds(label):
             return
-        batches = self.batches()
+        batches = self.batches(last=1)
         attempt = new_label()
         name = f"batch={_number_after(batches):09d}-{label or attempt}"
         if not _BATCH_NAME.fullmatch(name):
@@ -69,7 +69,7 @@ class AppendTable:
 
     def stream(self, max_batch_bytes: int = 0) -> DataFrame:
         """The stored rows and those appended later, as a stream."""
-        reader = self.spark.readStream.schema(self._schema_of(self._required(None)[-1]))
+        reader = self.spark.readStream.schema(self._schema_of(self._required(self.batches(last=1))[-1]))
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return reader.parquet(self.folder.child("batch=*"))

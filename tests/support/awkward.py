@@ -18,8 +18,24 @@ from tests.support.replies import logged, reply, reply_of, tool_call
 SOURCES = ["wire", "Wire", " wire", "", "صحيفة", "daily", "press"]
 LABELS = [(7, "الرياضة", "Sport"), (2, "الاقتصاد والأعمال", "Economy"), (-1, "عام", "sport"), (9, "other", "?")]
 TOPICS = [*(topic for _, topic, _ in LABELS), "SPORT", " الاقتصاد والاعمال", "", "غيره"]
-WORDS = ["كرة", "كُرة", "كـرة", "سوق", "أحمد", "احمد", "علي", "وادي", "النيل", "بوادي", "Goal", "NEW", "york", "٣", "ـ", "😀", "é"]
-NAMES = ["أحمد", "احمد", "أحمد علي", "وادي النيل", "New York", "new  york ", "😀", "�", "ﻻ", "𝒳", "b", "c", "d", "", "--"]
+WORDS = "كرة كُرة كـرة سوق أحمد احمد علي وادي النيل بوادي Goal NEW york ٣ ـ 😀 é".split()
+NAMES = [
+    "أحمد",
+    "احمد",
+    "أحمد علي",
+    "وادي النيل",
+    "New York",
+    "new  york ",
+    "😀",
+    "�",
+    "ﻻ",
+    "𝒳",
+    "b",
+    "c",
+    "d",
+    "",
+    "--",
+]
 URLS = [
     "https://a.example/1",
     "",
@@ -48,8 +64,27 @@ DATES = [
     "أمس",
     "",
 ]
-BAD_PAYLOADS = [None, "", "<html>", "null", "{}", "[]", '{"results": null}', '{"results": []}', '{"a": 1}', '[{"title": "cut', "7"]
-BAD_REPLIES = [None, "```json\n{}\n```", reply_of(), reply_of(tool_call("{")), reply(entities=[1]), reply(geolocations=[None])]
+BAD_PAYLOADS = [
+    None,
+    "",
+    "<html>",
+    "null",
+    "{}",
+    "[]",
+    '{"results": null}',
+    '{"results": []}',
+    '{"a": 1}',
+    '[{"title": "cut',
+    "7",
+]
+BAD_REPLIES = [
+    None,
+    "```json\n{}\n```",
+    reply_of(),
+    reply_of(tool_call("{")),
+    reply(entities=[1]),
+    reply(geolocations=[None]),
+]
 
 
 def write_tables(folder: Path, seed: int = 1) -> str:
@@ -190,10 +225,7 @@ class _Generator:
         rows, next_offsets = [], {}
         for _ in range(500):
             row = plain_avro.message(self.random.choice(plain_avro.SCHEMA_VERSIONS), **self.labelled_fields())
-            value = row["msg_value"]
-            damaged = [None, value[:4], value[:5], value[:-1], value + b"\0", b"{" + value[1:], b"\0\0\0\0\4" + value[5:]]
-            if self.random.random() < 0.15:
-                value = self.random.choice([*damaged, value[:6] + b"\xff" + value[7:]])
+            value = self.damaged(row["msg_value"]) if self.random.random() < 0.15 else row["msg_value"]
             topic = row["topic_name"] if self.random.random() < 0.95 else self.random.choice(["news_raw", "elsewhere"])
             partition = self.pick([0, 0, 1, 7])
             offset = next_offsets.get((topic, partition), self.random.choice([-5, 50, 2**33 - 20]))
@@ -202,6 +234,11 @@ class _Generator:
             rows.append(position | {"msg_ts": self.instant(), "msg_value": value})
         return rows
 
+    def damaged(self, value: bytes) -> bytes | None:
+        wrong_length = [None, value[:4], value[:5], value[:-1], value + b"\0"]
+        wrong_bytes = [b"{" + value[1:], b"\0\0\0\0\4" + value[5:], value[:6] + b"\xff" + value[7:]]
+        return self.random.choice(wrong_length + wrong_bytes)
+
     def commit(self) -> dict:
         return {
             "group_name": self.pick(["group_1", "Group_1"]),

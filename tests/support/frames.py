@@ -73,7 +73,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     got, wanted = rows_of(result), _ordered(expected)
     differing = [pair for pair in zip(got, wanted, strict=False) if not _same_row(*pair)]
-    assert not differing, f"{len(differing)} rows differ; the first is\n{differing[0][0]}\ninstead of\n{differing[0][1]}"
+    assert not differing, "{} rows differ; the first is\n{}\ninstead of\n{}".format(len(differing), *differing[0])
     assert len(got) == len(wanted)
 
 

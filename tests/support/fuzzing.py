@@ -1,4 +1,4 @@
-"""Deliberately corrupted JSON, and a strict parser to judge it by."""
+"""Deliberately corrupted JSON, and a strict parser to compare with."""
 
 import json
 import random

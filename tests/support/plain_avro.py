@@ -18,7 +18,8 @@ def record_schema(names: str, types: dict | None = None, **defaults: Any) -> dic
 
 
 def version(topic: str, version_no: int, schema_id: int, schema: Any) -> dict:
-    return {"subject": f"{topic}_value", "version_no": version_no, "schema_id": schema_id, "schema_json": json.dumps(schema)}
+    identity = {"subject": f"{topic}_value", "version_no": version_no, "schema_id": schema_id}
+    return identity | {"schema_json": json.dumps(schema)}
 
 
 OLD_RAW = version("news_raw", 1, 1, record_schema("title date content url source"))

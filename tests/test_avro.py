@@ -117,7 +117,9 @@ def test_a_damaged_message_is_judged_alone_and_like_the_plain_decoder_does(cases
     assert decode_records(batch, parse(EVERY_TYPE), allow_trailing).to_pylist() == expected
 
 
-@pytest.mark.parametrize("text", ["{", '"string"', '{"type": "string"}', json.dumps(record_schema("x", {"x": "double"}))])
+@pytest.mark.parametrize(
+    "text", ["{", '"string"', '{"type": "string"}', json.dumps(record_schema("x", {"x": "double"}))]
+)
 def test_schemas_that_are_not_readable_records_are_refused(text):
     with pytest.raises(SchemaError):
         RecordSchema.parse(text)

@@ -98,9 +98,14 @@ def test_damaged_payloads_are_judged_like_a_strict_parser_does(spark):
     def fault(item):
         if not isinstance(item, dict):
             return "not_object"
-        return "no_title" if "title" not in item else "null_field" if None in (item["title"], item.get("url", "")) else None
+        if "title" not in item:
+            return "no_title"
+        return "null_field" if None in (item["title"], item.get("url", "")) else None
 
-    seeds = ['[{"title":"a\\"b","url":null},3,{"title":[1,{"a":"\\n"}]}]', '{"n":"x","results":[{"title":true},"s"],"m":{}}']
+    seeds = [
+        '[{"title":"a\\"b","url":null},3,{"title":[1,{"a":"\\n"}]}]',
+        '{"n":"x","results":[{"title":true},"s"],"m":{}}',
+    ]
     payloads = damaged_copies(seeds, 20_000, random.Random(1))
     expected = [(index, *verdict) for index, payload in enumerate(payloads) for verdict in verdicts(payload)]
     assert_same_rows(screen_items(responses(spark, payloads)).select("poll_id", "item_pos", "reason"), expected)

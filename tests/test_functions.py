@@ -20,7 +20,12 @@ CLEANED = {
     " فاز الفريق في الرباط ": ("فاز الفريق في الرباط", 4),
 }
 
-TOKENS = {"إِلَى الـــقدس، ٢٠٢٥!": ["الى", "القدس", "٢٠٢٥"], "ÉCOLE_d'été😀x": ["école", "d", "été", "x"], "ـ": [], None: None}
+TOKENS = {
+    "إِلَى الـــقدس، ٢٠٢٥!": ["الى", "القدس", "٢٠٢٥"],
+    "ÉCOLE_d'été😀x": ["école", "d", "été", "x"],
+    "ـ": [],
+    None: None,
+}
 
 DATES = {
     "5/2/2025": ("dmy", "2025-02-05T00:00Z"),

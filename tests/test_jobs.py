@@ -18,6 +18,7 @@ from newsloom.settings import DEFAULTS
 from newsloom.sources.inputs import Inputs
 from newsloom.sources.model_service import RecordedModel
 from newsloom.sources.registry import SchemaRegistry
+from newsloom.sources.store import Store
 from newsloom.sources.warehouse import WAREHOUSE_TABLE
 from tests.support import plain_avro
 from tests.support.frames import add_file, at, rows_of, table
@@ -73,7 +74,8 @@ def test_ingest_publishes_no_item_twice(responses, registry, store):
         ingest.ingest(responses, registry, store)
     published = store.log("news_raw").read().select("origin.*", "msg_key")
     assert rows_of(published) == [(1, 0, None), (1, 1, None), (1, 3, None), (3, 0, None), (3, 1, None)]
-    assert rows_of(store.quarantine(ingest.JOB).read(), "reason", "original") == [("not_json", "<html>"), ("not_object", "3")]
+    rejects = rows_of(store.quarantine(ingest.JOB).read(), "reason", "original")
+    assert rejects == [("not_json", "<html>"), ("not_object", "3")]
 
 
 def test_strict_ingest_stores_only_faultless_responses_or_fails(responses, store):
@@ -92,7 +94,11 @@ def test_a_missing_subject_ends_the_job(spark, responses, store):
 def test_processing_fills_or_refuses_the_nulls_of_a_lenient_schema(spark):
     types = dict.fromkeys(RAW_FIELDS, ["null", "string"])
     lenient = plain_avro.version("news_raw", 3, 9, record_schema(" ".join(RAW_FIELDS), types))
-    rows = [message(lenient, title=None, content=None, source=None), message(lenient, url=None), message(lenient, date=None)]
+    rows = [
+        message(lenient, title=None, content=None, source=None),
+        message(lenient, url=None),
+        message(lenient, date=None),
+    ]
     records = process.processed_records(table(spark, "topic_messages", rows), registry_of(spark, lenient, PROCESSED))
     assert rows_of(records, "msg_offset", "title", "word_count", "source", "reason") == [
         (1, "Untitled", 2, "Unknown", None),
@@ -112,14 +118,20 @@ def test_processing_sends_each_message_to_one_output_once(spark, registry, store
     for _ in range(2):
         job(read("topic_messages"), registry, store)
     assert rows_of(store.log("news_processed").read(), "origin.msg_offset") == [(1,), (3,)]
-    assert rows_of(store.quarantine(process.JOB).read(), "msg_offset", "reason", "msg_value") == [(2, "too_short", b"{}")]
+    letters = rows_of(store.quarantine(process.JOB).read(), "msg_offset", "reason", "msg_value")
+    assert letters == [(2, "too_short", b"{}")]
 
 
 def test_analysis_resumes_and_counts_what_is_waiting(spark, registry, client, store, tmp_path):
     def run():
-        return analyze.analyze(Inputs(spark, str(tmp_path)).stream("topic_messages"), registry, ModelLabeller(client, store))
+        messages = Inputs(spark, str(tmp_path)).stream("topic_messages")
+        return analyze.analyze(messages, registry, ModelLabeller(client, store))
 
-    rows = [message(PROCESSED, content="good news"), message(PROCESSED, content="garbled"), message(PROCESSED, msg_value=None)]
+    rows = [
+        message(PROCESSED, content="good news"),
+        message(PROCESSED, content="garbled"),
+        message(PROCESSED, msg_value=None),
+    ]
     add_file(tmp_path, "topic_messages", rows)
     with stopped_at(store.log("news_analyzed").table, after_commit=True):
         run()
@@ -203,7 +215,7 @@ def test_migration_keeps_current_messages_and_refuses_what_it_cannot_fill(spark,
     letters = rows_of(store.quarantine(publish.MIGRATE_JOB).read(), "reason", "msg_value")
     assert letters == [("invalid_record", message(oldest)["msg_value"])]
 
-    again = publish.migrate_topics(log, registry, type(store)(spark, store.path("again")))
+    again = publish.migrate_topics(log, registry, Store(spark, store.path("again")))
     assert rows_of(again.where("old_schema_id = new_schema_id"), "msg_offset", "msg_value") == expected
 
 
@@ -237,7 +249,8 @@ def test_repairing_topics_again_gives_the_same_table(spark, store):
     terms = (table(spark, "topic_labels", [{"topic": "sport"}]), table(spark, "topic_terms", [{"term": "goal"}]))
     first, second = (maintenance.backfill_topics(warehouse, *terms, store) for _ in range(2))
     assert rows_of(first) == rows_of(second, *first.columns)
-    assert [row[1] for row in rows_of(first, "article_id", "repair")] == ["none", "spelling", "dictionary", "unclassified"]
+    repairs = [repair for _, repair in rows_of(first, "article_id", "repair")]
+    assert repairs == ["none", "spelling", "dictionary", "unclassified"]
     untouched = warehouse.drop("topic")
     assert rows_of(first, *untouched.columns) == rows_of(untouched)
 

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from newsloom.functions.text import phrase
 from newsloom.learning import classifier, queries
@@ -53,7 +52,8 @@ def test_classifier_accuracy(spark, data_root, folder, minimum):
 
 
 def test_an_untrained_classifier_still_answers_with_a_label(spark):
-    model = classifier.train(table(spark, "warehouse_articles", []), table(spark, "topic_labels", [{"topic": "a"}, {"topic": "b"}]))
+    labels = table(spark, "topic_labels", [{"topic": "a"}, {"topic": "b"}])
+    model = classifier.train(table(spark, "warehouse_articles", []), labels)
     predicted = classifier.predict(table(spark, "raw_articles", [{"content": None}, {}]), model)
     assert rows_of(predicted, "predicted_topic", "confidence") == [("b", 0.5)] * 2
 
@@ -79,8 +79,10 @@ def test_the_forecast_beats_repeating_the_week_before(spark, data_root):
 
 
 def test_a_steady_weekly_pattern_is_forecast_exactly_whatever_the_test_week_holds(spark):
-    rows = [{"topic": "a" if day < 0 else "b", "ingest_ts": at(days=day)} for day in range(-17, 7) for _ in range(day % 7)]
-    articles, labels = table(spark, "warehouse_articles", rows), table(spark, "topic_labels", [{"topic": "a"}, {"topic": "b"}])
+    days = [day for day in range(-17, 7) for _ in range(day % 7)]
+    rows = [{"topic": "a" if day < 0 else "b", "ingest_ts": at(days=day)} for day in days]
+    articles = table(spark, "warehouse_articles", rows)
+    labels = table(spark, "topic_labels", [{"topic": "a"}, {"topic": "b"}])
     found = rows_of(forecast_week(articles, labels, first_test_day(articles)), "topic", "day", "forecast")
     assert [forecast for *_, forecast in found] == pytest.approx([*range(7), *[0] * 14])
 
@@ -109,7 +111,11 @@ def test_tagged_names_come_from_their_article(spark, data_dir):
 def test_the_tagger_reads_whole_texts_and_keeps_neighbouring_names_apart(spark):
     towns = ["Akuton", "Beloton", "Cimaton", "Daroton", "Efiston"]
     rows = [
-        {"content": f"we saw Port {town} Ann Lee Ray go", "geolocations": [f"port {town}"], "entities": ["Ann Lee Ray", None]}
+        {
+            "content": f"we saw Port {town} Ann Lee Ray go",
+            "geolocations": [f"port {town}"],
+            "entities": ["Ann Lee Ray", None],
+        }
         for town in towns
     ]
     tagger = NameTagger.train(table(spark, "warehouse_articles", [*rows, {"content": "", "entities": None}]))
@@ -138,7 +144,8 @@ def test_texts_without_shared_words_have_no_theme(spark):
 def test_themes_agree_with_the_topics_that_they_never_saw(spark, data_root):
     topics = {row["article_id"]: row["topic"] for row in read_rows(data_root / "sf0.1", "warehouse_articles")}
     per_theme = defaultdict(Counter)
-    for article_id, theme_id in rows_of(queries.learn_themes(spark, str(data_root / "sf0.1")), "article_id", "theme_id"):
+    found = queries.learn_themes(spark, str(data_root / "sf0.1"))
+    for article_id, theme_id in rows_of(found, "article_id", "theme_id"):
         per_theme[theme_id][topics[article_id]] += 1
     assert sum(counts.total() for counts in per_theme.values()) == len(topics)
     purity = sum(max(counts.values()) for counts in per_theme.values()) / len(topics)

@@ -61,18 +61,19 @@ def test_damaged_parameters_are_judged_like_a_strict_parser_does(spark):
 
     texts = damaged_copies([json.dumps(LABELS | {"note": 'a "b"'})], 10_000, random.Random(2))
     found = rows_of(parsed(spark, [reply_of(tool_call(text)) for text in texts]), "call_id", "outcome")
-    assert [text for text, (_, outcome) in zip(texts, found, strict=True) if (outcome == "bad_parameters") == is_object(text)] == []
+    verdicts = {text: outcome != "bad_parameters" for text, (_, outcome) in zip(texts, found, strict=True)}
+    assert [text for text, is_parsed in verdicts.items() if is_parsed != is_object(text)] == []
 
 
 def test_requests_carry_the_cut_text_and_the_topic_list(spark, data_dir):
     articles = [row for row in read_rows(data_dir, "raw_articles") if row["url"] is not None]
-    texts = {row["article_id"]: ("No Content" if row["content"] is None else row["content"]).strip(" ") for row in articles}
+    texts = {row["article_id"]: "No Content" if row["content"] is None else row["content"] for row in articles}
     requests = dicts(queries.enrich_request(spark, data_dir))
     assert sorted(row["article_id"] for row in requests) == sorted(texts)
 
     instructions = json.loads(requests[0]["request_json"])["messages"][0]["content"]
     for row in requests:
-        text = texts[row["article_id"]]
+        text = texts[row["article_id"]].strip(" ")
         assert (row["user_text"], row["truncated"]) == (text[:6000], len(text) > 6000)
         messages = [{"role": "system", "content": instructions}, {"role": "user", "content": text[:6000]}]
         assert json.loads(row["request_json"]) == {"temperature": 0.1, "max_tokens": 1000, "messages": messages}

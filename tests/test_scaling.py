@@ -44,7 +44,8 @@ def plan(spark, capsys):
 @pytest.fixture
 def hot_rows(spark):
     """A third of the rows have the key 0."""
-    return spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    rows = spark.range(60_000, numPartitions=8)
+    return rows.selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
 
 
 def test_parsing_needs_no_shuffle_and_no_python_and_is_not_repeated_by_filters(inputs, plan):

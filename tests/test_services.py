@@ -100,7 +100,8 @@ def test_stored_portions_are_not_paid_for_again_after_a_stop(spark, store, journ
 
 
 def test_the_pace_holds_across_lanes(spark, store, journal, complete):
-    ModelLabeller(LiveModel(complete, seconds_per_call=0.25, lanes=3), store).with_replies(articles_of(spark, "abcdefghi"))
+    labeller = ModelLabeller(LiveModel(complete, seconds_per_call=0.25, lanes=3), store)
+    labeller.with_replies(articles_of(spark, "abcdefghi"))
     starts = sorted(instant for _, instant in journal.entries())
     assert len(starts) == 9
     assert all(later - earlier > 0.15 for earlier, later in pairwise(starts))

@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsloom.sketches import estimates, queries
@@ -42,7 +43,8 @@ def test_length_quantiles(spark, data_dir):
     for row in read_rows(data_dir, "warehouse_articles"):
         lengths[row["source"]].append((row["word_count"], len(row["content"])))
     found = rows_of(queries.approx_length_quantiles(spark, data_dir))
-    assert [row[:3] for row in found] == sorted((key, pct, len(lengths[key])) for key in lengths for pct in (50, 90, 99))
+    expected = sorted((source, pct, len(lengths[source])) for source in lengths for pct in (50, 90, 99))
+    assert [row[:3] for row in found] == expected
     for source, pct, count, *guesses in found:
         for guess, values in zip(guesses, map(sorted, zip(*lengths[source], strict=True)), strict=True):
             positions = range(bisect_left(values, guess) + 1, bisect_right(values, guess) + 1)
@@ -90,6 +92,15 @@ def test_the_filter_passes_few_unknown_urls_and_none_when_empty(spark):
 
 def test_a_much_copied_article_is_paired_only_across_sources(spark, unhelpful):
     copies = [{"source": "wire", "entities": ["a", "b", "c"]}] * 3000
-    others = [{"source": "daily", "entities": ["c", "b"], "geolocations": names} for names in (["a"], ["a", "d"], ["d"])]
+    others = [{"source": "daily", "entities": ["c", "b"], "geolocations": list(names)} for names in ("a", "ad", "d")]
     found = related_articles(table(spark, "warehouse_articles", copies + others))
     assert rows_of(found) == [(copy, *other) for copy in range(1, 3001) for other in ((3001, 1.0), (3002, 0.75))]
+
+
+@pytest.mark.parametrize(("common", "source"), [("'a', 'b', 'c'", "string(id)"), ("'a', 'b', 'c', 'd', 'e'", "'wire'")])
+def test_near_copies_that_cannot_match_are_not_compared(spark, common, source):
+    """Comparing them all would take five billion steps."""
+    articles = spark.range(100_000).selectExpr(
+        "id AS article_id", f"{source} AS source", "array(string(id)) AS geolocations", f"array({common}) AS entities"
+    )
+    assert related_articles(articles).isEmpty()

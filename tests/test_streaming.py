@@ -60,7 +60,7 @@ def test_a_late_older_version_is_counted_but_does_not_win(store, deliver):
 
 def test_window_counts_carry_over_restarts(store, deliver):
     job = PlaceWindows(store)
-    deliver(job, warehouse_articles=[{"geolocations": ["p", "p"], "ingest_ts": at(hours=hours)} for hours in (4, 5, 900)])
+    deliver(job, warehouse_articles=[{"geolocations": ["p", "p"], "ingest_ts": at(hours=n)} for n in (4, 5, 900)])
     assert rows_of(job.read()) == []
     deliver(job, warehouse_articles=[{"geolocations": ["p"], "ingest_ts": at()}])
     assert rows_of(job.read(), "window_start", "place", "articles", "last_seen") == [(at(), "p", 3, at(hours=5))]
@@ -88,7 +88,8 @@ def test_late_attempts_extend_split_and_cancel_outages(store, deliver):
     job = FeedOutages(store)
 
     def outages_after(status, *minutes):
-        deliver(job, fetch_attempts=[{"poll_id": n, "started_at": at(minutes=n), "http_status": status} for n in minutes])
+        attempts = [{"poll_id": n, "started_at": at(minutes=n), "http_status": status} for n in minutes]
+        deliver(job, fetch_attempts=attempts)
         return rows_of(job.read(), "poll_id", "failures", "recovered_at")
 
     assert outages_after(None, *range(20, 90, 10)) == [(20, 7, None)]
@@ -99,8 +100,8 @@ def test_late_attempts_extend_split_and_cancel_outages(store, deliver):
 
 def test_lateness_is_judged_against_earlier_batches(store, deliver):
     job = LateMessages(store)
-    deliver(job, topic_messages=[{"msg_offset": 1, "msg_ts": at()}, {"msg_offset": 2, "msg_ts": at(hours=1)}])
-    deliver(job, topic_messages=[{"msg_offset": 3, "msg_ts": at(minutes=30)}, {"msg_offset": 4, "msg_ts": at(seconds=0.5)}])
+    for times in ({1: at(), 2: at(hours=1)}, {3: at(minutes=30), 4: at(seconds=0.5)}):
+        deliver(job, topic_messages=[{"msg_offset": offset, "msg_ts": time} for offset, time in times.items()])
     assert rows_of(job.table.read(), "msg_offset", "newest_before", "late_s") == [(4, at(hours=1), 3599)]
 
 

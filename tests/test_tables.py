@@ -73,7 +73,11 @@ def test_positions_and_article_ids_are_unique_and_rise_with_each_batch(spark, st
 def test_json_exchange_gives_back_every_value_from_bounded_files(spark, tmp_path):
     texts = ['"quoted" \\', "line\nbreak\r\x00\x85", "😀", " ", "2025-02-05", "NaN", "x" * 3000]
     lists = [None, [], [None, ""]]
-    rows = [{"content": text, "date": text, "entities": names, "ingest_ts": at(days=len(text) % 2)} for text in texts for names in lists]
+    rows = [
+        {"content": text, "date": text, "entities": names, "ingest_ts": at(days=len(text) % 2)}
+        for text in texts
+        for names in lists
+    ]
     articles = table(spark, "warehouse_articles", rows)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         write_json_arrays(articles.coalesce(1), str(tmp_path / "out"))
