@@ -24,19 +24,30 @@ def _value(value: str, avro_type: AvroType) -> str:
 
 
 def _present_value(value: str, avro_type: AvroType) -> str:
-    zigzag = f"((bigint({value}) << 1) ^ (bigint({value}) >> 63))"
+    # Numbers are made non-null before any bit is shifted. A null check at each step would make the generated
+    # method too long for the JVM to compile.
     match avro_type.name:
         case "string":
-            return f"concat({_varint(f'(bigint(octet_length({value})) << 1)')}, binary({value}))"
+            return f"concat({_count(f'octet_length({value})')}, binary({value}))"
         case "boolean":
             return f"unhex(hex(int({value})))"
-        case "int":
-            return _varint(zigzag)
-        case "long":
-            high = f"({zigzag} >>> 35)"
-            return f"if({high} = 0, {_varint(zigzag)}, concat(unhex(hex({_groups(zigzag)})), {_varint(high)}))"
+        case "int" | "long":
+            return f"if({value} IS NULL, NULL, {_number(f'coalesce({value}, 0L)', avro_type)})"
+    # A forbidden null item leaves a "?" among the hex digits, which makes the whole list null.
     items = f"unhex(array_join(transform({value}, item -> hex({_value('item', avro_type.items)})), '', '?'))"
-    return f"if(array_size({value}) = 0, X'00', concat({_varint(f'(array_size({value}) * 2L)')}, {items}, X'00'))"
+    return f"if(array_size({value}) = 0, X'00', concat({_count(f'array_size({value})')}, {items}, X'00'))"
+
+
+def _count(count: str) -> str:
+    return _varint(f"(coalesce({count}, 0L) << 1)")
+
+
+def _number(number: str, avro_type: AvroType) -> str:
+    zigzag = f"(({number} << 1) ^ ({number} >> 63))"
+    if avro_type.name == "int":
+        return _varint(zigzag)
+    high = f"({zigzag} >>> 35)"
+    return f"if({high} = 0, {_varint(zigzag)}, concat(unhex(hex({_groups(zigzag)})), {_varint(high)}))"
 
 
 def _groups(number: str) -> str:
@@ -48,4 +59,4 @@ def _groups(number: str) -> str:
 def _varint(number: str) -> str:
     """A number below 2**35 in as few bytes as it needs: drop the unused groups and clear the last flag."""
     unused_bits = f"int((35 - length(bin({number}))) div 7 * 8)"
-    return f"unhex(hex(({_groups(number)} >> {unused_bits}) ^ 128))"
+    return f"unhex(hex(if({number} < 128, {number}, ({_groups(number)} >> {unused_bits}) ^ 128)))"

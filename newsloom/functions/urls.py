@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # Scheme with host, path, and query. What is left over is the fragment.
 _PARTS = r"\A((?i:https?)://[^/?#]*)([^?#]*)\??([^#]*)"
 _ESCAPE = "%[0-9A-Fa-f]{2}"
+_TRAILING_SLASHES = r"(?<!/)/++\z"
 TRACKING_PREFIX = "utm_"
 
 
@@ -23,7 +24,8 @@ def canonical_url(url: Column) -> Column:
     origin, path, query = (F.regexp_extract(url, _PARTS, group) for group in (1, 2, 3))
     parameters = F.filter(F.split(query, "&"), lambda each: (each != "") & ~each.startswith(TRACKING_PREFIX))
     kept_query = F.nullif(F.array_join(parameters, "&"), F.lit(""))
-    return F.concat(F.lower(origin), _upper_escapes(F.concat_ws("?", F.rtrim(path, F.lit("/")), kept_query)))
+    bare_path = F.regexp_replace(path, _TRAILING_SLASHES, "")
+    return F.concat(F.lower(origin), _upper_escapes(F.concat_ws("?", bare_path, kept_query)))
 
 
 def _upper_escapes(text: Column) -> Column:

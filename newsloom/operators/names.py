@@ -42,8 +42,8 @@ def joint_mentions(mentions: DataFrame, tile_names: int = TILE_NAMES) -> DataFra
     """``together``: how many articles list both ``entity_a`` and the later ``entity_b``.
 
     ``mentions`` has distinct ``(article_id, entity)`` rows, which callers first thin out to the names that
-    can matter. Each article's list is cut into tiles. One shuffle of the tile pairs then both merges the
-    repeated lists and spreads a long list over many tasks, so no row unfolds into more than a tile squared.
+    can matter. Each article's list is cut into tiles, repeated pairs of tiles are merged, and the rest are dealt
+    out over all cores. No row then unfolds into more than a tile squared, however long its list was.
     """
     lists = mentions.groupBy("article_id").agg(F.sort_array(F.collect_list("entity")).alias("names"))
 
@@ -56,6 +56,7 @@ def joint_mentions(mentions: DataFrame, tile_names: int = TILE_NAMES) -> DataFra
         .withColumn("start_b", tile_starts(F.col("start_a")))
         .groupBy(*(F.slice("names", f"start_{side}", tile_names).alias(f"tile_{side}") for side in "ab"))
         .count()
+        .repartition(mentions.sparkSession.sparkContext.defaultParallelism)
     )
     return (
         tiles.withColumn("entity_a", F.explode("tile_a"))

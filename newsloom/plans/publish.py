@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.messages import DEAD_LETTER_COLUMNS, check_messages, dead_letters, encode, migrate
+from newsloom.operators.messages import (
+    DEAD_LETTER_COLUMNS,
+    check_messages,
+    dead_letters,
+    encode,
+    migrate,
+    without_sound_bytes,
+)
 from newsloom.operators.validation import accepted, rejected, validate
 from newsloom.records import ANALYZED_FIELDS, RAW_FIELDS
 from newsloom.session import cached
@@ -45,9 +52,9 @@ def _publish(articles: DataFrame, fields: Sequence[str], version: SchemaVersion,
 
 def relay(records: DataFrame, version: SchemaVersion, store: Store, job: str, label: str | None = None) -> None:
     """Send each input message to one output: its record to the version's topic, or its bytes to quarantine."""
-    value = F.when(F.col("reason").isNull(), encode(version)).otherwise(F.col("msg_value"))
-    with cached(records.withColumn("msg_value", value).select(*DEAD_LETTER_COLUMNS)) as outgoing:
-        store.log(version.topic).append(accepted(outgoing), POSITION, label)
+    encoded = without_sound_bytes(records).select(*DEAD_LETTER_COLUMNS, encode(version).alias("encoded"))
+    with cached(encoded) as outgoing:
+        store.log(version.topic).append(accepted(outgoing).withColumn("msg_value", F.col("encoded")), POSITION, label)
         store.quarantine(job).append(dead_letters(outgoing), label)
 
 

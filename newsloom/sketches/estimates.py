@@ -46,7 +46,8 @@ def length_quantiles(articles: DataFrame) -> DataFrame:
     """Per source and percentile ``pct``, the length of its articles in ``words`` and in code points."""
     shares = [percent / 100 for percent in PERCENTILES]
     return (
-        articles.groupBy("source")
+        _one_task_per_core(articles)
+        .groupBy("source")
         .agg(
             F.count("*").alias("articles"),
             F.percentile_approx("word_count", shares, QUANTILE_ACCURACY).alias("words"),
@@ -65,7 +66,7 @@ def frequent_entities(articles: DataFrame, share: float = 0.002) -> DataFrame:
     """
     counters, most_reported = int(40 / share), int(2 / share)
     return (
-        entity_mentions(articles)
+        entity_mentions(_one_task_per_core(articles))
         .agg(
             F.call_function("approx_top_k", F.col("entity"), F.lit(most_reported), F.lit(counters)).alias("top"),
             F.count("*").alias("total_mentions"),
@@ -73,3 +74,8 @@ def frequent_entities(articles: DataFrame, share: float = 0.002) -> DataFrame:
         .select(F.inline("top").alias("entity", "mentions"), "total_mentions")
         .where(F.col("mentions") >= 0.75 * share * F.col("total_mentions"))
     )
+
+
+def _one_task_per_core(rows: DataFrame) -> DataFrame:
+    """The tasks' sketches meet in one place, so their number must follow the cluster's size, not the table's."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.times import utc_day
 from newsloom.operators.joins import skew_join
 from newsloom.operators.polls import attempt_succeeded
 from newsloom.operators.ranking import first_per_group
@@ -20,7 +21,8 @@ class FeedOutages:
     """Keeps a table of outages, each identified by its first attempt.
 
     A late success may split or cancel an outage, but nothing can reach back across a success. So each batch
-    looks again only at what follows its sources' last success before their earliest new attempt.
+    looks again only at what follows its sources' last success before their earliest new attempt. That success
+    is looked up in a summary per source and day, and the older history is not read.
     """
 
     NAME = "feed_outages"
@@ -29,6 +31,7 @@ class FeedOutages:
         self._settings = settings
         self._progress = store.progress(self.NAME)
         self._history = store.table("attempt_history")
+        self._days = store.folded_table("attempt_days", _per_source_and_day)
         self._table = store.keyed_table(self.NAME, _ATTEMPT_KEY)
 
     def run(self, attempts: DataFrame) -> None:
@@ -43,14 +46,11 @@ class FeedOutages:
 
     def _handle(self, batch: DataFrame, label: str) -> None:
         self._history.append(batch, label)
-        history = self._history.read()
-        earliest_new = batch.groupBy("source").agg(F.min("started_at").alias("earliest_new"))
-        settles = F.col("succeeded") & (F.col("started_at") < F.col("earliest_new"))
-        settled = spool(
-            skew_join(history, earliest_new, ["source"])
-            .groupBy("source")
-            .agg(F.max(F.when(settles, F.struct(*_ATTEMPT_ORDER))).alias("settled_until"))
-        )
+        last_success = F.when(F.col("succeeded"), F.struct(*_ATTEMPT_ORDER)).alias("last_success")
+        self._days.merge(batch.select("source", F.col("started_at").alias("first_start"), last_success), label)
+        settled = spool(self._settled(batch))
+        since = settled.agg(F.unix_micros(F.min("since"))).first()[0]
+        history = self._history.read().where(F.col("started_at") >= F.timestamp_micros(F.lit(since).cast("long")))
 
         def reopened(rows: DataFrame) -> DataFrame:
             is_open = F.col("settled_until").isNull() | (F.struct(*_ATTEMPT_ORDER) > F.col("settled_until"))
@@ -62,6 +62,24 @@ class FeedOutages:
             changes = first_per_group(changes.unionByName(in_doubt), _ATTEMPT_KEY, ["withdrawn"])
         self._table.merge(changes, label)
 
+    def _settled(self, batch: DataFrame) -> DataFrame:
+        """Per source of the batch: the success up to which nothing changes, if any, and the time to read from."""
+        earliest_new = batch.groupBy("source").agg(F.min("started_at").alias("earliest_new"))
+        until = F.max(F.when(F.col("last_success.started_at") < F.col("earliest_new"), F.col("last_success")))
+        return (
+            skew_join(self._days.read(), earliest_new, ["source"])
+            .groupBy("source")
+            .agg(until.alias("settled_until"), F.coalesce(until["started_at"], F.min("first_start")).alias("since"))
+        )
+
+
+def _per_source_and_day(days: DataFrame) -> DataFrame:
+    return (
+        days.groupBy("source", utc_day("first_start").alias("day"))
+        .agg(F.min("first_start").alias("first_start"), F.max("last_success").alias("last_success"))
+        .drop("day")
+    )
+
 
 def find_outages(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The long runs of failures among distinct attempts. ``recovered_at`` is null while one lasts."""
