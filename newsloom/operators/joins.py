@@ -9,7 +9,7 @@ _KEY_HASH = "_key_hash"
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys are split over many tasks. Key types must agree on both sides.
+    """An equi-join whose hot keys are split over many tasks.
 
     There is no hint, so Spark broadcasts a side only if it is under the session's size limit. Otherwise
     adaptive execution cuts up the oversized partitions, but it does so only when both sides come straight
@@ -17,6 +17,9 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     grouping by the key afterwards, silently turns that off. The redundant hash key prevents both, because no
     other step is partitioned by it; as the leading sort key it also spares most string comparisons.
     """
+    for key in keys:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
+            raise TypeError(f"{key} must have the same type on both sides, or equal values would hash differently")
     key_hash = F.xxhash64(*keys)
     hashed_left, hashed_right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
     return hashed_left.join(hashed_right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)

@@ -72,21 +72,16 @@ class NewsFlow:
 
     def run(self, responses: DataFrame) -> StageCounts:
         """Handle the items that are in neither output yet, and report what became of them."""
-        items = screen_items(responses, self.settings.item_limit)
-        new_items = self.quarantine.unseen(self.warehouse.unseen(items, ITEM_KEY), ITEM_KEY)
         label = new_label()
-        self._write(new_items, label, FIRST_PASS)
+        self._write(responses, label, FIRST_PASS)
         counts = _count_stages(self.warehouse.read_batch(label), self.quarantine.read_batch(label))
         log.info("%s", counts)
         return counts
 
     def run_stream(self, responses: DataFrame) -> None:
         """Handle a stream of responses from where the last run stopped. However late one is, it counts."""
-
-        def handle(batch: DataFrame, label: str) -> None:
-            self._write(screen_items(batch, self.settings.item_limit), label, pass_name=label)
-
-        run_stream(responses, handle, self.store.progress(JOB), self.settings)
+        progress = self.store.progress(JOB)
+        run_stream(responses, lambda batch, label: self._write(batch, label, pass_name=label), progress, self.settings)
 
     @contextmanager
     def stages(self, items: DataFrame, pass_name: str) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -103,8 +98,10 @@ class NewsFlow:
             early, late = (rejected(rows).select("stage", *REJECT_COLUMNS) for rows in (processed, analyzed))
             yield with_in_taxonomy(articles, self.topic_labels), early.unionByName(late)
 
-    def _write(self, items: DataFrame, label: str, pass_name: str) -> None:
-        with self.stages(items, pass_name) as (articles, rejects):
+    def _write(self, responses: DataFrame, label: str, pass_name: str) -> None:
+        items = screen_items(responses, self.settings.item_limit)
+        new_items = self.quarantine.unseen(self.warehouse.unseen(items, ITEM_KEY, label), ITEM_KEY, label)
+        with self.stages(new_items, pass_name) as (articles, rejects):
             load_articles(self.warehouse, articles, label)
             self.quarantine.append(rejects, label)
 

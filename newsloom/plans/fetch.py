@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsloom.sources.feed_service import FeedService
 from newsloom.sources.store import Store
-from newsloom.sources.tables import new_label
+from newsloom.sources.tables import batch_number
 
 ANSWERS_TABLE = "feed_answers"
 RESPONSES_TABLE = "feed_responses"
@@ -17,8 +17,16 @@ def fetch_feeds(manifest: DataFrame, service: FeedService, store: Store) -> Data
     The answered polls are also added to the store's ``feed_responses``, from where they are ingested.
     """
     requests = manifest.select("source", F.concat("base_url", "endpoint").alias("request_url"))
-    table, label = store.table(ANSWERS_TABLE), new_label()
-    table.append(service.fetch(requests), label)
-    answers = table.read_batch(label)
-    store.table(RESPONSES_TABLE).append(answers.where("answered").select("poll_id", "source", "fetched_at", "payload"))
-    return answers
+    answers = store.table(ANSWERS_TABLE)
+    # The poll before this one may have been stopped between its two writes.
+    _hand_over_last_poll(store)
+    answers.append(service.fetch(requests))
+    _hand_over_last_poll(store)
+    return answers.read(answers.batches(last=1))
+
+
+def _hand_over_last_poll(store: Store) -> None:
+    answers = store.table(ANSWERS_TABLE)
+    for batch in answers.batches(last=1):
+        responses = answers.read([batch]).where("answered").select("poll_id", "source", "fetched_at", "payload")
+        store.table(RESPONSES_TABLE).append(responses, f"poll-{batch_number(batch)}")

@@ -18,8 +18,7 @@ JOB = "process"
 
 def process(messages: DataFrame, registry: SchemaRegistry, store: Store, settings: Settings = DEFAULTS) -> None:
     """Read the whole raw topic, and clean and publish every message that the store has not handled yet."""
-    unpublished = store.log(settings.processed_topic).unseen(messages, POSITION)
-    _process_batch(store.quarantine(JOB).unseen(unpublished, POSITION), registry, store, settings)
+    _process_batch(messages, registry, store, settings)
 
 
 def process_stream(
@@ -44,5 +43,6 @@ def processed_records(messages: DataFrame, registry: SchemaRegistry, settings: S
 def _process_batch(
     messages: DataFrame, registry: SchemaRegistry, store: Store, settings: Settings, label: str | None = None
 ) -> None:
-    records = processed_records(messages, registry, settings)
+    unpublished = store.log(settings.processed_topic).unseen(messages, POSITION, label)
+    records = processed_records(store.quarantine(JOB).unseen(unpublished, POSITION, label), registry, settings)
     relay(records, registry.latest(settings.processed_topic), store, JOB, label)

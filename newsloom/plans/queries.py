@@ -3,6 +3,8 @@
 Saved responses and recorded replies stand in for the feed service and the model.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from newsloom.settings import DEFAULTS
 from newsloom.sources.feed_service import RecordedFeeds
 from newsloom.sources.inputs import Inputs
 from newsloom.sources.json_arrays import read_json_arrays, write_json_arrays
-from newsloom.sources.message_log import MESSAGE_KEY, POSITION, MessageLog
+from newsloom.sources.message_log import MESSAGE_KEY, POSITION, MessageLog, origin_columns
 from newsloom.sources.model_service import RecordedModel
 from newsloom.sources.registry import SchemaRegistry
 from newsloom.sources.store import Store
@@ -41,7 +43,7 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     registry = inputs.registry()
     ingest.ingest(inputs.read("feed_responses", spread=True), registry, store)
-    return _published(store.log(DEFAULTS.raw_topic), registry).select(*ITEM_KEY, *RAW_FIELDS)
+    return _published(store.log(DEFAULTS.raw_topic), registry, ITEM_KEY).select(*ITEM_KEY, *RAW_FIELDS)
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def process_raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     registry = inputs.registry()
     process.process(inputs.read("topic_messages"), registry, store)
-    published = _published(store.log(DEFAULTS.processed_topic), registry)
+    published = _published(store.log(DEFAULTS.processed_topic), registry, POSITION)
     return published.select(*POSITION, *PROCESSED_FIELDS, F.hex("msg_value").alias("value_hex"))
 
 
@@ -70,7 +72,7 @@ def analyze_processed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     registry, topics = inputs.registry(), topic_names(inputs.read("topic_labels"))
     labeller = ModelLabeller(RecordedModel(inputs.read("model_responses")), store, topics)
     analyze.analyze(inputs.stream("topic_messages"), registry, labeller)
-    return _published(store.log(DEFAULTS.analyzed_topic), registry).select(*POSITION, *ANALYZED_FIELDS)
+    return _published(store.log(DEFAULTS.analyzed_topic), registry, POSITION).select(*POSITION, *ANALYZED_FIELDS)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,9 +201,10 @@ def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.build_revision_history(warehouse, Store.scratch(spark))
 
 
-def _published(log: MessageLog, registry: SchemaRegistry) -> DataFrame:
-    return decode_as_latest(log.read(), registry, log.topic).select("origin.*", "record.*", "msg_value")
+def _published(log: MessageLog, registry: SchemaRegistry, origin: Sequence[str]) -> DataFrame:
+    return decode_as_latest(log.read(), registry, log.topic).select(*origin_columns(origin), "record.*", "msg_value")
 
 
 def _message_bytes(log: MessageLog) -> DataFrame:
-    return log.read().select("origin.*", framing.schema_id().alias("schema_id"), F.hex("msg_value").alias("value_hex"))
+    article_id = origin_columns(publish.ARTICLE_KEY)
+    return log.read().select(*article_id, framing.schema_id().alias("schema_id"), F.hex("msg_value").alias("value_hex"))

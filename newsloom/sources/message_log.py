@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.sources.tables import AppendTable
@@ -14,10 +14,11 @@ MESSAGE_COLUMNS = (*MESSAGE_KEY, "msg_ts", "msg_key", "msg_value")
 
 # monotonically_increasing_id keeps a row's number within its task in this many low bits.
 _ROW_BITS = 33
+_ORIGIN = "origin_"
 
 
 class MessageLog:
-    """An append-only log. Each message also records, as ``origin``, the key of the row it was made from."""
+    """An append-only log. Each message also has the key of the row it was made from, in ``origin_*`` columns."""
 
     def __init__(self, table: AppendTable, topic: str) -> None:
         self.table = table
@@ -37,7 +38,7 @@ class MessageLog:
             F.current_timestamp().alias("msg_ts"),
             F.lit(None).cast("binary").alias("msg_key"),
             "msg_value",
-            F.struct(*origin).alias("origin"),
+            *(F.col(key).alias(_ORIGIN + key) for key in origin),
         )
         self.table.append(messages, label)
 
@@ -47,8 +48,11 @@ class MessageLog:
     def stream(self, max_batch_bytes: int = 0) -> DataFrame:
         return self.table.stream(max_batch_bytes)
 
-    def unseen(self, rows: DataFrame, origin: Sequence[str]) -> DataFrame:
+    def unseen(self, rows: DataFrame, origin: Sequence[str], label: str | None = None) -> DataFrame:
         """The rows from which no message has been published yet."""
-        if not self.table.exists():
-            return rows
-        return rows.join(self.read().select("origin.*"), list(origin), "left_anti")
+        return self.table.unseen(rows, origin, label, _ORIGIN)
+
+
+def origin_columns(origin: Sequence[str]) -> list[Column]:
+    """The key that messages were published with, under its original names."""
+    return [F.col(_ORIGIN + key).alias(key) for key in origin]

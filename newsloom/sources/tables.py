@@ -74,9 +74,17 @@ class AppendTable:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return reader.parquet(self.folder.child("batch=*"))
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key the table does not hold yet."""
-        return rows.join(self.read().select(*keys), list(keys), "left_anti") if self.exists() else rows
+    def unseen(self, rows: DataFrame, keys: Sequence[str], label: str | None = None, prefix: str = "") -> DataFrame:
+        """The rows whose key the table does not hold yet, in columns that are named like ``prefix + key``.
+
+        A stream passes its batch's ``label``. Its own progress keeps it from repeating itself, so only the
+        batches of other writers are searched, and normally there are none.
+        """
+        own = f"-{label.rpartition('.')[0]}." if label else None
+        others = [name for name in self.batches() if not (own and own in name)]
+        if not others or not all(prefix + key in self._schema_of(others[-1]).names for key in keys):
+            return rows
+        return rows.join(self.read(others).select([prefix + key for key in keys]).toDF(*keys), list(keys), "left_anti")
 
     def _labelled(self, label: str) -> list[str]:
         return self.folder.names(f"batch={'?' * 9}-{label}")

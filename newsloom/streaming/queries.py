@@ -10,7 +10,7 @@ from newsloom.plans.end_to_end import NewsFlow
 from newsloom.records import ANALYZED_FIELDS
 from newsloom.settings import DEFAULTS
 from newsloom.sources.inputs import Inputs
-from newsloom.sources.message_log import MESSAGE_KEY, POSITION
+from newsloom.sources.message_log import MESSAGE_KEY, POSITION, origin_columns
 from newsloom.sources.store import Store
 from newsloom.streaming.answers import AnswerMatches
 from newsloom.streaming.articles import LatestVersions, NewUrls
@@ -36,11 +36,10 @@ def stream_process_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = inputs.registry()
     raw = of_topic(inputs.read("topic_messages"), DEFAULTS.raw_topic)
     replay(lambda messages: process.process_stream(messages, registry, store), in_any_order(raw, *POSITION))
-    published = store.log(DEFAULTS.processed_topic).read()
-    quarantined = store.quarantine(process.JOB).read()
-    return published.selectExpr("origin.*", "'processed' AS outcome", "hex(msg_value) AS value_hex").unionByName(
-        quarantined.selectExpr(*POSITION, "reason AS outcome"), allowMissingColumns=True
-    )
+    outcome = (F.lit("processed").alias("outcome"), F.hex("msg_value").alias("value_hex"))
+    published = store.log(DEFAULTS.processed_topic).read().select(*origin_columns(POSITION), *outcome)
+    quarantined = store.quarantine(process.JOB).read().select(*POSITION, F.col("reason").alias("outcome"))
+    return published.unionByName(quarantined, allowMissingColumns=True)
 
 
 def stream_new_urls(spark: SparkSession, data_dir: str) -> DataFrame:

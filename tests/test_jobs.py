@@ -72,12 +72,20 @@ def test_ingest_publishes_no_item_twice(responses, registry, store):
         ingest.ingest(responses.where("poll_id < 3"), registry, store)
     for _ in range(2):
         ingest.ingest(responses, registry, store)
-    published = store.log("news_raw").read().select("origin.*", "msg_key")
+    published = store.log("news_raw").read().select("origin_poll_id", "origin_item_pos", "msg_key")
     assert rows_of(published) == [(1, 0, None), (1, 1, None), (1, 3, None), (3, 0, None), (3, 1, None)]
     rejects = rows_of(store.quarantine(ingest.JOB).read(), "reason", "original")
     assert rejects == [("not_json", "<html>"), ("not_object", "3")]
 
 
+def test_two_jobs_can_publish_to_the_same_topic(spark, responses, registry, store):
+    for _ in range(2):
+        ingest.ingest(responses, registry, store)
+        publish.publish_raw(table(spark, "raw_articles", [{}, {"date": None}]), registry, store)
+    assert len(set(rows_of(store.log("news_raw").read(), "partition_no", "msg_offset"))) == 6
+    assert rows_of(store.quarantine("publish_news_raw").read(), "article_id", "reason") == [(2, "invalid_record")]
+
+
 def test_strict_ingest_stores_only_faultless_responses_or_fails(responses, store):
     with pytest.raises(RejectedRowsError):
         ingest.ingest_strictly(responses, store, fail_on_reject=True)
@@ -117,7 +125,7 @@ def test_processing_sends_each_message_to_one_output_once(spark, registry, store
     add_file(tmp_path, "topic_messages", [message(OLD_RAW, msg_offset=3)])
     for _ in range(2):
         job(read("topic_messages"), registry, store)
-    assert rows_of(store.log("news_processed").read(), "origin.msg_offset") == [(1,), (3,)]
+    assert rows_of(store.log("news_processed").read(), "origin_msg_offset") == [(1,), (3,)]
     letters = rows_of(store.quarantine(process.JOB).read(), "msg_offset", "reason", "msg_value")
     assert letters == [(2, "too_short", b"{}")]
 
@@ -136,7 +144,7 @@ def test_analysis_resumes_and_counts_what_is_waiting(spark, registry, client, st
     with stopped_at(store.log("news_analyzed").table, after_commit=True):
         run()
     assert [run(), run()] == [2, 0]
-    assert rows_of(store.log("news_analyzed").read(), "origin.msg_offset") == [(1,)]
+    assert rows_of(store.log("news_analyzed").read(), "origin_msg_offset") == [(1,)]
     letters = rows_of(store.quarantine(analyze.JOB).read(), "reason", "msg_value")
     assert letters == [("bad_response", rows[1]["msg_value"]), ("null_value", None)]
     assert store.table(REPLIES_TABLE).read().count() == 2
@@ -161,6 +169,13 @@ def test_the_whole_flow_accounts_for_every_item(flow, responses):
     assert_flow_is_complete(flow)
 
 
+def test_a_stream_can_take_over_from_batch_runs(spark, flow, responses, tmp_path):
+    flow.run(responses.where("poll_id = 1"))
+    add_file(tmp_path, "feed_responses", RESPONSES)
+    flow.run_stream(Inputs(spark, str(tmp_path)).stream("feed_responses"))
+    assert_flow_is_complete(flow)
+
+
 def test_the_whole_flow_can_be_rerun_after_a_stop(flow, responses):
     with stopped_at(flow.quarantine):
         flow.run(responses)

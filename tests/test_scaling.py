@@ -88,6 +88,11 @@ def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_whole(spark, hot_ro
         assert "skew=true" not in plan(plain)
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same type"):
+        skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_hot_keys_are_also_split_inside_micro_batches(inputs, store):
     adaptive = []
 

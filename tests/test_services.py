@@ -77,6 +77,14 @@ def test_live_feeds_are_retried_and_fail_alone(spark, store, journal):
     assert "made-up-key" not in repr(service)
 
 
+def test_a_poll_that_was_saved_before_a_stop_is_still_ingested(spark, store):
+    manifest, service = table(spark, "feed_manifest", [{}]), LiveFeeds("made-up-key", transport=lambda *request: "[]")
+    with stopped_at(store.table(RESPONSES_TABLE)):
+        fetch_feeds(manifest, service, store)
+    fetch_feeds(manifest, service, store)
+    assert rows_of(store.table(RESPONSES_TABLE).read().groupBy("poll_id").count(), "count") == [(1,), (1,)]
+
+
 def test_each_prompt_is_sent_once_and_a_failure_only_again_by_a_later_pass(spark, store, journal, complete):
     labeller = ModelLabeller(LiveModel(complete, seconds_per_call=0, lanes=2), store)
     articles = articles_of(spark, ["a", "", "a", "refused"])

@@ -1,7 +1,9 @@
 """The live tables between batches: late rows, and batches that are delivered again after a stop."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from newsloom.settings import Settings
 from newsloom.sources.inputs import Inputs
 from newsloom.streaming import queries
 from newsloom.streaming.answers import AnswerMatches
@@ -110,3 +112,19 @@ def test_a_stream_with_new_progress_is_not_taken_for_the_old_one(spark, store, t
     for name in ("one", "one", "other"):
         run_stream(Inputs(spark, str(tmp_path)).stream("topic_labels"), store.table("t").append, store.progress(name))
     assert store.table("t").read().count() == 2
+
+
+def test_a_continuous_stream_picks_up_new_files_until_it_fails(spark, store, tmp_path):
+    seen = []
+
+    def handle(batch, label):
+        seen.extend(rows_of(batch, "topic"))
+        if len(seen) == 2:
+            raise OSError("enough")
+        add_file(tmp_path, "topic_labels", [{"topic": "later"}])
+
+    add_file(tmp_path, "topic_labels", [{"topic": "first"}])
+    stream = Inputs(spark, str(tmp_path)).stream("topic_labels")
+    with pytest.raises(StreamingQueryException, match="enough"):
+        run_stream(stream, handle, store.progress("job"), Settings(trigger_seconds=1))
+    assert seen == [("first",), ("later",)]
