@@ -31,7 +31,8 @@ def train(articles: DataFrame, topic_labels: DataFrame, settings: Settings = DEF
     scaled = F.col("count") / F.col("size") * evidence.agg(F.sum("count")).scalar()
     weight = F.log1p(scaled / SMOOTHING).alias("weight")
     weights = skew_join(evidence, sizes, ["topic"]).select("token", "topic", weight)
-    priors = topic_labels.join(counts.where(F.col("token") == _PRIOR), "topic", "left").select(
+    topics = topic_labels.select("topic").distinct()
+    priors = topics.join(counts.where(F.col("token") == _PRIOR), "topic", "left").select(
         F.lit(_PRIOR).alias("token"), "topic", F.log1p(F.zeroifnull("count")).alias("weight")
     )
     return weights.unionByName(priors).withColumn("weight", (F.col("weight") * _SCALE).cast("long"))

@@ -9,6 +9,7 @@ from newsloom.operators.joins import skew_join
 from newsloom.operators.names import listed_names
 from newsloom.operators.prompts import model_input
 from newsloom.operators.ranking import top_per_group
+from newsloom.operators.taxonomy import in_taxonomy_only
 from newsloom.settings import DEFAULTS, Settings
 
 
@@ -16,22 +17,22 @@ def telling_terms(
     articles: DataFrame, topic_labels: DataFrame, count: int = 50, min_articles: int = 5, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For each topic label, the tokens that most raise the odds of an article having it."""
-    labelled = skew_join(articles, topic_labels, ["topic"])
-    sizes = labelled.groupBy("topic_id").agg(F.count("*").alias("topic_size"))
+    labelled = in_taxonomy_only(articles, topic_labels)
+    sizes = labelled.groupBy("topic").agg(F.count("*").alias("topic_size"))
     inside, inside_size = F.col("articles"), F.col("topic_size")
     outside = F.sum(inside).over(Window.partitionBy("term")) - inside
     outside_size = sizes.agg(F.sum("topic_size")).scalar() - inside_size
     odds_ratio = ((inside + 0.5) * (outside_size - outside + 0.5)) / ((inside_size - inside + 0.5) * (outside + 0.5))
     candidates = (
-        labelled.select("topic_id", F.explode(F.array_distinct(tokens(model_input("content", settings)))).alias("term"))
-        .groupBy("topic_id", "term")
+        labelled.select("topic", F.explode(F.array_distinct(tokens(model_input("content", settings)))).alias("term"))
+        .groupBy("topic", "term")
         .agg(F.count("*").alias("articles"))
-        .transform(skew_join, sizes, ["topic_id"])
+        .transform(skew_join, sizes, ["topic"])
         .withColumn("odds_ratio", odds_ratio)
         .where((inside >= min_articles) & (F.col("odds_ratio") > 1))
     )
-    best = top_per_group(candidates, ["topic_id"], [F.desc("odds_ratio"), "term"], count)
-    return best.select("topic_id", "rank_no", "term", "articles", "odds_ratio")
+    best = top_per_group(candidates, ["topic"], [F.desc("odds_ratio"), "term"], count)
+    return best.join(topic_labels, "topic").select("topic_id", "rank_no", "term", "articles", "odds_ratio")
 
 
 def missing_names(articles: DataFrame, name_terms: DataFrame, min_sources: int = 2, min_texts: int = 3) -> DataFrame:

@@ -17,6 +17,7 @@ MIN_ARTICLES_PER_WORD = 3
 # Words in more than this share of the articles say nothing about their theme.
 MAX_SHARE_PER_WORD = 0.05
 TYPICAL_WORDS = 10
+MIN_ARTICLES_PER_UPDATE = 2500
 
 _THEME_SCHEMA = "theme_id int, theme_words array<string>"
 
@@ -26,17 +27,17 @@ def discover_themes(
 ) -> tuple[DataFrame, DataFrame]:
     """The themes as ``(theme_id, theme_words)``, and each article's share of every theme as ``(article_id, mix)``.
 
-    An article without any telling word has a mix of zeros. Training is online: each update sees a tenth of the
-    articles, so the default number of updates makes two passes over them.
+    An article without any telling word has a mix of zeros. Training is online: together the updates draw as many
+    articles as there are, or several times as many where that would leave too few for each.
     """
-    spark = articles.sparkSession
+    spark, article_count = articles.sparkSession, articles.count()
     texts = checkpoint(articles.select("article_id", tokens("content").alias("tokens")))
     counter = CountVectorizer(
         inputCol="tokens",
         outputCol="features",
         vocabSize=VOCABULARY_SIZE,
         minDF=MIN_ARTICLES_PER_WORD,
-        maxDF=max(MIN_ARTICLES_PER_WORD, max_share_per_word * articles.count()),
+        maxDF=max(MIN_ARTICLES_PER_WORD, max_share_per_word * article_count),
         binary=True,
     ).fit(texts)
     vocabulary = counter.vocabulary
@@ -44,7 +45,8 @@ def discover_themes(
         return spark.createDataFrame([], _THEME_SCHEMA), texts.select("article_id", F.lit([0.0] * count).alias("mix"))
 
     vectors = counter.transform(texts)
-    model = LDA(k=count, maxIter=updates, subsamplingRate=0.1, learningOffset=1.0, seed=1).fit(vectors)
+    share_per_update = min(1.0, max(1 / updates, MIN_ARTICLES_PER_UPDATE / article_count))
+    model = LDA(k=count, maxIter=updates, subsamplingRate=share_per_update, learningOffset=1.0, seed=1).fit(vectors)
     described = collect_bounded(model.describeTopics(TYPICAL_WORDS), count, "themes")
     themes = [(theme.topic, [vocabulary[index] for index in theme.termIndices]) for theme in described]
     mixes = model.transform(vectors).select("article_id", once(vector_to_array("topicDistribution")).alias("mix"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newsloom.settings import DEFAULTS, Settings
 
+# The name under which replies, logged ones included, return the labels.
 TOOL_NAME = "get_arabic_nlp_analysis"
 
 

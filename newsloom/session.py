@@ -73,12 +73,16 @@ def spool(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def useful_tasks(stored: DataFrame, limit: int) -> int:
+    """How many tasks, up to ``limit``, a stored table has enough data for."""
+    return max(1, min(limit, _stored_bytes(stored) // _MIN_BYTES_PER_TASK))
+
+
 def spread_out(stored: DataFrame) -> DataFrame:
     """Deal a small stored table out over the cores, ahead of costly work on each row. A large one is left as is."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return stored.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else stored
+    tasks = useful_tasks(stored, cores)
+    return stored.repartition(tasks) if tasks > 1 and _stored_bytes(stored) < cores * _SMALL_BYTES_PER_CORE else stored
 
 
 @contextmanager
@@ -97,3 +101,7 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(fetched) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return fetched
+
+
+def _stored_bytes(stored: DataFrame) -> int:
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

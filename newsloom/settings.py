@@ -21,6 +21,8 @@ class Settings:
     trigger_seconds: int = 0
     # The most input that a stream takes into one batch, so that a backlog is committed in steps. 0: no limit.
     max_batch_bytes: int = 0
+    # How many state stores a stream gets. Spark fixes this at its first start. 0: one per shuffle partition.
+    state_partitions: int = 0
 
     feed_key_header: str = "x-api-key"
     fetch_attempts: int = 3

@@ -17,7 +17,7 @@ from newsloom.streaming.articles import LatestVersions, NewUrls
 from newsloom.streaming.counts import PlaceWindows, TopicWindows
 from newsloom.streaming.late_messages import LateMessages
 from newsloom.streaming.outages import FeedOutages
-from newsloom.streaming.replay import in_any_order, in_offset_order, replay
+from newsloom.streaming.replay import in_any_order, in_offset_order, replay, settings_for
 from newsloom.streaming.sessions import EntitySpells
 
 
@@ -44,8 +44,9 @@ def stream_process_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed articles that were the first to arrive with their url."""
-    job = NewUrls(Store.scratch(spark))
-    replay(job.run, in_any_order(Inputs(spark, data_dir).read("raw_articles"), "article_id"))
+    articles = in_any_order(Inputs(spark, data_dir).read("raw_articles"), "article_id")
+    job = NewUrls(Store.scratch(spark), settings_for(articles))
+    replay(job.run, articles)
     return job.table.read().select("url", "solo_id", "article_id", "ingest_ts")
 
 
@@ -60,15 +61,17 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles, words and sources per half hour and topic."""
     inputs = Inputs(spark, data_dir)
-    job = TopicWindows(inputs.read("topic_labels"), Store.scratch(spark))
-    replay(job.run, _loaded(inputs, "topic", "source", "word_count"))
+    articles = _loaded(inputs, "topic", "source", "word_count")
+    job = TopicWindows(inputs.read("topic_labels"), Store.scratch(spark), settings_for(articles))
+    replay(job.run, articles)
     return job.read()
 
 
 def stream_place_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places that at least three articles list within a sliding window of six hours."""
-    job = PlaceWindows(Store.scratch(spark))
-    replay(job.run, _loaded(Inputs(spark, data_dir), "geolocations"))
+    articles = _loaded(Inputs(spark, data_dir), "geolocations")
+    job = PlaceWindows(Store.scratch(spark), settings_for(articles))
+    replay(job.run, articles)
     return job.read()
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import skew_join
-from newsloom.session import scratch_folder, spool
+from newsloom.session import scratch_folder, spool, useful_tasks
+from newsloom.settings import Settings
 from newsloom.sources.files import Folder
 from newsloom.sources.message_log import PARTITION
+from newsloom.streaming.runner import SHUFFLE_PARTITIONS
 
 DELIVERIES = 3
 
@@ -27,6 +29,11 @@ def in_offset_order(messages: DataFrame) -> DataFrame:
     return skew_join(messages, ranges, PARTITION).select(*messages.columns, delivery.alias("delivery"))
 
 
+def settings_for(table: DataFrame) -> Settings:
+    """Settings with no more state stores than the table can fill, since each costs time in every batch."""
+    return Settings(state_partitions=useful_tasks(table, int(table.sparkSession.conf.get(SHUFFLE_PARTITIONS))))
+
+
 def replay(job: Callable[..., object], *tables: DataFrame) -> None:
     """Make one ``delivery`` of each table after another arrive as files, and run ``job`` after each.
 

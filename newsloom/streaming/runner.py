@@ -1,11 +1,14 @@
 """Runs a stream so that every row takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.settings import DEFAULTS, Settings
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Takes a micro-batch and the label under which to write it.
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -27,7 +30,8 @@ def run_stream(
     interval = settings.trigger_seconds
     trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(labelled).outputMode(output_mode).trigger(**trigger)
-    query = writer.option("checkpointLocation", progress).start()
+    with _shuffle_partitions(stream.sparkSession, settings.state_partitions):
+        query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:
@@ -44,3 +48,14 @@ def advancing_state(write: BatchHandler, is_written: Callable[[str], bool]) -> B
             write(batch, label)
 
     return handle
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream has no option for its number of state stores. It copies this session setting when it starts."""
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)

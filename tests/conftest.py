@@ -30,6 +30,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
         default=f"sf0.01,{AWKWARD}",
         help=f"the folders of TEST_DATA_DIR to check whole queries on; '{AWKWARD}' is built by the tests",
     )
+    parser.addoption("--awkward-seed", type=int, default=1, help="the seed from which the awkward tables are built")
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
@@ -51,8 +52,8 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -> str:
-    return awkward.write_tables(tmp_path_factory.mktemp(AWKWARD))
+def awkward_dir(pytestconfig: pytest.Config, tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -> str:
+    return awkward.write_tables(tmp_path_factory.mktemp(AWKWARD), pytestconfig.getoption("--awkward-seed"))
 
 
 @pytest.fixture

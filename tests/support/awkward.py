@@ -16,7 +16,13 @@ from tests.support.frames import add_file, at
 from tests.support.replies import logged, reply, reply_of, tool_call
 
 SOURCES = ["wire", "Wire", " wire", "", "صحيفة", "daily", "press"]
-LABELS = [(7, "الرياضة", "Sport"), (2, "الاقتصاد والأعمال", "Economy"), (-1, "عام", "sport"), (9, "other", "?")]
+LABELS = [
+    (7, "الرياضة", "Sport"),
+    (2, "الاقتصاد والأعمال", "Economy"),
+    (-1, "عام", "sport"),
+    (9, "other", "?"),
+    (11, "الرياضة", "Games"),
+]
 TOPICS = [*(topic for _, topic, _ in LABELS), "SPORT", " الاقتصاد والاعمال", "", "غيره"]
 WORDS = "كرة كُرة كـرة سوق أحمد احمد علي وادي النيل بوادي Goal NEW york ٣ ـ 😀 é".split()
 NAMES = [
@@ -87,7 +93,7 @@ BAD_REPLIES = [
 ]
 
 
-def write_tables(folder: Path, seed: int = 1) -> str:
+def write_tables(folder: Path, seed: int) -> str:
     for name, rows in _Generator(seed).tables().items():
         add_file(folder, name, rows[::2])
         add_file(folder, name, rows[1::2])
@@ -132,7 +138,7 @@ class _Generator:
         return values[0] if self.random.random() < 0.3 else self.random.choice(values)
 
     def ids(self, count: int) -> list[int]:
-        return self.random.sample([*range(-count, count), *range(2**40, 2**40 + count)], count)
+        return self.random.sample([*range(-count, count), *range(2**63 - count, 2**63)], count)
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         return rows + [self.pick(rows) for _ in rows[::3]]

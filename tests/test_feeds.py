@@ -23,6 +23,7 @@ ARTICLES = {
         ("5", "false", '[1,"a b"]', '{"z":"\\" ","a":null}', "")
     ),
     '[{"t\\u0069tle":"\\u0022 a\\" \\\\u0022 \\ud83d\\ude00"}]': ('" a" \\u0022 😀', "", "", "", ""),
+    '{"results":[{"title":"half an emoji \\ud83d"}]}': ("half an emoji ?", "", "", "", ""),
 }
 
 REJECTS = {
