@@ -123,6 +123,12 @@ class Commands:
         publish.replay_warehouse(self._warehouse(), self.inputs.registry(), self.store, self.settings)
         self._forward(self.settings.analyzed_topic)
 
+    def forward(self) -> None:
+        """Send a topic's unsent messages to Kafka. Jobs do this when they end; a continuous one needs it alongside."""
+        if not self.args.kafka:
+            raise SystemExit("name the brokers with --kafka")
+        self._forward(self.args.topic)
+
     def migrate(self) -> None:
         """Rewrite all messages in their topic's latest schema."""
         publish.migrate_topics(self.inputs.read("topic_messages"), self.inputs.registry(), self.store)
@@ -211,6 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--last": {"type": _instant, "help": "a time in the last run"},
         "--retry-failed-calls": {"action": "store_true", "help": "ask the model again where it gave no reply"},
         "folder": {"help": "a folder that does not exist yet"},
+        "topic": {"help": "a topic of the store"},
         "table": {"choices": [job.NAME for job in WATCHERS]},
         "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     }
@@ -237,6 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.label_offline)
     add(Commands.publish, "--kafka")
     add(Commands.republish, "--kafka")
+    add(Commands.forward, "topic", "--kafka")
     add(Commands.migrate)
     add(Commands.consume, "--kafka", "--from-table")
     add(Commands.upsert, "--kafka", "--from-table")

@@ -90,6 +90,8 @@ class RecordSchema:
             ]
         except (json.JSONDecodeError, KeyError, TypeError) as error:
             raise SchemaError(f"malformed Avro record schema: {error!r}") from error
+        if not all(str(field.name).isidentifier() for field in fields):
+            raise SchemaError("a field name is not a valid Avro name")
         return cls({field.name: field for field in fields})
 
     @property

@@ -118,7 +118,14 @@ def test_a_damaged_message_is_judged_alone_and_like_the_plain_decoder_does(cases
 
 
 @pytest.mark.parametrize(
-    "text", ["{", '"string"', '{"type": "string"}', json.dumps(record_schema("x", {"x": "double"}))]
+    "text",
+    [
+        "{",
+        '"string"',
+        '{"type": "string"}',
+        json.dumps(record_schema("x", {"x": "double"})),
+        json.dumps(record_schema("x`y")),
+    ],
 )
 def test_schemas_that_are_not_readable_records_are_refused(text):
     with pytest.raises(SchemaError):

@@ -62,6 +62,8 @@ def test_live_commands_say_what_they_lack(command, monkeypatch):
         command("fetch")
     with pytest.raises(SystemExit, match="model_url"):
         command("analyze")
+    with pytest.raises(SystemExit, match="--kafka"):
+        command("forward news_raw")
 
 
 def test_settings_come_from_a_file_and_are_checked(tmp_path):
