@@ -85,28 +85,37 @@ def _anchors_to_compare(ranked: DataFrame) -> DataFrame:
 
 def _links_by_triple(ranked: DataFrame, compared: DataFrame) -> DataFrame:
     skipped = compared.groupBy("node").agg(F.collect_list("position").alias("skipped"))
-    last = F.size("names") - 1
-    triples = checkpoint(
+    tails = (
         ranked.join(skipped, "node", "left")
-        .withColumn("i", F.explode(F.array_except(_anchor_positions(), F.coalesce("skipped", F.array()))))
-        .withColumn("j", F.explode(F.sequence(F.col("i") + 1, last - 1)))
-        .withColumn("k", F.explode(F.sequence(F.col("j") + 1, last)))
-        .select(*_NODE, F.array(*(F.get("names", index) for index in "ijk")).alias("triple"))
+        .withColumn("position", F.explode(F.array_except(_anchor_positions(), F.coalesce("skipped", F.array()))))
+        .selectExpr(*_NODE, "slice(names, position + 1, size(names)) AS names")
     )
+    # Near copies differ in their rare names and agree from some anchor on, so they need only one set of triples.
+    distinct_tails, same_tail = _merge_within_day(checkpoint(tails))
+    triples = (
+        distinct_tails.selectExpr("*", "explode(sequence(1, size(names) - 2)) AS second")
+        .selectExpr("*", "explode(sequence(second + 1, size(names) - 1)) AS third")
+        .selectExpr(*_NODE, "array(names[0], names[second], names[third]) AS names")
+    )
+    hubs, same_triple = _merge_within_day(triples)
+    by_day = Window.partitionBy("names").orderBy("day")
+    follows_on = _close(F.lag("last_ts").over(by_day), F.col("first_ts"))
+    across_days = hubs.select("node", F.when(follows_on, F.lag("node").over(by_day)))
+    return same_tail.union(same_triple).union(across_days)
+
+
+def _merge_within_day(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One hub for the nodes of a day that have the same ``names``, and the links from those nodes to it."""
     hubs = checkpoint(
-        triples.groupBy("triple", "day").agg(
-            F.min("node").alias("hub"),
-            F.count("*").alias("nodes"),
+        nodes.groupBy("day", "names").agg(
+            F.min("node").alias("node"),
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
+            F.count("*").alias("members"),
         )
     )
-    within_day = skew_join(triples.select("triple", "day", "node"), hubs.where(F.col("nodes") > 1), ["triple", "day"])
-    by_day = Window.partitionBy("triple").orderBy("day")
-    across_days = hubs.select(
-        "hub", F.when(_close(F.lag("last_ts").over(by_day), F.col("first_ts")), F.lag("hub").over(by_day))
-    )
-    return within_day.select("node", "hub").union(across_days)
+    members = nodes.selectExpr("day", "names", "node AS member")
+    return hubs, skew_join(members, hubs.where("members > 1"), ["day", "names"]).select("member", "node")
 
 
 def _links_by_comparison(ranked: DataFrame, compared: DataFrame) -> DataFrame:

@@ -49,6 +49,17 @@ def test_stories_among_very_long_lists(spark):
     assert_same_rows(stories(articles), plain_graphs.stories(dicts(articles)))
 
 
+def test_near_copies_of_a_long_list_form_one_story_cheaply(spark):
+    """They have two hundred million pairs, and as many triples."""
+    articles = spark.range(20_000).selectExpr(
+        "id AS article_id",
+        "string(id % 7) AS source",
+        "timestamp_seconds(id * 10) AS ingest_ts",
+        "transform(array_append(sequence(-40, -1), int(id / 2)), name -> string(name)) AS entities",
+    )
+    assert rows_of(stories(articles).select("story_id", "story_size", "story_sources").distinct()) == [(0, 20_000, 7)]
+
+
 def test_interchangeable_entities_share_a_node_without_changing_results(spark):
     crowd = [f"member {number}" for number in range(200)]
     lists = [[*crowd, "a"], [*crowd[:150], "z"], ["a", "b"], ["a", "b"], ["b", "z"], ["x", "y"], ["alone"], ["alone"]]
