@@ -17,19 +17,21 @@ BASELINE_DAYS = 7
 
 def rollup_by_day(articles: DataFrame) -> DataFrame:
     """Articles, distinct urls and words per day, source and topic (``depth`` 3), with subtotals down to 0."""
-    dimensions = ("day", "source", "topic")
-    depth = len(dimensions) - F.bit_count(F.grouping_id())
-    return (
+    dimensions = ["day", "source", "topic"]
+    measures = (
+        F.count("*").alias("articles"),
+        F.count_distinct(F.nullif("url", F.lit(""))).alias("urls"),
+        F.coalesce(F.sum("word_count"), F.lit(0)).alias("words"),
+    )
+    subtotals = (
         articles.withColumn("day", utc_day("ingest_ts"))
-        .rollup(*dimensions)
-        .agg(
-            depth.alias("depth"),
-            F.count("*").alias("articles"),
-            F.count_distinct(F.nullif("url", F.lit(""))).alias("urls"),
-            F.sum("word_count").alias("words"),
-        )
-        .select("depth", *dimensions, "articles", "urls", "words")
+        .groupingSets([dimensions[:depth] for depth in (1, 2, 3)], *dimensions)
+        .agg((len(dimensions) - F.bit_count(F.grouping_id())).alias("depth"), *measures)
     )
+    # A rollup would leave the grand total out for an empty table.
+    total = articles.agg(F.lit(0).alias("depth"), *measures)
+    both = subtotals.unionByName(total, allowMissingColumns=True)
+    return both.select("depth", *dimensions, "articles", "urls", "words")
 
 
 def topic_mix(articles: DataFrame, topic_labels: DataFrame) -> DataFrame:
