@@ -1,4 +1,4 @@
-"""Finds the named queries, and the plain SQL that states what each of them returns.
+"""Finds the named queries over the news tables, and the plain SQL that states what each of them returns.
 
 A query is a function of ``(spark, data_dir)`` in a package's ``queries`` module. Its SQL, if its result can be
 stated exactly, is ``sql/<name>.sql`` in the same package. That SQL is written for DuckDB with the input tables
@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _ROOT = Path(__file__).parent
+_PACKAGES = ("graphs", "learning", "operators", "plans", "reports", "sketches", "streaming")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def all_queries() -> dict[str, Query]:
-    packages = sorted(path.parent.name for path in _ROOT.glob("*/queries.py"))
-    modules = [import_module(f"{__package__}.{package}.queries") for package in packages]
+    modules = [import_module(f"{__package__}.{package}.queries") for package in _PACKAGES]
     return {
         name: function
         for module in modules
@@ -50,4 +50,4 @@ def duckdb_sql(query: Query) -> str | None:
 
 
 def _sql_files(name: str) -> list[Path]:
-    return list(_ROOT.glob(f"*/sql/{name}.sql"))
+    return [path for package in _PACKAGES if (path := _ROOT / package / "sql" / f"{name}.sql").exists()]

@@ -38,6 +38,18 @@ def with_component(rows: DataFrame, components: DataFrame, name: str) -> DataFra
     return joined.withColumn(name, F.coalesce("root", "node")).drop("node", "root")
 
 
+def smallest_reachable(ends: np.ndarray, count: int) -> np.ndarray:
+    """Within one task: the smallest node that each of ``count`` nodes is linked to by the two rows of ``ends``."""
+    root = np.arange(count)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(shortcut := root[root], root):
+            root = shortcut
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
     onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
@@ -65,16 +77,5 @@ def _resolve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for group in batched(batches, _BATCHES_AT_ONCE):
         table = pa.Table.from_batches(group)
         nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in table.columns]), return_inverse=True)
-        roots = nodes[_smallest_reachable(ends.reshape(2, -1), len(nodes))]
+        roots = nodes[smallest_reachable(ends.reshape(2, -1), len(nodes))]
         yield pa.record_batch({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
-
-
-def _smallest_reachable(ends: np.ndarray, count: int) -> np.ndarray:
-    root = np.arange(count)
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(shortcut := root[root], root):
-            root = shortcut
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return root
