@@ -16,7 +16,8 @@ def whole_text() -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of :data:`WORD`. Splitting at one plain character is much faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
 
 
 def count_words(text: Column) -> Column:

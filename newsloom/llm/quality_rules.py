@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.evaluation import once
 from newsloom.llm.columns import WORD, let, pack, sliding, unpack, whole_text, with_fields, words_of
 from newsloom.session import spool
 
@@ -34,8 +35,12 @@ def fit_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 17, prior
     """
 
     def ngrams(docs: DataFrame, is_trusted: int) -> DataFrame:
-        hashed = let(words_of(whole_text()), lambda words: _ngram_buckets(words, buckets))
-        return docs.select(F.lit(is_trusted).alias("trusted"), F.explode(hashed).alias("bucket"))
+        # Without lambdas the whole pass is compiled. The outer generator keeps Spark from inferring a filter,
+        # which would split every text again.
+        each_word = docs.select(words_of(whole_text()).alias("words")).select("words", F.posexplode_outer("words"))
+        word, following = F.col("col"), F.get("words", F.col("pos") + 1)
+        both = [F.when(ngram[-1].isNotNull(), _bucket(ngram, buckets)) for ngram in ([word], [word, following])]
+        return each_word.select(F.lit(is_trusted).alias("trusted"), F.explode(F.array(*both)).alias("bucket")).dropna()
 
     counts = spool(
         ngrams(raw, 0)
@@ -81,23 +86,23 @@ def with_quality_verdict(
         ]
         return F.struct(*(count.cast("long") for count in counts), _mean_ratio(words, ratios.buckets))
 
-    packed = pack(docs, text=whole_text(), ratios=ratios.table.scalar())
-    measured = with_fields(packed, let(words_of(F.col("text")), measures), MEASURES)
+    packed = pack(docs, text=once(whole_text())).withColumn("ratios", ratios.table.scalar())
+    # Spark merges the two projections, so that the ratios are read in place instead of copied into every row.
+    records = packed.select("input", let(words_of(F.col("text")), measures).alias("measures"))
+    measured = with_fields(records, F.col("measures"), MEASURES)
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < min_words) | too_repetitive
     judged = measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)})
     return unpack(judged, *MEASURES, "base_failed", "kept")
 
 
-def _ngram_buckets(words: Column, buckets: int) -> Column:
-    def bucket(ngram: list[Column], _: Column) -> Column:
-        return F.pmod(F.xxhash64(*ngram), F.lit(buckets))
-
-    return F.concat(sliding(words, 1, bucket), sliding(words, 2, bucket))
+def _bucket(ngram: list[Column], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*ngram), F.lit(buckets))
 
 
 def _mean_ratio(words: Column, buckets: int) -> Column:
-    total = F.aggregate(_ngram_buckets(words, buckets), F.lit(0.0), lambda sum_, at: sum_ + F.col("ratios")[at])
+    hashed = F.concat(*(sliding(words, width, lambda ngram, _: _bucket(ngram, buckets)) for width in (1, 2)))
+    total = F.aggregate(hashed, F.lit(0.0), lambda so_far, bucket: so_far + F.col("ratios")[bucket])
     return total / F.greatest(2 * F.size(words) - 1, F.lit(1))
 
 
