@@ -12,18 +12,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import batches
 from newsloom.llm.boosting import sigmoid
 from newsloom.llm.chain_crf import ChainCrf, fit_crf
-from newsloom.llm.columns import whole_text
+from newsloom.llm.columns import let, sliding, whole_text, words_of
 from newsloom.llm.samples import drawn_by_hash, labelled_sample
-from newsloom.operators.ranking import top_per_group
+from newsloom.operators.ranking import first_per_group, top_per_group
 from newsloom.session import spool
 
 _SPANS = "spans array<struct<start int, end int, probability double>>"
+_SHINGLE_WORDS = 5
 _WINDOW_TOKENS = 16
 _TEXTS_AT_ONCE = 100
 # The density of evidence counts this many more tokens, so that one doubtful word does not condemn a tiny text.
@@ -40,9 +41,17 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_from_document_labels(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
-    """Learn ``labels.toxic`` from at most ``max_examples`` labelled documents. Copies of a text count once."""
-    sample = labelled_sample(docs, labels, "toxic", max_examples)
-    return fit_toxicity(with_blamed_spans(spool(sample.select("text", "label").distinct())))
+    """Learn ``labels.toxic`` from at most ``max_examples`` labelled documents.
+
+    Copies of a text count once, and so do most near copies, which share the smallest hash of their shingles.
+    """
+
+    def smallest_hash(words: Column) -> Column:
+        return F.array_min(sliding(words, _SHINGLE_WORDS, lambda shingle, _: F.xxhash64(*shingle)))
+
+    family = F.coalesce(let(words_of(whole_text()), smallest_hash), F.xxhash64("text"))
+    sample = labelled_sample(docs, labels, "toxic", max_examples).select("text", "label", family.alias("family"))
+    return fit_toxicity(with_blamed_spans(spool(first_per_group(sample, ["family", "label"], ["text"]))))
 
 
 def with_blamed_spans(
