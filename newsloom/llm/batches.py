@@ -54,8 +54,8 @@ def with_computed(
         return pa.StructArray.from_arrays(columns, fields=arrow_fields)
 
     @F.arrow_udf(fields)
-    def computed(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([records(part) for part in slices(values, slice_values)])
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (records(part) for values in batches for part in slices(values, slice_values))
 
     # Spark cannot hand an expression with lambdas to Python directly, so the source gets a column of its own.
     name = f"source_{uuid.uuid4().hex}"

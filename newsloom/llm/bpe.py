@@ -92,18 +92,20 @@ class Vocabulary:
         return np.diff(lead_bytes[np.flatnonzero(starts)], append=len(data))
 
 
-def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, decode: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for every whole text; a null or empty text has no ids.
 
     The ids are an array, or with ``packed`` little-endian 32-bit integers as training shards store them. No special
-    token is added, but one that the text spells out gets its id.
+    token is added, but one that the text spells out gets its id. ``decode`` also adds ``decoded``, the text that the
+    ids turn back into, which spares them the second trip to Python that :func:`with_decoded_text` would take.
     """
 
-    def encode(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def encode(texts: pa.Array) -> list:
         ids, offsets = vocabulary.encode(texts)
-        return (batches.as_binaries if packed else batches.as_lists)(ids, offsets), np.diff(offsets)
+        encoded = [(batches.as_binaries if packed else batches.as_lists)(ids, offsets), np.diff(offsets)]
+        return [*encoded, vocabulary.decode(ids, offsets)] if decode else encoded
 
-    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long" + ", decoded string" * decode
     return batches.with_computed(docs, whole_text(), encode, schema, _SLICE_BYTES)
 
 
