@@ -37,8 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text with ``token_ids`` and ``n_tokens``; ``round_trip`` says whether they decode to it again."""
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.with_decoded_text(bpe.with_token_ids(_working(docs), vocabulary), vocabulary)
+    decoded = bpe.with_token_ids(_working(docs), bpe.Vocabulary.load(), decode=True)
     checked = decoded.withColumn("round_trip", F.col("decoded") == whole_text())
     return unpack(checked, "n_tokens", "token_ids", "round_trip").drop("text")
 
