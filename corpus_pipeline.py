@@ -1,7 +1,7 @@
 """From raw documents to a tokenised training mix: filter twice, drop near duplicates, mix the sources, encode.
 
-A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and learns what it needs
-from the documents that it is given. All but the last return rows of ``docs`` with their columns unchanged.
+A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the last return
+rows of ``docs`` with every column unchanged, whatever its name, and each turns an empty table into an empty one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +19,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that the classifier rejects. If none of ``docs`` is labelled bad, it rejects none."""
-    scored = recipes.scored_by_classifier(_working(docs), read_table(spark, sf_dir, "labels"))
-    return _where(scored, F.col("predicted") == 1)
+    """Drop texts that the classifier rejects; a null text is judged as an empty one. Without labels, all stay.
+
+    It learns from the unfiltered corpus, since the rules leave hardly any bad example among ``docs``.
+    """
+    training = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return _where(recipes.scored_by_classifier(_working(docs), *training), F.col("predicted") == 1)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

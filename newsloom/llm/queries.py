@@ -61,7 +61,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality, by boosted trees over its statistics."""
-    scored = recipes.scored_by_classifier(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    docs = read_table(spark, data_dir, "documents")
+    scored = recipes.scored_by_classifier(spread_out(docs), docs, read_table(spark, data_dir, "labels"))
     return scored.select("doc_id", recipes.held_out_from_classifier().alias("held_out"), "score", "predicted")
 
 
@@ -92,6 +93,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of junk, its likeness to documents labelled good, and whether the rules keep it."""
-    judged = recipes.judged_by_rules(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    judged = recipes.judged_by_rules(docs, read_table(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")

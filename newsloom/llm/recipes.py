@@ -25,9 +25,10 @@ def held_out_from_classifier() -> Column:
     return in_fold(0, 5)
 
 
-def scored_by_classifier(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The quality classifier, which never sees the labels of a fifth of the documents."""
-    return with_quality_score(docs, fit_quality_classifier(docs, labels.where(~held_out_from_classifier())))
+def scored_by_classifier(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The quality classifier, learned from ``labelled_docs`` without the labels of a fifth of them."""
+    forest = fit_quality_classifier(labelled_docs, labels.where(~held_out_from_classifier()))
+    return with_quality_score(docs, forest, threshold=0.3)
 
 
 def planned_mix(sized: DataFrame) -> mixing.MixPlan:
