@@ -22,36 +22,44 @@ def tagged_words(articles: DataFrame, settings: Settings) -> DataFrame:
     """``(word, previous, tag)`` for every token, by looking up each article's stored names in its text.
 
     Longest name first, every occurrence is rewritten as ``word/tag``, after which no other name can match it.
-    Two spaces stand between words, so that each of two neighbouring matches has one of its own.
+    Two spaces stand between words, so that each of two neighbouring matches has one of its own. Beyond the part
+    that the labelling model saw, a word that matches nothing may be an unlisted name, so its tag is null.
     """
 
-    def tag_of(marked: Column) -> Column:
-        return F.when(marked.contains("/"), F.substring_index(marked, "/", -1).cast("int")).otherwise(OUTSIDE)
+    def tag_at(position: Column) -> Column:
+        marked = F.get("marked", position)
+        named = F.when(marked.contains("/"), F.substring_index(marked, "/", -1).cast("int"))
+        return named.when(position < F.col("words_seen"), OUTSIDE)
 
-    text = F.aggregate(_longest_names_first(), _spaced(tokens(model_input("content", settings))), _mark_name)
+    text = F.aggregate(_longest_names_first(), _spaced(tokens("content")), _mark_name)
+    is_cut = F.length("content") > settings.prompt_chars
+    words_seen = F.size(F.when(is_cut, tokens(model_input("content", settings))).otherwise(F.col("marked")))
     return (
-        articles.select(once(F.split(F.trim(text), "  ")).alias("marked"))
-        .select("marked", F.posexplode("marked").alias("position", "token"))
+        articles.select("content", once(F.split(F.trim(text), "  ")).alias("marked"))
+        .select("marked", words_seen.alias("words_seen"))
+        .select("*", F.posexplode("marked").alias("position", "token"))
         .select(
             F.substring_index("token", "/", 1).alias("word"),
-            tag_of(F.get("marked", F.col("position") - 1)).alias("previous"),
-            tag_of(F.col("token")).alias("tag"),
+            tag_at(F.col("position") - 1).alias("previous"),
+            tag_at(F.col("position")).alias("tag"),
         )
     )
 
 
 def best_tags(candidates: pa.Array, pair_counts: np.ndarray) -> pa.Array:
-    """The likeliest tags (Viterbi) for each article's list of ``(position, belief)``. Other words are outside.
+    """The likeliest tags (Viterbi) for each article's list of words with their ``belief``.
 
-    All runs of neighbouring candidates in the batch advance together, one word per step.
+    All articles of the batch advance together, one word per step.
     """
     flat, bounds = candidates.flatten(), candidates.offsets.to_numpy() - candidates.offsets[0].as_py()
-    opens_run = np.append(np.diff(flat.field("position").to_numpy(), prepend=-2) != 1, True)
+    opens_run = np.zeros(len(flat) + 1, bool)
     opens_run[bounds] = True
     smoothed = pair_counts + 1e-6
     moves = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     belief = flat.field("belief").flatten().to_numpy().reshape(-1, len(TAGS))
-    score = np.log(belief / smoothed.sum(axis=0))
+    totals = pair_counts.sum(axis=0)
+    # A tag that training never met has no frequency to divide by, and is ruled out.
+    score = np.where((totals > 0) | np.equal(TAGS, OUTSIDE), np.log(belief / np.maximum(totals, 1)), -np.inf)
 
     steps = [np.flatnonzero(opens_run[:-1])]
     score[steps[0]] += moves[OUTSIDE]

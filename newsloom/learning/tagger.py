@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import fold, phrase, words
-from newsloom.learning.name_tags import OUTSIDE, TAGS, best_tags, tagged_names, tagged_words
+from newsloom.learning.name_tags import TAGS, best_tags, tagged_names, tagged_words
 from newsloom.operators.joins import skew_join
 from newsloom.operators.names import listed_names
 from newsloom.session import checkpoint, collect_bounded, spool
@@ -23,9 +23,6 @@ from newsloom.sources.store import Store
 # A word's shapes, from vague to precise: its length with this many letters from its start and from its end.
 SHAPES = ((0, 0), (0, 1), (2, 1), (2, 3))
 
-# A word that is at least this surely outside any name is not looked at in its context.
-SURELY_OUTSIDE = 0.97
-
 
 @dataclass(frozen=True)
 class NameTagger:
@@ -36,8 +33,9 @@ class NameTagger:
 
     @classmethod
     def train(cls, articles: DataFrame, settings: Settings = DEFAULTS) -> "NameTagger":
-        """Learn from the part of each text that the labelling model saw, since names beyond it are unlisted."""
-        counts = checkpoint(tagged_words(articles, settings).groupBy("word", "previous", "tag").count())
+        """Learn from every word of the whole texts whose tag the stored names settle."""
+        labelled = tagged_words(articles, settings).dropna(subset="tag")
+        counts = checkpoint(labelled.groupBy("word", "previous", "tag").count())
         per_tag = F.array(*(F.expr(f"sum(if(tag = {tag}, count, 0))") for tag in TAGS))
         # In a shape each word counts once, because unknown words resemble rare ones, not frequent ones.
         weight = f"if(level > {len(SHAPES)}, 1, 1 / total)"
@@ -48,7 +46,7 @@ class NameTagger:
             .groupBy("level", "clue")
             .agg(F.array(*(F.expr(f"sum(counts[{tag}] * {weight})") for tag in TAGS)).alias("counts"))
         )
-        return cls(emissions, counts.groupBy("previous", "tag").agg(F.sum("count").alias("count")))
+        return cls(emissions, counts.dropna().groupBy("previous", "tag").agg(F.sum("count").alias("count")))
 
     def save(self, store: Store) -> None:
         store.save_result("name_tagger_emissions", self.emissions)
@@ -68,10 +66,9 @@ class NameTagger:
             return best_tags(candidates, pair_counts)
 
         text_words = articles.select("article_id", F.posexplode(words("content")).alias("position", "word"))
-        beliefs = self._beliefs(text_words.select("word").distinct())
-        doubtful = spool(beliefs.where(F.col("belief")[OUTSIDE] < SURELY_OUTSIDE))
+        beliefs = spool(self._beliefs(text_words.select("word").distinct()))
         return (
-            skew_join(text_words, doubtful, ["word"])
+            skew_join(text_words, beliefs, ["word"])
             .groupBy("article_id")
             .agg(F.sort_array(F.collect_list(F.struct("position", "word", "belief"))).alias("candidates"))
             .withColumn("tags", F.arrow_udf(decode, "array<int>").asNondeterministic()("candidates"))

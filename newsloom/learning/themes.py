@@ -1,56 +1,59 @@
-"""Themes finer than the topic labels, found by latent Dirichlet allocation over whole article texts."""
+"""Themes finer than the topic labels, found by latent Dirichlet allocation over whole article texts.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Training is batch variational inference (Blei, Ng and Jordan, 2003): every article and every eligible word takes part
+in every pass. The model is a table with one row of theme weights per word, so the vocabulary may be of any size.
+Articles are dealt into blocks by their ids, and a pass sends each word's row once to each block that has the word.
+The weights start from hashes of the words and are added up as integers, so no result depends on the table's layout.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.evaluation import once
 from newsloom.functions.text import tokens
 from newsloom.operators.joins import skew_join
-from newsloom.session import checkpoint, collect_bounded
+from newsloom.operators.ranking import top_per_group
+from newsloom.session import spool
 
-# The model is a matrix of themes by words that every task holds, so the vocabulary has to be bounded.
-VOCABULARY_SIZE = 1 << 15
 MIN_ARTICLES_PER_WORD = 3
 # Words in more than this share of the articles say nothing about their theme.
 MAX_SHARE_PER_WORD = 0.05
 TYPICAL_WORDS = 10
-MIN_ARTICLES_PER_UPDATE = 2500
 
-_THEME_SCHEMA = "theme_id int, theme_words array<string>"
+_BLOCK_PAIRS = 100_000
+_STEPS_PER_PASS = 12
+# The integer weight of one article that has the word and is wholly about the theme.
+_UNIT = 1 << 16
 
 
 def discover_themes(
-    articles: DataFrame, count: int = 24, updates: int = 20, max_share_per_word: float = MAX_SHARE_PER_WORD
+    articles: DataFrame, count: int = 24, passes: int = 12, max_share_per_word: float = MAX_SHARE_PER_WORD
 ) -> tuple[DataFrame, DataFrame]:
     """The themes as ``(theme_id, theme_words)``, and each article's share of every theme as ``(article_id, mix)``.
 
-    An article without any telling word has a mix of zeros. Training is online: together the updates draw as many
-    articles as there are, or several times as many where that would leave too few for each.
+    An article without any telling word has a mix of zeros.
     """
-    spark, article_count = articles.sparkSession, articles.count()
-    texts = checkpoint(articles.select("article_id", tokens("content").alias("tokens")))
-    counter = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_ARTICLES_PER_WORD,
-        maxDF=max(MIN_ARTICLES_PER_WORD, max_share_per_word * article_count),
-        binary=True,
-    ).fit(texts)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return spark.createDataFrame([], _THEME_SCHEMA), texts.select("article_id", F.lit([0.0] * count).alias("mix"))
-
-    vectors = counter.transform(texts)
-    share_per_update = min(1.0, max(1 / updates, MIN_ARTICLES_PER_UPDATE / article_count))
-    model = LDA(k=count, maxIter=updates, subsamplingRate=share_per_update, learningOffset=1.0, seed=1).fit(vectors)
-    described = collect_bounded(model.describeTopics(TYPICAL_WORDS), count, "themes")
-    themes = [(theme.topic, [vocabulary[index] for index in theme.termIndices]) for theme in described]
-    mixes = model.transform(vectors).select("article_id", once(vector_to_array("topicDistribution")).alias("mix"))
-    return spark.createDataFrame(themes, _THEME_SCHEMA), mixes
+    held = spool(articles.select("article_id", F.explode(F.array_distinct(tokens("content"))).alias("word")))
+    most_articles = max(MIN_ARTICLES_PER_WORD, max_share_per_word * articles.count())
+    vocabulary = spool(
+        held.groupBy("word")
+        .count()
+        .where(F.col("count").between(MIN_ARTICLES_PER_WORD, most_articles))
+        .withColumn("word_id", F.xxhash64("word"))
+    )
+    blocks = _Blocks(held, vocabulary, count)
+    draws = (F.pmod(F.xxhash64("word_id", F.lit(theme)), F.lit(_UNIT)) for theme in range(count))
+    weights = vocabulary.select("word_id", F.array(*(draw + _UNIT for draw in draws)).alias("weights"))
+    for _ in range(passes):
+        assigned = blocks.infer(weights, _Block.word_weights, "word_id long, weights array<long>")
+        weights = spool(assigned.groupBy("word_id").agg(_sum_per_theme(count).alias("weights")))
+    mixes = blocks.infer(weights, _Block.mixes, "article_id long, mix array<double>")
+    every_mix = articles.select("article_id").join(mixes, "article_id", "left")
+    return _described(weights, vocabulary), every_mix.withColumn("mix", F.coalesce("mix", F.lit([0.0] * count)))
 
 
 def with_main_theme(mixes: DataFrame, themes: DataFrame) -> DataFrame:
@@ -58,3 +61,73 @@ def with_main_theme(mixes: DataFrame, themes: DataFrame) -> DataFrame:
     main = F.when(F.array_max("mix") > 0, F.array_position("mix", F.array_max("mix")) - 1).cast("int")
     joined = skew_join(mixes.withColumn("theme_id", main), themes, ["theme_id"], "left")
     return joined.select("article_id", "theme_id", "theme_words", "mix")
+
+
+class _Block:
+    """Within one task: the articles of a block, with the themes that the current weights infer for them."""
+
+    def __init__(self, articles: pa.Table, words: pa.Table, theme_totals: np.ndarray) -> None:
+        words, prior = words.sort_by("word_id"), 1 / len(theme_totals)
+        word_lists = articles["word_ids"].combine_chunks()
+        self.article_ids, self.word_ids = articles["article_id"], words["word_id"].to_numpy()
+        self.pair_words = np.searchsorted(self.word_ids, word_lists.flatten().to_numpy())
+        lengths = word_lists.value_lengths().to_numpy()
+        weights = words["weights"].combine_chunks().flatten().to_numpy().reshape(len(words), -1)
+        affinity = _exp_digamma(weights / _UNIT + prior) / _exp_digamma(theme_totals)
+        by_pair = (affinity / affinity.max(axis=1, keepdims=True)).T.take(self.pair_words, axis=1)
+        self.shares = np.ones((len(theme_totals), len(lengths)))
+        for _ in range(_STEPS_PER_PASS):
+            self.assigned = np.repeat(_exp_digamma(self.shares), lengths, axis=1)
+            self.assigned *= by_pair
+            self.assigned *= 1 / self.assigned.sum(axis=0)
+            self.shares = np.add.reduceat(self.assigned, np.cumsum(lengths) - lengths, axis=1) + prior
+
+    def word_weights(self) -> pa.Table:
+        sums = np.stack([np.bincount(self.pair_words, np.rint(theme * _UNIT)) for theme in self.assigned])
+        return pa.table({"word_id": self.word_ids, "weights": _columns_as_lists(sums.astype(np.int64))})
+
+    def mixes(self) -> pa.Table:
+        mixes = _columns_as_lists(self.shares / self.shares.sum(axis=0))
+        return pa.table({"article_id": self.article_ids, "mix": mixes})
+
+
+class _Blocks:
+    """Two stored tables: each block's articles with their eligible words, and the distinct words of each block."""
+
+    def __init__(self, held: DataFrame, vocabulary: DataFrame, themes: int) -> None:
+        count = math.ceil((vocabulary.agg(F.sum("count")).first()[0] or 1) / _BLOCK_PAIRS)
+        self._themes = themes
+        self._articles = spool(
+            skew_join(held, vocabulary, ["word"])
+            .groupBy("article_id")
+            .agg(F.sort_array(F.collect_set("word_id")).alias("word_ids"))
+            .withColumn("block", F.pmod(F.xxhash64("article_id"), F.lit(count)))
+        )
+        self._words = spool(self._articles.select("block", F.explode("word_ids").alias("word_id")).distinct())
+
+    def infer(self, weights: DataFrame, report: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
+        words, sums = weights.agg(F.count("*"), _sum_per_theme(self._themes)).first()
+        totals = np.array(sums) / _UNIT + words / self._themes
+        sent = skew_join(self._words, weights, ["word_id"])
+        together = self._articles.groupBy("block").cogroup(sent.groupBy("block"))
+        return together.applyInArrow(lambda articles, words: report(_Block(articles, words, totals)), schema)
+
+
+def _described(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    weighted = weights.join(vocabulary, "word_id").select("word", F.posexplode("weights").alias("theme_id", "weight"))
+    typical = top_per_group(weighted, ["theme_id"], [F.desc("weight"), "word"], TYPICAL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))
+    return typical.groupBy("theme_id").agg(in_order["word"].alias("theme_words"))
+
+
+def _sum_per_theme(themes: int) -> Column:
+    return F.expr(f"array({', '.join(f'zeroifnull(sum(weights[{theme}]))' for theme in range(themes))})")
+
+
+def _exp_digamma(values: np.ndarray) -> np.ndarray:
+    """To three digits: two steps of the digamma recurrence, then the start of its asymptotic series."""
+    return (values + 1.5 + 1 / (24 * values + 36)) * np.exp(-1 / values - 1 / (values + 1))
+
+
+def _columns_as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, len(matrix), dtype=np.int32), matrix.T.ravel())

@@ -124,6 +124,34 @@ def test_the_tagger_reads_whole_texts_and_keeps_neighbouring_names_apart(spark):
     assert rows_of(found) == [(1, "entity", "Ann Lee Ray", 4002, 1), (1, "place", "Port Zuliton", 4000, 1)]
 
 
+def test_the_tagger_learns_names_beyond_the_prompt_without_taking_unlisted_ones_for_plain_words(spark):
+    late = {"content": "we go " * 1100 + "Quux we go" + " Akuton we go" * 200, "entities": ["Quux"]}
+    early = {"content": "we go Akuton we go", "geolocations": ["Akuton"]}
+    plain = {"content": "we go Ann we go quiz quay quip", "entities": ["Ann"]}
+    tagger = NameTagger.train(table(spark, "warehouse_articles", [late, early, plain]))
+    found = tagger.tag(table(spark, "raw_articles", [{"content": "we go Quux we go Akuton we go quiz"}]))
+    assert rows_of(found, "kind", "name") == [("entity", "Quux"), ("place", "Akuton")]
+
+
+def test_the_tagger_finds_a_name_with_a_very_common_word_inside(spark):
+    rows = [{"content": "one of us " * 200 + "Bank of Akuton one", "entities": ["Bank of Akuton"]}] * 3
+    tagger = NameTagger.train(table(spark, "warehouse_articles", rows))
+    found = tagger.tag(table(spark, "raw_articles", [{"content": "one of us Bank of Akuton one of us"}]))
+    assert rows_of(found, "name") == [("Bank of Akuton",)]
+
+
+def test_a_theme_in_the_rarest_words_of_a_large_vocabulary_is_found_whatever_the_layout(spark):
+    commoner = [" ".join(f"w{group}x{word}" for word in range(1000)) for group in range(34)] * 5
+    rare = " ".join(f"rare{word}" for word in range(300))
+    articles = table(spark, "warehouse_articles", [{"content": text} for text in [*commoner, *[rare] * 4]])
+    found = []
+    for layout in (articles.coalesce(1), articles.repartition(7)):
+        themes, mixes = discover_themes(layout, count=8, passes=5)
+        found.append((rows_of(themes), rows_of(mixes)))
+    assert found[0] == found[1]
+    assert all(max(mix) > 0.4 for _, mix in found[0][1][-4:])
+
+
 def test_planted_themes_are_recovered(spark):
     chance = random.Random(4)
     texts = [" ".join(f"{'abc'[n % 3]}{word}" for word in chance.sample(range(30), 12)) + " the" for n in range(600)]
