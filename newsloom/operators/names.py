@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import distinct_names
 from newsloom.operators.joins import skew_join
 from newsloom.records import NAME_COLUMNS
+from newsloom.session import spread_by_output
 
 TILE_NAMES = 128
 
@@ -43,7 +44,7 @@ def joint_mentions(mentions: DataFrame, tile_names: int = TILE_NAMES) -> DataFra
 
     ``mentions`` has distinct ``(article_id, entity)`` rows, which callers first thin out to the names that
     can matter. Each article's list is cut into tiles, repeated pairs of tiles are merged, and the rest are dealt
-    out over all cores. No row then unfolds into more than a tile squared, however long its list was.
+    out by their number of pairs. No row unfolds into more than a tile squared, however long its list was.
     """
     lists = mentions.groupBy("article_id").agg(F.sort_array(F.collect_list("entity")).alias("names"))
 
@@ -56,10 +57,10 @@ def joint_mentions(mentions: DataFrame, tile_names: int = TILE_NAMES) -> DataFra
         .withColumn("start_b", tile_starts(F.col("start_a")))
         .groupBy(*(F.slice("names", f"start_{side}", tile_names).alias(f"tile_{side}") for side in "ab"))
         .count()
-        .repartition(mentions.sparkSession.sparkContext.defaultParallelism)
     )
     return (
-        tiles.withColumn("entity_a", F.explode("tile_a"))
+        spread_by_output(tiles, F.size("tile_a") * F.size("tile_b"))
+        .withColumn("entity_a", F.explode("tile_a"))
         .withColumn("entity_b", F.explode("tile_b"))
         .where(F.col("entity_a") < F.col("entity_b"))
         .groupBy("entity_a", "entity_b")

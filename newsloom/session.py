@@ -1,11 +1,13 @@
 """Session set-up, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -27,6 +29,7 @@ SESSION_DEFAULTS = {
 # Below the second, starting a task costs more than the parsing that it would take over.
 _SMALL_BYTES_PER_CORE = 4 << 20
 _MIN_BYTES_PER_TASK = 192 << 10
+_MIN_OUTPUT_PER_TASK, _MAX_OUTPUT_PER_TASK = 50_000, 4_000_000
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -85,6 +88,17 @@ def spread_out(stored: DataFrame) -> DataFrame:
     return stored.repartition(tasks) if tasks > 1 and _stored_bytes(stored) < cores * _SMALL_BYTES_PER_CORE else stored
 
 
+def spread_by_output(rows: DataFrame, output_rows: Column, rows_per_task: int = _MAX_OUTPUT_PER_TASK) -> DataFrame:
+    """Deal out rows that are about to unfold into ``output_rows`` each, over as many tasks as that output needs.
+
+    Adaptive execution sizes tasks by what they read, and so cannot see this work coming.
+    """
+    stored = spool(rows)
+    total = stored.agg(F.sum(output_rows)).first()[0] or 1
+    to_occupy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, total // _MIN_OUTPUT_PER_TASK)
+    return stored.repartition(max(math.ceil(total / rows_per_task), to_occupy_cores))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several outputs are written from them. Lost blocks are recomputed."""

@@ -1,6 +1,6 @@
 """Estimates from Spark's mergeable sketches. Only summaries of bounded size are shuffled, never the values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import utc_day
@@ -11,8 +11,11 @@ HLL_LOG_REGISTERS = 14
 WEEK_DAYS = 7
 
 PERCENTILES = (50, 90, 99)
-# An estimate's position is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size misplaces an estimate by less than 0.1% of the values, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 4000
+
+# The tasks' sketches are first merged in this many groups, so that no merge is too wide however large the table is.
+MERGE_GROUPS = 1024
 
 
 def daily_url_summaries(articles: DataFrame) -> DataFrame:
@@ -44,15 +47,20 @@ def rolling_distinct_urls(summaries: DataFrame) -> DataFrame:
 
 def length_quantiles(articles: DataFrame) -> DataFrame:
     """Per source and percentile ``pct``, the length of its articles in ``words`` and in code points."""
-    shares = [percent / 100 for percent in PERCENTILES]
+    shares = F.lit([percent / 100 for percent in PERCENTILES])
+    lengths = {"words": F.col("word_count"), "chars": F.length("content")}
+    sketches = [F.kll_sketch_agg_bigint(value, QUANTILE_SKETCH_SIZE).alias(name) for name, value in lengths.items()]
+
+    def estimates(name: str) -> Column:
+        merged = F.kll_merge_agg_bigint(name, QUANTILE_SKETCH_SIZE)
+        return F.kll_sketch_get_quantile_bigint(merged, shares).cast("array<int>").alias(name)
+
     return (
-        _one_task_per_core(articles)
+        _with_merge_group(articles)
+        .groupBy("source", "merge_group")
+        .agg(F.count("*").alias("articles"), *sketches)
         .groupBy("source")
-        .agg(
-            F.count("*").alias("articles"),
-            F.percentile_approx("word_count", shares, QUANTILE_ACCURACY).alias("words"),
-            F.percentile_approx(F.length("content"), shares, QUANTILE_ACCURACY).alias("chars"),
-        )
+        .agg(F.sum("articles").alias("articles"), *map(estimates, lengths))
         .select("source", "articles", F.inline(F.arrays_zip(F.lit(list(PERCENTILES)).alias("pct"), "words", "chars")))
         .select("source", "pct", "articles", "words", "chars")
     )
@@ -66,16 +74,17 @@ def frequent_entities(articles: DataFrame, share: float = 0.002) -> DataFrame:
     """
     counters, most_reported = int(40 / share), int(2 / share)
     return (
-        entity_mentions(_one_task_per_core(articles))
+        _with_merge_group(entity_mentions(articles))
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(entity, {counters})").alias("sketch"), F.count("*").alias("mentions"))
         .agg(
-            F.call_function("approx_top_k", F.col("entity"), F.lit(most_reported), F.lit(counters)).alias("top"),
-            F.count("*").alias("total_mentions"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_reported})").alias("top"),
+            F.sum("mentions").alias("total_mentions"),
         )
         .select(F.inline("top").alias("entity", "mentions"), "total_mentions")
         .where(F.col("mentions") >= 0.75 * share * F.col("total_mentions"))
     )
 
 
-def _one_task_per_core(rows: DataFrame) -> DataFrame:
-    """The tasks' sketches meet in one place, so their number must follow the cluster's size, not the table's."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import digest, distinct_names
 from newsloom.operators.joins import skew_join
 from newsloom.operators.names import rarest_first
-from newsloom.session import spool
+from newsloom.session import spool, spread_by_output
 
 MIN_NAMES = 3
 MIN_SIMILARITY = Fraction(7, 10)
@@ -99,9 +99,9 @@ def _article_pairs(set_pairs: DataFrame, articles: DataFrame) -> DataFrame:
     )
     for side in "ab":
         set_pairs = skew_join(set_pairs, tiles.toDF(f"set_{side}", f"source_{side}", f"ids_{side}"), [f"set_{side}"])
+    across_sources = set_pairs.where("if(set_a = set_b, source_a < source_b, source_a != source_b)")
     return (
-        set_pairs.where("if(set_a = set_b, source_a < source_b, source_a != source_b)")
-        .repartition(articles.sparkSession.sparkContext.defaultParallelism, F.col("ids_a")[0], F.col("ids_b")[0])
+        spread_by_output(across_sources.select("ids_a", "ids_b", "similarity"), F.size("ids_a") * F.size("ids_b"))
         .withColumn("one", F.explode("ids_a"))
         .withColumn("other", F.explode("ids_b"))
         .selectExpr("least(one, other) AS article_a", "greatest(one, other) AS article_b", "similarity")
