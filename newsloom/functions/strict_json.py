@@ -2,11 +2,12 @@
 
 ``from_json`` alone is too forgiving for feeds and model replies: it ignores text after the document, turns
 both ``5`` and ``"5"`` into the same string, and a map lookup finds the first of two repeated keys. The
-variant type refuses repeated keys altogether. Three small measures close these gaps inside the JVM:
+variant type refuses repeated keys altogether. Four small measures close these gaps inside the JVM:
 
 * A space is put after every double quote before parsing. That never changes whether the document is valid,
   but every string now begins with a space, which no other JSON value does. Values in this form are called
   *nodes*; :func:`kind` tells their type and :func:`text` gives back the original. JSON ``null`` is SQL null.
+* Numbers become strings that begin with ``#``, so that they stay as written instead of passing through a double.
 * The document is parsed as the first element of an array whose second element is an end marker. If anything
   trails the document, the marker is not found in second place.
 * An object is kept as its entries in reverse order, so that a search finds the last of a repeated key.
@@ -21,6 +22,13 @@ _QUOTE, _MARKED_QUOTE = "'\"'", "'\" '"
 # A quote may also be written as a Unicode escape, which would miss its mark and is therefore respelled first.
 _ESCAPED_QUOTE, _RESPELLED_QUOTE = r"(?<!\\)((?:\\\\)*+)\\u0022", r'$1\\"'
 
+# The next number that stands outside any string, where a value may end, and all that lies before it.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+(?:[,\]}]|\z))"
+)
+_QUOTED_NUMBER = r'"#([^"]*)"'
+
 # No string of a marked document can equal this, because it does not begin with a space.
 _END = "end"
 
@@ -88,8 +96,9 @@ def kind(node: str) -> str:
 
 
 def text(node: str) -> str:
-    """A string node's own text, and compact JSON for any other node but null."""
-    return f"replace(substr({node}, if(startswith({node}, ' '), 2, 1)), {_MARKED_QUOTE}, {_QUOTE})"
+    """A string node's own text, and compact JSON with numbers as they were written for any other node but null."""
+    bare = f"if(left({node}, 1) IN (' ', '#'), substr({node}, 2), regexp_replace({node}, r'{_QUOTED_NUMBER}', '$1'))"
+    return f"replace({bare}, {_MARKED_QUOTE}, {_QUOTE})"
 
 
 def to_json(node: str) -> str:
@@ -101,7 +110,8 @@ def to_json(node: str) -> str:
 def _followed_by(document: str, marker: str, element_type: str) -> str:
     respelled = f"regexp_replace({document}, r'{_ESCAPED_QUOTE}', r'{_RESPELLED_QUOTE}')"
     marked = f"replace(if(contains({document}, 'u0022'), {respelled}, {document}), {_QUOTE}, {_MARKED_QUOTE})"
-    return f"from_json(concat('[', {marked}, ',{marker}]'), 'array<{element_type}>', {_STRICT})"
+    quoted = f"regexp_replace({marked}, r'{_UP_TO_NUMBER}', '$1\"#$2\"')"
+    return f"from_json(concat('[', {quoted}, ',{marker}]'), 'array<{element_type}>', {_STRICT})"
 
 
 def _first_if(pair: str, condition: str) -> str:

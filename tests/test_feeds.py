@@ -59,6 +59,19 @@ def test_items_become_articles(spark):
     assert rows_of(normalize_items(responses(spark, ARTICLES)), "poll_id", "source", *FIELDS) == expected
 
 
+def test_numbers_stay_as_they_were_written(spark):
+    numbers = ["1738750500.0", "1e400", "12345678901234567890.5", "-0", "1.50E-3", "9" * 1200]
+    nested = '{{"#":[{0},"#1",{{"a":{0}}}],"b":"\\"#2\\" 3,"}}'.format
+    payloads = [f'{{"n":1.0,"results":[{{"title": {number} ,"date":{nested(number)}}}]}}' for number in numbers]
+    expected = [(index, number, nested(number)) for index, number in enumerate(numbers)]
+    assert rows_of(normalize_items(responses(spark, payloads)), "poll_id", "title", "date") == expected
+
+
+def test_a_response_with_very_many_strings_and_escapes_is_read(spark):
+    payload = json.dumps([{"title": "é" * 50_000, "tags": ["a"] * 50_000, "date": 0.5}])
+    assert rows_of(normalize_items(responses(spark, [payload])), "title", "date") == [("é" * 50_000, "0.5")]
+
+
 def test_bad_responses_and_items_get_a_reason(spark):
     found = screen_items(responses(spark, REJECTS)).where("reason IS NOT NULL")
     expected = [(index, *reject) for index, rejects in enumerate(REJECTS.values()) for reject in rejects]
@@ -106,6 +119,7 @@ def test_damaged_payloads_are_judged_like_a_strict_parser_does(spark):
     seeds = [
         '[{"title":"a\\"b","url":null},3,{"title":[1,{"a":"\\n"}]}]',
         '{"n":"x","results":[{"title":true},"s"],"m":{}}',
+        '[{"title":-1.5e3,"url":0},10]',
     ]
     payloads = damaged_copies(seeds, 20_000, random.Random(1))
     expected = [(index, *verdict) for index, payload in enumerate(payloads) for verdict in verdicts(payload)]
