@@ -24,6 +24,7 @@ from newsloom.sources.json_arrays import write_json_arrays
 from newsloom.sources.kafka import forward_to_kafka, read_kafka
 from newsloom.sources.model_service import ChatEndpoint, LiveModel, ModelClient, RecordedModel
 from newsloom.sources.store import Store
+from newsloom.sources.warehouse import WAREHOUSE_TABLE, register_warehouse
 from newsloom.streaming.answers import AnswerMatches
 from newsloom.streaming.articles import LatestVersions, NewUrls
 from newsloom.streaming.counts import PlaceWindows, TopicWindows
@@ -99,6 +100,14 @@ class Commands:
         else:
             self._flow().run(self._responses())
 
+    def retry(self) -> None:
+        """Ask the model again for the articles that `run` or `analyze` quarantined for lack of a reply."""
+        flow = self._flow()
+        if flow.quarantine.exists():
+            flow.retry_unanswered(self.inputs.read("feed_responses"))
+        if self.store.quarantine(analyze.JOB).exists():
+            analyze.retry_unanswered(flow.registry, flow.labeller)
+
     def backfill(self) -> None:
         """Do or redo a range of scheduled runs and update their ledger."""
         runs = ScheduledRuns(self._flow())
@@ -166,6 +175,11 @@ class Commands:
         result = all_queries()[self.args.name](self.inputs.spark, self.inputs.folder)
         self.store.save_result(self.args.name, result).show()
 
+    def sql(self) -> None:
+        """Run a statement in which warehouse_articles is the store's warehouse, and show the first rows."""
+        register_warehouse(self.store.table(WAREHOUSE_TABLE))
+        self.store.spark.sql(self.args.statement).show(truncate=False)
+
     def _responses(self) -> DataFrame:
         return self.inputs.read("feed_responses", spread=True)
 
@@ -182,7 +196,8 @@ class Commands:
         if not (self.settings.model_url and self.settings.model_name):
             raise SystemExit("set model_url and model_name in the settings file, or pass --recorded")
         endpoint = ChatEndpoint(self.settings.model_url, self.settings.model_name, _secret(MODEL_KEY_VARIABLE))
-        return LiveModel(endpoint, self.settings.seconds_per_call, self.settings.model_lanes)
+        settings = self.settings
+        return LiveModel(endpoint, settings.seconds_per_call, settings.model_lanes, settings.model_attempts)
 
     def _messages(self, topic: str, streaming: bool) -> DataFrame:
         if self.args.kafka:
@@ -217,6 +232,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--last": {"type": _instant, "help": "a time in the last run"},
         "--retry-failed-calls": {"action": "store_true", "help": "ask the model again where it gave no reply"},
         "folder": {"help": "a folder that does not exist yet"},
+        "statement": {"help": "a Spark SQL query"},
         "topic": {"help": "a topic of the store"},
         "table": {"choices": [job.NAME for job in WATCHERS]},
         "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -234,6 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(Commands.fetch, "--recorded")
     add(Commands.run, "--recorded", "--stream", "--item-limit")
+    add(Commands.retry, "--recorded")
     add(Commands.backfill, "--recorded", "--first", "--last", "--retry-failed-calls", "--item-limit")
     add(Commands.ingest, "--item-limit", "--kafka")
     add(Commands.process, "--stream", "--kafka", "--from-table")
@@ -252,6 +269,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.export, "folder")
     add(Commands.watch, "table")
     add(Commands.query, "name")
+    add(Commands.sql, "statement")
     return parser
 
 

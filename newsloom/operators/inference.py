@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from newsloom.operators.joins import skew_join
 from newsloom.operators.prompts import model_input, prompt_sha256, request_json
 from newsloom.operators.ranking import first_per_group
-from newsloom.operators.replies import OK, parse_replies
+from newsloom.operators.replies import NO_RESPONSE, OK, parse_replies
 from newsloom.records import LABEL_FIELDS, STANDARD_TOPICS
 from newsloom.session import spool, spread_out
 from newsloom.settings import DEFAULTS, Settings
@@ -63,7 +63,7 @@ class ModelLabeller:
         earlier = table.batches()
         known = self.store.spark.createDataFrame([], REPLY_SCHEMA).limit(0)
         if earlier:
-            known = spool(_settled(table.read(earlier).join(prompts, "prompt_sha256", "left_semi"), pass_name))
+            known = spool(_settled(table.lookup(spool(prompts.select("prompt_sha256"))), pass_name))
 
         request = request_json(F.col("user_text"), self.topics, self.settings).alias("request_json")
         missing = prompts.join(known, "prompt_sha256", "left_anti").select("prompt_sha256", request)
@@ -73,6 +73,18 @@ class ModelLabeller:
         return known.unionByName(table.read(added).drop("asked_in")) if added else known
 
 
+def still_rejected(rejects: DataFrame, delivered: DataFrame) -> DataFrame:
+    """A quarantine without the rows that lacked a reply and have got one since.
+
+    ``delivered`` holds the keys of the job's other output. A late reply either puts the row there or, if it is not
+    valid, into the quarantine again under its new reason.
+    """
+    keys = delivered.columns
+    final = rejects.where(F.col("reason") != NO_RESPONSE)
+    unanswered = rejects.where(F.col("reason") == NO_RESPONSE)
+    return final.unionByName(unanswered.join(delivered.unionByName(final.select(keys)), keys, "left_anti"))
+
+
 def _settled(stored: DataFrame, pass_name: str) -> DataFrame:
     """Per prompt, what this pass got for it, or else any real reply."""
     is_own = F.col("asked_in") == pass_name

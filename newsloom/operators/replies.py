@@ -11,6 +11,7 @@ from newsloom.functions.strict_json import all_strings, elements, entries, is_st
 from newsloom.operators.prompts import TOOL_NAME
 
 OK = "ok"
+NO_RESPONSE = "no_response"
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         "_entities": elements(member("_labels", "entities")),
     }
     outcome = f"""
-        CASE WHEN response IS NULL THEN 'no_response'
+        CASE WHEN response IS NULL THEN '{NO_RESPONSE}'
              WHEN NOT ({all_strings("_tools")} AND {all_strings("_arguments")}) THEN 'bad_response'
              WHEN _chosen < 0 THEN 'no_call'
              WHEN _labels IS NULL THEN 'bad_parameters'

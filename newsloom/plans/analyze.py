@@ -5,14 +5,18 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.inference import ModelLabeller
+from newsloom.operators.inference import ModelLabeller, still_rejected
 from newsloom.operators.messages import decode_as_latest, of_topic, with_record_fields
-from newsloom.operators.replies import OK
+from newsloom.operators.replies import NO_RESPONSE, OK
 from newsloom.operators.validation import INVALID_RECORD, accepted, any_null, reject_where, rejected, validate
 from newsloom.plans.publish import relay
 from newsloom.records import ANALYZED_FIELDS, PROCESSED_FIELDS
 from newsloom.session import cached
+from newsloom.settings import DEFAULTS, Settings
+from newsloom.sources.message_log import MESSAGE_COLUMNS, MESSAGE_KEY, origin_columns
 from newsloom.sources.registry import SchemaRegistry
+from newsloom.sources.store import Store
+from newsloom.sources.tables import new_label
 from newsloom.streaming.runner import run_stream
 
 JOB = "analyze"
@@ -26,22 +30,42 @@ def analyze(messages: DataFrame, registry: SchemaRegistry, labeller: ModelLabell
     Output goes to the labeller's store. A message that is unsound, or whose reply is not valid, is quarantined
     with its bytes and that reason. Progress is saved only after both outputs are written.
     """
-    store, settings = labeller.store, labeller.settings
-    version = registry.latest(settings.analyzed_topic)
-    total_waiting = 0
+    settings, total_waiting = labeller.settings, 0
 
     def handle(batch: DataFrame, label: str) -> None:
         nonlocal total_waiting
-        records = with_record_fields(decode_as_latest(batch, registry, settings.processed_topic), PROCESSED_FIELDS)
-        with cached(reject_where(records, any_null(["content"]), INVALID_RECORD)) as decoded:
-            waiting = accepted(decoded).count()
-            total_waiting += waiting
-            log.info("%d articles await analysis", waiting)
-            labelled = labeller.with_labels(accepted(decoded), label)
-            analyzed = validate(
-                labelled.withColumn("reason", F.nullif("outcome", F.lit(OK))), version.record, ANALYZED_FIELDS
-            )
-            relay(analyzed.unionByName(rejected(decoded), allowMissingColumns=True), version, store, JOB, label)
-
-    run_stream(of_topic(messages, settings.processed_topic), handle, store.progress(JOB), settings)
+        total_waiting += _analyze_batch(batch, registry, labeller, label)
+
+    progress = labeller.store.progress(JOB, settings.processed_topic)
+    run_stream(of_topic(messages, settings.processed_topic), handle, progress, settings)
     return total_waiting
+
+
+def retry_unanswered(registry: SchemaRegistry, labeller: ModelLabeller) -> int:
+    """Ask again for the quarantined messages that got no reply, and return how many there were."""
+    unanswered = rejects(labeller.store, labeller.settings).where(F.col("reason") == NO_RESPONSE)
+    return _analyze_batch(unanswered.select(*MESSAGE_COLUMNS), registry, labeller, new_label(), is_retry=True)
+
+
+def rejects(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
+    """The messages that are quarantined now, which leaves out those that a retry has settled."""
+    published = store.log(settings.analyzed_topic).read().select(*origin_columns(MESSAGE_KEY))
+    return still_rejected(store.quarantine(JOB).read(), published)
+
+
+def _analyze_batch(
+    messages: DataFrame, registry: SchemaRegistry, labeller: ModelLabeller, label: str, is_retry: bool = False
+) -> int:
+    settings = labeller.settings
+    version = registry.latest(settings.analyzed_topic)
+    records = with_record_fields(decode_as_latest(messages, registry, settings.processed_topic), PROCESSED_FIELDS)
+    with cached(reject_where(records, any_null(["content"]), INVALID_RECORD)) as decoded:
+        waiting = accepted(decoded).count()
+        log.info("%d articles await analysis", waiting)
+        labelled = labeller.with_labels(accepted(decoded), label)
+        if is_retry:
+            labelled = labelled.where(F.col("outcome") != NO_RESPONSE)
+        judged = labelled.withColumn("reason", F.nullif("outcome", F.lit(OK)))
+        analyzed = validate(judged, version.record, ANALYZED_FIELDS)
+        relay(analyzed.unionByName(rejected(decoded), allowMissingColumns=True), version, labeller.store, JOB, label)
+    return waiting

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from newsloom.operators.joins import skew_join
 from newsloom.operators.messages import of_topic
 from newsloom.operators.offsets import committed_positions, is_unread
+from newsloom.session import collect_bounded
 from newsloom.sources.message_log import PARTITION
 from newsloom.sources.store import Store
 from newsloom.sources.tables import batch_number
 
+# Beyond this many partitions, neighbouring ones share a bound, which keeps the filter short.
+_MAX_BOUNDS = 64
+
 
 class Consumer:
     """Copies the messages that a group has not read yet to the store, then commits its new position there.
@@ -29,7 +33,8 @@ class Consumer:
         # A stop between the two writes leaves the last batch uncommitted. Its content says what to commit.
         self._commit_last_batch()
         positions = committed_positions(self._commits()).select(*PARTITION, "next_offset")
-        unread = skew_join(of_topic(messages, self._topic), positions, PARTITION, "left").where(is_unread())
+        recent = of_topic(messages, self._topic).where(_may_be_unread(positions))
+        unread = skew_join(recent, positions, PARTITION, "left").where(is_unread())
         self.output.append(unread.drop("next_offset"))
         self._commit_last_batch()
         return self.output.read(self.output.batches(last=1))
@@ -44,3 +49,24 @@ class Consumer:
             reached = self.output.read([batch]).groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))
             commits = reached.select(F.lit(self._group).alias("group_name"), "*", now.alias("committed_at"))
             self.offsets.append(commits, f"after-{batch_number(batch)}")
+
+
+def _may_be_unread(positions: DataFrame) -> str:
+    """Lower bounds on the offsets, as plain ranges by which the scan skips row groups. No unread message fails them.
+
+    Partitions without a commit, and any that share a range with one, are not bounded.
+    """
+    width = (positions.agg(F.max("partition_no")).first()[0] or 0) // _MAX_BOUNDS + 1
+    ranges = (
+        positions.where("partition_no >= 0")
+        .groupBy(F.expr(f"partition_no div {max(width, 1)}"))
+        .agg(F.min("partition_no"), F.max("partition_no"), F.count("next_offset"), F.min("next_offset"))
+    )
+    terms, uncovered = [], -(1 << 31)
+    for _, first, last, committed, offset in sorted(collect_bounded(ranges, _MAX_BOUNDS, "ranges of partitions")):
+        if committed == last - first + 1:
+            if uncovered < first:
+                terms.append(f"partition_no >= {uncovered} AND partition_no < {first}")
+            terms.append(f"partition_no >= {first} AND partition_no <= {last} AND msg_offset >= {offset}")
+            uncovered = last + 1
+    return " OR ".join([*terms, f"partition_no >= {uncovered}"])

@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.cleaning import with_cleaned_fields
 from newsloom.operators.feeds import ITEM_KEY, screen_items
-from newsloom.operators.inference import FIRST_PASS, ModelLabeller
-from newsloom.operators.replies import OK
+from newsloom.operators.inference import ModelLabeller, still_rejected
+from newsloom.operators.replies import NO_RESPONSE, OK
 from newsloom.operators.taxonomy import topic_names, with_in_taxonomy
 from newsloom.operators.validation import accepted, rejected, validate
 from newsloom.plans.ingest import REJECT_COLUMNS
+from newsloom.plans.polls import responses_of, unfinished_polls
 from newsloom.records import ANALYZED_FIELDS, PROCESSED_FIELDS, RAW_FIELDS
-from newsloom.session import cached
+from newsloom.session import cached, spool
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.inputs import Inputs
 from newsloom.sources.model_service import ModelClient, RecordedModel
 from newsloom.sources.registry import SchemaRegistry
 from newsloom.sources.store import Store
 from newsloom.sources.tables import new_label
-from newsloom.sources.warehouse import WAREHOUSE_TABLE, load_articles
+from newsloom.sources.warehouse import WAREHOUSE_TABLE, load_articles, require_one_route
 from newsloom.streaming.runner import run_stream
 
 JOB = "end_to_end"
@@ -72,16 +73,29 @@ class NewsFlow:
 
     def run(self, responses: DataFrame) -> StageCounts:
         """Handle the items that are in neither output yet, and report what became of them."""
+        require_one_route(self.warehouse, ITEM_KEY)
         label = new_label()
-        self._write(responses, label, FIRST_PASS)
-        counts = _count_stages(self.warehouse.read_batch(label), self.quarantine.read_batch(label))
-        log.info("%s", counts)
-        return counts
+        self._write(responses, label)
+        return self._report(label)
 
     def run_stream(self, responses: DataFrame) -> None:
         """Handle a stream of responses from where the last run stopped. However late one is, it counts."""
-        progress = self.store.progress(JOB)
-        run_stream(responses, lambda batch, label: self._write(batch, label, pass_name=label), progress, self.settings)
+        require_one_route(self.warehouse, ITEM_KEY)
+        run_stream(responses, self._write, self.store.progress(JOB), self.settings)
+
+    def retry_unanswered(self, responses: DataFrame) -> StageCounts:
+        """Ask again for the quarantined items that got no reply, and report on those that have one now."""
+        unanswered = spool(self.rejects().where(F.col("reason") == NO_RESPONSE).select(*ITEM_KEY, "fetched_at"))
+        items = screen_items(responses_of(responses, unanswered)).join(unanswered, list(ITEM_KEY), "left_semi")
+        label = new_label()
+        with self.stages(items, label) as (articles, rejects):
+            load_articles(self.warehouse, articles, label)
+            self.quarantine.append(rejects.where(F.col("reason") != NO_RESPONSE), label)
+        return self._report(label)
+
+    def rejects(self) -> DataFrame:
+        """The items that are quarantined now, which leaves out those that a retry has settled."""
+        return still_rejected(self.quarantine.read(), self.warehouse.read().select(*ITEM_KEY))
 
     @contextmanager
     def stages(self, items: DataFrame, pass_name: str) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -93,17 +107,25 @@ class NewsFlow:
             labelled = self.labeller.with_labels(accepted(processed), pass_name).withColumns(
                 {"reason": F.nullif("outcome", F.lit(OK)), "original": F.col("failure")}
             )
-            analyzed = self._checked(labelled, "analyze", settings.analyzed_topic, ANALYZED_FIELDS)
-            articles = accepted(analyzed).select(F.col("fetched_at").alias("ingest_ts"), *ITEM_KEY, *ANALYZED_FIELDS)
-            early, late = (rejected(rows).select("stage", *REJECT_COLUMNS) for rows in (processed, analyzed))
-            yield with_in_taxonomy(articles, self.topic_labels), early.unionByName(late)
-
-    def _write(self, responses: DataFrame, label: str, pass_name: str) -> None:
-        items = screen_items(responses, self.settings.item_limit)
-        new_items = self.quarantine.unseen(self.warehouse.unseen(items, ITEM_KEY, label), ITEM_KEY, label)
-        with self.stages(new_items, pass_name) as (articles, rejects):
-            load_articles(self.warehouse, articles, label)
-            self.quarantine.append(rejects, label)
+            with cached(self._checked(labelled, "analyze", settings.analyzed_topic, ANALYZED_FIELDS)) as analyzed:
+                articles = accepted(analyzed).selectExpr("fetched_at AS ingest_ts", *ITEM_KEY, *ANALYZED_FIELDS)
+                early, late = (rejected(rows).select("stage", *REJECT_COLUMNS) for rows in (processed, analyzed))
+                yield with_in_taxonomy(articles, self.topic_labels), early.unionByName(late)
+
+    def _write(self, responses: DataFrame, label: str) -> None:
+        """The label also names the pass, so a failed model call binds only this batch and its restart."""
+        with unfinished_polls(responses, self.store, JOB, self.settings.item_limit, label) as pending:
+            items = screen_items(pending.responses, self.settings.item_limit)
+            for output in (self.warehouse, self.quarantine):
+                items = output.unseen(items, ITEM_KEY, label, within=pending.ids)
+            with self.stages(items, label) as (articles, rejects):
+                load_articles(self.warehouse, articles, label)
+                self.quarantine.append(rejects, label)
+
+    def _report(self, label: str) -> StageCounts:
+        counts = _count_stages(self.warehouse.read_batch(label), self.quarantine.read_batch(label))
+        log.info("%s", counts)
+        return counts
 
     def _checked(self, rows: DataFrame, stage: str, topic: str, fields: Sequence[str]) -> DataFrame:
         """Validate, and put this stage's name on the rows that have been rejected since the last stage."""

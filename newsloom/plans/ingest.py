@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.operators.feeds import ITEM_KEY, screen_items, strict_outcomes
 from newsloom.operators.messages import encode
 from newsloom.operators.validation import RejectedRowsError, accepted, rejected, validate
+from newsloom.plans.polls import unfinished_polls
 from newsloom.records import RAW_FIELDS
 from newsloom.session import cached, spool
 from newsloom.settings import DEFAULTS, Settings
@@ -25,10 +26,13 @@ def ingest(responses: DataFrame, registry: SchemaRegistry, store: Store, setting
     """
     version = registry.latest(settings.raw_topic)
     log, quarantine = store.log(settings.raw_topic), store.quarantine(JOB)
-    items = validate(screen_items(responses, settings.item_limit), version.record, RAW_FIELDS)
-    with cached(quarantine.unseen(log.unseen(items, ITEM_KEY), ITEM_KEY)) as new_items:
-        log.append(accepted(new_items).withColumn("msg_value", encode(version)), ITEM_KEY)
-        quarantine.append(rejected(new_items).select(*REJECT_COLUMNS))
+    with unfinished_polls(responses, store, f"{JOB}.{settings.raw_topic}", settings.item_limit) as pending:
+        items = validate(screen_items(pending.responses, settings.item_limit), version.record, RAW_FIELDS)
+        for output in (log, quarantine):
+            items = output.unseen(items, ITEM_KEY, within=pending.ids)
+        with cached(items):
+            log.append(accepted(items).withColumn("msg_value", encode(version)), ITEM_KEY)
+            quarantine.append(rejected(items).select(*REJECT_COLUMNS))
 
 
 def quarantine_bad_items(responses: DataFrame, store: Store) -> DataFrame:

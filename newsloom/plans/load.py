@@ -7,10 +7,10 @@ from newsloom.operators.messages import dead_letters, decode_as_written, of_topi
 from newsloom.operators.validation import accepted
 from newsloom.session import cached, collect_bounded
 from newsloom.settings import DEFAULTS, Settings
-from newsloom.sources.message_log import POSITION
+from newsloom.sources.message_log import MESSAGE_KEY
 from newsloom.sources.registry import SchemaRegistry, SchemaVersion
 from newsloom.sources.store import Store
-from newsloom.sources.warehouse import WAREHOUSE_TABLE, load_articles
+from newsloom.sources.warehouse import WAREHOUSE_TABLE, load_articles, require_one_route
 from newsloom.streaming.runner import run_stream
 
 JOB = "load"
@@ -22,17 +22,18 @@ def load(messages: DataFrame, registry: SchemaRegistry, store: Store, settings:
     The table is created on demand and gains a column when the first record with that field arrives. In rows
     whose schema lacks a field it is null, not a later version's default, so "not known" stays recognisable.
     """
-    topic = settings.analyzed_topic
+    topic, warehouse = settings.analyzed_topic, store.table(WAREHOUSE_TABLE)
+    require_one_route(warehouse, MESSAGE_KEY)
 
     def handle(batch: DataFrame, label: str) -> None:
         with cached(without_sound_bytes(decode_as_written(batch, registry, topic))) as decoded:
             sound = accepted(decoded)
             fields = [f"record.{name}" for name in _fields_in_use(sound, registry.writers(topic))]
-            articles = sound.select(F.col("msg_ts").alias("ingest_ts"), *POSITION, *fields)
-            load_articles(store.table(WAREHOUSE_TABLE), articles, label)
+            articles = sound.select(F.col("msg_ts").alias("ingest_ts"), *MESSAGE_KEY, *fields)
+            load_articles(warehouse, articles, label)
             store.quarantine(JOB).append(dead_letters(decoded), label)
 
-    run_stream(of_topic(messages, topic), handle, store.progress(JOB), settings)
+    run_stream(of_topic(messages, topic), handle, store.progress(JOB, topic), settings)
 
 
 def _fields_in_use(sound: DataFrame, writers: list[SchemaVersion]) -> list[str]:

@@ -12,7 +12,7 @@ from newsloom.operators.versions import drop_replays, revisions
 from newsloom.records import ANALYZED_FIELDS
 from newsloom.session import cached
 from newsloom.settings import DEFAULTS, Settings
-from newsloom.sources.message_log import POSITION
+from newsloom.sources.message_log import MESSAGE_KEY, POSITION
 from newsloom.sources.registry import SchemaRegistry
 from newsloom.sources.store import Store
 from newsloom.sources.warehouse import with_all_fields
@@ -43,10 +43,10 @@ class CurrentArticles:
         Only the changed rows are written, in one step, so a stopped or repeated merge does no harm.
         """
         with cached(without_sound_bytes(decode_as_written(messages, registry, settings.analyzed_topic))) as decoded:
-            changes = with_all_fields(accepted(decoded).select(*POSITION, "msg_ts", "record.*"))
+            changes = with_all_fields(accepted(decoded).select(*MESSAGE_KEY, "msg_ts", "record.*"))
             has_url = F.coalesce(F.col("url") != "", F.lit(False))
-            self.quarantine.append(self.quarantine.unseen(dead_letters(decoded), POSITION))
-            self.changes_without_url.append(self.changes_without_url.unseen(changes.where(~has_url), POSITION))
+            self.quarantine.append(self.quarantine.unseen(dead_letters(decoded), MESSAGE_KEY))
+            self.changes_without_url.append(self.changes_without_url.unseen(changes.where(~has_url), MESSAGE_KEY))
             self.table.merge(self._winners(changes.where(has_url)))
 
     def _winners(self, changes: DataFrame) -> DataFrame:

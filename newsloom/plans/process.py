@@ -8,7 +8,7 @@ from newsloom.operators.validation import INVALID_RECORD, any_null, reject_where
 from newsloom.plans.publish import relay
 from newsloom.records import PROCESSED_FIELDS, RAW_FIELDS
 from newsloom.settings import DEFAULTS, Settings
-from newsloom.sources.message_log import POSITION
+from newsloom.sources.message_log import MESSAGE_KEY
 from newsloom.sources.registry import SchemaRegistry
 from newsloom.sources.store import Store
 from newsloom.streaming.runner import run_stream
@@ -29,7 +29,7 @@ def process_stream(
     def handle(batch: DataFrame, label: str) -> None:
         _process_batch(batch, registry, store, settings, label)
 
-    run_stream(of_topic(messages, settings.raw_topic), handle, store.progress(JOB), settings)
+    run_stream(of_topic(messages, settings.raw_topic), handle, store.progress(JOB, settings.raw_topic), settings)
 
 
 def processed_records(messages: DataFrame, registry: SchemaRegistry, settings: Settings = DEFAULTS) -> DataFrame:
@@ -43,6 +43,6 @@ def processed_records(messages: DataFrame, registry: SchemaRegistry, settings: S
 def _process_batch(
     messages: DataFrame, registry: SchemaRegistry, store: Store, settings: Settings, label: str | None = None
 ) -> None:
-    unpublished = store.log(settings.processed_topic).unseen(messages, POSITION, label)
-    records = processed_records(store.quarantine(JOB).unseen(unpublished, POSITION, label), registry, settings)
+    unpublished = store.log(settings.processed_topic).unseen(messages, MESSAGE_KEY, label)
+    records = processed_records(store.quarantine(JOB).unseen(unpublished, MESSAGE_KEY, label), registry, settings)
     relay(records, registry.latest(settings.processed_topic), store, JOB, label)

@@ -17,7 +17,7 @@ from newsloom.operators.validation import accepted, rejected, validate
 from newsloom.records import ANALYZED_FIELDS, RAW_FIELDS
 from newsloom.session import cached
 from newsloom.settings import DEFAULTS, Settings
-from newsloom.sources.message_log import MESSAGE_COLUMNS, MESSAGE_KEY, POSITION
+from newsloom.sources.message_log import MESSAGE_COLUMNS, MESSAGE_KEY
 from newsloom.sources.registry import SchemaRegistry, SchemaVersion
 from newsloom.sources.store import Store
 
@@ -54,7 +54,8 @@ def relay(records: DataFrame, version: SchemaVersion, store: Store, job: str, la
     """Send each input message to one output: its record to the version's topic, or its bytes to quarantine."""
     encoded = without_sound_bytes(records).select(*DEAD_LETTER_COLUMNS, encode(version).alias("encoded"))
     with cached(encoded) as outgoing:
-        store.log(version.topic).append(accepted(outgoing).withColumn("msg_value", F.col("encoded")), POSITION, label)
+        values = accepted(outgoing).withColumn("msg_value", F.col("encoded"))
+        store.log(version.topic).append(values, MESSAGE_KEY, label)
         store.quarantine(job).append(dead_letters(outgoing), label)
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import period_start
-from newsloom.operators.feeds import screen_items
-from newsloom.operators.inference import FIRST_PASS
+from newsloom.operators.feeds import ITEM_KEY, screen_items
 from newsloom.operators.joins import skew_join
+from newsloom.operators.replies import NO_RESPONSE
 from newsloom.plans.end_to_end import NewsFlow
+from newsloom.session import spool
 from newsloom.sources.tables import AppendTable, new_label
 
 JOB = "scheduled_runs"
@@ -40,7 +41,11 @@ class ScheduledRuns:
         last: datetime | None = None,
         retry_failed_calls: bool = False,
     ) -> None:
-        """Do or redo the runs from the one that holds ``first`` to the one that holds ``last``; by default all."""
+        """Do or redo the runs from the one that holds ``first`` to the one that holds ``last``; by default all.
+
+        A redone run keeps its items that got no reply in the quarantine, unless ``retry_failed_calls`` is set. A
+        failure in one run does not keep a later one from asking again for the same text.
+        """
         execution = new_label()
         in_range = responses.where(self._in_range(first, last))
 
@@ -48,9 +53,15 @@ class ScheduledRuns:
             return rows.withColumns({"run_start": self._run_start(F.col(fetched_at)), "execution": F.lit(execution)})
 
         items = screen_items(in_range, self._flow.settings.item_limit)
-        with self._flow.stages(items, execution if retry_failed_calls else FIRST_PASS) as (articles, rejects):
+        failed_before = None
+        if self._ledger.exists() and not retry_failed_calls:
+            unanswered = self.rejects().where(self._in_range(first, last) & (F.col("reason") == NO_RESPONSE))
+            failed_before = spool(unanswered.drop("run_start").join(in_range.select("poll_id"), "poll_id", "left_semi"))
+            items = items.join(failed_before, list(ITEM_KEY), "left_anti")
+        with self._flow.stages(items, execution) as (articles, rejects):
+            every_reject = rejects if failed_before is None else rejects.unionByName(failed_before)
             self._articles.append(marked(articles, "ingest_ts"), execution)
-            self._rejects.append(marked(rejects), execution)
+            self._rejects.append(marked(every_reject), execution)
         loaded, quarantined = self._articles.read_batch(execution), self._rejects.read_batch(execution)
         self._ledger.merge(_ledger_entries(marked(in_range), loaded, quarantined))
 

@@ -36,9 +36,10 @@ class Settings:
     max_output_tokens: int = 1000
     seconds_per_call: float = 3.0
     model_lanes: int = 1
+    model_attempts: int = 3
 
     def __post_init__(self) -> None:
-        for name in ("run_minutes", "item_limit", "fetch_attempts", "prompt_chars", "model_lanes"):
+        for name in ("run_minutes", "item_limit", "fetch_attempts", "prompt_chars", "model_lanes", "model_attempts"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 

@@ -1,5 +1,6 @@
 """Services that answer feed requests: the live one, and a stand-in made of saved responses."""
 
+import json
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -41,7 +42,10 @@ class RecordedFeeds:
 
 @dataclass(frozen=True)
 class LiveFeeds:
-    """Requests the feeds from executor tasks, with the key in a header, retrying every kind of failure."""
+    """Requests the feeds from executor tasks, with the key in a header, retrying every kind of failure.
+
+    A body that is not JSON, such as the error page of a proxy, is a failure whatever its status was.
+    """
 
     key: str = field(repr=False)
     settings: Settings = DEFAULTS
@@ -74,7 +78,9 @@ class LiveFeeds:
             if attempt > 1:
                 self.sleep(self.settings.fetch_pause_s)
             try:
-                payload, error = self.transport(url, headers, None, self.settings.fetch_timeout_s), None
+                body = self.transport(url, headers, None, self.settings.fetch_timeout_s)
+                json.loads(body, parse_int=str)
+                payload, error = body, None
                 break
             except Exception as failure:
                 error = describe(failure)

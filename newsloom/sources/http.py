@@ -2,6 +2,9 @@
 
 import urllib.request
 from collections.abc import Callable, Mapping
+from http import HTTPStatus
+from http.client import HTTPException
+from urllib.error import HTTPError
 
 # (url, headers, body or None, timeout in seconds) -> response text. Any failure is raised.
 Transport = Callable[[str, Mapping[str, str], str | None, float], str]
@@ -19,6 +22,14 @@ def http_request(url: str, headers: Mapping[str, str], body: str | None, timeout
         return response.read().decode(response.headers.get_content_charset() or "utf-8", errors="replace")
 
 
+def is_transient(error: Exception) -> bool:
+    """Whether the same request may well succeed later: after a timeout, a lost connection, throttling or an outage."""
+    if isinstance(error, HTTPError):
+        passing = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.CONFLICT, HTTPStatus.TOO_MANY_REQUESTS)
+        return error.code in passing or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR
+    return isinstance(error, OSError | HTTPException)
+
+
 def describe(error: Exception) -> str:
     """A failure as the text that is stored with its row."""
     return f"{type(error).__name__}: {error}"

@@ -48,9 +48,11 @@ class MessageLog:
     def stream(self, max_batch_bytes: int = 0) -> DataFrame:
         return self.table.stream(max_batch_bytes)
 
-    def unseen(self, rows: DataFrame, origin: Sequence[str], label: str | None = None) -> DataFrame:
+    def unseen(
+        self, rows: DataFrame, origin: Sequence[str], label: str | None = None, within: DataFrame | None = None
+    ) -> DataFrame:
         """The rows from which no message has been published yet."""
-        return self.table.unseen(rows, origin, label, _ORIGIN)
+        return self.table.unseen(rows, origin, label, _ORIGIN, within)
 
 
 def origin_columns(origin: Sequence[str]) -> list[Column]:

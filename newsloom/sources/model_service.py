@@ -12,10 +12,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.operators.joins import skew_join
 from newsloom.operators.ranking import first_per_group
 from newsloom.session import spool
 from newsloom.settings import DEFAULTS
-from newsloom.sources.http import Transport, describe, http_request
+from newsloom.sources.http import Transport, describe, http_request, is_transient
 
 REPLY_COLUMNS = ("prompt_sha256", "call_id", "response", "error")
 REPLY_SCHEMA = "prompt_sha256 string, call_id bigint, response string, error string"
@@ -38,8 +39,9 @@ class RecordedModel:
 
     def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
         answered = self.calls.where(F.col("response").isNotNull()).select("prompt_sha256", "call_id", "response")
-        newest = first_per_group(answered, ["prompt_sha256"], [F.desc("call_id")])
-        replies = requests.join(newest, "prompt_sha256", "left")
+        asked = spool(requests.select("prompt_sha256"))
+        wanted = skew_join(answered, asked, ["prompt_sha256"], "left_semi")
+        replies = asked.join(first_per_group(wanted, ["prompt_sha256"], [F.desc("call_id")]), "prompt_sha256", "left")
         yield replies.withColumn("error", F.when(F.col("response").isNull(), "no_reply")).select(*REPLY_COLUMNS)
 
 
@@ -48,12 +50,14 @@ class LiveModel:
     """Calls ``complete(request_json) -> reply text`` from executor tasks.
 
     ``seconds_per_call`` is the pace of the whole job. The calls run in ``lanes`` tasks, which take turns at the
-    ticks of the wall clock and so need no other coordination. A call that raises becomes an ``error`` row.
+    ticks of the wall clock and so need no other coordination. A transient failure is tried again at the lane's
+    next turn, up to ``attempts`` calls in all. A call that still raises becomes an ``error`` row.
     """
 
     complete: Callable[[str], str]
     seconds_per_call: float = DEFAULTS.seconds_per_call
     lanes: int = DEFAULTS.model_lanes
+    attempts: int = DEFAULTS.model_attempts
     calls_per_lane_and_portion: int = 200
 
     def answer(self, requests: DataFrame) -> Iterator[DataFrame]:
@@ -67,15 +71,21 @@ class LiveModel:
 
     def _run_lane(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            replies = []
-            for prompt_sha256, request_json in batch.itertuples(index=False):
-                self._wait_for_turn(TaskContext.get().partitionId())
-                try:
-                    replies.append((prompt_sha256, self.complete(request_json), None))
-                except Exception as failure:
-                    replies.append((prompt_sha256, None, describe(failure)))
+            replies = [(prompt, *self._call(request_json)) for prompt, request_json in batch.itertuples(index=False)]
             yield pd.DataFrame(replies, columns=["prompt_sha256", "response", "error"])
 
+    def _call(self, request_json: str) -> tuple[str | None, str | None]:
+        """The reply and no error, or no reply and the last error."""
+        for _ in range(self.attempts):
+            self._wait_for_turn(TaskContext.get().partitionId())
+            try:
+                return self.complete(request_json), None
+            except Exception as failure:
+                error = describe(failure)
+                if not is_transient(failure):
+                    break
+        return None, error
+
     def _wait_for_turn(self, lane: int) -> None:
         if self.seconds_per_call:
             time.sleep((lane * self.seconds_per_call - time.time()) % (self.lanes * self.seconds_per_call))

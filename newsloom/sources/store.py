@@ -42,9 +42,9 @@ class Store:
     def quarantine(self, job: str) -> AppendTable:
         return AppendTable(self.spark, self.path(f"quarantine/{job}"))
 
-    def progress(self, job: str) -> str:
-        """The checkpoint location of a streaming job."""
-        return self.path(f"progress/{job}")
+    def progress(self, job: str, topic: str | None = None) -> str:
+        """The checkpoint location of a streaming job, or of its reading of one topic."""
+        return self.path(f"progress/{job}.{topic}" if topic else f"progress/{job}")
 
     def save_result(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a new edition of a result that is always computed in full, and return it read back."""

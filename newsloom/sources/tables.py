@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom.operators.ranking import first_per_group
+from newsloom.session import collect_bounded, spool
 from newsloom.sources.files import Folder
 
 _SCHEMA_FILE = "_schema.json"
@@ -43,7 +44,7 @@ class AppendTable:
     def next_batch_number(self) -> int:
         return _number_after(self.batches(last=1))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> None:
         """Add the rows as one batch. If the table already holds a batch with this label, do nothing."""
         if label and self.holds(label):
             return
@@ -54,14 +55,25 @@ class AppendTable:
             raise ValueError(f"a batch label may hold only letters, digits, '_', '.' and '-': {label!r}")
         schema = _widened(self._schema_of(batches[-1]), rows.schema) if batches else rows.schema
         staged = f"_staged-{attempt}"
-        rows.write.parquet(self.folder.child(staged))
+        rows.write.partitionBy(*partition_by).parquet(self.folder.child(staged))
         self.folder.write_text(f"{staged}/{_SCHEMA_FILE}", schema.json())
         self.folder.publish(staged, name)
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows stored now, or those of some batches. Columns that a batch predates are null."""
         batches = self._required(batches)
-        return self.spark.read.schema(self._schema_of(batches[-1])).parquet(*map(self.folder.child, batches))
+        schema = self._schema_of(batches[-1])
+        return self._scan(batches, schema).selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def columns(self) -> list[str]:
+        return [name for batch in self.batches(last=1) for name in self._schema_of(batch).names]
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a stored table of keys. Only the batches that hold any are read beyond those columns."""
+        batches = self._required(None)
+        hits = self._scan(batches, keys.schema).join(keys, keys.columns, "left_semi").select("batch").distinct()
+        holding = {f"batch={row.batch}" for row in collect_bounded(hits, len(batches), "batches")}
+        return self.read(sorted({*holding, batches[-1]})).join(keys, keys.columns, "left_semi")
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that were appended under this label."""
@@ -74,17 +86,33 @@ class AppendTable:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return reader.parquet(self.folder.child("batch=*"))
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str], label: str | None = None, prefix: str = "") -> DataFrame:
+    def unseen(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        label: str | None = None,
+        prefix: str = "",
+        within: DataFrame | None = None,
+    ) -> DataFrame:
         """The rows whose key the table does not hold yet, in columns that are named like ``prefix + key``.
 
         A stream passes its batch's ``label``. Its own progress keeps it from repeating itself, so only the
-        batches of other writers are searched, and normally there are none.
+        batches of other writers are searched, and normally there are none. ``within`` lists the values that the
+        rows have in some of the key columns, which leaves so few stored keys that the rows need no shuffle.
         """
         own = f"-{label.rpartition('.')[0]}." if label else None
         others = [name for name in self.batches() if not (own and own in name)]
         if not others or not all(prefix + key in self._schema_of(others[-1]).names for key in keys):
             return rows
-        return rows.join(self.read(others).select([prefix + key for key in keys]).toDF(*keys), list(keys), "left_anti")
+        stored = self.read(others).select([prefix + key for key in keys]).toDF(*keys)
+        if within is not None:
+            stored = spool(stored.join(within, within.columns, "left_semi"))
+        return rows.join(stored, list(keys), "left_anti")
+
+    def _scan(self, batches: Sequence[str], schema: StructType) -> DataFrame:
+        """With the extra column ``batch``, which Spark takes from the folder names."""
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*map(self.folder.child, batches))
 
     def _labelled(self, label: str) -> list[str]:
         return self.folder.names(f"batch={'?' * 9}-{label}")

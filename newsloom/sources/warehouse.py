@@ -1,19 +1,30 @@
 """The table of analyzed articles that the reports read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.times import utc_day
 from newsloom.records import ANALYZED_SCHEMA
 from newsloom.sources.tables import AppendTable
 
 WAREHOUSE_TABLE = "warehouse_articles"
+DAY_COLUMN = "ingest_day"
 
 # An article id is made of the batch number, the writing task and the row's number within that task.
-_TASK_BITS, _ROW_BITS = 20, 24
+_TASK_BITS, _ROW_BITS = 21, 22
+
+
+class MixedRoutesError(RuntimeError):
+    """The fused flow and the stage-by-stage jobs cannot recognise each other's rows, and would load them twice."""
 
 
 def load_articles(table: AppendTable, articles: DataFrame, label: str | None = None) -> None:
-    """Append articles, giving each an ``article_id`` that is unique in the table. This needs no shuffle."""
+    """Append articles, giving each an ``article_id`` that is unique in the table. This needs no shuffle.
+
+    Each batch has a folder per UTC day of ``ingest_ts``, so a filter on ``ingest_day`` skips the other days' files.
+    """
     task = F.spark_partition_id().cast("long")
     row = F.monotonically_increasing_id() - F.shiftleft(task, 33)
     fits = (F.col("_task") < 1 << _TASK_BITS) & (F.col("_row") < 1 << _ROW_BITS)
@@ -22,7 +33,19 @@ def load_articles(table: AppendTable, articles: DataFrame, label: str | None = N
         F.raise_error("too many tasks, or rows in a task, for one batch of article ids")
     )
     numbered = articles.withColumns({"_task": task, "_row": row})
-    table.append(numbered.select(article_id.alias("article_id"), *articles.columns), label)
+    dated = numbered.select(article_id.alias("article_id"), *articles.columns, utc_day("ingest_ts").alias(DAY_COLUMN))
+    table.append(dated, label, partition_by=[DAY_COLUMN])
+
+
+def require_one_route(table: AppendTable, origin: Sequence[str]) -> None:
+    """Refuse a table whose rows were loaded under another key than ``origin``."""
+    if table.exists() and origin[-1] not in table.columns():
+        raise MixedRoutesError(f"{table.folder.path} is loaded by another job; give this one a store of its own")
+
+
+def register_warehouse(table: AppendTable, name: str = WAREHOUSE_TABLE) -> None:
+    """Let ``spark.sql`` query the table by name, with all rows and columns that it has now."""
+    table.read().createOrReplaceTempView(name)
 
 
 def with_all_fields(articles: DataFrame) -> DataFrame:

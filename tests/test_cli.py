@@ -1,10 +1,14 @@
+import json
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from newsloom.cli import WATCHERS, main
 from newsloom.records import ANALYZED_FIELDS
 from newsloom.settings import Settings
 from newsloom.sources.store import Store
-from newsloom.sources.warehouse import WAREHOUSE_TABLE
+from newsloom.sources.warehouse import WAREHOUSE_TABLE, MixedRoutesError
 from tests.support.frames import rows_of
 
 
@@ -16,7 +20,7 @@ def command(spark, store, data_root):
     return run
 
 
-def test_the_four_stages_chained_through_topics_equal_the_fused_flow(spark, store, command):
+def test_the_four_stages_chained_through_topics_equal_the_fused_flow(spark, store, command, capsys):
     fused = Store(spark, store.path("fused"))
     command("run --recorded --item-limit 5", fused)
     for line in ("ingest --item-limit 5", "process --stream", "analyze --recorded", "load"):
@@ -25,6 +29,14 @@ def test_the_four_stages_chained_through_topics_equal_the_fused_flow(spark, stor
     assert loaded
     assert loaded == rows_of(fused.table(WAREHOUSE_TABLE).read(), *ANALYZED_FIELDS)
 
+    for line, target in (("run --recorded", store), ("load --from-table", fused)):
+        with pytest.raises(MixedRoutesError):
+            command(line, target)
+    for target in (store, fused):
+        command("retry --recorded", target)
+        main(["sql", "SELECT concat(count(*), ' rows') FROM warehouse_articles", "--store", target.root])
+        assert f"|{len(loaded)} rows" in capsys.readouterr().out
+
     main(["query", "coverage_rollup", "--store", store.root])
     assert rows_of(store.result("coverage_rollup").where("depth = 0"), "articles") == [(len(loaded),)]
     main(["watch", "entity_spells", "--store", store.root])
@@ -51,9 +63,12 @@ def test_the_four_stages_chained_through_topics_equal_the_fused_flow(spark, stor
         *(f"watch {job.NAME}" for job in WATCHERS),
     ],
 )
-def test_each_command_writes_to_the_store(store, command, tmp_path, line):
+def test_each_command_writes_rows_to_the_store(store, command, line):
     command(line.format(store=store.root))
-    assert any(tmp_path.rglob("part-*"))
+    outputs = [Path(store.root, name) for name in ("tables", "topics", "json")]
+    stored = sum(pq.read_metadata(file).num_rows for folder in outputs for file in folder.rglob("part-*.parquet"))
+    exported = sum(len(json.loads(file.read_bytes())) for file in outputs[-1].rglob("part-*"))
+    assert stored + exported > 0
 
 
 def test_live_commands_say_what_they_lack(command, monkeypatch):

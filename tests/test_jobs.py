@@ -19,7 +19,7 @@ from newsloom.sources.inputs import Inputs
 from newsloom.sources.model_service import RecordedModel
 from newsloom.sources.registry import SchemaRegistry
 from newsloom.sources.store import Store
-from newsloom.sources.warehouse import WAREHOUSE_TABLE
+from newsloom.sources.warehouse import WAREHOUSE_TABLE, register_warehouse
 from tests.support import plain_avro
 from tests.support.frames import add_file, at, rows_of, table
 from tests.support.plain_avro import ANALYZED, OLD_ANALYZED, OLD_RAW, PROCESSED, RAW, message, record_schema
@@ -58,6 +58,11 @@ def flow(spark, registry, client, store):
     return NewsFlow(registry, table(spark, "topic_labels", [{"topic": "sport"}]), client, store)
 
 
+@pytest.fixture
+def flow_in_outage(flow, client):
+    return NewsFlow(flow.registry, flow.topic_labels, RecordedModel(client.calls.limit(0)), flow.store)
+
+
 def registry_of(spark, *versions):
     return SchemaRegistry.load(table(spark, "schema_versions", versions))
 
@@ -130,6 +135,31 @@ def test_processing_sends_each_message_to_one_output_once(spark, registry, store
     assert letters == [(2, "too_short", b"{}")]
 
 
+@pytest.mark.parametrize("streaming", [False, True])
+def test_two_topics_with_equal_positions_both_reach_one_store(spark, store, tmp_path, streaming):
+    other = plain_avro.version("other_raw", 1, 99, record_schema(" ".join(RAW_FIELDS)))
+    inputs, registry = Inputs(spark, str(tmp_path)), registry_of(spark, RAW, other, PROCESSED)
+    job, read = (process.process_stream, inputs.stream) if streaming else (process.process, inputs.read)
+    for version in (RAW, other):
+        add_file(tmp_path, "topic_messages", [message(version), message(version, msg_value=None)])
+    for topic in ["news_raw", "other_raw"] * 2:
+        job(read("topic_messages"), registry, store, replace(DEFAULTS, raw_topic=topic))
+    published = rows_of(store.log("news_processed").read(), "origin_topic_name", "origin_msg_offset")
+    assert published == [("news_raw", 1), ("other_raw", 1)]
+    letters = rows_of(store.quarantine(process.JOB).read(), "topic_name", "msg_offset")
+    assert letters == [("news_raw", 2), ("other_raw", 2)]
+
+
+def test_unanswered_messages_can_be_analyzed_later(spark, registry, client, store, tmp_path):
+    contents = ["good news", "garbled", "never answered"]
+    add_file(tmp_path, "topic_messages", [message(PROCESSED, content=content) for content in contents])
+    messages = Inputs(spark, str(tmp_path)).stream("topic_messages")
+    analyze.analyze(messages, registry, ModelLabeller(RecordedModel(client.calls.limit(0)), store))
+    assert [analyze.retry_unanswered(registry, ModelLabeller(client, store)) for _ in range(2)] == [3, 1]
+    assert rows_of(store.log("news_analyzed").read(), "origin_msg_offset") == [(1,)]
+    assert rows_of(analyze.rejects(store), "msg_offset", "reason") == [(2, "bad_response"), (3, "no_response")]
+
+
 def test_analysis_resumes_and_counts_what_is_waiting(spark, registry, client, store, tmp_path):
     def run():
         messages = Inputs(spark, str(tmp_path)).stream("topic_messages")
@@ -160,7 +190,8 @@ def test_loading_adds_a_column_when_a_record_brings_it(spark, registry, store, t
     with stopped_at(warehouse, after_commit=True):
         load.load(inputs.stream("topic_messages"), registry, store)
     load.load(inputs.stream("topic_messages"), registry, store)
-    assert rows_of(warehouse.read(), "msg_offset", "entities") == [(1, None), (2, [])]
+    register_warehouse(warehouse)
+    assert rows_of(spark.sql("SELECT msg_offset, entities FROM warehouse_articles")) == [(1, None), (2, [])]
 
 
 def test_the_whole_flow_accounts_for_every_item(flow, responses):
@@ -169,6 +200,40 @@ def test_the_whole_flow_accounts_for_every_item(flow, responses):
     assert_flow_is_complete(flow)
 
 
+def test_a_later_poll_asks_again_and_a_retry_settles_what_an_outage_left(flow, flow_in_outage, responses):
+    flow_in_outage.run(responses.where("poll_id = 1"))
+    flow.run(responses)
+    assert rows_of(flow.warehouse.read(), "poll_id", "item_pos") == LOADED[1:]
+
+    with stopped_at(flow.quarantine):
+        flow.retry_unanswered(responses)
+    assert flow.retry_unanswered(responses) == StageCounts(published=1, processed=1, loaded=0, quarantined=1)
+    assert rows_of(flow.warehouse.read(), "poll_id", "item_pos") == LOADED
+    assert rows_of(flow.rejects(), "poll_id", "item_pos", "stage", "reason") == QUARANTINED
+
+
+def test_a_failed_call_binds_only_its_own_scheduled_run(flow, flow_in_outage, responses):
+    ScheduledRuns(flow_in_outage).run(responses, last=at())
+    runs = ScheduledRuns(flow)
+    runs.run(responses, first=at(minutes=30))
+    assert rows_of(runs.articles(), "poll_id", "item_pos") == LOADED[1:]
+
+    before = rows_of(runs.ledger())
+    runs.run(responses)
+    assert rows_of(runs.ledger()) == before
+
+    runs.run(responses, retry_failed_calls=True)
+    assert rows_of(runs.articles(), "poll_id", "item_pos") == LOADED
+    assert rows_of(runs.rejects(), "poll_id", "item_pos", "stage", "reason") == QUARANTINED
+
+
+def test_late_responses_and_a_raised_limit_reopen_finished_work(responses, registry, store):
+    ingest.ingest(responses.where("poll_id = 3"), registry, store, replace(DEFAULTS, item_limit=1))
+    ingest.ingest(responses, registry, store)
+    published = rows_of(store.log("news_raw").read(), "origin_poll_id", "origin_item_pos")
+    assert published == [(1, 0), (1, 1), (1, 3), (3, 0), (3, 1)]
+
+
 def test_a_stream_can_take_over_from_batch_runs(spark, flow, responses, tmp_path):
     flow.run(responses.where("poll_id = 1"))
     add_file(tmp_path, "feed_responses", RESPONSES)

@@ -1,5 +1,8 @@
 """The properties of the plans on which running at scale depends."""
 
+import re
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,11 +14,17 @@ from newsloom.operators.ranking import newest_article_per
 from newsloom.operators.replies import parse_replies
 from newsloom.operators.running import slice_in_order, with_preceding
 from newsloom.operators.validation import accepted
+from newsloom.plans.consume import Consumer
+from newsloom.plans.polls import unfinished_polls
 from newsloom.plans.process import processed_records
 from newsloom.reports.queries import coverage_rollup, warehouse_quality_audit
+from newsloom.session import spread_by_output
+from newsloom.sketches.estimates import frequent_entities, length_quantiles
 from newsloom.sources.inputs import Inputs
+from newsloom.sources.model_service import RecordedModel
+from newsloom.sources.warehouse import load_articles, register_warehouse
 from newsloom.streaming.runner import run_stream
-from tests.support.frames import configured, rows_of
+from tests.support.frames import add_file, at, configured, rows_of, table
 
 TINY_SKEW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -113,6 +122,68 @@ def test_a_hot_group_is_scanned_in_slices(spark, hot_rows):
         assert max(rows_of(sliced.groupBy("_slice").count(), "count")) < (6_000,)
 
 
+def test_the_tasks_that_unfold_pairs_follow_the_number_of_pairs(spark):
+    tiles = spark.range(100)
+    tasks = [spread_by_output(tiles, F.lit(pairs)).rdd.getNumPartitions() for pairs in (1, 4_000_000, 12_000_000)]
+    assert tasks == [1, 100, 300]
+
+
+@pytest.mark.parametrize("estimate", [length_quantiles, frequent_entities])
+def test_sketches_keep_the_scan_s_tasks_and_are_merged_in_two_levels(inputs, plan, estimate):
+    text = plan(estimate(inputs.read("warehouse_articles")))
+    assert (text.count("Coalesce"), text.count("Exchange"), text.count("title")) == (0, 2, 0)
+
+
+def test_finished_polls_are_removed_before_parsing(spark, inputs, store, plan):
+    responses = inputs.read("feed_responses")
+    with unfinished_polls(responses.where("poll_id % 2 = 0"), store, "job", 30):
+        pass
+    with unfinished_polls(responses, store, "job", 30) as pending:
+        assert rows_of(pending.responses, "poll_id") == rows_of(responses.where("poll_id % 2 = 1"), "poll_id")
+        _, before_parsing = plan(screen_items(pending.responses)).split("LeftSemi")
+        assert "from_json" not in before_parsing
+        assert "GreaterThanOrEqual(fetched_at" in before_parsing
+
+
+def test_the_call_log_is_narrowed_before_it_is_ranked(inputs, plan):
+    calls = inputs.read("model_responses")
+    (replies,) = RecordedModel(calls).answer(calls.select("prompt_sha256").distinct().limit(3))
+    after, before = plan(replies).split("LeftSemi")
+    assert ("Window" in after, "Window" in before) == (True, False)
+
+
+def test_resuming_pushes_offset_bounds_to_the_scan_for_any_number_of_partitions(spark, store, tmp_path, plan):
+    committed = {partition: partition % 3 + 1 for partition in range(200) if partition not in (0, 77)}
+    positions = [(partition, offset) for partition in range(-1, 202) for offset in range(4)]
+    named = {"group_name": "g", "topic_name": "t"}
+    add_file(tmp_path, "topic_messages", [named | {"partition_no": p, "msg_offset": n} for p, n in positions])
+    commits = [named | {"partition_no": p, "next_offset": n} for p, n in committed.items()]
+    consumer = Consumer("g", "t", table(spark, "consumer_offsets", commits), store)
+    with patch.object(consumer.output, "append", wraps=consumer.output.append) as append:
+        read = consumer.poll(Inputs(spark, str(tmp_path)).read("topic_messages"))
+    assert "GreaterThanOrEqual(msg_offset,1)" in plan(append.call_args.args[0])
+    assert rows_of(read, "partition_no", "msg_offset") == [(p, n) for p, n in positions if n >= committed.get(p, 0)]
+
+
+def test_a_filter_on_one_day_reads_only_that_day_s_files(spark, store, plan):
+    warehouse = store.table("articles")
+    for hours in ([0, 23, 24], [], [-1, 30]):
+        rows = table(spark, "raw_articles", [{"ingest_ts": at(hours=hour)} for hour in hours])
+        load_articles(warehouse, rows.drop("article_id"))
+    register_warehouse(warehouse, "articles")
+    one_day = spark.sql("SELECT ingest_ts FROM articles WHERE ingest_day = DATE '2025-02-04'")
+    assert re.search(r"PartitionFilters: \[[^]]*ingest_day#\d+ = 2025-02-04", plan(one_day))
+    assert rows_of(one_day) == [(at(hours=24),), (at(hours=30),)]
+
+
+def test_a_lookup_reads_only_the_batches_with_a_hit_and_the_newest(spark, store):
+    replies = store.table("replies")
+    for key in range(4):
+        replies.append(spark.range(key, key + 1, numPartitions=1).withColumn("body", F.lit("text")))
+    found = replies.lookup(spark.range(1, 2))
+    assert (rows_of(found), len(found.inputFiles())) == ([(1, "text")], 2)
+
+
 def test_tiling_long_lists_does_not_change_the_pair_counts(spark):
     mentions = spark.range(1, 12).selectExpr("id AS article_id", "explode(sequence(1, id)) AS entity")
     expected = [(a, b, 12 - b) for a in range(1, 12) for b in range(a + 1, 12)]

@@ -6,6 +6,7 @@ import time
 from email.message import Message
 from itertools import pairwise
 from unittest.mock import patch
+from urllib.error import HTTPError
 
 import pytest
 
@@ -58,16 +59,18 @@ def test_live_feeds_are_retried_and_fail_alone(spark, store, journal):
     def transport(url, headers, body, timeout_s):
         journal.note(url, headers, body, timeout_s)
         if sum(entry[0] == url for entry in journal.entries()) < int(url[-1]):
+            if sum(entry[0] == url for entry in journal.entries()) == 2:
+                return "<html>Please wait</html>"
             raise ConnectionError("lost")
-        return f"body of {url}"
+        return f'["{url}"]'
 
     rows = [{"source": f"feed {n}", "base_url": "https://feeds.example", "endpoint": f"/{n}"} for n in (1, 3, 4)]
     service = LiveFeeds("made-up-key", transport=transport, sleep=lambda seconds: journal.note("pause", seconds))
     answers = fetch_feeds(table(spark, "feed_manifest", rows), service, store)
 
     assert rows_of(answers, "source", "answered", "attempts", "payload", "error") == [
-        ("feed 1", True, 1, "body of https://feeds.example/1", None),
-        ("feed 3", True, 3, "body of https://feeds.example/3", None),
+        ("feed 1", True, 1, '["https://feeds.example/1"]', None),
+        ("feed 3", True, 3, '["https://feeds.example/3"]', None),
         ("feed 4", False, 3, None, "ConnectionError: lost"),
     ]
     assert store.table(RESPONSES_TABLE).read().dropna().select("poll_id").distinct().count() == 2
@@ -91,10 +94,28 @@ def test_each_prompt_is_sent_once_and_a_failure_only_again_by_a_later_pass(spark
     expected = [("", "", None), ("a", "a", None), ("a", "a", None), ("refused", None, "TimeoutError: no answer")]
     for _ in range(2):
         assert rows_of(labeller.with_labels(articles), "content", "topic", "failure") == expected
-    assert sorted(text for text, _ in journal.entries()) == ["", "a", "refused"]
+    assert sorted(text for text, _ in journal.entries()) == ["", "a", *["refused"] * 3]
 
     assert rows_of(labeller.with_labels(articles, "later"), "content", "topic", "failure") == expected
-    assert [text for text, _ in journal.entries()[3:]] == ["refused"]
+    assert [text for text, _ in journal.entries()[5:]] == ["refused"] * 3
+
+
+def test_only_transient_failures_are_retried_and_at_the_same_pace(spark, store, journal):
+    answer = reply("sport")
+
+    def fail_once(request_json):
+        status = int(json.loads(request_json)["messages"][1]["content"])
+        journal.note(status, time.time())
+        if sum(entry[0] == status for entry in journal.entries()) == 1:
+            raise HTTPError("https://model.example", status, "refused", Message(), None)
+        return answer
+
+    labeller = ModelLabeller(LiveModel(fail_once, seconds_per_call=0.25), store)
+    labelled = labeller.with_labels(articles_of(spark, ["401", "429", "503"]))
+    assert rows_of(labelled, "content", "topic") == [("401", None), ("429", "sport"), ("503", "sport")]
+    starts = [instant for _, instant in journal.entries()]
+    assert len(starts) == 5
+    assert starts[-1] - starts[0] > 0.75
 
 
 def test_stored_portions_are_not_paid_for_again_after_a_stop(spark, store, journal, complete):

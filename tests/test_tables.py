@@ -62,7 +62,7 @@ def test_positions_and_article_ids_are_unique_and_rise_with_each_batch(spark, st
     for start in (0, 100):
         rows = spark.range(start, start + 100, numPartitions=4).withColumn("msg_value", F.lit(b""))
         store.log("topic").append(rows, ["id"])
-        load_articles(store.table("t"), rows)
+        load_articles(store.table("t"), rows.withColumn("ingest_ts", F.lit(at())))
     positions = [row[1:] for row in rows_of(store.log("topic").read(), "origin_id", "msg_offset", "partition_no")]
     ids = [row[1:] for row in rows_of(store.table("t").read(), "id", "article_id")]
     for keys in (positions, ids):
