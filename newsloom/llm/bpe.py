@@ -25,8 +25,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # The endings that the byte-level word pattern keeps together with their apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-# Larger slices hold each word more often, so that fewer are encoded.
-_SLICE_BYTES = 4 << 20
+# Larger slices hold each word more often, so that fewer are encoded, but need 25 times their size in memory.
+_SLICE_BYTES = 2 << 20
 
 
 class Vocabulary:
