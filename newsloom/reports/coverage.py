@@ -25,13 +25,13 @@ def rollup_by_day(articles: DataFrame) -> DataFrame:
     )
     subtotals = (
         articles.withColumn("day", utc_day("ingest_ts"))
-        .groupingSets([dimensions[:depth] for depth in (1, 2, 3)], *dimensions)
+        .rollup(*dimensions)
         .agg((len(dimensions) - F.bit_count(F.grouping_id())).alias("depth"), *measures)
     )
-    # A rollup would leave the grand total out for an empty table.
-    total = articles.agg(F.lit(0).alias("depth"), *measures)
-    both = subtotals.unionByName(total, allowMissingColumns=True)
-    return both.select("depth", *dimensions, "articles", "urls", "words")
+    # A rollup leaves the grand total out for an empty table, so zeros are added to it.
+    zeros = articles.limit(0).agg(F.lit(0).alias("depth"), *measures)
+    both = subtotals.unionByName(zeros, allowMissingColumns=True)
+    return both.groupBy("depth", *dimensions).agg(*(F.sum(name).alias(name) for name in ("articles", "urls", "words")))
 
 
 def topic_mix(articles: DataFrame, topic_labels: DataFrame) -> DataFrame:
