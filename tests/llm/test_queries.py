@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from newsloom.llm import queries
 from newsloom.llm.bpe import DEFAULT_FILE
+from newsloom.llm.cli import main
 from newsloom.llm.definitions import duckdb_sql
 from tests.support.frames import assert_same_rows, dicts, read_rows, rows_of
 
@@ -72,6 +73,11 @@ def test_token_digests_are_those_of_the_library(spark, corpus_dir):
     assert_same_rows(queries.token_digests(spark, corpus_dir), expected)
 
 
+def test_the_command_line_writes_a_query_s_result(spark, corpus_dir, tmp_path):
+    main(["document_languages", "--inputs", corpus_dir, "--output", str(tmp_path / "languages.parquet")])
+    assert len(read_rows(tmp_path, "languages")) == len(read_rows(corpus_dir, "documents"))
+
+
 def test_copies_share_a_group_and_fingerprints_are_hexadecimal(spark, corpus_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(corpus_dir, "documents")}
     rows = rows_of(queries.simhash_groups(spark, corpus_dir))
