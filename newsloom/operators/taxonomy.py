@@ -11,10 +11,12 @@ MAX_TOPICS = 1000
 
 
 def with_in_taxonomy(rows: DataFrame, topic_labels: DataFrame) -> DataFrame:
-    """Add ``in_taxonomy``: whether ``topic`` is exactly one of the labels. Null if the topic is null."""
-    labels = topic_labels.select("topic").distinct().withColumn("in_taxonomy", F.lit(True))
-    flag = F.when(F.col("topic").isNotNull(), F.col("in_taxonomy").isNotNull())
-    return skew_join(rows, labels, ["topic"], "left").select(*rows.columns, flag.alias("in_taxonomy"))
+    """Add ``in_taxonomy``: whether ``topic`` is exactly one of the labels. Null if the topic is null.
+
+    The labels become part of the plan. A join would have a few very hot keys, which a stateful stream cannot split.
+    """
+    is_label = F.col("topic").isin(topic_names(topic_labels))
+    return rows.withColumn("in_taxonomy", F.when(F.col("topic").isNotNull(), is_label))
 
 
 def with_topic_or_other(rows: DataFrame, topic_labels: DataFrame) -> DataFrame:

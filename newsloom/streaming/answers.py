@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from newsloom.functions.times import MICROS_PER_SECOND, floor_div
 from newsloom.operators.joins import skew_join
 from newsloom.operators.prompts import prompt_sha256
+from newsloom.session import collect_bounded
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.store import Store
 from newsloom.streaming.runner import run_stream
 
+_MAX_RANGES = 32
+
 
 class AnswerMatches:
     """One row per article and answered call with its prompt in the following run length, else one with nulls.
@@ -43,12 +46,20 @@ class AnswerMatches:
     def _handle(self, batch: DataFrame, label: str) -> None:
         self._history.append(batch.distinct(), label)
         new = self._history.read_batch(label)
-        earliest, latest = new.agg(F.min("micros") - self._patience, F.max("micros") + self._patience).first()
-        nearby = self._history.read().where(F.col("micros").between(earliest, latest))
+        nearby = self._history.read().where(self._close_to(new))
         waiting = new.select("article_id").dropna()
         matches = self._matches(new, nearby).unionByName(self._matches(nearby, new))
         self.table.merge(matches.unionByName(waiting, allowMissingColumns=True), label)
 
+    def _close_to(self, events: DataFrame) -> str:
+        """Ranges of time around the events, so that one late row does not make the scan read all days since."""
+        earliest, latest = (bound or 0 for bound in events.agg(F.min("micros"), F.max("micros")).first())
+        stretch = floor_div(F.col("micros") - earliest, (latest - earliest) // _MAX_RANGES + 1).alias("stretch")
+        ranges = collect_bounded(events.groupBy(stretch).agg(F.min("micros"), F.max("micros")), _MAX_RANGES, "ranges")
+        patience = self._patience
+        terms = (f"micros >= {first - patience} AND micros <= {last + patience}" for _, first, last in ranges)
+        return " OR ".join(terms) or "false"
+
     def _matches(self, article_events: DataFrame, call_events: DataFrame) -> DataFrame:
         """Joining on the period as well keeps a much-repeated prompt from pairing events that lie far apart."""
         period = floor_div(F.col("micros"), self._patience)
