@@ -52,9 +52,10 @@ def drop_near_duplicates(
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     prints = spool(with_fingerprint(docs.select(identity.alias("identity"), "text"), shingle_words).drop("text"))
     groups = _groups(prints, "identity", max_distance, shard_size)
-    staying = groups.groupBy("group").agg(F.min("first").alias("identity"))
+    # As a string, the key needs no cast for the join, which can then reuse the one shuffle of the texts.
+    staying = groups.groupBy("group").agg(F.to_json(F.min("first")).alias("identity"))
     other_columns = F.xxhash64(F.col("input").dropFields("text").cast("string"))
-    unrepeated = first_per_group(pack(docs, identity=identity), ["identity"], [other_columns])
+    unrepeated = first_per_group(pack(docs, identity=F.to_json(identity)), ["identity"], [other_columns])
     return unpack(unrepeated.join(staying, "identity", "left_semi"))
 
 

@@ -6,7 +6,7 @@ import xxhash
 
 from newsloom.llm.gray_index import build_index, gray_rank
 from newsloom.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
-from tests.llm.support import documents, lowered_words, odd_rows, prose, with_clashes
+from tests.llm.support import documents, lowered_words, odd_rows, plan_of, prose, with_clashes
 from tests.support.frames import assert_same_rows, rows_of
 
 
@@ -79,11 +79,12 @@ def test_fingerprints_and_groups_equal_brute_force(spark, corpus):
     assert_same_rows(near_duplicate_groups(with_clashes(documents(spark, corpus), ["fingerprint", "node"])), expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, corpus):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, corpus, unhelpful):
     docs = with_clashes(documents(spark, corpus), ["fingerprint", "identity", "rank_no"])
     kept = drop_near_duplicates(docs)
     found = groups(range(len(corpus)), close_pairs([fingerprint(row["text"]) for row in corpus]))
     assert kept.columns == docs.columns
+    assert "Exchange" not in plan_of(kept).split("Window")[0]
     ids = ({corpus[at]["doc_id"] for at in group} - {None} for group in found)
     assert_same_rows(kept.select("doc_id"), [(min(each, default=None),) for each in ids])
 
