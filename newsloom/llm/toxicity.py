@@ -61,7 +61,7 @@ def with_blamed_spans(
 
     A word is suspect if at least ``min_toxic_share`` of the texts that hold it are toxic, and chance is unlikely to
     bring that about for any of the words tested. Each toxic text blames only its ``words_per_text`` strongest
-    suspects, so that the many near copies of one toxic text do not condemn all of its rare words.
+    suspects, so that a passage shared by several toxic texts does not have all of its rare words condemned.
     """
 
     def words(texts: pa.Array) -> tuple[pa.Array]:
