@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import digest
 from newsloom.llm import bpe, language_id, language_model, mixing, recipes, search, simhash, toxicity, url_filter
-from newsloom.llm.columns import in_fold
+from newsloom.llm.columns import in_fold, whole_text
 from newsloom.llm.tables import read_documents, read_table
 from newsloom.llm.url_filter import ALLOW, BLOCK, Rule
 from newsloom.llm.word_counts import count_tokens, unigram_scores
+from newsloom.operators.joins import skew_join
 from newsloom.session import spool, spread_out
 
 URL_RULES = (
@@ -31,9 +33,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", in_fold(2, 7).alias("held_out"), "text")
     training = docs.where(~F.col("held_out"))
     counts = count_tokens(training)
-    scored = language_model.with_log_probability(docs, language_model.fit_language_model(training))
+    # The two scores are computed in separate passes, so that no task holds both models.
+    keyed = docs.withColumn("digest", digest(whole_text()))
+    baseline = unigram_scores(keyed, counts)
+    scored = language_model.with_log_probability(keyed, language_model.fit_language_model(training))
     train_tokens = F.lit(counts.tokens).cast("long").alias("train_tokens")
-    return unigram_scores(scored, counts).select(
+    return skew_join(baseline, spool(scored.groupBy("digest").agg(F.max("score").alias("score"))), ["digest"]).select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -17,8 +17,8 @@ from newsloom.llm.columns import pack, unpack, whole_text
 from newsloom.operators.joins import skew_join
 from newsloom.session import spool
 
-# Larger slices hold each word more often, so that fewer rows leave the task.
-SLICE_BYTES = 4 << 20
+# Larger slices hold each word more often, so that fewer rows leave the task, but need 30 times their size in memory.
+SLICE_BYTES = 2 << 20
 
 
 class WordCounts(NamedTuple):
