@@ -15,16 +15,18 @@ from newsloom.operators.taxonomy import topic_names
 from newsloom.plans import analyze, fetch, ingest, landed, load, maintenance, process, publish
 from newsloom.plans.consume import Consumer
 from newsloom.plans.end_to_end import NewsFlow
+from newsloom.plans.named_warehouse import NamedWarehouse
 from newsloom.plans.scheduled import ScheduledRuns
 from newsloom.session import build_session
 from newsloom.settings import DEFAULTS, Settings
+from newsloom.sources.daily import TARGET_FILE_BYTES, DailyTable
 from newsloom.sources.feed_service import LiveFeeds, RecordedFeeds
 from newsloom.sources.inputs import Inputs
 from newsloom.sources.json_arrays import write_json_arrays
 from newsloom.sources.kafka import forward_to_kafka, read_kafka
 from newsloom.sources.model_service import ChatEndpoint, LiveModel, ModelClient, RecordedModel
 from newsloom.sources.store import Store
-from newsloom.sources.warehouse import WAREHOUSE_TABLE, register_warehouse
+from newsloom.sources.warehouse import DAY_COLUMN, WAREHOUSE_TABLE, register_warehouse
 from newsloom.streaming.answers import AnswerMatches
 from newsloom.streaming.articles import LatestVersions, NewUrls
 from newsloom.streaming.counts import PlaceWindows, TopicWindows
@@ -93,6 +95,19 @@ class Commands:
         messages = self._messages(self.settings.analyzed_topic, streaming=True)
         load.load(messages, self.inputs.registry(), self.store, self.settings)
 
+    def load_named(self) -> None:
+        """Append the new messages of the analyzed topic to a catalog table that is partitioned by day."""
+        warehouse = self._named(self.args.table_name)
+        if self.args.history:
+            warehouse.load_history(self._warehouse())
+        warehouse.load_topic(self._messages(self.settings.analyzed_topic, streaming=False), self.inputs.registry())
+
+    def merge_files(self) -> None:
+        """Merge the small files of the store's warehouse, or of a named table, into a few per day."""
+        own = DailyTable(self.store.table(WAREHOUSE_TABLE), DAY_COLUMN)
+        table = self._named(self.args.named) if self.args.named else own
+        print(f"{table.merge_files(self.args.target_bytes)} days merged")
+
     def run(self) -> None:
         """Take saved responses through all four stages into the warehouse."""
         if self.args.stream:
@@ -101,12 +116,12 @@ class Commands:
             self._flow().run(self._responses())
 
     def retry(self) -> None:
-        """Ask the model again for the articles that `run` or `analyze` quarantined for lack of a reply."""
+        """Ask the model again for the articles that `run` or `analyze` quarantined for lack of a valid reply."""
         flow = self._flow()
         if flow.quarantine.exists():
-            flow.retry_unanswered(self.inputs.read("feed_responses"))
+            flow.retry_quarantined()
         if self.store.quarantine(analyze.JOB).exists():
-            analyze.retry_unanswered(flow.registry, flow.labeller)
+            analyze.retry_quarantined(flow.registry, flow.labeller)
 
     def backfill(self) -> None:
         """Do or redo a range of scheduled runs and update their ledger."""
@@ -176,8 +191,11 @@ class Commands:
         self.store.save_result(self.args.name, result).show()
 
     def sql(self) -> None:
-        """Run a statement in which warehouse_articles is the store's warehouse, and show the first rows."""
-        register_warehouse(self.store.table(WAREHOUSE_TABLE))
+        """Run a statement on the store's warehouse_articles, or on a named table, and show the first rows."""
+        if self.args.named:
+            self._named(self.args.named).attach()
+        else:
+            register_warehouse(self.store.table(WAREHOUSE_TABLE))
         self.store.spark.sql(self.args.statement).show(truncate=False)
 
     def _responses(self) -> DataFrame:
@@ -186,6 +204,9 @@ class Commands:
     def _warehouse(self) -> DataFrame:
         return self.inputs.read("warehouse_articles")
 
+    def _named(self, name: str) -> NamedWarehouse:
+        return NamedWarehouse(name, self.store, self.settings)
+
     def _flow(self) -> NewsFlow:
         labels = self.inputs.read("topic_labels")
         return NewsFlow(self.inputs.registry(), labels, self._client(), self.store, self.settings)
@@ -230,7 +251,11 @@ def build_parser() -> argparse.ArgumentParser:
         "--from-table": {"action": "store_true", "help": "read topic_messages instead of the store's own log"},
         "--first": {"type": _instant, "help": "a time in the first run, in ISO format (default zone: UTC)"},
         "--last": {"type": _instant, "help": "a time in the last run"},
-        "--retry-failed-calls": {"action": "store_true", "help": "ask the model again where it gave no reply"},
+        "--retry-failed-calls": {"action": "store_true", "help": "ask the model again where it gave no valid reply"},
+        "--history": {"action": "store_true", "help": "first load the warehouse_articles among the inputs"},
+        "--named": {"metavar": "TABLE_NAME", "help": "a table that load-named has made in this store"},
+        "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the file size to aim at"},
+        "table_name": {"help": "the name by which SQL finds the table"},
         "folder": {"help": "a folder that does not exist yet"},
         "statement": {"help": "a Spark SQL query"},
         "topic": {"help": "a topic of the store"},
@@ -256,6 +281,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.process, "--stream", "--kafka", "--from-table")
     add(Commands.analyze, "--recorded", "--kafka", "--from-table")
     add(Commands.load, "--kafka", "--from-table")
+    add(Commands.load_named, "table_name", "--history", "--kafka", "--from-table")
+    add(Commands.merge_files, "--named", "--target-bytes")
     add(Commands.ingest_whole, "--item-limit", "--strict")
     add(Commands.check, "--strict")
     add(Commands.label_offline)
@@ -269,7 +296,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.export, "folder")
     add(Commands.watch, "table")
     add(Commands.query, "name")
-    add(Commands.sql, "statement")
+    add(Commands.sql, "statement", "--named")
     return parser
 
 

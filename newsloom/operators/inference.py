@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from newsloom.operators.joins import skew_join
 from newsloom.operators.prompts import model_input, prompt_sha256, request_json
 from newsloom.operators.ranking import first_per_group
-from newsloom.operators.replies import NO_RESPONSE, OK, parse_replies
+from newsloom.operators.replies import OK, parse_replies
 from newsloom.records import LABEL_FIELDS, STANDARD_TOPICS
 from newsloom.session import spool, spread_out
 from newsloom.settings import DEFAULTS, Settings
-from newsloom.sources.model_service import REPLY_SCHEMA, ModelClient
+from newsloom.sources.model_service import REPLY_COLUMNS, REPLY_SCHEMA, ModelClient
 from newsloom.sources.store import Store
+from newsloom.sources.tables import AppendTable
 
 REPLIES_TABLE = "model_replies"
 FIRST_PASS = "first"
@@ -29,8 +30,8 @@ FIRST_PASS = "first"
 class ModelLabeller:
     """Gets replies from ``client`` and keeps them in the store.
 
-    ``pass_name`` names the piece of work that is asking. A prompt that has a reply is never sent again. One
-    whose call failed is sent again by a pass of another name, but not by the same one, so that repeating a
+    ``pass_name`` names the piece of work that is asking. A prompt that has a valid reply is never sent again.
+    One that got none is sent again by a pass of another name, but not by the same one, so that repeating a
     pass after a stop sorts every article into the same output as before.
     """
 
@@ -73,20 +74,19 @@ class ModelLabeller:
         return known.unionByName(table.read(added).drop("asked_in")) if added else known
 
 
-def still_rejected(rejects: DataFrame, delivered: DataFrame) -> DataFrame:
-    """A quarantine without the rows that lacked a reply and have got one since.
+def still_rejected(quarantine: AppendTable, delivered: DataFrame) -> DataFrame:
+    """What a quarantine holds now: the newest entry of each row that no retry has recovered.
 
-    ``delivered`` holds the keys of the job's other output. A late reply either puts the row there or, if it is not
-    valid, into the quarantine again under its new reason.
+    ``delivered`` holds the keys of the job's other output. Writing a row there is what takes it out of the
+    quarantine, so it is never in both, wherever a retry is stopped.
     """
     keys = delivered.columns
-    final = rejects.where(F.col("reason") != NO_RESPONSE)
-    unanswered = rejects.where(F.col("reason") == NO_RESPONSE)
-    return final.unionByName(unanswered.join(delivered.unionByName(final.select(keys)), keys, "left_anti"))
+    newest = first_per_group(quarantine.history(), keys, [F.desc("batch")]).drop("batch")
+    return newest.join(delivered, keys, "left_anti")
 
 
 def _settled(stored: DataFrame, pass_name: str) -> DataFrame:
-    """Per prompt, what this pass got for it, or else any real reply."""
+    """Per prompt, what this pass got for it, or else its valid reply."""
     is_own = F.col("asked_in") == pass_name
-    usable = stored.where(is_own | F.col("response").isNotNull())
-    return first_per_group(usable, ["prompt_sha256"], [is_own.desc()]).drop("asked_in")
+    usable = parse_replies(stored).where(is_own | (F.col("outcome") == OK))
+    return first_per_group(usable, ["prompt_sha256"], [is_own.desc()]).select(*REPLY_COLUMNS)

@@ -3,12 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions import strict_json
+from newsloom.operators.joins import skew_join
 from newsloom.operators.ranking import top_per_group
+from newsloom.operators.running import slice_in_order, with_preceding
+from newsloom.session import spool, spread_out
 from newsloom.settings import DEFAULTS, Settings
 
 FIRST_ERROR_STATUS = 400
 THROTTLED_STATUS = 429
 
+# What an attempt can come to when its body is judged too.
+USABLE, NO_ANSWER, HTTP_ERROR, NOT_JSON = "ok", "no_answer", "http_error", "not_json"
+
 
 def attempt_succeeded() -> Column:
     """Whether the attempt got a status that is not an error. A timeout has no status."""
@@ -41,3 +48,53 @@ def apply_fetch_policy(attempts: DataFrame, settings: Settings = DEFAULTS) -> Da
             F.aggregate(F.slice(allowed["elapsed_ms"], 1, played), pauses, lambda a, b: a + b).alias("total_ms"),
         )
     )
+
+
+def play_until_usable(attempts: DataFrame, responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """What each source's logged polls come to when an answer that is not JSON is retried like an error.
+
+    A poll that needs more attempts than it has logged goes on with those of the source's next polls, without using
+    them up. Returns ``attempts``, ``bad_bodies``, the last attempt's ``outcome`` and start as ``fetched_at``, and
+    the ``payload`` if it is usable. Payloads are joined in last, and a busy source is scanned in slices.
+    """
+    backwards = {"_poll": F.bitwise_not("poll_id"), "_attempt": F.bitwise_not("attempt_no")}
+    order = list(backwards)
+    own = F.array(F.struct("result", "poll_id", "started_at"))
+    log = slice_in_order(_with_result(attempts, responses).withColumns(backwards | {"allowed": own}), ["source"], order)
+    onwards = F.struct(*order, "allowed")
+    for _ in range(settings.fetch_attempts - 1):
+        log = with_preceding(log, ["source"], order, {"next": (F.max, onwards)})
+        log = spool(log.withColumn("allowed", F.coalesce(F.concat(own, "next.allowed"), own)).drop("next"))
+
+    allowed, played = F.col("allowed"), F.col("attempts")
+    first_usable = F.nullif(F.array_position(allowed["result"], USABLE), F.lit(0))
+    bad_bodies = F.filter(F.slice(allowed["result"], 1, played), lambda result: result == NOT_JSON)
+    polls = (
+        log.groupBy("source", "poll_id")
+        .agg(F.max(onwards)["allowed"].alias("allowed"))
+        .withColumn("attempts", F.coalesce(first_usable, F.size(allowed)).cast("int"))
+        .withColumns({"bad_bodies": F.size(bad_bodies), "last": F.element_at(allowed, played)})
+    )
+    bodies = responses.select(F.col("poll_id").alias("body_of"), "payload")
+    return polls.join(bodies, F.col("last.poll_id") == F.col("body_of"), "left").select(
+        "source",
+        "poll_id",
+        "attempts",
+        "bad_bodies",
+        F.col("last.result").alias("outcome"),
+        F.col("last.started_at").alias("fetched_at"),
+        F.when(F.col("last.result") == USABLE, F.col("payload")).alias("payload"),
+    )
+
+
+def _with_result(attempts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each distinct attempt with its ``result``. Its body is the saved response of its own poll."""
+    bodies = spool(spread_out(responses).select("poll_id", F.expr(strict_json.is_valid("payload")).alias("is_json")))
+    result = (
+        F.when(F.col("http_status").isNull(), NO_ANSWER)
+        .when(~attempt_succeeded(), HTTP_ERROR)
+        .when(F.col("is_json"), USABLE)
+        .otherwise(NOT_JSON)
+    )
+    logged = attempts.select("source", "poll_id", "attempt_no", "started_at", "http_status").distinct()
+    return skew_join(logged, bodies, ["poll_id"], "left").withColumn("result", result).drop("is_json", "http_status")

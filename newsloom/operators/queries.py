@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import dictionary, feeds, labelling, messages, polls, versions
+from newsloom.operators import calls, dictionary, feeds, labelling, messages, polls, versions
 from newsloom.operators.cleaning import clean
 from newsloom.operators.dates import with_published_at
 from newsloom.operators.inference import ModelLabeller
@@ -66,6 +66,11 @@ def enrich_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered.select("article_id", "call_id", "response", "error")
 
 
+def model_call_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each logged prompt comes to when calls that fail for a passing reason get three attempts."""
+    return calls.apply_call_policy(Inputs(spark, data_dir).read("model_responses"))
+
+
 def enrich_parse_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each logged call, and the labels of those whose reply is valid."""
     inputs = Inputs(spark, data_dir)

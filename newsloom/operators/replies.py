@@ -12,6 +12,7 @@ from newsloom.operators.prompts import TOOL_NAME
 
 OK = "ok"
 NO_RESPONSE = "no_response"
+FAILURES = (NO_RESPONSE, "bad_response", "no_call", "bad_parameters", "bad_fields")
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:

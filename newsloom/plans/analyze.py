@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.inference import ModelLabeller, still_rejected
 from newsloom.operators.messages import decode_as_latest, of_topic, with_record_fields
-from newsloom.operators.replies import NO_RESPONSE, OK
+from newsloom.operators.replies import FAILURES, OK
 from newsloom.operators.validation import INVALID_RECORD, accepted, any_null, reject_where, rejected, validate
 from newsloom.plans.publish import relay
 from newsloom.records import ANALYZED_FIELDS, PROCESSED_FIELDS
-from newsloom.session import cached
+from newsloom.session import cached, spool
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.message_log import MESSAGE_COLUMNS, MESSAGE_KEY, origin_columns
 from newsloom.sources.registry import SchemaRegistry
@@ -41,16 +41,20 @@ def analyze(messages: DataFrame, registry: SchemaRegistry, labeller: ModelLabell
     return total_waiting
 
 
-def retry_unanswered(registry: SchemaRegistry, labeller: ModelLabeller) -> int:
-    """Ask again for the quarantined messages that got no reply, and return how many there were."""
-    unanswered = rejects(labeller.store, labeller.settings).where(F.col("reason") == NO_RESPONSE)
-    return _analyze_batch(unanswered.select(*MESSAGE_COLUMNS), registry, labeller, new_label(), is_retry=True)
+def retry_quarantined(registry: SchemaRegistry, labeller: ModelLabeller) -> int:
+    """Ask again for the quarantined messages that got no valid reply, and return how many there were.
+
+    Those that succeed are published to the analyzed topic, from where the next load takes them.
+    """
+    failed = rejects(labeller.store, labeller.settings).where(F.col("reason").isin(*FAILURES))
+    messages = failed.select(*MESSAGE_COLUMNS, F.col("reason").alias("old_reason"))
+    return _analyze_batch(spool(messages), registry, labeller, new_label(), is_retry=True)
 
 
 def rejects(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
-    """The messages that are quarantined now, which leaves out those that a retry has settled."""
+    """The messages that are quarantined now, which leaves out those that a retry has recovered."""
     published = store.log(settings.analyzed_topic).read().select(*origin_columns(MESSAGE_KEY))
-    return still_rejected(store.quarantine(JOB).read(), published)
+    return still_rejected(store.quarantine(JOB), published)
 
 
 def _analyze_batch(
@@ -64,7 +68,7 @@ def _analyze_batch(
         log.info("%d articles await analysis", waiting)
         labelled = labeller.with_labels(accepted(decoded), label)
         if is_retry:
-            labelled = labelled.where(F.col("outcome") != NO_RESPONSE)
+            labelled = labelled.where(F.col("outcome") != F.col("old_reason"))
         judged = labelled.withColumn("reason", F.nullif("outcome", F.lit(OK)))
         analyzed = validate(judged, version.record, ANALYZED_FIELDS)
         relay(analyzed.unionByName(rejected(decoded), allowMissingColumns=True), version, labeller.store, JOB, label)

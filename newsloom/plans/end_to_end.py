@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsloom.operators.cleaning import with_cleaned_fields
 from newsloom.operators.feeds import ITEM_KEY, screen_items
 from newsloom.operators.inference import ModelLabeller, still_rejected
-from newsloom.operators.replies import NO_RESPONSE, OK
+from newsloom.operators.replies import OK
 from newsloom.operators.taxonomy import topic_names, with_in_taxonomy
 from newsloom.operators.validation import accepted, rejected, validate
 from newsloom.plans.ingest import REJECT_COLUMNS
@@ -29,6 +29,9 @@ from newsloom.streaming.runner import run_stream
 
 JOB = "end_to_end"
 
+# An article that the model failed on is quarantined with its cleaned fields, so that a retry needs no feed.
+_FAILED_ARTICLE_COLUMNS = tuple(dict.fromkeys(("stage", *REJECT_COLUMNS, *PROCESSED_FIELDS)))
+
 log = logging.getLogger(__name__)
 
 
@@ -83,19 +86,22 @@ class NewsFlow:
         require_one_route(self.warehouse, ITEM_KEY)
         run_stream(responses, self._write, self.store.progress(JOB), self.settings)
 
-    def retry_unanswered(self, responses: DataFrame) -> StageCounts:
-        """Ask again for the quarantined items that got no reply, and report on those that have one now."""
-        unanswered = spool(self.rejects().where(F.col("reason") == NO_RESPONSE).select(*ITEM_KEY, "fetched_at"))
-        items = screen_items(responses_of(responses, unanswered)).join(unanswered, list(ITEM_KEY), "left_semi")
+    def retry_quarantined(self) -> StageCounts:
+        """Ask again for the articles that got no valid reply, and report on those whose outcome has changed.
+
+        They are read from the quarantine alone. Those that succeed are loaded, and the others keep their newest reason.
+        """
+        failed = self.rejects().where(F.col("stage") == "analyze").withColumnRenamed("reason", "old_reason")
         label = new_label()
-        with self.stages(items, label) as (articles, rejects):
-            load_articles(self.warehouse, articles, label)
-            self.quarantine.append(rejects.where(F.col("reason") != NO_RESPONSE), label)
+        with cached(self._analyzed(spool(failed), label)) as analyzed:
+            load_articles(self.warehouse, self._articles(analyzed), label)
+            changed = analyzed.where(F.col("reason") != F.col("old_reason"))
+            self.quarantine.append(changed.select(*_FAILED_ARTICLE_COLUMNS), label)
         return self._report(label)
 
     def rejects(self) -> DataFrame:
-        """The items that are quarantined now, which leaves out those that a retry has settled."""
-        return still_rejected(self.quarantine.read(), self.warehouse.read().select(*ITEM_KEY))
+        """The items that are quarantined now, which leaves out those that a retry has recovered."""
+        return still_rejected(self.quarantine, self.warehouse.read().select(*ITEM_KEY))
 
     @contextmanager
     def stages(self, items: DataFrame, pass_name: str) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -103,14 +109,20 @@ class NewsFlow:
         settings = self.settings
         raw = self._checked(items.withColumn("stage", F.lit(None)), "ingest", settings.raw_topic, RAW_FIELDS)
         processed = self._checked(with_cleaned_fields(raw), "process", settings.processed_topic, PROCESSED_FIELDS)
-        with cached(processed):
-            labelled = self.labeller.with_labels(accepted(processed), pass_name).withColumns(
-                {"reason": F.nullif("outcome", F.lit(OK)), "original": F.col("failure")}
-            )
-            with cached(self._checked(labelled, "analyze", settings.analyzed_topic, ANALYZED_FIELDS)) as analyzed:
-                articles = accepted(analyzed).selectExpr("fetched_at AS ingest_ts", *ITEM_KEY, *ANALYZED_FIELDS)
-                early, late = (rejected(rows).select("stage", *REJECT_COLUMNS) for rows in (processed, analyzed))
-                yield with_in_taxonomy(articles, self.topic_labels), early.unionByName(late)
+        with cached(processed), cached(self._analyzed(accepted(processed), pass_name)) as analyzed:
+            early = rejected(processed).select("stage", *REJECT_COLUMNS)
+            late = rejected(analyzed).select(*_FAILED_ARTICLE_COLUMNS)
+            yield self._articles(analyzed), early.unionByName(late, allowMissingColumns=True)
+
+    def _analyzed(self, processed: DataFrame, pass_name: str) -> DataFrame:
+        labelled = self.labeller.with_labels(processed, pass_name).withColumns(
+            {"reason": F.nullif("outcome", F.lit(OK)), "original": F.col("failure")}
+        )
+        return self._checked(labelled, "analyze", self.settings.analyzed_topic, ANALYZED_FIELDS)
+
+    def _articles(self, analyzed: DataFrame) -> DataFrame:
+        articles = accepted(analyzed).selectExpr("fetched_at AS ingest_ts", *ITEM_KEY, *ANALYZED_FIELDS)
+        return with_in_taxonomy(articles, self.topic_labels)
 
     def _write(self, responses: DataFrame, label: str) -> None:
         """The label also names the pass, so a failed model call binds only this batch and its restart."""

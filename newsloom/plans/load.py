@@ -1,5 +1,8 @@
 """Load: from the analyzed topic to the warehouse table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +29,22 @@ def load(messages: DataFrame, registry: SchemaRegistry, store: Store, settings:
     require_one_route(warehouse, MESSAGE_KEY)
 
     def handle(batch: DataFrame, label: str) -> None:
-        with cached(without_sound_bytes(decode_as_written(batch, registry, topic))) as decoded:
-            sound = accepted(decoded)
-            fields = [f"record.{name}" for name in _fields_in_use(sound, registry.writers(topic))]
-            articles = sound.select(F.col("msg_ts").alias("ingest_ts"), *MESSAGE_KEY, *fields)
+        with decoded_articles(batch, registry, topic) as (articles, unsound):
             load_articles(warehouse, articles, label)
-            store.quarantine(JOB).append(dead_letters(decoded), label)
+            store.quarantine(JOB).append(unsound, label)
 
     run_stream(of_topic(messages, topic), handle, store.progress(JOB, topic), settings)
 
 
+@contextmanager
+def decoded_articles(batch: DataFrame, registry: SchemaRegistry, topic: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Decode messages once, and hand over the articles, with the fields that any of them has, and the dead letters."""
+    with cached(without_sound_bytes(decode_as_written(batch, registry, topic))) as decoded:
+        sound = accepted(decoded)
+        fields = [f"record.{name}" for name in _fields_in_use(sound, registry.writers(topic))]
+        yield sound.select(F.col("msg_ts").alias("ingest_ts"), *MESSAGE_KEY, *fields), dead_letters(decoded)
+
+
 def _fields_in_use(sound: DataFrame, writers: list[SchemaVersion]) -> list[str]:
     ids = {row.schema_id for row in collect_bounded(sound.select("schema_id").distinct(), len(writers), "schemas")}
     return list(dict.fromkeys(name for each in writers if each.schema_id in ids for name in each.record.fields))

@@ -9,25 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions import framing
+from newsloom.functions.times import utc_day
 from newsloom.operators.cleaning import clean
 from newsloom.operators.feeds import ITEM_KEY
 from newsloom.operators.inference import ModelLabeller
 from newsloom.operators.messages import decode_as_latest
+from newsloom.operators.ranking import first_per_group
 from newsloom.operators.taxonomy import topic_names
 from newsloom.plans import analyze, fetch, ingest, landed, load, maintenance, process, publish
 from newsloom.plans.consume import Consumer
 from newsloom.plans.end_to_end import NewsFlow
+from newsloom.plans.named_warehouse import NamedWarehouse, split_by_run
 from newsloom.plans.scheduled import ScheduledRuns
 from newsloom.records import ANALYZED_FIELDS, PROCESSED_FIELDS, RAW_FIELDS
 from newsloom.reports.quality import control_totals, stage_outcomes
+from newsloom.reports.upkeep import merged_days, recovery
 from newsloom.settings import DEFAULTS
-from newsloom.sources.feed_service import RecordedFeeds
+from newsloom.sources.daily import DailyTable
+from newsloom.sources.feed_service import LoggedFeeds, RecordedFeeds
 from newsloom.sources.inputs import Inputs
 from newsloom.sources.json_arrays import read_json_arrays, write_json_arrays
 from newsloom.sources.message_log import MESSAGE_KEY, POSITION, MessageLog, origin_columns
 from newsloom.sources.model_service import RecordedModel
 from newsloom.sources.registry import SchemaRegistry
 from newsloom.sources.store import Store
+from newsloom.sources.tables import new_label
 from newsloom.sources.warehouse import WAREHOUSE_TABLE, with_all_fields
 
 
@@ -38,6 +44,14 @@ def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.fetch_feeds(inputs.read("feed_manifest"), service, Store.scratch(spark)).drop("attempts", "error")
 
 
+def fetch_valid_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged poll of the listed feeds when answers that are not JSON are retried too, with its usable body."""
+    inputs = Inputs(spark, data_dir)
+    service = LoggedFeeds(inputs.read("fetch_attempts"), inputs.read("feed_responses"))
+    answers = fetch.fetch_feeds(inputs.read("feed_manifest"), service, Store.scratch(spark))
+    return answers.select("source", "poll_id", "attempts", "bad_bodies", "outcome", "payload")
+
+
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that ingesting the saved responses publishes, decoded from the raw topic."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
@@ -90,6 +104,16 @@ def news_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.warehouse.read().select(*ITEM_KEY, *ANALYZED_FIELDS, "in_taxonomy")
 
 
+def news_retry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article after a run on each prompt's first logged call, and a retry of the failures on its last reply."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    flow = NewsFlow.recorded(inputs, store)
+    first_calls = RecordedModel(first_per_group(inputs.read("model_responses"), ["prompt_sha256"], ["call_id"]))
+    NewsFlow(flow.registry, flow.topic_labels, first_calls, store).run(inputs.read("feed_responses", spread=True))
+    flow.retry_quarantined()
+    return recovery(flow.warehouse.read(), flow.rejects(), flow.quarantine.history())
+
+
 def audit_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each source's items end when the whole flow runs: loaded, or refused by which stage and why."""
     inputs = Inputs(spark, data_dir)
@@ -167,6 +191,28 @@ def warehouse_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def warehouse_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A named table after loads of the rows from before entities, of the later rows, and twice of the topic."""
+    inputs, warehouse = Inputs(spark, data_dir), NamedWarehouse(f"articles_{new_label()}", Store.scratch(spark))
+    history, registry = inputs.read("warehouse_articles"), inputs.registry()
+    warehouse.load_history(history.where(F.col("entities").isNull()).drop("entities"))
+    warehouse.load_history(history.where(F.col("entities").isNotNull()))
+    for _ in range(2):
+        warehouse.load_topic(inputs.read("topic_messages"), registry)
+    columns = ", ".join(("article_id", *POSITION, "ingest_ts", "day", *ANALYZED_FIELDS))
+    return spark.sql(f"SELECT {columns} FROM {warehouse.name}")
+
+
+def warehouse_merge_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's control totals and file counts after the files of its half-hourly loads have been merged."""
+    table = DailyTable(Store.scratch(spark).table(WAREHOUSE_TABLE), "day")
+    articles = split_by_run(Inputs(spark, data_dir).read("warehouse_articles"))
+    table.append(articles.withColumn("day", utc_day("ingest_ts")))
+    before = table.file_counts()
+    table.merge_files()
+    return merged_days(table.read(), before, table.file_counts())
+
+
 def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every url after the analyzed topic has been merged into the warehouse's."""
     inputs, current = Inputs(spark, data_dir), maintenance.CurrentArticles(Store.scratch(spark))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from newsloom.functions.times import period_start
 from newsloom.operators.feeds import ITEM_KEY, screen_items
 from newsloom.operators.joins import skew_join
-from newsloom.operators.replies import NO_RESPONSE
 from newsloom.plans.end_to_end import NewsFlow
 from newsloom.session import spool
 from newsloom.sources.tables import AppendTable, new_label
@@ -43,8 +42,8 @@ class ScheduledRuns:
     ) -> None:
         """Do or redo the runs from the one that holds ``first`` to the one that holds ``last``; by default all.
 
-        A redone run keeps its items that got no reply in the quarantine, unless ``retry_failed_calls`` is set. A
-        failure in one run does not keep a later one from asking again for the same text.
+        A redone run keeps its items without a valid reply in the quarantine, unless ``retry_failed_calls`` is set.
+        A failure in one run does not keep a later one from asking again for the same text.
         """
         execution = new_label()
         in_range = responses.where(self._in_range(first, last))
@@ -55,7 +54,7 @@ class ScheduledRuns:
         items = screen_items(in_range, self._flow.settings.item_limit)
         failed_before = None
         if self._ledger.exists() and not retry_failed_calls:
-            unanswered = self.rejects().where(self._in_range(first, last) & (F.col("reason") == NO_RESPONSE))
+            unanswered = self.rejects().where(self._in_range(first, last) & (F.col("stage") == "analyze"))
             failed_before = spool(unanswered.drop("run_start").join(in_range.select("poll_id"), "poll_id", "left_semi"))
             items = items.join(failed_before, list(ITEM_KEY), "left_anti")
         with self._flow.stages(items, execution) as (articles, rejects):

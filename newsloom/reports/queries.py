@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom.operators.cleaning import clean
 from newsloom.operators.dictionary import gazetteer, topic_vocabulary
 from newsloom.reports import coverage, feeds, model, outlets, quality, topics
+from newsloom.reports.reconcile import reconcile
 from newsloom.reports.search import search
 from newsloom.sources.inputs import Inputs
 
@@ -47,6 +48,12 @@ def audit_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.delivery(Inputs(spark, data_dir).read("topic_messages"))
 
 
+def audit_load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each analyzed message is in the warehouse: as it is, with other labels, in another version or not."""
+    inputs = Inputs(spark, data_dir)
+    return reconcile(inputs.read("topic_messages"), inputs.registry(), inputs.read("warehouse_articles", spread=True))
+
+
 def clean_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning drops, fills, trims and leaves empty, per source and field."""
     return quality.cleaning_impact(Inputs(spark, data_dir).read("raw_articles"))

@@ -78,14 +78,14 @@ def spool(rows: DataFrame) -> DataFrame:
 
 def useful_tasks(stored: DataFrame, limit: int) -> int:
     """How many tasks, up to ``limit``, a stored table has enough data for."""
-    return max(1, min(limit, _stored_bytes(stored) // _MIN_BYTES_PER_TASK))
+    return max(1, min(limit, stored_bytes(stored) // _MIN_BYTES_PER_TASK))
 
 
 def spread_out(stored: DataFrame) -> DataFrame:
     """Deal a small stored table out over the cores, ahead of costly work on each row. A large one is left as is."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
     tasks = useful_tasks(stored, cores)
-    return stored.repartition(tasks) if tasks > 1 and _stored_bytes(stored) < cores * _SMALL_BYTES_PER_CORE else stored
+    return stored.repartition(tasks) if tasks > 1 and stored_bytes(stored) < cores * _SMALL_BYTES_PER_CORE else stored
 
 
 def spread_by_output(rows: DataFrame, output_rows: Column, rows_per_task: int = _MAX_OUTPUT_PER_TASK) -> DataFrame:
@@ -117,5 +117,6 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
-def _stored_bytes(stored: DataFrame) -> int:
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of a stored table, as the planner knows it."""
     return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

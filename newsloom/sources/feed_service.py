@@ -1,27 +1,32 @@
-"""Services that answer feed requests: the live one, and a stand-in made of saved responses."""
+"""Services that answer feed requests: the live one, and stand-ins made of saved responses and logged attempts."""
 
 import json
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from typing import Protocol
+from typing import NoReturn, Protocol
+from urllib.error import HTTPError
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.operators.joins import skew_join
+from newsloom.operators.polls import HTTP_ERROR, NO_ANSWER, NOT_JSON, USABLE, play_until_usable
 from newsloom.operators.ranking import first_per_group
 from newsloom.session import spool
 from newsloom.settings import DEFAULTS, Settings
 from newsloom.sources.http import Transport, describe, http_request
 
 ANSWER_COLUMNS = ("source", "request_url", "answered", "poll_id", "fetched_at", "payload", "attempts", "error")
+# Services that judge the bodies also say how many were not JSON, and what the last attempt came to.
+JUDGED_COLUMNS = (*ANSWER_COLUMNS, "bad_bodies", "outcome")
 
 
 class FeedService(Protocol):
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """One row of ``ANSWER_COLUMNS`` for each ``(source, request_url)``. A failure is a row, too."""
+        """One row of ``ANSWER_COLUMNS`` per poll of each ``(source, request_url)``. A failure is a row, too."""
 
 
 @dataclass(frozen=True)
@@ -40,6 +45,20 @@ class RecordedFeeds:
         return requests.join(answers, "source", "left").withColumns(outcome).select(*ANSWER_COLUMNS)
 
 
+@dataclass(frozen=True)
+class LoggedFeeds:
+    """Replays all logged polls of each feed under the retry rule of :class:`LiveFeeds`. Nothing waits."""
+
+    attempts: DataFrame
+    responses: DataFrame
+    settings: Settings = DEFAULTS
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        polls = play_until_usable(self.attempts, self.responses, self.settings)
+        outcome = {"answered": F.col("outcome") == USABLE, "error": F.nullif("outcome", F.lit(USABLE))}
+        return skew_join(polls, requests, ["source"]).withColumns(outcome).select(*JUDGED_COLUMNS)
+
+
 @dataclass(frozen=True)
 class LiveFeeds:
     """Requests the feeds from executor tasks, with the key in a header, retrying every kind of failure.
@@ -60,7 +79,8 @@ class LiveFeeds:
         tasks = requests.sparkSession.sparkContext.defaultParallelism
         polled = requests.select("source", "request_url").repartition(tasks, "source").mapInPandas(
             poll_all,
-            "source string, request_url string, fetched_at timestamp, payload string, attempts int, error string",
+            "source string, request_url string, fetched_at timestamp, payload string, attempts int, error string, "
+            "bad_bodies int, outcome string",
         )
         answered = F.col("error").isNull()
         poll_id = F.shiftrightunsigned(F.xxhash64("source", "fetched_at"), 1)
@@ -69,19 +89,30 @@ class LiveFeeds:
             "poll_id": F.when(answered, poll_id),
             "fetched_at": F.when(answered, F.col("fetched_at")),
         }
-        return polled.withColumns(outcome).select(*ANSWER_COLUMNS)
+        return polled.withColumns(outcome).select(*JUDGED_COLUMNS)
 
     def _poll(self, url: str) -> dict:
-        headers = {self.settings.feed_key_header: self.key}
-        payload = error = None
-        for attempt in range(1, self.settings.fetch_attempts + 1):
-            if attempt > 1:
+        results = []
+        while len(results) < self.settings.fetch_attempts and USABLE not in results:
+            if results:
                 self.sleep(self.settings.fetch_pause_s)
-            try:
-                body = self.transport(url, headers, None, self.settings.fetch_timeout_s)
-                json.loads(body, parse_int=str)
-                payload, error = body, None
-                break
-            except Exception as failure:
-                error = describe(failure)
-        return {"fetched_at": datetime.now(UTC), "payload": payload, "attempts": attempt, "error": error}
+            result, payload, error = self._attempt(url)
+            results.append(result)
+        judged = {"bad_bodies": results.count(NOT_JSON), "outcome": result}
+        return {"fetched_at": datetime.now(UTC), "payload": payload, "attempts": len(results), "error": error} | judged
+
+    def _attempt(self, url: str) -> tuple[str, str | None, str | None]:
+        """The result, with either the body or the error."""
+        try:
+            body = self.transport(url, {self.settings.feed_key_header: self.key}, None, self.settings.fetch_timeout_s)
+        except Exception as failure:
+            return HTTP_ERROR if isinstance(failure, HTTPError) else NO_ANSWER, None, describe(failure)
+        try:
+            json.loads(body, parse_int=str, parse_constant=_refuse_constant)
+        except (TypeError, ValueError, RecursionError) as failure:
+            return NOT_JSON, None, describe(failure)
+        return USABLE, body, None
+
+
+def _refuse_constant(name: str) -> NoReturn:
+    raise ValueError(f"{name} is not JSON")

@@ -19,6 +19,15 @@ class Folder:
         found = self._system.globStatus(self._hadoop_path(self.child(pattern))) or ()
         return [found[index].getPath().getName() for index in range(len(found))[-last if last else 0 :]]
 
+    def paths(self, pattern: str) -> list[str]:
+        """The sorted full paths that match a glob of any depth."""
+        found = self._system.globStatus(self._hadoop_path(self.child(pattern))) or ()
+        return sorted(status.getPath().toString() for status in found)
+
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def is_file(self) -> bool:
         return self._system.getFileStatus(self._hadoop_path(self.path)).isFile()
 

@@ -2,13 +2,16 @@
 
 import urllib.request
 from collections.abc import Callable, Mapping
-from http import HTTPStatus
 from http.client import HTTPException
 from urllib.error import HTTPError
 
 # (url, headers, body or None, timeout in seconds) -> response text. Any failure is raised.
 Transport = Callable[[str, Mapping[str, str], str | None, float], str]
 
+# Statuses after which a request is worth repeating: timeout, conflict and throttling, and all server errors.
+PASSING_STATUSES = (408, 409, 429)
+FIRST_OUTAGE_STATUS = 500
+
 
 def http_request(url: str, headers: Mapping[str, str], body: str | None, timeout_s: float) -> str:
     """GET the address, or POST ``body`` to it. A status of 400 or more is raised."""
@@ -25,8 +28,7 @@ def http_request(url: str, headers: Mapping[str, str], body: str | None, timeout
 def is_transient(error: Exception) -> bool:
     """Whether the same request may well succeed later: after a timeout, a lost connection, throttling or an outage."""
     if isinstance(error, HTTPError):
-        passing = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.CONFLICT, HTTPStatus.TOO_MANY_REQUESTS)
-        return error.code in passing or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR
+        return error.code in PASSING_STATUSES or error.code >= FIRST_OUTAGE_STATUS
     return isinstance(error, OSError | HTTPException)
 
 

@@ -44,8 +44,17 @@ class AppendTable:
     def next_batch_number(self) -> int:
         return _number_after(self.batches(last=1))
 
-    def append(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Add the rows as one batch. If the table already holds a batch with this label, do nothing."""
+    def append(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        partition_by: Sequence[str] = (),
+        check: Callable[[str], None] | None = None,
+    ) -> None:
+        """Add the rows as one batch. If the table already holds a batch with this label, do nothing.
+
+        ``check`` is given the written folder while it is still hidden, and keeps it so by raising.
+        """
         if label and self.holds(label):
             return
         batches = self.batches(last=1)
@@ -57,6 +66,8 @@ class AppendTable:
         staged = f"_staged-{attempt}"
         rows.write.partitionBy(*partition_by).parquet(self.folder.child(staged))
         self.folder.write_text(f"{staged}/{_SCHEMA_FILE}", schema.json())
+        if check:
+            check(self.folder.child(staged))
         self.folder.publish(staged, name)
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
@@ -65,6 +76,13 @@ class AppendTable:
         schema = self._schema_of(batches[-1])
         return self._scan(batches, schema).selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def history(self) -> DataFrame:
+        """All rows with the name of their ``batch``, by which they sort in the order of writing."""
+        return self._scan(self._required(None), self.schema())
+
+    def schema(self) -> StructType:
+        return self._schema_of(self._required(self.batches(last=1))[-1])
+
     def columns(self) -> list[str]:
         return [name for batch in self.batches(last=1) for name in self._schema_of(batch).names]
 
@@ -81,7 +99,7 @@ class AppendTable:
 
     def stream(self, max_batch_bytes: int = 0) -> DataFrame:
         """The stored rows and those appended later, as a stream."""
-        reader = self.spark.readStream.schema(self._schema_of(self._required(self.batches(last=1))[-1]))
+        reader = self.spark.readStream.schema(self.schema())
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return reader.parquet(self.folder.child("batch=*"))

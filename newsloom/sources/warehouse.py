@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.times import utc_day
 from newsloom.records import ANALYZED_SCHEMA
+from newsloom.sources.daily import DailyTable
 from newsloom.sources.tables import AppendTable
 
 WAREHOUSE_TABLE = "warehouse_articles"
@@ -45,7 +46,7 @@ def require_one_route(table: AppendTable, origin: Sequence[str]) -> None:
 
 def register_warehouse(table: AppendTable, name: str = WAREHOUSE_TABLE) -> None:
     """Let ``spark.sql`` query the table by name, with all rows and columns that it has now."""
-    table.read().createOrReplaceTempView(name)
+    DailyTable(table, DAY_COLUMN).read().createOrReplaceTempView(name)
 
 
 def with_all_fields(articles: DataFrame) -> DataFrame:

@@ -155,7 +155,7 @@ def test_unanswered_messages_can_be_analyzed_later(spark, registry, client, stor
     add_file(tmp_path, "topic_messages", [message(PROCESSED, content=content) for content in contents])
     messages = Inputs(spark, str(tmp_path)).stream("topic_messages")
     analyze.analyze(messages, registry, ModelLabeller(RecordedModel(client.calls.limit(0)), store))
-    assert [analyze.retry_unanswered(registry, ModelLabeller(client, store)) for _ in range(2)] == [3, 1]
+    assert [analyze.retry_quarantined(registry, ModelLabeller(client, store)) for _ in range(2)] == [3, 2]
     assert rows_of(store.log("news_analyzed").read(), "origin_msg_offset") == [(1,)]
     assert rows_of(analyze.rejects(store), "msg_offset", "reason") == [(2, "bad_response"), (3, "no_response")]
 
@@ -206,12 +206,24 @@ def test_a_later_poll_asks_again_and_a_retry_settles_what_an_outage_left(flow, f
     assert rows_of(flow.warehouse.read(), "poll_id", "item_pos") == LOADED[1:]
 
     with stopped_at(flow.quarantine):
-        flow.retry_unanswered(responses)
-    assert flow.retry_unanswered(responses) == StageCounts(published=1, processed=1, loaded=0, quarantined=1)
+        flow.retry_quarantined()
+    assert flow.retry_quarantined() == StageCounts(published=1, processed=1, loaded=0, quarantined=1)
     assert rows_of(flow.warehouse.read(), "poll_id", "item_pos") == LOADED
     assert rows_of(flow.rejects(), "poll_id", "item_pos", "stage", "reason") == QUARANTINED
 
 
+def test_a_retry_replaces_invalid_replies_and_never_relabels_a_loaded_article(spark, flow, responses):
+    flow.run(responses)
+    better = table(spark, "model_responses", [logged(text, reply("health")) for text in ("good news", "garbled")])
+    retry = NewsFlow(flow.registry, flow.topic_labels, RecordedModel(better), flow.store)
+    with stopped_at(retry.warehouse, after_commit=True):
+        retry.retry_quarantined()
+    assert retry.retry_quarantined() == StageCounts(published=0, processed=0, loaded=0, quarantined=0)
+    loaded = rows_of(retry.warehouse.read(), "poll_id", "item_pos", "content", "topic")
+    assert loaded == sorted([(1, 1, "garbled", "health"), *((*key, "good news", "sport") for key in LOADED)])
+    assert rows_of(retry.rejects(), "poll_id", "item_pos", "stage", "reason") == QUARANTINED[1:]
+
+
 def test_a_failed_call_binds_only_its_own_scheduled_run(flow, flow_in_outage, responses):
     ScheduledRuns(flow_in_outage).run(responses, last=at())
     runs = ScheduledRuns(flow)

@@ -10,6 +10,7 @@ from newsloom.definitions import duckdb_sql
 from newsloom.operators import queries as steps
 from newsloom.plans import queries as jobs
 from newsloom.records import ANALYZED_FIELDS, LABEL_FIELDS, PROCESSED_FIELDS, RAW_FIELDS
+from newsloom.reports.queries import audit_load_reconcile
 from newsloom.streaming.queries import stream_process_topic
 from tests.support import plain_avro
 from tests.support.frames import assert_same_rows, read_rows, run_sql
@@ -145,6 +146,35 @@ def test_loading(spark, data_dir, topics):
     assert_same_rows(jobs.load_warehouse(spark, data_dir), expected)
 
 
+def test_the_named_table_holds_history_and_messages(spark, data_dir, topics):
+    def stored(key, instant, record):
+        return (*key, instant, instant.date(), *values(record, ANALYZED_FIELDS))
+
+    history = read_rows(data_dir, "warehouse_articles")
+    expected = [stored((row["article_id"], None, None), row["ingest_ts"], row) for row in history]
+    for each in topics.sound("news_analyzed"):
+        expected.append(stored((None, *position(each)), each["msg_ts"], each["record"]))
+    assert_same_rows(jobs.warehouse_sql_table(spark, data_dir), expected)
+
+
+def test_reconciliation(spark, data_dir, topics):
+    warehouse = read_rows(data_dir, "warehouse_articles")
+
+    def verdict(record):
+        if record is None:
+            return None, "unsound", 0, None
+        same_url = [row for row in warehouse if row["url"] == record["url"]]
+        for status, fields in (("stored", ANALYZED_FIELDS), ("other_labels", PROCESSED_FIELDS), ("other_version", ())):
+            known = [name for name in fields if name in record]
+            ids = [row["article_id"] for row in same_url if values(row, known) == values(record, known)]
+            if ids and (known or record["url"]):
+                return record["url"], status, len(ids), min(ids)
+        return record["url"], "missing", 0, None
+
+    expected = [(*position(each), *verdict(each.get("record"))) for each in topics.of("news_analyzed")]
+    assert_same_rows(audit_load_reconcile(spark, data_dir), expected)
+
+
 def test_upsert(spark, data_dir, topics):
     stored = sorted(read_rows(data_dir, "warehouse_articles"), key=lambda row: (row["ingest_ts"], row["article_id"]))
     current = {row["url"]: (*values(row, ANALYZED_FIELDS), row["ingest_ts"], "kept") for row in stored}

@@ -12,7 +12,7 @@ import pytest
 
 from newsloom.operators.inference import REPLIES_TABLE, ModelLabeller
 from newsloom.plans.fetch import RESPONSES_TABLE, fetch_feeds
-from newsloom.sources.feed_service import LiveFeeds
+from newsloom.sources.feed_service import LiveFeeds, LoggedFeeds
 from newsloom.sources.http import http_request
 from newsloom.sources.model_service import ChatEndpoint, LiveModel
 from tests.support.frames import rows_of, table
@@ -80,6 +80,33 @@ def test_live_feeds_are_retried_and_fail_alone(spark, store, journal):
     assert "made-up-key" not in repr(service)
 
 
+def test_live_and_logged_feeds_follow_one_retry_rule(spark, journal):
+    scripts = {
+        "late": [(200, "[NaN]"), (503, None), (200, "null")],
+        "down": [(200, ""), (200, "[] []"), (None, None), (200, "[]")],
+        "gone": [(None, None), (200, None), (404, None)],
+    }
+
+    def transport(url, headers, body, timeout_s):
+        status, text = scripts[url][journal.entries().count([url])]
+        journal.note(url)
+        if status != 200:
+            raise HTTPError(url, status, "refused", Message(), None) if status else TimeoutError()
+        return text
+
+    log = [(source, *answer) for source, script in scripts.items() for answer in script]
+    attempts = table(spark, "fetch_attempts", [{"source": source, "http_status": status} for source, status, _ in log])
+    responses = table(spark, "feed_responses", [{"payload": text} for *_, text in log])
+    requests = spark.createDataFrame([(source, source) for source in scripts], "source string, request_url string")
+    live = LiveFeeds("made-up-key", transport=transport, sleep=lambda seconds: None).fetch(requests)
+    for answers in (live, LoggedFeeds(attempts, responses).fetch(requests).where("poll_id IN (1, 4, 8)")):
+        assert rows_of(answers, "source", "attempts", "bad_bodies", "outcome", "payload") == [
+            ("down", 3, 2, "no_answer", None),
+            ("gone", 3, 1, "http_error", None),
+            ("late", 3, 1, "ok", "null"),
+        ]
+
+
 def test_a_poll_that_was_saved_before_a_stop_is_still_ingested(spark, store):
     manifest, service = table(spark, "feed_manifest", [{}]), LiveFeeds("made-up-key", transport=lambda *request: "[]")
     with stopped_at(store.table(RESPONSES_TABLE)):
