@@ -77,6 +77,8 @@ def frequent_entities(articles: DataFrame, share: float = 0.002) -> DataFrame:
         _with_merge_group(entity_mentions(articles))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(entity, {counters})").alias("sketch"), F.count("*").alias("mentions"))
+        # Without a key, a task that has no rows would still emit a sketch, and Spark fails to serialise an empty one.
+        .groupBy(F.lit("all").alias("merge_group"))
         .agg(
             F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_reported})").alias("top"),
             F.sum("mentions").alias("total_mentions"),

@@ -71,6 +71,11 @@ def test_frequent_entities_among_far_more_names_than_counters(spark):
     assert_frequent(rows_of(estimates.frequent_entities(articles)), counts)
 
 
+@pytest.mark.parametrize(("names", "expected"), [([], []), (["a"], [("a", 1, 1)])])
+def test_frequent_entities_when_tasks_have_nothing_to_merge(spark, unhelpful, names, expected):
+    assert rows_of(estimates.frequent_entities(table(spark, "warehouse_articles", [{"entities": names}]))) == expected
+
+
 def test_seen_urls(spark, data_dir):
     known = {row["url"] for row in read_rows(data_dir, "warehouse_articles")}
     landed = [(row["article_id"], (row["url"] or "").strip(" ")) for row in read_rows(data_dir, "raw_articles")]
