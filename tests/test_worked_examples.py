@@ -1,7 +1,8 @@
 """Whole queries on a few made-up rows, with the ties, nulls and boundaries of each worked out by hand."""
 
 import json
-from datetime import date
+import math
+from datetime import date, timedelta
 
 import pytest
 
@@ -340,3 +341,186 @@ def test_an_article_is_lost_only_if_it_never_stood_within_the_limit(run):
     )
     found = run(reports.feed_limit_losses, feed_responses=responses)
     assert_same_rows(found, [("source", "lost", 30, 2, at(), at(hours=1))])
+
+
+def test_a_poll_counts_on_the_day_it_began_and_a_listed_feed_also_when_silent(run):
+    throttled = (1, 1, "a", at(hours=23, minutes=59), 429, 10)
+    attempts = rows(
+        "poll_id attempt_no source started_at http_status elapsed_ms",
+        throttled,
+        throttled,
+        (1, 2, "a", at(days=1), 399, 30),
+        (2, 1, "x", at(days=2), None, None),
+        (2, 2, "x", at(days=2), 400, None),
+    )
+    later = DAY + timedelta(days=2)
+    assert_same_rows(
+        run(reports.feed_health_daily, fetch_attempts=attempts, feed_manifest=rows("source", "a")),
+        [
+            ("a", DAY, True, 1, 2, 0, 1, 0, 20.0),
+            ("a", later, True, 0, 0, 0, 0, 0, None),
+            ("x", later, False, 1, 2, 1, 0, 1, None),
+        ],
+    )
+
+
+def test_of_a_repeated_key_the_last_counts_however_it_is_escaped(run):
+    first, second = at(), at(hours=1)
+    responses = rows(
+        "fetched_at payload",
+        (first, r'[{"title": 1, "title": "t", "tags": []}, 7]'),
+        (second, '{"results": [{"title": "u", "url": null, "Title": {"date": true}}]}'),
+        (second, '[{"title": "cut off"'),
+    )
+    assert_same_rows(
+        run(reports.feed_key_drift, feed_responses=responses).drop("source"),
+        [
+            ("title", "string", 2, first, second, True),
+            ("tags", "array", 1, first, first, False),
+            ("url", "null", 1, second, second, True),
+            ("Title", "object", 1, second, second, False),
+        ],
+    )
+
+
+def test_a_schema_id_is_signed_and_stands_for_its_highest_version_in_the_own_subject(run):
+    versions = rows(
+        "subject version_no schema_id", ("t_value", 1, 7), ("t_value", 2, 8), ("t_value", 3, 7), ("u_value", 1, 9)
+    )
+    bodies = [(7, b"ab"), (7, b""), (8, b"x"), (9, b""), (-1, b"")]
+    framed = [b"\0" + schema_id.to_bytes(4, signed=True) + body for schema_id, body in bodies]
+    messages = [{"topic_name": "t", "msg_value": value} for value in (*framed, b"\0\0\0\0", b"\1\0\0\0\7", None)]
+    assert_same_rows(
+        run(reports.message_schema_usage, topic_messages=messages, schema_versions=versions).drop("topic_name", "day"),
+        [(7, 3, True, 2, 2), (8, 2, False, 1, 1), (9, None, False, 1, 0), (-1, None, False, 1, 0)],
+    )
+
+
+def test_a_field_gets_the_first_effect_of_cleaning_that_applies(run):
+    fields = "title date image content url source"
+    articles = rows(fields, (None, None, " i", "  ", "\tu", None), (" t", "d", "i", None, None, " s "))
+    effects = ["filled", "still_null", "trimmed", "empty", "unchanged", "filled"]
+    assert_same_rows(
+        run(reports.clean_impact_report, raw_articles=articles),
+        [
+            *(("Unknown", field, effect, 1) for field, effect in zip(fields.split(), effects, strict=True)),
+            *(("s", field, "dropped", 1) for field in fields.split()),
+        ],
+    )
+
+
+def test_flaws_are_judged_without_trimming_and_empty_urls_are_no_repeats(run):
+    articles = rows(
+        "title content url word_count topic entities",
+        ("Untitled", "No Content", "u", 2, "sport", None),
+        (" Untitled", "", "u", 1, "sport ", []),
+        ("t", " ", "", 1, "money", []),
+        ("t", "a\tb", "", 1, "money", []),
+    )
+    assert_same_rows(
+        run(reports.warehouse_quality_audit, warehouse_articles=articles), [("source", 4, 1, 1, 2, 1, 1, 1, 1)]
+    )
+
+
+def test_a_name_is_grounded_inside_a_word_but_not_in_the_title_or_beyond_the_prompt(run):
+    articles = rows(
+        "content geolocations entities",
+        ("وبغداد New-York", ["بغداد", "new  york", "Paris", "Paris", None, "..."], None),
+        (ALMOST_FULL + "annalee", [], ["Anna", "lee", "title"]),
+    )
+    assert_same_rows(
+        run(reports.names_grounding, warehouse_articles=articles),
+        [(1, "place", "Paris"), (2, "entity", "lee"), (2, "entity", "title")],
+    )
+
+
+def test_the_preferred_spelling_has_most_articles_of_its_kind_and_then_comes_first(run):
+    articles = rows(
+        "geolocations entities",
+        (["york", "york", "York"], ["ann lee"]),
+        (["...", None], ["ann lee", "Ann-Lee"]),
+        ([], ["york"]),
+        ([], None),
+    )
+    assert_same_rows(
+        run(reports.name_spelling_variants, warehouse_articles=articles),
+        [
+            ("place", "york", "york", 1, "York"),
+            ("place", "York", "york", 1, "York"),
+            ("entity", "ann lee", "ann lee", 2, "ann lee"),
+            ("entity", "Ann-Lee", "ann lee", 1, "ann lee"),
+            ("entity", "york", "york", 1, "york"),
+        ],
+    )
+
+
+def test_a_call_repeats_only_an_answered_one_and_peaks_go_by_the_clock_minute(run):
+    answered = (2, "p", at(seconds=60), "m", 200, 5, 1000, "r")
+    calls = rows(
+        "call_id prompt_sha256 called_at model_name http_status prompt_tokens completion_tokens response",
+        (1, "p", at(seconds=59), "m", 429, None, None, None),
+        answered,
+        answered,
+        (3, "q", at(seconds=119), "m", 200, 7, 999, "r"),
+        (4, "p", at(days=1), "n", None, None, None, None),
+    )
+    assert_same_rows(
+        run(reports.model_usage_daily, model_responses=calls),
+        [(DAY, "m", 3, 1, 1, 1, 0, 12, 1999, 2), (DAY + timedelta(days=1), "n", 1, 1, 0, 0, 1, 0, 0, 1)],
+    )
+
+
+def test_the_latest_answer_breaks_a_tie_and_half_is_not_stable(run):
+    answers = [("a", ["x", "x", "y", ""]), ("b", ["y", ""]), ("b", ["y", "x", ""]), ("a", [])]
+    calls = [logged("p", reply(topic, entities=names)) for topic, names in answers]
+    ignored = [logged("p", "not json"), *[logged("q", reply(), call_id=9)] * 2]
+    assert_same_rows(
+        run(reports.model_label_consistency, model_responses=calls + ignored),
+        [(calls[0]["prompt_sha256"], 4, 2, "a", 0.5, ["y"])],
+    )
+
+
+def test_sources_overlap_by_articles_and_never_through_empty_names(run):
+    articles = rows(
+        "source entities", ("a", ["x", "x", "y"]), ("a", ["x", ""]), ("B", ["x", "z", None]), ("c", [""]), ("c", None)
+    )
+    assert_same_rows(
+        run(reports.source_agenda_overlap, warehouse_articles=articles), [("B", "a", 1, 1 / 3, 2 / math.sqrt(10))]
+    )
+
+
+def test_a_lag_is_rounded_down_and_taken_from_a_url_s_first_row_alone(run):
+    midnight = "2025-02-03T00:00:00Z"
+    articles = rows(
+        "url date ingest_ts",
+        ("a", midnight, at(days=1)),
+        ("a", midnight, at(seconds=1800)),
+        ("b", "Mon, 03 Feb 2025 03:00:00 +0300", at(seconds=1801)),
+        ("c", f"{at(seconds=1).timestamp():.0f}", at(milliseconds=500)),
+        ("d", "2025-02-03", at()),
+        ("d", midnight, at()),
+        ("", midnight, at()),
+    )
+    assert_same_rows(run(reports.publication_lag, warehouse_articles=articles), [("source", 3, 1, 1800, 1801)])
+
+
+def test_agreement_is_shared_out_by_either_backend_s_topic(run):
+    pairs = [("sport", "goal"), ("sport", "bank"), ("Sport", "goal"), ("sport", "goal bank"), ("money", "")]
+    assert_same_rows(
+        run(reports.backend_agreement, warehouse_articles=rows("topic content", *pairs)),
+        [
+            ("sport", "sport", 2, 2 / 3, 2 / 3),
+            ("sport", "money", 1, 1 / 3, 1.0),
+            ("other", "sport", 1, 1.0, 1 / 3),
+            ("money", "unclassified", 1, 1.0, 1.0),
+        ],
+    )
+
+
+def test_a_search_keeps_twenty_equal_matches_by_id_and_counts_empty_articles(run):
+    # 23 articles with 46 tokens, so the mean length is that of the first 21.
+    articles = rows("content", *["goal x"] * 21, "bank BANK x y", "")
+    assert_same_rows(
+        run(reports.article_search, warehouse_articles=articles),
+        [*((1, n, n, math.log(1 + 2.5 / 21.5)) for n in range(1, 21)), (2, 1, 22, math.log(16) * 4.4 / 4.1)],
+    )
