@@ -368,7 +368,7 @@ def test_of_a_repeated_key_the_last_counts_however_it_is_escaped(run):
     first, second = at(), at(hours=1)
     responses = rows(
         "fetched_at payload",
-        (first, r'[{"title": 1, "title": "t", "tags": []}, 7]'),
+        (first, r'[{"title": 1, "\u0074itle": "t", "tags": []}, 7]'),
         (second, '{"results": [{"title": "u", "url": null, "Title": {"date": true}}]}'),
         (second, '[{"title": "cut off"'),
     )
