@@ -1,7 +1,8 @@
 """A linear-chain conditional random field with two tags (Lafferty, McCallum and Pereira, 2001).
 
-A token's score for tag 1 is a bias and a weight each for its own word, the word before and the word after. Tag 0
-scores zero, and every step from one tag to the next has a weight. Many sequences are handled at once, end to end.
+A token's score for tag 1 is a bias and a weight each for its own word, the word before, the word after and its own
+stem. Tag 0 scores zero, and every step from one tag to the next has a weight. Many sequences are handled at once, end
+to end: ``tokens`` has a row of words and a row of stems.
 """
 
 from typing import NamedTuple
@@ -9,15 +10,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-# Where the word that a weight belongs to stands, and how strongly those weights are drawn to zero.
-_WORD_OFFSETS = (0, -1, 1)
-_WORD_PENALTIES = (0.05, 1.0, 1.0)
+# How strongly the weights of the own word, the word before, the word after and the own stem are drawn to zero.
+_PENALTIES = (0.05, 1.0, 1.0, 0.05)
 _TRANSITION_PENALTY = 1.0
 _UNTRAINED_BIAS = -8.0
 
 
 class ChainCrf(NamedTuple):
-    """``weights`` has a row per word offset, and a column per known word and one last for all other words."""
+    """``weights`` has a row per feature, and a column per known word or stem and one last for all others."""
 
     words: pd.Index
     weights: np.ndarray
@@ -29,9 +29,9 @@ class ChainCrf(NamedTuple):
         return self.pair_marginals(self.features(tokens, offsets), offsets)[:, 1].sum(axis=0)
 
     def features(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The column of ``weights`` for each offset and token. Beyond a sequence's ends, words are unknown."""
-        own = self.words.get_indexer(tokens) % (len(self.words) + 1)
-        columns = np.stack([np.roll(own, -offset) for offset in _WORD_OFFSETS])
+        """The column of ``weights`` for each feature and token. Beyond a sequence's ends, words are unknown."""
+        word, stem = (self.words.get_indexer(row) % (len(self.words) + 1) for row in tokens)
+        columns = np.stack([word, np.roll(word, 1), np.roll(word, -1), stem])
         filled = offsets[:-1] < offsets[1:]
         columns[1, offsets[:-1][filled]] = columns[2, offsets[1:][filled] - 1] = len(self.words)
         return columns
@@ -52,11 +52,11 @@ class ChainCrf(NamedTuple):
 def fit_crf(tokens: np.ndarray, tags: np.ndarray, offsets: np.ndarray, iterations: int = 40) -> ChainCrf:
     """Maximise the penalised conditional likelihood by resilient propagation, which needs no learning rate."""
     words, counts = np.unique(tokens, return_counts=True)
-    known = pd.Index(np.union1d(words[counts > 1], tokens[tags]))
+    known = pd.Index(np.union1d(words[counts > 1], tokens[:, tags]))
     width = len(known) + 1
-    crf = ChainCrf(known, np.zeros((len(_WORD_OFFSETS), width)), np.zeros((2, 2)), np.array([_UNTRAINED_BIAS]))
+    crf = ChainCrf(known, np.zeros((len(_PENALTIES), width)), np.zeros((2, 2)), np.array([_UNTRAINED_BIAS]))
     features = crf.features(tokens, offsets)
-    follows = np.isin(np.arange(len(tokens)), offsets, invert=True)
+    follows = np.isin(np.arange(len(tags)), offsets, invert=True)
     observed_steps = np.bincount((2 * np.roll(tags, 1) + tags)[follows], minlength=4).reshape(2, 2)
     climbers = [_Climber(parameters) for parameters in (crf.weights, crf.transitions, crf.bias)]
     for _ in range(iterations):
@@ -64,7 +64,7 @@ def fit_crf(tokens: np.ndarray, tags: np.ndarray, offsets: np.ndarray, iteration
         surprise = tags - pairs[:, 1].sum(axis=0)
         by_word = np.stack([np.bincount(columns, surprise, width) for columns in features])
         gradients = (
-            by_word - np.array(_WORD_PENALTIES)[:, None] * crf.weights,
+            by_word - np.array(_PENALTIES)[:, None] * crf.weights,
             observed_steps - pairs @ follows.astype(float) - _TRANSITION_PENALTY * crf.transitions,
             surprise.sum(keepdims=True),
         )

@@ -2,7 +2,8 @@
 
 The field learns from texts with labelled spans. Where only whole documents are labelled, :func:`with_blamed_spans`
 derives the spans. Tokens are runs of letters and digits without regard to case, and offsets count code points from
-zero with the end excluded. Scoring is one pass without a shuffle.
+zero with the end excluded. A token is known by its whole word and by its stem, the first five characters, so that what
+is learned about some forms of a word carries over to the others. Scoring is one pass without a shuffle.
 """
 
 import math
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from newsloom.session import spool
 
 _SPANS = "spans array<struct<start int, end int, probability double>>"
 _SHINGLE_WORDS = 5
+_STEM_CHARACTERS = 5
 _WINDOW_TOKENS = 16
 _TEXTS_AT_ONCE = 100
 # The density of evidence counts this many more tokens, so that one doubtful word does not condemn a tiny text.
@@ -61,16 +64,11 @@ def with_blamed_spans(
 
     A word is suspect if at least ``min_toxic_share`` of the texts that hold it are toxic, and chance is unlikely to
     bring that about for any of the words tested. Each toxic text blames only its ``words_per_text`` strongest
-    suspects, so that a passage shared by several toxic texts does not have all of its rare words condemned.
+    suspects, so that a passage shared by several toxic texts does not have all of its rare words condemned. Stems
+    are tested too, counted once for each of their forms in a text, which finds an insult whose forms are all rare.
     """
-
-    def words(texts: pa.Array) -> tuple[pa.Array]:
-        tokens, spans, _ = _tokens(texts)
-        return (batches.as_lists(tokens, spans.offsets),)
-
-    listed = batches.with_computed(examples, whole_text(), words, "words array<long>")
-    each_word = F.explode(F.array_distinct("words"))
-    held = listed.select(F.xxhash64("text").alias("example"), "label", each_word.alias("word"))
+    listed = batches.with_computed(examples, whole_text(), _distinct_forms, "words array<long>")
+    held = listed.select(F.xxhash64("text").alias("example"), "label", F.explode("words").alias("word"))
     counts = spool(held.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")))
     toxic, texts = F.col("toxic"), F.col("texts")
     in_toxic, in_all, tested = counts.agg(F.sum(toxic), F.sum(texts), F.count_if(texts > 2)).first()
@@ -81,12 +79,12 @@ def with_blamed_spans(
     suspects = counts.where((toxic >= min_toxic_share * texts) & (surprise >= math.log(tested + 1)))
     strongest = [F.desc(toxic / (texts + 2)), "word"]
     accused = held.where("label = 1").join(F.broadcast(suspects.orderBy(*strongest).limit(max_words)), "word")
-    blamed = top_per_group(accused, ["example"], strongest, words_per_text).select("word").distinct().toArrow()
-    blamed_words = blamed["word"].to_numpy()
+    blamed = top_per_group(accused.distinct(), ["example"], strongest, words_per_text)
+    blamed_words = blamed.select("word").distinct().toArrow()["word"].to_numpy()
 
     def find(texts: pa.Array) -> tuple[pa.Array]:
         tokens, spans, offsets = _tokens(texts)
-        return (_offending_spans(np.isin(tokens, blamed_words).astype(float), spans, offsets),)
+        return (_offending_spans(np.isin(tokens, blamed_words).any(axis=0).astype(float), spans, offsets),)
 
     return batches.with_computed(examples, F.when(F.col("label") == 1, whole_text()).otherwise(""), find, _SPANS)
 
@@ -101,9 +99,9 @@ def fit_toxicity(examples: DataFrame, max_windows: int = 10_000, max_calibration
     labelled = examples.select(whole_text().alias("text"), "label", "spans")
     windows = _tagged_windows(labelled)
     kinds = [windows.where(F.array_contains("tags", True) == is_toxic) for is_toxic in (True, False)]
-    fetched = pa.concat_tables(drawn_by_hash(kind, ["tokens", "tags"], max_windows).toArrow() for kind in kinds)
-    tokens, offsets = batches.flat_items(fetched["tokens"].combine_chunks())
-    crf = fit_crf(tokens, batches.flat_items(fetched["tags"].combine_chunks())[0], offsets)
+    fetched = pa.concat_tables(drawn_by_hash(kind, ["words", "tags"], max_windows).toArrow() for kind in kinds)
+    (words, offsets), (stems, _), (tags, _) = (batches.flat_items(each.combine_chunks()) for each in fetched.columns)
+    crf = fit_crf(np.stack([words, stems]), tags, offsets)
 
     def measure(texts: pa.Array) -> np.ndarray:
         tokens, spans, _ = _tokens(texts)
@@ -133,7 +131,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7)
 
 
 def _tagged_windows(labelled: DataFrame) -> DataFrame:
-    """A stored table of ``(tokens, tags)``. A token is tagged if a span overlaps it."""
+    """A stored table of ``(words, stems, tags)``. A token is tagged if a span overlaps it."""
 
     def cut(example_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in example_batches:
@@ -142,27 +140,38 @@ def _tagged_windows(labelled: DataFrame) -> DataFrame:
 
     marked = F.coalesce(F.filter("spans", lambda span: span["start"] < span["end"]), F.array())
     borders = labelled.select("text", marked["start"].alias("starts"), marked["end"].alias("ends"))
-    return spool(borders.mapInArrow(cut, "tokens array<long>, tags array<boolean>"))
+    return spool(borders.mapInArrow(cut, "words array<long>, stems array<long>, tags array<boolean>"))
 
 
 def _windows(examples: pa.RecordBatch) -> pa.RecordBatch:
-    tokens, places, offsets = _tokens(examples["text"])
+    (words, stems), places, offsets = _tokens(examples["text"])
     (starts, marks), (ends, _) = batches.flat_items(examples["starts"]), batches.flat_items(examples["ends"])
     text = batches.row_numbers(marks)
     starts, ends = (np.clip(offsets[text] + at, offsets[text], offsets[text + 1]) for at in (starts, ends))
     first, beyond = np.searchsorted(places.ends, starts, "right"), np.searchsorted(places.starts, ends)
-    tags = np.zeros(len(tokens), bool)
+    tags = np.zeros(len(words), bool)
     tags[batches.ranges(first, np.maximum(beyond - first, 0))] = True
-    cuts = np.append(np.flatnonzero(batches.ranges(0, np.diff(places.offsets)) % _WINDOW_TOKENS == 0), len(tokens))
-    return pa.record_batch({"tokens": batches.as_lists(tokens, cuts), "tags": batches.as_lists(tags, cuts)})
+    cuts = np.append(np.flatnonzero(batches.ranges(0, np.diff(places.offsets)) % _WINDOW_TOKENS == 0), len(words))
+    return pa.record_batch([batches.as_lists(each, cuts) for each in (words, stems, tags)], ["words", "stems", "tags"])
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, batches.Spans, np.ndarray]:
-    """The tokens' hashes and places, and the offsets of the texts' characters."""
+    """The hashes of the tokens' words and stems, their places, and the offsets of the texts' characters."""
     points, offsets = batches.code_points(texts)
     folded = batches.map_characters(points, _folded, np.uint32)
     spans = batches.runs(folded > 0, offsets)
-    return batches.span_hashes(folded, spans).view(np.int64), spans, offsets
+    stems = spans._replace(ends=np.minimum(spans.ends, spans.starts + _STEM_CHARACTERS))
+    # Inverting keeps a stem apart from the word that is spelled the same.
+    hashes = np.stack([batches.span_hashes(folded, spans), ~batches.span_hashes(folded, stems)])
+    return hashes.view(np.int64), spans, offsets
+
+
+def _distinct_forms(texts: pa.Array) -> tuple[pa.Array]:
+    """The distinct words of each text, each followed by its stem."""
+    tokens, spans, _ = _tokens(texts)
+    first = ~pd.DataFrame({"text": batches.row_numbers(spans.offsets), "word": tokens[0]}).duplicated().to_numpy()
+    offsets = batches.offsets_of(batches.per_row(first, spans.offsets))
+    return (batches.as_lists(tokens[:, first].T.ravel(), 2 * offsets),)
 
 
 def _folded(character: str) -> int:

@@ -36,13 +36,14 @@ def model(spark):
 
 def test_marginals_equal_the_sum_over_all_taggings():
     chance = np.random.default_rng(1)
-    crf = ChainCrf(pd.Index(range(4)), chance.normal(size=(3, 5)) * 2, chance.normal(size=(2, 2)) * 2, np.array([-1.0]))
+    crf = ChainCrf(pd.Index(range(4)), chance.normal(size=(4, 5)) * 2, chance.normal(size=(2, 2)) * 2, np.array([-1.0]))
     offsets = np.cumsum([0, 1, 0, 7, 2, 5, 0])
-    tokens = chance.integers(0, 6, offsets[-1])
+    tokens = chance.integers(0, 6, (2, offsets[-1]))
     expected = []
     for start, end in pairwise(np.unique(offsets)):
-        padded = [4, *np.minimum(tokens[start:end], 4), 4]
+        padded = [4, *np.minimum(tokens[0, start:end], 4), 4]
         own = crf.bias + crf.weights[0, padded[1:-1]] + crf.weights[1, padded[:-2]] + crf.weights[2, padded[2:]]
+        own += crf.weights[3, np.minimum(tokens[1, start:end], 4)]
         taggings = np.array(list(product((0, 1), repeat=end - start)))
         weights = np.exp(taggings @ own + crf.transitions[taggings[:, :-1], taggings[:, 1:]].sum(axis=1))
         expected += list(weights @ taggings / weights.sum())
@@ -72,6 +73,16 @@ def test_labelled_spans_teach_words_that_are_toxic_only_in_context(spark):
     assert rows_of(scored, "doc_id", "predicted") == [(0, 1), (1, 0)]
 
 
+def test_an_unseen_form_of_an_insult_is_found_by_its_stem(spark):
+    chance = random.Random(4)
+    # Made-up forms of one insult, of which none occurs twice.
+    texts = [f"grubnik{at} {prose(chance)}" if at % 6 == 0 else prose(chance) for at in range(180)]
+    known = labels(spark, "toxic", [(at, int(at % 6 == 0)) for at in range(180)])
+    unseen = documents(spark, [f"{start} {prose(chance)}" for start in ("Grubnikest", "grubby", "ka")])
+    scored = with_toxicity(unseen, fit_from_document_labels(documents(spark, texts), known))
+    assert rows_of(scored.select("doc_id", "predicted", "spans.end")) == [(0, 1, [10]), (1, 0, []), (2, 0, [])]
+
+
 def test_odd_rows_are_clean(spark, model):
     docs = with_clashes(documents(spark, odd_rows()), ["score", "SPANS"])
     for row in assert_keeps_rows(with_toxicity(docs, model), docs, ["score", "predicted", "spans"]):
