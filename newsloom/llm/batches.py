@@ -18,10 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from newsloom.llm.columns import with_fields
+from newsloom.session import spool
 
 # Slices of this many values keep a task's working arrays in the processor's cache.
 SLICE_VALUES = 1 << 18
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Spans(NamedTuple):
@@ -62,6 +64,21 @@ def with_computed(
     return with_fields(rows.select("*", source.alias(name)), computed(name), fields.names).drop(name)
 
 
+def spool_in_batches(rows: DataFrame, batch_bytes: int) -> DataFrame:
+    """Compute and store ``rows``, with about ``batch_bytes`` travelling to Python at a time.
+
+    A batch is held several times over outside the JVM's heap, and by default it may have 64 MB. The session's own
+    setting is put back afterwards.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_BATCH_BYTES)
+    settings.set(_BATCH_BYTES, batch_bytes)
+    try:
+        return spool(rows)
+    finally:
+        settings.set(_BATCH_BYTES, before)
+
+
 def slices(rows: pa.Array, size: int = SLICE_VALUES) -> Iterator[pa.Array]:
     """Consecutive rows with about ``size`` bytes or list items. A row is never cut, however long it is."""
     lengths = pc.list_value_length(rows) if pa.types.is_list(rows.type) else pc.binary_length(rows)

@@ -25,7 +25,6 @@ from newsloom.llm.columns import pack, unpack, whole_text
 from newsloom.llm.frequency_filter import FrequencyFilter, Quantizer, shard_of
 from newsloom.llm.word_counts import SLICE_BYTES, lowered_words
 from newsloom.operators.joins import skew_join
-from newsloom.session import spool
 
 # A key's lowest bits hold the length of its n-gram, and zero stands for no n-gram.
 MAX_ORDER = 7
@@ -96,11 +95,12 @@ def fit_language_model(
         totals = {"size": [len(words)], "tokens": [int(unigrams.sum())], "distinct_tokens": [len(unigrams)]}
         return pa.table({"shard": [key[0].as_py()], "words": [words.tobytes()], **totals})
 
-    shards = spool(
+    shards = batches.spool_in_batches(
         docs.select(whole_text())
         .mapInArrow(partial_counts, "shard long, keys binary, counts binary")
         .groupBy("shard")
-        .applyInArrow(build, "shard long, words binary, size long, tokens long, distinct_tokens long")
+        .applyInArrow(build, "shard long, words binary, size long, tokens long, distinct_tokens long"),
+        SLICE_BYTES,
     )
     size, *totals = shards.agg(*(F.zeroifnull(F.sum(name)) for name in ("size", "tokens", "distinct_tokens"))).first()
     return BloomModel(shards, shard_count, 8 * size, trained_bytes, Estimator(order, quantizer, *totals))

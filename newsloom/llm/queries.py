@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import digest
 from newsloom.llm import bpe, language_id, language_model, mixing, recipes, search, simhash, toxicity, url_filter
+from newsloom.llm.batches import spool_in_batches
 from newsloom.llm.columns import in_fold, whole_text
 from newsloom.llm.tables import read_documents, read_table
 from newsloom.llm.url_filter import ALLOW, BLOCK, Rule
-from newsloom.llm.word_counts import count_tokens, unigram_scores
+from newsloom.llm.word_counts import SLICE_BYTES, count_tokens, unigram_scores
 from newsloom.operators.joins import skew_join
 from newsloom.session import spool, spread_out
 
@@ -37,8 +38,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = docs.withColumn("digest", digest(whole_text()))
     baseline = unigram_scores(keyed, counts)
     scored = language_model.with_log_probability(keyed, language_model.fit_language_model(training))
+    scores = spool_in_batches(scored.groupBy("digest").agg(F.max("score").alias("score")), SLICE_BYTES)
     train_tokens = F.lit(counts.tokens).cast("long").alias("train_tokens")
-    return skew_join(baseline, spool(scored.groupBy("digest").agg(F.max("score").alias("score"))), ["digest"]).select(
+    return skew_join(baseline, scores, ["digest"]).select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from newsloom.llm import batches
 from newsloom.llm.columns import pack, unpack, whole_text
 from newsloom.operators.joins import skew_join
-from newsloom.session import spool
 
 # Larger slices hold each word more often, so that fewer rows leave the task, but need 30 times their size in memory.
 SLICE_BYTES = 2 << 20
@@ -45,7 +44,7 @@ def count_tokens(docs: DataFrame) -> WordCounts:
                 yield pa.record_batch(pc.value_counts(_spelled_words(texts)[0]).flatten(), names=["word", "count"])
 
     partial = docs.select(whole_text()).mapInArrow(partial_counts, "word string, count long")
-    table = spool(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    table = batches.spool_in_batches(partial.groupBy("word").agg(F.sum("count").alias("count")), SLICE_BYTES)
     words, distinct_words = table.agg(F.sum("count"), F.count("*")).first()
     texts = docs.count()
     return WordCounts(table, texts, (words or 0) + texts, distinct_words + (texts > 0))
@@ -62,11 +61,10 @@ def unigram_scores(docs: DataFrame, counts: WordCounts, common_words: int = 1 <<
     rarest = counts.table.approxQuantile("count", [max(0.0, 1 - 2 * common_words / (counts.distinct_tokens + 1))], 1e-4)
     frequent = counts.table.where(F.col("count") >= min(rarest, default=0))
     common = frequent.orderBy(F.desc("count"), "word").limit(common_words).toArrow().combine_chunks()
-    common_counts = np.append(common["count"].to_numpy(), 0)
 
     def sum_common(texts: pa.Array) -> tuple:
         words, offsets = _spelled_words(texts)
-        seen = common_counts[pc.index_in(words, common["word"]).fill_null(-1).to_numpy()]
+        seen = _counts_of(words, common)
         known = batches.per_row(seen > 0, offsets)
         rare = batches.as_lists(words.filter(seen == 0), offsets - batches.offsets_of(known))
         return np.diff(offsets) + 1, known, batches.per_row(np.log10(seen + 1), offsets), rare
@@ -74,7 +72,7 @@ def unigram_scores(docs: DataFrame, counts: WordCounts, common_words: int = 1 <<
     schema = "n_tokens long, common_known long, common_log double, rare array<string>"
     packed = pack(docs, text=whole_text()).withColumn("input", F.col("input").dropFields("text"))
     summed = batches.with_computed(packed, F.col("text"), sum_common, schema, SLICE_BYTES)
-    rows = spool(summed.withColumn("row", F.monotonically_increasing_id()).drop("text"))
+    rows = batches.spool_in_batches(summed.withColumn("row", F.monotonically_increasing_id()).drop("text"), SLICE_BYTES)
     rare = (
         skew_join(rows.select("row", F.explode("rare").alias("word")), counts.table, ["word"])
         .groupBy("row")
@@ -90,6 +88,14 @@ def unigram_scores(docs: DataFrame, counts: WordCounts, common_words: int = 1 <<
     return unpack(scored, "n_tokens", "n_known", "base_score")
 
 
+def _counts_of(words: pa.Array, counted: pa.Table) -> np.ndarray:
+    """Each word's count, or zero. The hash table is built on the slice's distinct words, which are far fewer."""
+    distinct = pc.dictionary_encode(words)
+    counts = np.zeros(len(distinct.dictionary) + 1, np.int64)
+    counts[pc.index_in(counted["word"], distinct.dictionary).fill_null(-1).to_numpy()] = counted["count"].to_numpy()
+    return counts[distinct.indices.to_numpy()]
+
+
 def _spelled_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, words = lowered_words(texts)
     borders = np.append(np.column_stack([words.starts, words.ends]), len(data))
