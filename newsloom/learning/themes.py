@@ -2,29 +2,35 @@
 
 Training is batch variational inference (Blei, Ng and Jordan, 2003): every article and every eligible word takes part
 in every pass. The model is a table with one row of theme weights per word, so the vocabulary may be of any size.
-Articles are dealt into blocks by their ids, and a pass sends each word's row once to each block that has the word.
+Articles are dealt once into large blocks, which then stay on their executors. All that a pass moves is each word's
+row, once to each block that has the word and back.
 The weights start from hashes of the words and are added up as integers, so no result depends on the table's layout.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import tokens
 from newsloom.operators.joins import skew_join
 from newsloom.operators.ranking import top_per_group
-from newsloom.session import spool
+from newsloom.session import cached, spool
 
 MIN_ARTICLES_PER_WORD = 3
 # Words in more than this share of the articles say nothing about their theme.
 MAX_SHARE_PER_WORD = 0.05
 TYPICAL_WORDS = 10
 
-_BLOCK_PAIRS = 100_000
+# Sizes in pairs of an article and one of its words. The larger a block, the more articles share each row of weights
+# that is sent to it. It is worked through in slices, so only a slice ever has a number for each pair and theme.
+_MIN_BLOCK_PAIRS, _MAX_BLOCK_PAIRS = 100_000, 4_000_000
+_SLICE_PAIRS = 8_000
 _STEPS_PER_PASS = 12
 # The integer weight of one article that has the word and is wholly about the theme.
 _UNIT = 1 << 16
@@ -37,21 +43,20 @@ def discover_themes(
 
     An article without any telling word has a mix of zeros.
     """
-    held = spool(articles.select("article_id", F.explode(F.array_distinct(tokens("content"))).alias("word")))
+    held = spool(articles.select("article_id", F.array_distinct(tokens("content")).alias("words")))
+    counted = spool(held.select(F.explode("words").alias("word")).groupBy("word").count())
     most_articles = max(MIN_ARTICLES_PER_WORD, max_share_per_word * articles.count())
-    vocabulary = spool(
-        held.groupBy("word")
-        .count()
-        .where(F.col("count").between(MIN_ARTICLES_PER_WORD, most_articles))
-        .withColumn("word_id", F.xxhash64("word"))
-    )
-    blocks = _Blocks(held, vocabulary, count)
+    eligible = counted.where(F.col("count").between(MIN_ARTICLES_PER_WORD, most_articles))
+    vocabulary = eligible.withColumn("word_id", F.xxhash64("word"))
     draws = (F.pmod(F.xxhash64("word_id", F.lit(theme)), F.lit(_UNIT)) for theme in range(count))
     weights = vocabulary.select("word_id", F.array(*(draw + _UNIT for draw in draws)).alias("weights"))
-    for _ in range(passes):
-        assigned = blocks.infer(weights, _Block.word_weights, "word_id long, weights array<long>")
-        weights = spool(assigned.groupBy("word_id").agg(_sum_per_theme(count).alias("weights")))
-    mixes = blocks.infer(weights, _Block.mixes, "article_id long, mix array<double>")
+    block_count = _block_count(counted)
+    with cached(_in_blocks(held, block_count), StorageLevel.DISK_ONLY) as dealt:
+        blocks = _Blocks(dealt, block_count, vocabulary, count)
+        for _ in range(passes):
+            assigned = blocks.infer(weights, _Block.word_weights, "word_id long, weights array<long>")
+            weights = spool(assigned.groupBy("word_id").agg(_sum_per_theme(count).alias("weights")))
+        mixes = spool(blocks.infer(weights, _Block.mixes, "article_id long, mix array<double>"))
     every_mix = articles.select("article_id").join(mixes, "article_id", "left")
     return _described(weights, vocabulary), every_mix.withColumn("mix", F.coalesce("mix", F.lit([0.0] * count)))
 
@@ -64,55 +69,95 @@ def with_main_theme(mixes: DataFrame, themes: DataFrame) -> DataFrame:
 
 
 class _Block:
-    """Within one task: the articles of a block, with the themes that the current weights infer for them."""
+    """Within one task: the articles of a block, with the current weights of the eligible words among theirs."""
 
     def __init__(self, articles: pa.Table, words: pa.Table, theme_totals: np.ndarray) -> None:
-        words, prior = words.sort_by("word_id"), 1 / len(theme_totals)
-        word_lists = articles["word_ids"].combine_chunks()
-        self.article_ids, self.word_ids = articles["article_id"], words["word_id"].to_numpy()
-        self.pair_words = np.searchsorted(self.word_ids, word_lists.flatten().to_numpy())
-        lengths = word_lists.value_lengths().to_numpy()
-        weights = words["weights"].combine_chunks().flatten().to_numpy().reshape(len(words), -1)
-        affinity = _exp_digamma(weights / _UNIT + prior) / _exp_digamma(theme_totals)
-        by_pair = (affinity / affinity.max(axis=1, keepdims=True)).T.take(self.pair_words, axis=1)
-        self.shares = np.ones((len(theme_totals), len(lengths)))
-        for _ in range(_STEPS_PER_PASS):
-            self.assigned = np.repeat(_exp_digamma(self.shares), lengths, axis=1)
-            self.assigned *= by_pair
-            self.assigned *= 1 / self.assigned.sum(axis=0)
-            self.shares = np.add.reduceat(self.assigned, np.cumsum(lengths) - lengths, axis=1) + prior
+        self._themes, self._prior = len(theme_totals), 1 / len(theme_totals)
+        self._article_ids, self._word_ids = articles["article_id"], words["word_id"].combine_chunks()
+        found = pc.index_in(pc.list_flatten(articles["word_ids"]), value_set=self._word_ids)
+        listed = pc.list_value_length(articles["word_ids"]).to_numpy()
+        self._lengths = np.add.reduceat(found.is_valid().to_numpy(), np.cumsum(listed) - listed, dtype=np.int32)
+        self._pair_words = found.drop_null().to_numpy()
+        weights = words["weights"].combine_chunks().flatten().to_numpy().reshape(-1, self._themes)
+        self._affinity = _exp_digamma(weights / _UNIT + self._prior) / _exp_digamma(theme_totals)
+        self._affinity /= self._affinity.max(axis=1, keepdims=True)
 
     def word_weights(self) -> pa.Table:
-        sums = np.stack([np.bincount(self.pair_words, np.rint(theme * _UNIT)) for theme in self.assigned])
-        return pa.table({"word_id": self.word_ids, "weights": _columns_as_lists(sums.astype(np.int64))})
+        sums = np.zeros(self._affinity.shape)
+        for _, words in self._slices():
+            assigned = self._affinity[words]
+            _, by_article, by_pair = self._inferred(assigned)
+            assigned *= by_article
+            assigned *= by_pair * _UNIT
+            cells = words[:, :, None] * np.int64(self._themes) + np.arange(self._themes)
+            np.add.at(sums.ravel(), cells.ravel(), np.rint(assigned, out=assigned).ravel())
+        return pa.table({"word_id": self._word_ids, "weights": _rows_as_lists(sums.astype(np.int64))})
 
     def mixes(self) -> pa.Table:
-        mixes = _columns_as_lists(self.shares / self.shares.sum(axis=0))
-        return pa.table({"article_id": self.article_ids, "mix": mixes})
+        mixes = np.zeros((len(self._lengths), self._themes))
+        for articles, words in self._slices():
+            shares = self._inferred(self._affinity[words])[0][:, 0]
+            mixes[articles] = shares / shares.sum(axis=1, keepdims=True)
+        return pa.table({"article_id": self._article_ids, "mix": _rows_as_lists(mixes)})
+
+    def _slices(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Articles with equally many eligible words, a few at a time, and those words as one row per article."""
+        starts, by_length = np.cumsum(self._lengths) - self._lengths, np.argsort(self._lengths)
+        lengths, firsts = np.unique(self._lengths[by_length], return_index=True)
+        for length, alike in zip(lengths.tolist(), np.split(by_length, firsts[1:]), strict=True):
+            if length:
+                step = math.ceil(_SLICE_PAIRS / length)
+                for articles in np.split(alike, range(step, len(alike), step)):
+                    yield articles, self._pair_words[starts[articles, None] + np.arange(length)]
+
+    def _inferred(self, affinity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The articles' theme shares, and the two factors that turn ``affinity`` into each word's split over themes.
+
+        The axes of all four are article, word and theme.
+        """
+        shares = np.ones((len(affinity), 1, self._themes))
+        for _ in range(_STEPS_PER_PASS):
+            by_article = _exp_digamma(shares)
+            by_pair = 1 / (affinity @ by_article.mT)
+            shares = by_article * (by_pair.mT @ affinity) + self._prior
+        return shares, by_article, by_pair
 
 
 class _Blocks:
-    """Two stored tables: each block's articles with their eligible words, and the distinct words of each block."""
-
-    def __init__(self, held: DataFrame, vocabulary: DataFrame, themes: int) -> None:
-        count = math.ceil((vocabulary.agg(F.sum("count")).first()[0] or 1) / _BLOCK_PAIRS)
-        self._themes = themes
-        self._articles = spool(
-            skew_join(held, vocabulary, ["word"])
-            .groupBy("article_id")
-            .agg(F.sort_array(F.collect_set("word_id")).alias("word_ids"))
-            .withColumn("block", F.pmod(F.xxhash64("article_id"), F.lit(count)))
-        )
-        self._words = spool(self._articles.select("block", F.explode("word_ids").alias("word_id")).distinct())
+    """Cached articles with one partition per block, and a stored table of each block's distinct eligible words."""
+
+    def __init__(self, articles: DataFrame, count: int, vocabulary: DataFrame, themes: int) -> None:
+        self._articles, self._count, self._themes = articles, count, themes
+        words = articles.select("block", F.explode("word_ids").alias("word_id")).distinct()
+        self._words = spool(skew_join(words, vocabulary, ["word_id"], "left_semi"))
 
     def infer(self, weights: DataFrame, report: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
         words, sums = weights.agg(F.count("*"), _sum_per_theme(self._themes)).first()
-        totals = np.array(sums) / _UNIT + words / self._themes
-        sent = skew_join(self._words, weights, ["word_id"])
+        totals = np.array(sums) / _UNIT + max(words, 1) / self._themes
+        sent = skew_join(self._words, weights, ["word_id"]).repartitionById(self._count, "block")
         together = self._articles.groupBy("block").cogroup(sent.groupBy("block"))
         return together.applyInArrow(lambda articles, words: report(_Block(articles, words, totals)), schema)
 
 
+def _block_count(counted: DataFrame) -> int:
+    """As few blocks as their size allows, but equally many for each core if there is enough to share out."""
+    pairs = counted.agg(F.sum("count")).first()[0] or 1
+    cores = counted.sparkSession.sparkContext.defaultParallelism
+    return min(math.ceil(pairs / _MIN_BLOCK_PAIRS), cores * math.ceil(pairs / (cores * _MAX_BLOCK_PAIRS)))
+
+
+def _in_blocks(held: DataFrame, count: int) -> DataFrame:
+    """Each article's ``word_ids``, in the partition that has the number of its ``block``."""
+    block = F.pmod(F.xxhash64("article_id"), F.lit(count)).cast("int").alias("block")
+    return (
+        held.where(F.size("words") > 0)
+        .select(block, "article_id", F.transform("words", lambda word: F.xxhash64(word)).alias("word_ids"))
+        .repartitionById(count, "block")
+        .groupBy("block", "article_id")
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("word_ids")))).alias("word_ids"))
+    )
+
+
 def _described(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
     weighted = weights.join(vocabulary, "word_id").select("word", F.posexplode("weights").alias("theme_id", "weight"))
     typical = top_per_group(weighted, ["theme_id"], [F.desc("weight"), "word"], TYPICAL_WORDS)
@@ -129,5 +174,5 @@ def _exp_digamma(values: np.ndarray) -> np.ndarray:
     return (values + 1.5 + 1 / (24 * values + 36)) * np.exp(-1 / values - 1 / (values + 1))
 
 
-def _columns_as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, len(matrix), dtype=np.int32), matrix.T.ravel())
+def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())

@@ -1,8 +1,10 @@
 """The learned models, judged on data that they were not trained on."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -13,6 +15,7 @@ from newsloom.learning.holdout import first_test_day, split_at
 from newsloom.learning.tagger import NameTagger, with_is_new
 from newsloom.learning.themes import discover_themes, with_main_theme
 from newsloom.operators.names import listed_names
+from newsloom.session import spool
 from newsloom.sources.inputs import Inputs
 from tests.support.frames import at, dicts, read_rows, rows_of, table
 
@@ -152,6 +155,31 @@ def test_a_theme_in_the_rarest_words_of_a_large_vocabulary_is_found_whatever_the
     assert all(max(mix) > 0.4 for _, mix in found[0][1][-4:])
 
 
+def test_a_training_pass_does_not_shuffle_the_articles(spark, capsys):
+    def explained(rows):
+        rows.explain()
+        return spool(rows)
+
+    articles = table(spark, "warehouse_articles", [{"content": "one two"}] * 3)
+    with patch("newsloom.learning.themes.spool", explained):
+        discover_themes(articles, count=2, passes=2)
+    ways_to_the_articles = re.findall(r"FlatMapCoGroupsInArrow.*?Scan", capsys.readouterr().out, re.DOTALL)
+    assert ["Exchange" in way for way in ways_to_the_articles] == [False] * 3
+
+
+def test_themes_do_not_depend_on_the_blocks_even_where_ids_repeat_or_a_block_has_no_telling_word(spark):
+    rows = [{"content": text} for text in [*["one two", "two three four"] * 3, "once", "twice", "twice", None]]
+    rows += [{"article_id": 1, "content": "two four"}, {"article_id": None, "content": "one three"}]
+    found = []
+    for pairs in (1, 1000):
+        with patch.multiple("newsloom.learning.themes", _MIN_BLOCK_PAIRS=pairs, _MAX_BLOCK_PAIRS=pairs):
+            themes, mixes = discover_themes(table(spark, "warehouse_articles", rows), 3, 2, max_share_per_word=1)
+        found.append((rows_of(themes), rows_of(mixes)))
+    assert found[0] == found[1]
+    totals = [(article_id, round(sum(mix), 9)) for article_id, mix in found[0][1]]
+    assert totals == [(None, 0), (1, 1), *((n, 1) for n in range(1, 7)), *((n, 0) for n in range(7, 11))]
+
+
 def test_planted_themes_are_recovered(spark):
     chance = random.Random(4)
     texts = [" ".join(f"{'abc'[n % 3]}{word}" for word in chance.sample(range(30), 12)) + " the" for n in range(600)]
