@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from newsloom.operators import queries
 from newsloom.operators.feeds import screen_items
+from newsloom.operators.inference import ModelLabeller
 from newsloom.operators.joins import skew_join
 from newsloom.operators.names import joint_mentions
+from newsloom.operators.prompts import prompt_sha256
 from newsloom.operators.ranking import newest_article_per
 from newsloom.operators.replies import parse_replies
 from newsloom.operators.running import slice_in_order, with_preceding
@@ -25,6 +27,7 @@ from newsloom.sources.model_service import RecordedModel
 from newsloom.sources.warehouse import load_articles, register_warehouse
 from newsloom.streaming.runner import run_stream
 from tests.support.frames import add_file, at, configured, rows_of, table
+from tests.support.replies import logged, reply
 
 TINY_SKEW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -176,6 +179,34 @@ def test_a_filter_on_one_day_reads_only_that_day_s_files(spark, store, plan):
     assert rows_of(one_day) == [(at(hours=24),), (at(hours=30),)]
 
 
+def test_a_load_leaves_one_file_per_small_day_however_many_tasks_bring_its_rows(spark, store):
+    warehouse = store.table("articles")
+    rows = spark.range(120, numPartitions=12).selectExpr("id", "timestamp_seconds(id % 3 * 86400) AS ingest_ts")
+    load_articles(warehouse, rows)
+    assert len(warehouse.read().inputFiles()) == 3
+    assert rows_of(warehouse.read(), "id", "ingest_ts") == rows_of(rows)
+
+
+def test_a_large_day_is_loaded_by_several_tasks(spark, store, hot_rows):
+    warehouse = store.table("articles")
+    with configured(spark, TINY_SKEW_LIMITS):
+        load_articles(warehouse, hot_rows.withColumn("ingest_ts", F.lit(at())))
+    assert len(warehouse.read().inputFiles()) == 8
+    assert warehouse.read().select("article_id").distinct().count() == 60_000
+
+
+def test_a_pass_parses_each_reply_once_whether_it_is_known_or_new(spark, store):
+    # The replies are made up for this test.
+    calls = table(spark, "model_responses", [logged(text, reply(text)) for text in "abcd"])
+    labeller = ModelLabeller(RecordedModel(calls), store)
+    articles = table(spark, "raw_articles", [{"content": text} for text in "abcd"])
+    labeller.with_labels(articles.where("content < 'd'"))
+    with patch("newsloom.operators.inference.parse_replies", wraps=parse_replies) as parse:
+        labelled = labeller.with_labels(articles, "later")
+    assert rows_of(labelled, "content", "topic") == [(text, text) for text in "abcd"]
+    assert sum(call.args[0].count() for call in parse.call_args_list) == 4
+
+
 def test_a_lookup_reads_only_the_batches_with_a_hit_and_the_newest(spark, store):
     replies = store.table("replies")
     for key in range(4):
